@@ -1,0 +1,98 @@
+"""Reading arriving files, and writing every micro-batch exactly once."""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from quotecast import filesystem
+from quotecast.sources.csv_files import CSV_OPTIONS
+from quotecast.sources.schemas import TABLES, ddl
+from quotecast.sources.stores import save_table
+from quotecast.sources.tables import InputTables
+
+_BATCH = "batch"
+
+
+@dataclass(frozen=True)
+class Pace:
+    """How a stream takes in files.
+
+    Without `poll_seconds` it handles what has arrived and stops, to be started again later;
+    with it, it keeps running. `files_per_batch` bounds the size of a micro-batch.
+    """
+
+    files_per_batch: int | None = None
+    poll_seconds: float | None = None
+
+
+def read_arrivals(tables: InputTables, name: str, pace: Pace) -> DataFrame:
+    """Read the files of an input table as a stream, with its declared schema.
+
+    CSV files must have their columns in the declared order; another header stops the stream.
+    """
+    file_format = "parquet" if tables.has(name, "parquet") else "csv"
+    if not tables.has(name, file_format):
+        raise FileNotFoundError(f"{tables.folder} holds neither {name}.parquet nor {name}.csv")
+    reader = tables.spark.readStream.format(file_format).schema(ddl(TABLES[name]))
+    if file_format == "csv":
+        reader = reader.options(enforceSchema=False, **CSV_OPTIONS)
+    if pace.files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
+    # A plain path must be a folder, while a pattern may also match a single file.
+    return reader.load(tables.path(name, f"{{{file_format}}}"))
+
+
+def write_batches(
+    stream: DataFrame,
+    path: str,
+    pace: Pace,
+    *,
+    mode: str,
+    finish: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+) -> None:
+    """Run `stream`, saving `finish(micro-batch)` as one partition of the table at `path` each time.
+
+    Progress is kept in `<path>_checkpoint`. A batch that is replayed after a stop has the same
+    number and rows, and replaces its own partition, so nothing is lost or written twice.
+    """
+
+    def save(batch: DataFrame, number: int) -> None:
+        save_table(finish(batch), f"{path}/{_BATCH}={number}")
+
+    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{path}_checkpoint")
+    if pace.poll_seconds is None:
+        writer = writer.trigger(availableNow=True)
+    else:
+        writer = writer.trigger(processingTime=f"{pace.poll_seconds} seconds")
+    query = writer.foreachBatch(save).start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+
+
+def read_appended(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Return all rows that a stream has written to `path`."""
+    return _read_batches(spark, path, schema).drop(_BATCH)
+
+
+def read_upserted(
+    spark: SparkSession, path: str, schema: StructType, key: Sequence[str]
+) -> DataFrame:
+    """Return the newest row of every `key` that a stream in update mode has written to `path`.
+
+    An upsert writes only the changed rows, so its cost follows the batch and not the table.
+    """
+    others = [name for name in schema.names if name not in key]
+    versions = _read_batches(spark, path, schema).groupBy(*key)
+    return versions.agg(*(F.max_by(name, _BATCH).alias(name) for name in others))
+
+
+def _read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    numbered = StructType(list(schema)).add(_BATCH, "long")
+    if not filesystem.exists(spark, path):
+        return spark.createDataFrame([], numbered)
+    return spark.read.schema(numbered).parquet(path)
