@@ -5,8 +5,10 @@ the vector `features`. They stay on the executors; only model parameters are col
 """
 
 import math
+import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import replace
 from itertools import product
 from typing import NamedTuple, Protocol, Self
@@ -84,8 +86,9 @@ def require_rows(count: int) -> None:
         raise ValueError("there are no labelled rows to fit a model to")
 
 
-def arranged_for_training(rows: DataFrame, count: int) -> DataFrame:
-    """Deal `count` rows out evenly, in an order that only their ids determine.
+@contextmanager
+def arranged_for_training(rows: DataFrame, count: int) -> Iterator[DataFrame]:
+    """Cache `count` rows for a fit, dealt out evenly in an order that only their ids determine.
 
     Randomized learners seed their draws per partition. This makes a fit depend on its rows and
     seed alone, not on how they were stored, and lets a lost partition be recomputed exactly.
@@ -93,4 +96,10 @@ def arranged_for_training(rows: DataFrame, count: int) -> DataFrame:
     require_rows(count)
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(cores, math.ceil(count / _MIN_TASK_ROWS)), math.ceil(count / _MAX_TASK_ROWS))
-    return rows.repartition(tasks, ID).sortWithinPartitions(F.xxhash64(ID))
+    arranged = rows.repartition(tasks, ID).sortWithinPartitions(F.xxhash64(ID))
+    # Spark keeps one cache for equal plans. The tag stops a fit from dropping that of another.
+    cached = arranged.withColumn("_fit", F.lit(uuid.uuid4().hex)).persist()
+    try:
+        yield cached.drop(ID, "_fit")
+    finally:
+        cached.unpersist()

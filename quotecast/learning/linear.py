@@ -179,5 +179,5 @@ class Ridge(Learner):
             maxIter=self.rounds,
             regParam=self.penalty,
         )
-        inputs = arranged_for_training(rows.select(ID, LABEL, FEATURES), rows.count())
-        return RidgeModel(estimator.fit(inputs))
+        with arranged_for_training(rows.select(ID, LABEL, FEATURES), rows.count()) as training:
+            return RidgeModel(estimator.fit(training))

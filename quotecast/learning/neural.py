@@ -181,8 +181,7 @@ class NeuralNetwork(Learner):
         context = rows.sparkSession.sparkContext
         count, mean_label = rows.agg(F.count("*"), F.avg(LABEL)).first()
         plain = rows.select(ID, LABEL, F.unwrap_udt(FEATURES).alias(FEATURES))
-        training = arranged_for_training(plain, count).drop(ID).persist()
-        try:
+        with arranged_for_training(plain, count) as training:
             network = self._untrained(training, len(feature_names(rows)), count, mean_label)
             shared = context.broadcast(tuple(network))
             for epoch in range(self.epochs):
@@ -198,8 +197,6 @@ class NeuralNetwork(Learner):
                 shared.unpersist()
                 shared = context.broadcast(tuple(network._replace(weights=weights)))
                 yield NeuralModel(shared)
-        finally:
-            training.unpersist()
 
     def _untrained(self, training: DataFrame, width: int, count: int, mean_label: float) -> _Network:
         """Return random hidden layers under an output layer that predicts the mean label."""

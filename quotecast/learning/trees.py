@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import (
@@ -58,11 +58,12 @@ class TreeModel:
         steps = self._leaf_values() * np.array(self.ensemble.treeWeights)[:, None]
         shared = self.spark.sparkContext.broadcast(steps)
 
-        @F.pandas_udf("array<double>")
-        def running_sum(leaves: pd.Series) -> pd.Series:
-            values = shared.value
-            reached = values[np.arange(len(values)), np.stack(leaves.to_numpy())]
-            return pd.Series(list(reached.cumsum(axis=1)))
+        @F.arrow_udf("array<double>")
+        def running_sum(leaves: pa.Array) -> pa.Array:
+            trees = len(shared.value)
+            reached = leaves.flatten().to_numpy().reshape(-1, trees)
+            sums = shared.value[np.arange(trees), reached].cumsum(axis=1)
+            return pa.FixedSizeListArray.from_arrays(sums.ravel(), trees).cast(pa.list_(pa.float64()))
 
         return self.with_leaves(rows, into).withColumn(into, running_sum(into))
 
@@ -123,10 +124,9 @@ class TreeLearner(Learner):
         width of the matrix. A feature that is nonzero in too few rows to fill a leaf can never be
         split on; leaving those out removes most of a one-hot matrix and no possible split.
         """
-        count = rows.count()
-        require_rows(count)
+        require_rows(not rows.select(ID).isEmpty())
+        count, support = rows.select(F.count("*"), Summarizer.numNonZeros(F.col(FEATURES))).first()
         min_leaf = max(self.min_leaf, math.ceil(self.min_leaf_share * count))
-        [support] = rows.select(Summarizer.numNonZeros(F.col(FEATURES))).first()
         positions = np.flatnonzero(support.toArray() >= min_leaf).tolist() or [0]
 
         inputs = _with_input(rows, positions).select(ID, LABEL, _INPUT)
@@ -141,7 +141,8 @@ class TreeLearner(Learner):
             featureSubsetStrategy=share if isinstance(share, str) else str(float(share)),
             seed=self.seed,
         )
-        ensemble = estimator.fit(arranged_for_training(inputs, count))
+        with arranged_for_training(inputs, count) as training:
+            ensemble = estimator.fit(training)
         names = feature_names(rows)
         return TreeModel(rows.sparkSession, ensemble, positions, [names[at] for at in positions])
 

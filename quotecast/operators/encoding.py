@@ -50,7 +50,7 @@ class Encoder:
         """
         tables = self._tables({pool or column for column in columns})
         roles = [
-            Role(f"_level_{index}", _key(F.lit(pool or column), column), tables[pool or column])
+            Role(f"_level_{index}", _key(f"'{pool or column}'", column), tables[pool or column])
             for index, column in enumerate(columns)
         ]
         encoded = {
@@ -97,7 +97,9 @@ class Encoder:
         return cls(levels, json.loads(levels.schema[VALUE].metadata["unseen"]))
 
     def _keyed(self, levels: DataFrame) -> DataFrame:
-        return levels.select(_key(COLUMN, VALUE).alias("key"), F.struct(*self.unseen).alias("level"))
+        return levels.selectExpr(
+            f"{_key(COLUMN, VALUE)} AS key", f"struct({', '.join(self.unseen)}) AS level"
+        )
 
     def _tables(self, names: set[str]) -> dict[str, DataFrame]:
         """Return a lookup table per column.
@@ -113,16 +115,15 @@ class Encoder:
         }
 
     def _fields(self, level: str) -> dict[str, Column]:
-        unmatched = F.isnull(level)
         return {
-            field: F.when(unmatched, F.lit(default)).otherwise(F.col(f"{level}.{field}"))
+            field: F.nvl2(level, f"{level}.{field}", F.lit(default))
             for field, default in self.unseen.items()
         }
 
 
-def _key(column_name: Column | str, value: str) -> Column:
-    """Join a column's name and a value into one key. Null gives the bare name, a key of its own."""
-    return F.concat_ws("\x1f", column_name, value)
+def _key(column_name: str, value: str) -> str:
+    """Return SQL that joins a column's name and a value. Null gives the bare name, its own key."""
+    return f"concat_ws('=', {column_name}, `{value}`)"
 
 
 def fit_counts(cells: DataFrame) -> Encoder:

@@ -49,10 +49,10 @@ def extend(frame: DataFrame, *dimensions: DataFrame, on: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Role:
-    """One use of a two-column dimension (key, value): look up `key` and call the value `name`."""
+    """One use of a dimension of (key, value): look up the SQL `key`, and call the value `name`."""
 
     name: str
-    key: Column
+    key: str
     dimension: DataFrame
 
 
@@ -60,18 +60,21 @@ def lookup_roles(
     facts: DataFrame, roles: Sequence[Role], *, how: str = "left", row_id: str = "id"
 ) -> DataFrame:
     """Add one column per role. Roles that share a small dimension share one broadcast."""
-    dimensions = {role.dimension for role in roles}
-    small = {dimension for dimension in dimensions if sizing.is_small(dimension, sizing.TINY_BYTES)}
+    broadcasts = {
+        dimension: F.broadcast(dimension)
+        for dimension in {role.dimension for role in roles}
+        if sizing.is_small(dimension, sizing.TINY_BYTES)
+    }
     keys = [f"{_KEY}_{index}" for index in range(len(roles))]
     joined = facts
     for role, key in zip(roles, keys, strict=True):
-        dimension = role.dimension.toDF(key, role.name)
-        if role.dimension in small:
-            joined = joined.join(F.broadcast(dimension), role.key == F.col(key), how)
+        if role.dimension in broadcasts:
+            dimension = broadcasts[role.dimension].toDF(key, role.name)
+            joined = joined.join(dimension, F.expr(f"{role.key} = {key}"), how)
         else:
-            hot_keys = _hot_keys(facts, role.key)
-            dealt = _deal_out(joined.withColumn(key, role.key), hot_keys, key, row_id)
-            copies = _copy_per_salt(dimension, hot_keys, key)
+            hot_keys = _hot_keys(facts, F.expr(role.key))
+            dealt = _deal_out(joined.withColumn(key, F.expr(role.key)), hot_keys, key, row_id)
+            copies = _copy_per_salt(role.dimension.toDF(key, role.name), hot_keys, key)
             joined = dealt.join(copies, [key, _SALT], how).drop(_SALT)
     return joined.drop(*keys)
 

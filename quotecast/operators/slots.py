@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from quotecast.operators.encoding import Encoder
 from quotecast.operators.reshaping import cells
 
-# Turns the quantities of the slots that hold one item, in slot order, into the item's amount.
-Combine = Callable[[Column], Column]
+# Writes the SQL for an item's amount. It is given one SQL term per slot: the slot's quantity if the
+# slot holds the item, and null if not.
+Combine = Callable[[Sequence[str]], str]
 
 
 @dataclass(frozen=True)
@@ -26,10 +27,9 @@ class Slots:
 
     def as_array(self) -> Column:
         """Return all slots as an array of (`slot`, `item`, `quantity`), numbered from 1."""
-        quantities = [f"`{name}`" for name in self.quantities] or ["null"] * len(self.items)
         slots = (
-            f"named_struct('slot', {number}, 'item', `{item}`, 'quantity', double({quantity}))"
-            for number, (item, quantity) in enumerate(zip(self.items, quantities, strict=True), 1)
+            f"named_struct('slot', {number}, 'item', {item}, 'quantity', double({quantity}))"
+            for number, (item, quantity) in enumerate(self._pairs(), 1)
         )
         return F.expr(f"array({', '.join(slots)})")
 
@@ -55,36 +55,38 @@ class Slots:
 
         Slots are merged inside the row, so nothing is shuffled. A null quantity counts as 0.
         """
-        slots = self.as_array()
-
-        def entry(item: Column) -> Column:
-            holding = F.filter(slots, lambda slot: slot["item"] == item)
-            amount = combine(F.transform(holding, lambda slot: F.zeroifnull(slot["quantity"])))
-            return F.struct(item.alias("item"), amount.cast("double").alias("amount"))
-
-        items = F.array_distinct(F.array_compact(F.array(*self.items)))
-        return F.transform(F.sort_array(items), entry)
+        items = ", ".join(item for item, _ in self._pairs())
+        held = [f"if({item} = it, coalesce({count}, 0), null)" for item, count in self._pairs()]
+        return F.expr(
+            f"transform(sort_array(array_compact(array_distinct(array({items})))), "
+            f"it -> named_struct('item', it, 'amount', double({combine(held)})))"
+        )
 
     def merged(self, frame: DataFrame, key: str, combine: Combine) -> DataFrame:
         """Return one row (`key`, `kind`, `item`, `amount`) per row and distinct item."""
         return frame.select(key, F.lit(self.kind).alias("kind"), F.inline(self.amounts(combine)))
 
+    def _pairs(self) -> list[tuple[str, str]]:
+        """Return the SQL for every slot's item and quantity."""
+        quantities = [f"`{name}`" for name in self.quantities] or ["null"] * len(self.items)
+        return list(zip((f"`{name}`" for name in self.items), quantities, strict=True))
+
 
-def total_quantity(quantities: Column) -> Column:
+def total_quantity(held: Sequence[str]) -> str:
     """Combine an item's slots by adding their quantities."""
-    return F.aggregate(quantities, F.lit(0.0), lambda total, quantity: total + quantity)
+    return " + ".join(f"coalesce({quantity}, 0)" for quantity in held)
 
 
-def last_quantity(quantities: Column) -> Column:
+def last_quantity(held: Sequence[str]) -> str:
     """Combine an item's slots by taking the quantity of the last one."""
-    return F.element_at(quantities, -1)
+    return f"coalesce({', '.join(reversed(held))})"
 
 
-def slot_count(quantities: Column) -> Column:
+def slot_count(held: Sequence[str]) -> str:
     """Combine an item's slots by counting them."""
-    return F.size(quantities)
+    return " + ".join(f"int({quantity} IS NOT NULL)" for quantity in held)
 
 
-def presence(quantities: Column) -> Column:
+def presence(held: Sequence[str]) -> str:
     """Combine an item's slots into a 1, however many there are."""
-    return F.lit(1)
+    return "1"

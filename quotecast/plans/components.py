@@ -37,7 +37,7 @@ def weighed_bills(tables: InputTables, *, with_counts: bool = False) -> DataFram
     """
     bills = tables["bill_of_materials"]
     weights = catalogue(tables).select("component_id", "weight")
-    roles = [Role(f"weight_of_{item}", F.col(item), weights) for item in COMPONENT_IDS]
+    roles = [Role(f"weight_of_{item}", item, weights) for item in COMPONENT_IDS]
     slots = list(zip(COMPONENT_IDS, COMPONENT_QUANTITIES, strict=True))
 
     def over_slots(term: str, name: str) -> str:

@@ -7,11 +7,12 @@ from quotecast.learning.trees import MAX_DEPTH, BoostedTrees, ExtraTrees, Random
 
 # Small models. Spark makes one pass over the rows for every level of every boosted tree, so a few
 # trees with a high rate give most of the accuracy for a thousandth of the passes.
+_COARSE = {"min_leaf_share": 0.01, "bins": 32}
 QUICK_BOOSTED = BoostedTrees(
-    rounds=5, rate=0.8, depth=5, min_leaf=8, min_leaf_share=0.004, row_share=0.8, feature_share=0.7
+    rounds=5, rate=0.8, depth=4, min_leaf=8, row_share=0.8, feature_share=0.8, **_COARSE
 )
-QUICK_FOREST = RandomForest(trees=6, depth=8, min_leaf_share=0.004)
-QUICK_EXTRA_TREES = ExtraTrees(trees=6, depth=8, min_leaf=2, min_leaf_share=0.004)
+QUICK_FOREST = RandomForest(trees=4, depth=7, **_COARSE)
+QUICK_EXTRA_TREES = ExtraTrees(trees=4, depth=7, min_leaf=2, **_COARSE)
 QUICK_NETWORK = NeuralNetwork(hidden=(32, 32), epochs=3, batch_size=128, rate=0.005)
 
 # Tuned settings. The two main views each have their own booster.

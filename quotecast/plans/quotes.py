@@ -82,7 +82,7 @@ def tubes_with_forming(tables: InputTables, *, recode: bool = False, how: str =
     With `recode`, the end form NONE is first changed to its key in the catalogue.
     """
     tubes = tables["tube"].replace(NO_END_FORM, subset=list(FORMING)) if recode else tables["tube"]
-    roles = [Role(name, F.col(end), tables["tube_end_form"]) for end, name in FORMING.items()]
+    roles = [Role(name, end, tables["tube_end_form"]) for end, name in FORMING.items()]
     return lookup_roles(tubes, roles, how=how, row_id=ASSEMBLY)
 
 
