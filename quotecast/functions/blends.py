@@ -1,68 +1,100 @@
-"""Averages across the members of an ensemble, held in one array per row.
+"""Averages across the members of an ensemble, which predict ln(1 + cost).
 
-Arrays must hold no nulls. An empty array gives null.
+Members are named by SQL terms, such as columns or array elements. Null members are skipped, and
+without any member every average is null. The sums are written out term by term: unlike Spark's
+array functions with lambdas, that form is compiled, and is several times faster.
 """
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quotecast.functions.labels import LOG, clamp_nonnegative
+from quotecast.functions.labels import LOG
 
+Members = Sequence[str]
 
-def present_members(columns: Iterable[str]) -> Column:
-    """Collect the non-null values of `columns` in an array."""
-    return F.array_compact(F.array(*columns))
 
+def elements(array: str, size: int) -> list[str]:
+    """Name the members held in an array column."""
+    return [f"{array}[{index}]" for index in range(size)]
 
-def clamped(members: Column) -> Column:
-    """Raise every negative member to 0."""
-    return F.transform(members, clamp_nonnegative)
 
+def _each(template: str, members: Members) -> list[str]:
+    return [template.format(member) for member in members]
 
-def mean(members: Column) -> Column:
-    """Return the arithmetic mean."""
-    total = F.aggregate(members, F.lit(0.0), lambda so_far, member: so_far + member)
-    return F.try_divide(total, F.size(members))
 
+def _clamped(members: Members) -> list[str]:
+    return _each("if({0} < 0, 0d, {0})", members)
 
-def median(members: Column) -> Column:
-    """Return the middle member, or the mean of the middle two."""
-    ordered, count = F.sort_array(members), F.size(members)
-    return (F.get(ordered, F.shiftright(count - 1, 1)) + F.get(ordered, F.shiftright(count, 1))) / 2
 
+def _count(members: Members) -> str:
+    return f"({' + '.join(_each('int({} IS NOT NULL)', members))})"
 
-def geometric_mean(members: Column) -> Column:
-    """Return the geometric mean of non-negative members; 0 if any of them is 0."""
-    logarithms = F.transform(members, F.ln)
-    return F.when(F.array_min(members) == 0, 0.0).otherwise(F.exp(mean(logarithms)))
 
+def _mean(members: Members, of: str = "{}") -> str:
+    total = " + ".join(_each(f"coalesce({of}, 0d)", members))
+    return f"try_divide({total}, {_count(members)})"
 
-def harmonic_mean(members: Column) -> Column:
-    """Return the harmonic mean of non-negative members; 0 if any of them is 0."""
-    reciprocals = F.transform(members, lambda member: F.try_divide(F.lit(1.0), member))
-    return F.when(F.array_min(members) == 0, 0.0).otherwise(1 / mean(reciprocals))
 
+def _median(members: Members) -> str:
+    # A descending sort leaves the nulls at the end.
+    ordered, count = f"sort_array(array({', '.join(_clamped(members))}), false)", _count(members)
+    return f"(get({ordered}, shiftright({count} - 1, 1)) + get({ordered}, shiftright({count}, 1))) / 2"
 
-BLENDS = {"median": median, "mean": mean, "geometric": geometric_mean, "harmonic": harmonic_mean}
 
+def _unless_any_zero(members: Members, average: str) -> str:
+    return f"if(least(1d, {', '.join(members)}) <= 0, 0d, {average})"
 
-def blended_prices(members: Column) -> dict[str, Column]:
-    """Return a `cost_<blend>` column for each average of non-negative log predictions."""
-    return {f"cost_{name}": LOG.inverse(blend(members)) for name, blend in BLENDS.items()}
 
+_LOG_AVERAGES = {
+    "median": _median,
+    "mean": lambda members: _mean(members, of="greatest({}, 0d)"),
+    "geometric": lambda members: _unless_any_zero(members, f"exp({_mean(members, of='ln({})')})"),
+    "harmonic": lambda members: _unless_any_zero(members, f"1 / {_mean(members, of='1 / {}')}"),
+}
+BLENDS = tuple(_LOG_AVERAGES)
 
-def bag_in_log_space(members: Column) -> Column:
-    """Price the mean of the log predictions, each raised to 0 first."""
-    return LOG.inverse(mean(clamped(members)))
 
+def member_count(members: Members) -> Column:
+    """Count the members that are present."""
+    return F.expr(_count(members))
 
-def bag_in_price_space(members: Column) -> Column:
-    """Price every log prediction, then take the mean of the prices."""
-    return mean(F.transform(members, LOG.price))
 
+def mean(members: Members) -> Column:
+    """Return the plain mean of the members as they are."""
+    return F.expr(_mean(members))
 
-def bag_with_late_clamp(members: Column) -> Column:
-    """Price the mean of the log predictions as they are, and only then raise it to 0."""
+
+def clamped_array(members: Members) -> Column:
+    """Return the members in an array, with the negative ones raised to 0."""
+    return F.expr(f"array({', '.join(_clamped(members))})")
+
+
+def blended_price(members: Members, blend: str) -> Column:
+    """Price the `median`, `mean`, `geometric` or `harmonic` mean of the members, each raised to 0.
+
+    The median of an even number is the mean of the middle two. A member of 0 makes the geometric
+    and the harmonic mean 0.
+    """
+    return LOG.inverse(F.expr(_LOG_AVERAGES[blend](members)))
+
+
+def blended_prices(members: Members) -> dict[str, Column]:
+    """Return a `cost_<blend>` column for each of the four blends."""
+    return {f"cost_{blend}": blended_price(members, blend) for blend in BLENDS}
+
+
+def bag_in_log_space(members: Members) -> Column:
+    """Price the mean of the members, each raised to 0 first."""
+    return blended_price(members, "mean")
+
+
+def bag_in_price_space(members: Members) -> Column:
+    """Price every member, then take the mean of the prices."""
+    return F.expr(_mean(members, of="greatest(expm1({}), 0d)"))
+
+
+def bag_with_late_clamp(members: Members) -> Column:
+    """Price the mean of the members as they are, and only then raise it to 0."""
     return LOG.price(mean(members))

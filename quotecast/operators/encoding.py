@@ -126,9 +126,14 @@ def _key(column_name: str, value: str) -> str:
     return f"concat_ws('=', {column_name}, `{value}`)"
 
 
-def fit_counts(cells: DataFrame) -> Encoder:
-    """Fit the field `count`: how many cells of the column hold the value, null included."""
-    return Encoder(materialize(cells.groupBy(COLUMN, VALUE).count()), {"count": 0})
+def fit_counts(cells: DataFrame, weight: str | None = None) -> Encoder:
+    """Fit the field `count`: how many cells of the column hold the value, null included.
+
+    With `weight`, every cell stands for that many cells.
+    """
+    count = F.count("*") if weight is None else F.sum(weight)
+    levels = cells.groupBy(COLUMN, VALUE).agg(count.alias("count"))
+    return Encoder(materialize(levels), {"count": 0})
 
 
 def fit_codes(cells: DataFrame, code_type: str = "bigint") -> Encoder:

@@ -8,7 +8,7 @@ several tasks, and its dimension row is copied to each of them.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotecast import sizing
@@ -20,23 +20,33 @@ _SALT = "_salt"
 
 
 def lookup(
-    facts: DataFrame, *dimensions: DataFrame, on: str, how: str = "left", row_id: str = "id"
+    facts: DataFrame,
+    *dimensions: DataFrame,
+    on: str,
+    how: str = "left",
+    row_id: str = "id",
+    spread: bool = False,
 ) -> DataFrame:
     """Join `facts` to dimensions that each have at most one row per value of `on`.
 
     `how` is `left`, `inner`, `left_semi` or `left_anti`. `row_id` names a column that tells the
     facts of one key apart; salts come from its hash, so a retried task deals rows out the same
-    way. The facts are shuffled at most once, however many dimensions are large.
+    way. The facts are shuffled at most once, however many dimensions are large, and before any
+    broadcast widens them. Set `spread` if heavy work follows, so that all cores get a part of the
+    facts even when nothing has to be shuffled.
     """
-    small = [sizing.is_small(dimension) for dimension in dimensions]
-    hot_keys = None if all(small) else _hot_keys(facts, F.col(on))
-    joined = facts if hot_keys is None else _deal_out(facts, hot_keys, on, row_id)
-    for dimension, fits in zip(dimensions, small, strict=True):
-        if fits:
-            joined = joined.join(F.broadcast(dimension), on, how)
-        else:
-            joined = joined.join(_copy_per_salt(dimension, hot_keys, on), [on, _SALT], how)
-    return joined.drop(_SALT)
+    small = [dimension for dimension in dimensions if sizing.is_small(dimension)]
+    large = [dimension for dimension in dimensions if dimension not in small]
+    if large:
+        joined = _salted_join(facts, large, _hot_keys(facts, f"`{on}`"), on, how, row_id)
+    else:
+        joined = sizing.spread(facts, row_id) if spread else facts
+    for dimension in small:
+        joined = joined.join(F.broadcast(dimension), on, how)
+    if how in ("left_semi", "left_anti"):
+        return joined.select(*facts.columns)
+    added = (column for dimension in dimensions for column in dimension.columns if column != on)
+    return joined.select(*facts.columns, *added)
 
 
 def extend(frame: DataFrame, *dimensions: DataFrame, on: str) -> DataFrame:
@@ -65,43 +75,52 @@ def lookup_roles(
         for dimension in {role.dimension for role in roles}
         if sizing.is_small(dimension, sizing.TINY_BYTES)
     }
-    keys = [f"{_KEY}_{index}" for index in range(len(roles))]
+    keys = {role: f"{_KEY}_{index}" for index, role in enumerate(roles)}
     joined = facts
-    for role, key in zip(roles, keys, strict=True):
+    for role in sorted(roles, key=lambda role: role.dimension in broadcasts):
+        key = keys[role]
+        dimension = broadcasts.get(role.dimension, role.dimension).toDF(key, role.name)
         if role.dimension in broadcasts:
-            dimension = broadcasts[role.dimension].toDF(key, role.name)
             joined = joined.join(dimension, F.expr(f"{role.key} = {key}"), how)
         else:
-            hot_keys = _hot_keys(facts, F.expr(role.key))
-            dealt = _deal_out(joined.withColumn(key, F.expr(role.key)), hot_keys, key, row_id)
-            copies = _copy_per_salt(role.dimension.toDF(key, role.name), hot_keys, key)
-            joined = dealt.join(copies, [key, _SALT], how).drop(_SALT)
-    return joined.drop(*keys)
+            keyed, hot_keys = joined.withColumn(key, F.expr(role.key)), _hot_keys(facts, role.key)
+            joined = _salted_join(keyed, [dimension], hot_keys, key, how, row_id)
+    return joined.drop(*keys.values())
 
 
-def _hot_keys(facts: DataFrame, key: Column) -> DataFrame:
-    """List the keys that need more than one salt, null included.
+def _hot_keys(facts: DataFrame, key: str) -> DataFrame:
+    """List the values of the SQL `key` that need more than one salt, null included.
 
     Each holds over 1/pieces of the facts, so there are fewer than `pieces` of them, whatever the
     size of the data. That bound is what allows the broadcast.
     """
     pieces = 2 * sizing.shuffle_partitions(facts.sparkSession)
-    sizes = facts.groupBy(key.alias(_HOT_KEY)).count()
+    sizes = facts.groupBy(F.expr(f"{key} AS {_HOT_KEY}")).count()
     share = F.col("count") / facts.select(F.count("*")).scalar()
     salts = sizes.select(_HOT_KEY, F.ceil(share * pieces).alias(_SALTS))
-    return F.broadcast(salts.where(F.col(_SALTS) > 1))
-
-
-def _with_salt_count(frame: DataFrame, hot_keys: DataFrame, on: str) -> DataFrame:
-    marked = frame.join(hot_keys, F.col(on).eqNullSafe(F.col(_HOT_KEY)), "left")
-    return marked.drop(_HOT_KEY).fillna({_SALTS: 1})
+    return F.broadcast(salts.where(f"{_SALTS} > 1"))
 
 
-def _deal_out(facts: DataFrame, hot_keys: DataFrame, on: str, row_id: str) -> DataFrame:
-    salt = F.pmod(F.xxhash64(row_id), F.col(_SALTS))
-    return _with_salt_count(facts, hot_keys, on).withColumn(_SALT, salt).drop(_SALTS)
+def _salted_join(
+    facts: DataFrame,
+    dimensions: Sequence[DataFrame],
+    hot_keys: DataFrame,
+    on: str,
+    how: str,
+    row_id: str,
+) -> DataFrame:
+    salts = f"coalesce({_SALTS}, 1)"
 
+    def salted(frame: DataFrame, salt: str) -> DataFrame:
+        marked = frame.join(hot_keys, F.expr(f"`{on}` <=> {_HOT_KEY}"), "left")
+        numbered = marked.withColumn(_SALT, F.expr(salt)).drop(_HOT_KEY, _SALTS)
+        # Spark's sort compares the first eight bytes of the first key quickly, and ids tend to
+        # share those. Leading with a hash, which is one-to-one in the salt, avoids the slow ties.
+        return numbered.withColumn(_SALT, F.xxhash64(on, _SALT))
 
-def _copy_per_salt(dimension: DataFrame, hot_keys: DataFrame, on: str) -> DataFrame:
-    salt = F.explode(F.sequence(F.lit(0), F.col(_SALTS) - 1))
-    return _with_salt_count(dimension, hot_keys, on).withColumn(_SALT, salt).drop(_SALTS)
+    joined = salted(facts, f"pmod(xxhash64(`{row_id}`), {salts})")
+    key_type = facts.schema[on].dataType
+    for dimension in dimensions:
+        typed = dimension.withColumn(on, F.col(on).cast(key_type))
+        joined = joined.join(salted(typed, f"explode(sequence(0L, {salts} - 1))"), [_SALT, on], how)
+    return joined.drop(_SALT)

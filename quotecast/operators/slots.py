@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotecast import sizing
 from quotecast.operators.encoding import Encoder
 from quotecast.operators.reshaping import cells
 
@@ -64,7 +65,8 @@ class Slots:
 
     def merged(self, frame: DataFrame, key: str, combine: Combine) -> DataFrame:
         """Return one row (`key`, `kind`, `item`, `amount`) per row and distinct item."""
-        return frame.select(key, F.lit(self.kind).alias("kind"), F.inline(self.amounts(combine)))
+        kind = F.lit(self.kind).alias("kind")
+        return sizing.spread(frame, key).select(key, kind, F.inline(self.amounts(combine)))
 
     def _pairs(self) -> list[tuple[str, str]]:
         """Return the SQL for every slot's item and quantity."""

@@ -3,14 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotecast.concurrency import together
 from quotecast.operators.encoding import fit_codes, fit_counts, fit_indicators
-from quotecast.operators.reshaping import COLUMN, VALUE, cells
-from quotecast.plans.quotes import all_quotes, with_tube
+from quotecast.operators.reshaping import COLUMN, VALUE, cells, stack
+from quotecast.plans.quotes import all_quotes
+from quotecast.plans.star import QUOTE_COUNT, Star
 from quotecast.registry import job
 from quotecast.sources.schemas import ASSEMBLY
 from quotecast.sources.tables import InputTables
 
 
+def _with_materials(tables: InputTables, *quote_columns: str) -> Star:
+    quotes = all_quotes(tables).select("id", ASSEMBLY, *quote_columns)
+    return Star.of(quotes, tables["tube"].select(ASSEMBLY, "material_id")).stored()
+
+
 @job()
 def count_frequency_encode(spark: SparkSession, input_dir: str) -> DataFrame:
     """Describe each quote's assembly, supplier and material by how many quotes share it.
@@ -18,20 +25,24 @@ def count_frequency_encode(spark: SparkSession, input_dir: str) -> DataFrame:
     Both quote sets count, and null is a value of its own.
     """
     tables = InputTables(spark, input_dir)
-    quotes = with_tube(all_quotes(tables), tables, "material_id")
-    columns = [ASSEMBLY, "supplier", "material_id"]
-    encoded = fit_counts(cells(quotes, columns)).apply(quotes, columns)
-    return encoded.select("id", ASSEMBLY, *(f"count_{column}" for column in columns))
+    star = _with_materials(tables, "supplier")
+    suppliers = cells(star.quotes, ["supplier"]).withColumn(QUOTE_COUNT, F.lit(1))
+    materials = cells(star.assemblies, ["material_id"], keep=[QUOTE_COUNT])
+    counts = fit_counts(stack([suppliers, materials]), weight=QUOTE_COUNT)
+    encoded = star.encoded(counts, "count_{column}").joined()
+    return encoded.select("id", ASSEMBLY, QUOTE_COUNT, "count_supplier", "count_material_id")
 
 
 @job()
 def label_encode(spark: SparkSession, input_dir: str) -> DataFrame:
     """Replace categories, the assembly included, by their rank in sorted order; null gives -1."""
     tables = InputTables(spark, input_dir)
-    quotes = with_tube(all_quotes(tables), tables, "material_id")
-    columns = [ASSEMBLY, "supplier", "bracket_pricing", "material_id"]
-    encoded = fit_codes(cells(quotes, columns)).apply(quotes, columns)
-    return encoded.select("id", *(f"code_{column}" for column in columns))
+    star = _with_materials(tables, "supplier", "bracket_pricing")
+    codes, numbered = together(
+        spark, lambda: fit_codes(star.category_cells()), star.with_assembly_code
+    )
+    encoded = numbered.encoded(codes, "code_{column}").joined()
+    return encoded.select("id", *(f"code_{column}" for column in (ASSEMBLY, *star.categories)))
 
 
 @job()
@@ -42,9 +53,8 @@ def one_hot_encode(spark: SparkSession, input_dir: str) -> DataFrame:
     level. A null value is all zeros, and so has no row.
     """
     tables = InputTables(spark, input_dir)
-    quotes = with_tube(all_quotes(tables), tables, "material_id")
-    columns = ["supplier", "bracket_pricing", "material_id"]
-    filled = cells(quotes, columns, keep=["id"]).where(F.isnotnull(VALUE))
-    ones = fit_indicators(filled, columns).apply_to_cells(filled)
+    star = _with_materials(tables, "supplier", "bracket_pricing")
+    filled = cells(star.joined(), star.categories, keep=["id"]).where(F.isnotnull(VALUE))
+    ones = fit_indicators(star.category_cells(), star.categories).apply_to_cells(filled)
     feature = F.concat_ws("_", COLUMN, VALUE).alias("feature")
     return ones.select("id", COLUMN, feature, "position", "position_drop_first")

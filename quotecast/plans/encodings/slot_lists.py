@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotecast import sizing
 from quotecast.operators.encoding import Encoder, fit_codes, fit_counts, fit_indicators
 from quotecast.operators.numbering import number_rows
 from quotecast.operators.reshaping import COLUMN, VALUE, cells, stack
@@ -96,5 +97,6 @@ def pivot_master_list(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def _sparse_rows(table: DataFrame, slots: Slots, codes: Encoder, combine: Combine) -> DataFrame:
     width = F.lit(codes.sizes().get(slots.kind, 0)).alias("width")
-    coded = slots.encode(table, Encoder(codes.levels, {"code": None}), ASSEMBLY)
+    known_only = Encoder(codes.levels, {"code": None})
+    coded = slots.encode(sizing.spread(table, ASSEMBLY), known_only, ASSEMBLY)
     return coded.select(ASSEMBLY, width, slots.amounts(combine).alias("entries"))

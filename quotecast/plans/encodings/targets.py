@@ -5,6 +5,7 @@ All non-null costs count, negative ones too. A missing category is read as one s
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotecast import sizing
 from quotecast.operators import splits, target_encoding
 from quotecast.operators.cleaning import BLANK
 from quotecast.operators.encoding import Encoder
@@ -24,7 +25,7 @@ def _described_quotes(tables: InputTables) -> DataFrame:
     materials = tables["tube"].select(ASSEMBLY, "material_id")
     first_components = tables["bill_of_materials"].select(ASSEMBLY, "component_id_1")
     quotes = lookup(all_quotes(tables), materials, first_components, on=ASSEMBLY)
-    return quotes.select("id", "cost", *_DESCRIBED).fillna(BLANK)
+    return sizing.measured(quotes.select("id", "cost", *_DESCRIBED).fillna(BLANK))
 
 
 @job()

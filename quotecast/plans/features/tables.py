@@ -105,7 +105,7 @@ def chosen_matrix(tables: InputTables, rules: tuple[str | Prefix, ...]) -> DataF
 
     `feature_names` lists them, and `to_dense(store_matrix(...))` gives the dense form.
     """
-    star = Star.of(all_quotes(tables), tables["tube"]).drop(QUOTE_COUNT)
+    star = Star.of(all_quotes(tables), tables["tube"]).drop(QUOTE_COUNT).stored()
     offered = fit_layout(star.sides, numeric=["intercept", *star.numbers], one_hot=star.categories)
     layout = offered.select(choose_names(offered.names, rules))
     return layout.pack(star.each(layout.index).joined().withColumn("intercept", F.lit(1)))

@@ -17,7 +17,6 @@ from quotecast.operators.cleaning import BLANK, fill_by_type, sparse_columns
 from quotecast.operators.encoding import Encoder, fit_codes, fit_counts
 from quotecast.operators.joins import lookup
 from quotecast.operators.matrix import MultiHot, fit_layout, pack_dense, store_matrix
-from quotecast.operators.numbering import number_rows
 from quotecast.operators.reshaping import cells, numeric_columns, stack
 from quotecast.operators.slots import last_quantity, presence, total_quantity
 from quotecast.plans.components import weighed_bills
@@ -60,11 +59,6 @@ def main_star(quotes: DataFrame, tables: InputTables) -> Star:
     return star.cleaned(MONTH_FIELDS, VOLUMES)
 
 
-def with_assembly_code(star: Star) -> Star:
-    """Add the assembly's rank in sorted order as a feature; close ids often mean similar tubes."""
-    return Star(star.quotes, number_rows(star.assemblies, [ASSEMBLY], into=f"code_{ASSEMBLY}"))
-
-
 def label_view(star: Star, *, with_ratios: bool = False) -> DataFrame:
     """Return the narrow main view, in which every category is its rank in sorted order."""
     rows = star.encoded(fit_codes(star.category_cells(), "int")).joined()
@@ -113,7 +107,7 @@ def _swap_in_ratios(rows: DataFrame) -> DataFrame:
 
 def _flagged_quotes(quotes: DataFrame) -> DataFrame:
     derived = quote_flags() | calendar_fields("quote_date", DAY_FIELDS)
-    return sizing.spread(quotes, "id").withColumns(derived).drop("quote_date")
+    return quotes.withColumns(derived).drop("quote_date")
 
 
 def _flagged_tubes(tables: InputTables) -> DataFrame:
@@ -142,7 +136,7 @@ def frequency_view(quotes: DataFrame, tables: InputTables) -> DataFrame:
         encoded = slots.encode(table, counts, ASSEMBLY)
         required.append(encoded.withColumn(f"{slots.kind}_sum", slots.total()))
     facts = counts.apply(_flagged_quotes(quotes), ["supplier"], name="{column}")
-    return lookup(facts, *required, on=ASSEMBLY, how="inner")
+    return lookup(facts, *required, on=ASSEMBLY, how="inner", spread=True)
 
 
 def master_list_view(quotes: DataFrame, tables: InputTables) -> DataFrame:
@@ -166,7 +160,8 @@ def master_list_view(quotes: DataFrame, tables: InputTables) -> DataFrame:
         layout.index(table, ASSEMBLY).drop(*COMPONENT_SLOTS.quantities)
         for table in (tubes, bills, specs)
     ]
-    return layout.pack(lookup(layout.index(facts), *required, on=ASSEMBLY, how="inner"))
+    rows = lookup(layout.index(facts), *required, on=ASSEMBLY, how="inner", spread=True)
+    return layout.pack(rows)
 
 
 def basic_view(quotes: DataFrame, tables: InputTables) -> DataFrame:
@@ -185,7 +180,7 @@ def quote_only_view(quotes: DataFrame) -> DataFrame:
 
 def tube_only_view(quotes: DataFrame, tables: InputTables) -> DataFrame:
     """Return a wide view of the quotes that have a tube, without date, components or specs."""
-    facts = sizing.spread(quotes, "id").withColumns(quote_flags()).drop("quote_date")
+    facts = quotes.withColumns(quote_flags()).drop("quote_date")
     tubes = tables["tube"].withColumns(volumes(["volume"]))
     tubes = tubes.select(ASSEMBLY, "material_id", *numeric_columns(tubes))
     layout = fit_layout(
@@ -193,8 +188,7 @@ def tube_only_view(quotes: DataFrame, tables: InputTables) -> DataFrame:
         numeric=numeric_columns(facts, CARRIED) + numeric_columns(tubes),
         one_hot=["supplier", "material_id"],
     )
-    rows = lookup(layout.index(facts), layout.index(tubes, ASSEMBLY), on=ASSEMBLY, how="inner")
-    return layout.pack(rows)
+    return layout.pack(layout.index(lookup(facts, tubes, on=ASSEMBLY, how="inner", spread=True)))
 
 
 def per_slot_view(quotes: DataFrame, tables: InputTables) -> DataFrame:

@@ -33,10 +33,10 @@ _TEN_ROUNDS = replace(presets.QUICK_BOOSTED, rounds=10, rate=0.5, depth=3)
 
 # Each feature set as a function of the main star.
 FEATURE_SETS = {
-    "one_hot_id": lambda star: views.one_hot_view(views.with_assembly_code(star)),
+    "one_hot_id": lambda star: views.one_hot_view(star.with_assembly_code()),
     "one_hot_ratios": lambda star: views.one_hot_view(star, with_ratios=True),
     "label_ratios": lambda star: views.dense_matrix(
-        views.label_view(views.with_assembly_code(star), with_ratios=True)
+        views.label_view(star.with_assembly_code(), with_ratios=True)
     ),
 }
 

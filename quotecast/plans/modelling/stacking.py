@@ -203,7 +203,7 @@ def kernel_meta_regression(
     tables = InputTables(spark, input_dir)
     rows = complete_members(stored_members(tables, ["meta_forest"]), tables)
     priced = with_prices(rows, replace(kernel, seed=seed).fit(labelled(rows)), LOG)
-    return priced.select("id", blends.mean(F.array(*FOREST_MEMBERS)).alias("member_mean"), "cost")
+    return priced.select("id", blends.mean(FOREST_MEMBERS).alias("member_mean"), "cost")
 
 
 @job(trees=presets.TUNED_STACKER, validated=replace(presets.TUNED_STACKER, rounds=500), folds=10)
@@ -239,7 +239,7 @@ def stored_stack_submission(
     prices = predictions.select(
         "id",
         F.col(MEMBERS).alias("predictions"),
-        blends.bag_in_price_space(F.col(MEMBERS)).alias("cost"),
+        blends.bag_in_price_space(blends.elements(MEMBERS, seeds)).alias("cost"),
         F.lit(trial.mean).alias("cv_rmsle"),
     )
     write_submission(prices, output_folder(spark, output_dir))

@@ -71,13 +71,12 @@ def bag_members(spark: SparkSession, input_dir: str) -> DataFrame:
     space with negative members left as they are.
     """
     stored = stored_members(InputTables(spark, input_dir), ["meta_boosted"])
-    members = F.col("members")
-    return stored.withColumn("members", blends.present_members(BOOSTED_MEMBERS)).select(
+    return stored.select(
         "id",
-        F.size(members).alias("n_members"),
-        blends.bag_in_log_space(members).alias("cost_log"),
-        blends.bag_in_price_space(members).alias("cost_price"),
-        blends.bag_with_late_clamp(members).alias("cost_late_clamp"),
+        blends.member_count(BOOSTED_MEMBERS).alias("n_members"),
+        blends.bag_in_log_space(BOOSTED_MEMBERS).alias("cost_log"),
+        blends.bag_in_price_space(BOOSTED_MEMBERS).alias("cost_price"),
+        blends.bag_with_late_clamp(BOOSTED_MEMBERS).alias("cost_late_clamp"),
     )
 
 
@@ -85,9 +84,8 @@ def bag_members(spark: SparkSession, input_dir: str) -> DataFrame:
 def blend_means(spark: SparkSession, input_dir: str) -> DataFrame:
     """Blend each quote's stored predictions by median and arithmetic, geometric and harmonic mean."""
     stored = stored_members(InputTables(spark, input_dir))
-    rows = stored.select("id", blends.clamped(blends.present_members(ALL_MEMBERS)).alias("members"))
-    prices = blends.blended_prices(F.col("members"))
-    return rows.withColumns({"n_members": F.size("members"), **prices}).drop("members")
+    blended = {"n_members": blends.member_count(ALL_MEMBERS), **blends.blended_prices(ALL_MEMBERS)}
+    return stored.withColumns(blended).select("id", *blended)
 
 
 @job()
@@ -96,7 +94,7 @@ def member_rmsle(spark: SparkSession, input_dir: str) -> DataFrame:
     tables = InputTables(spark, input_dir)
     labels = with_label(labelled_quotes(tables)).select("id", "label")
     rows = stored_members(tables).join(labels, "id")
-    rows = rows.withColumn("mean", blends.mean(blends.present_members(ALL_MEMBERS)))
+    rows = rows.withColumn("mean", blends.mean(ALL_MEMBERS))
     scores = [
         F.struct(
             F.lit(member).alias("member"),

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotecast import sizing
 from quotecast.operators.joins import extend, lookup
 from quotecast.operators.numbering import number_rows
 from quotecast.operators.reshaping import stack
@@ -54,8 +53,8 @@ def unstack_quotes(stacked: DataFrame) -> tuple[DataFrame, DataFrame]:
 def join_star_left(spark: SparkSession, input_dir: str) -> DataFrame:
     """Add its tube, bill of materials, specs and end forms to every quote, losing none."""
     tables = InputTables(spark, input_dir)
-    quotes = sizing.spread(all_quotes(tables), "id")
-    return lookup(quotes, *dimensions(tables), on=ASSEMBLY).select(*ENRICHED_COLUMNS)
+    enriched = lookup(all_quotes(tables), *dimensions(tables), on=ASSEMBLY, spread=True)
+    return enriched.select(*ENRICHED_COLUMNS)
 
 
 @job()
@@ -69,9 +68,12 @@ def join_star_inner(spark: SparkSession, input_dir: str) -> DataFrame:
     tubes = tubes_with_forming(tables, recode=True, how="inner")
     required = [tubes, tables["bill_of_materials"], tables["specs"]]
 
-    kept = lookup(quotes, *required, on=ASSEMBLY, how="inner").count()
-    report("inner lookups", kept=kept, dropped=quotes.count() - kept)
-    complete = lookup(sizing.spread(quotes, "id"), *required, on=ASSEMBLY, how="inner")
+    keys = [quotes.select(ASSEMBLY, "id"), *(dimension.select(ASSEMBLY) for dimension in required)]
+    tallies = stack(keys).groupBy(ASSEMBLY).agg(F.count("id").alias("asked"), F.count("*").alias("rows"))
+    lacking = tallies.where(F.col("rows") - F.col("asked") < len(required))
+    report("inner lookups", dropped=lacking.agg(F.zeroifnull(F.sum("asked"))).first()[0])
+
+    complete = lookup(quotes, *required, on=ASSEMBLY, how="inner", spread=True)
     return complete.select(*ENRICHED_COLUMNS)
 
 

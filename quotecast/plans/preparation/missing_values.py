@@ -78,8 +78,7 @@ def _typed_cells(table: DataFrame, source: str) -> DataFrame:
 def fill_by_type(spark: SparkSession, input_dir: str) -> DataFrame:
     """Fill the gaps of quotes and their tubes: one space for text, 0 for numbers but the cost."""
     tables = InputTables(spark, input_dir)
-    quotes, tubes = all_quotes(tables), tables["tube"]
-    joined = lookup(quotes, tubes, on=ASSEMBLY).select(*quotes.columns, *tubes.columns[1:])
+    joined = lookup(all_quotes(tables), tables["tube"], on=ASSEMBLY)
     return fill_nulls_by_type(joined, keep=["cost"])
 
 

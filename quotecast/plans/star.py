@@ -6,12 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotecast import sizing
 from quotecast.functions.dates import calendar_fields
 from quotecast.functions.geometry import volumes
 from quotecast.operators.cleaning import fill_by_type, null_counts
 from quotecast.operators.encoding import Encoder
 from quotecast.operators.joins import extend, lookup
+from quotecast.operators.numbering import number_rows
 from quotecast.operators.reshaping import cells, numeric_columns, stack, text_columns
 from quotecast.sources.schemas import ASSEMBLY
 from quotecast.workspace import materialize
@@ -63,13 +63,18 @@ class Star:
         return self.each(lambda side, _: side.drop(*columns))
 
     def cleaned(self, calendar: Sequence[str], volume_names: Sequence[str]) -> "Star":
-        """Replace the date by `calendar` fields, fill what is missing, and add tube volumes.
-
-        The assemblies are stored, because fitting an encoder and applying it both read them.
-        """
+        """Replace the date by `calendar` fields, fill what is missing, add volumes, and store."""
         dated = self.quotes.withColumns(calendar_fields("quote_date", calendar)).drop("quote_date")
         assemblies = fill_by_type(self.assemblies, CARRIED).withColumns(volumes(volume_names))
-        return Star(fill_by_type(dated, CARRIED), materialize(assemblies))
+        return Star(fill_by_type(dated, CARRIED), assemblies).stored()
+
+    def stored(self) -> "Star":
+        """Compute the assemblies once, as fitting an encoder and applying it both read them."""
+        return Star(self.quotes, materialize(self.assemblies))
+
+    def with_assembly_code(self) -> "Star":
+        """Add the assembly's rank in sorted order; close ids often mean similar tubes."""
+        return Star(self.quotes, number_rows(self.assemblies, [ASSEMBLY], into=f"code_{ASSEMBLY}"))
 
     def category_cells(self) -> DataFrame:
         """Return the values of all text features, for encoders that need no quote counts."""
@@ -92,4 +97,4 @@ class Star:
 
     def joined(self) -> DataFrame:
         """Return one row per quote with the columns of its assembly."""
-        return lookup(sizing.spread(self.quotes, "id"), self.assemblies, on=ASSEMBLY)
+        return lookup(self.quotes, self.assemblies, on=ASSEMBLY, spread=True)

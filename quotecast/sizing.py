@@ -6,6 +6,7 @@ from quotecast.workspace import materialize
 
 # A list of codes or levels this short is small even where automatic broadcasts are off.
 TINY_BYTES = 256 * 1024
+_ROW_GROUP_BYTES = 8 * 1024 * 1024
 
 
 def _sql_conf(spark: SparkSession):
@@ -36,18 +37,20 @@ def is_small(frame: DataFrame, floor: int = -1) -> bool:
 
 
 def measured(frame: DataFrame) -> DataFrame:
-    """Write out a summary of large inputs, so that size checks see its own size, not theirs."""
+    """Write out a frame made from large inputs, unless they are small enough to read again.
+
+    Later steps then share one computation, and size checks see the frame's own size.
+    """
     return frame if is_small(frame) else materialize(frame)
 
 
 def spread(frame: DataFrame, key: str) -> DataFrame:
     """Deal a mid-sized input out to all cores by the unique column `key`.
 
-    A few megabytes of Parquet are often one row group, and so one task. Inputs with a full
-    split for every core are left as they are.
+    A few megabytes of Parquet are often one row group, and so one task. Inputs large enough to
+    have a row group for every core are left as they are.
     """
-    spark = frame.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if TINY_BYTES < input_bytes(frame) < cores * _sql_conf(spark).filesMaxPartitionBytes():
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    if TINY_BYTES < input_bytes(frame) < cores * _ROW_GROUP_BYTES:
         return frame.repartition(cores, key)
     return frame

@@ -1,7 +1,6 @@
 """Streaming jobs. Started again with the same output folder, each goes on where it stopped."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotecast import sizing
@@ -94,10 +93,10 @@ def stream_member_blend(
     tables = InputTables(spark, input_dir)
     path = f"{output_folder(spark, output_dir)}/bagged_prices"
     merged = merge_members([read_arrivals(tables, name, pace) for name in MEMBER_TABLES])
-    prices = merged.withColumn("members", blends.present_members(ALL_MEMBERS)).select(
+    prices = merged.select(
         "id",
-        F.size("members").alias("n_members"),
-        blends.bag_in_log_space(F.col("members")).alias("cost"),
+        blends.member_count(ALL_MEMBERS).alias("n_members"),
+        blends.bag_in_log_space(ALL_MEMBERS).alias("cost"),
     )
     write_batches(prices, path, pace, mode="update")
     return read_upserted(spark, path, prices.schema, ["id"])

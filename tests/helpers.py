@@ -5,7 +5,6 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 
@@ -82,7 +81,8 @@ def _assert_same_values(actual, expected, name):
 def final_plan(frame):
     """Run `frame` and return the text of the plan that was executed."""
     frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    plan = frame._jdf.queryExecution().executedPlan().toString()
+    return plan.split("\n+- == Initial Plan ==")[0]
 
 
 @contextmanager
