@@ -21,7 +21,7 @@ def in_parallel(
 
     A model fit is a chain of short distributed stages with pauses between them; running a few
     fits together keeps the executors busy. Each holds its training rows in executor memory, so
-    `spark.quotecast.parallelJobs` limits how many run at once.
+    `spark.quotecast.parallelJobs` limits how many one step runs at once.
     """
     limit = int(spark.conf.get(PARALLEL_JOBS_SETTING, str(DEFAULT_PARALLEL_JOBS)))
     pool = ThreadPoolExecutor(limit)

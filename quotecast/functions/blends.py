@@ -40,7 +40,8 @@ def _mean(members: Members, of: str = "{}") -> str:
 def _median(members: Members) -> str:
     # A descending sort leaves the nulls at the end.
     ordered, count = f"sort_array(array({', '.join(_clamped(members))}), false)", _count(members)
-    return f"(get({ordered}, shiftright({count} - 1, 1)) + get({ordered}, shiftright({count}, 1))) / 2"
+    lower, upper = (f"get({ordered}, shiftright({end}, 1))" for end in (f"{count} - 1", count))
+    return f"({lower} + {upper}) / 2"
 
 
 def _unless_any_zero(members: Members, average: str) -> str:

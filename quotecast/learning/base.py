@@ -7,7 +7,7 @@ the vector `features`. They stay on the executors; only model parameters are col
 import math
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import replace
 from itertools import product
@@ -16,7 +16,7 @@ from typing import NamedTuple, Protocol, Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotecast.concurrency import in_parallel
+from quotecast.concurrency import Result, in_parallel
 from quotecast.functions.labels import LabelTransform
 from quotecast.functions.statistics import rmse
 
@@ -51,6 +51,17 @@ class Learner(ABC):
     def fit(self, rows: DataFrame) -> Model:
         """Fit a model to `rows`, all of which have a label."""
 
+    @classmethod
+    @contextmanager
+    def prepared(
+        cls, rows: DataFrame, learners: Sequence[Self], subsets: Sequence[Column]
+    ) -> Iterator[Callable[[Self, int], Model]]:
+        """Yield a function that fits one of `learners` to the subset of `rows` with a given index.
+
+        Learners override this to do the work that all those fits share only once.
+        """
+        yield lambda learner, index: learner.fit(rows.where(subsets[index]))
+
     @classmethod
     def score_holdouts(
         cls, rows: DataFrame, learners: Sequence[Self], holdouts: Sequence[Column]
@@ -59,15 +70,43 @@ class Learner(ABC):
 
         Learners with a closed form override this to serve all fits from one aggregate.
         """
+        total = rows.count()
+
+        def score(model: Model, index: int) -> Score:
+            predicted = model.predict(rows.where(holdouts[index]))
+            figures = predicted.agg(F.count("*"), rmse(F.col(PREDICTION), F.col(LABEL)))
+            [(count, error)] = figures.collect()
+            return Score(total - count, count, error)
+
+        return fit_all(rows, learners, [~held_out for held_out in holdouts], score)
+
+
+def common_kind(learners: Sequence[Learner]) -> type[Learner]:
+    """Return the most specific class that all `learners` belong to."""
+    kinds = type(learners[0]).__mro__
+    return next(kind for kind in kinds if all(isinstance(each, kind) for each in learners))
+
+
+def fit_all(
+    rows: DataFrame,
+    learners: Sequence[Learner],
+    subsets: Sequence[Column],
+    use: Callable[[Model, int], Result],
+) -> list[list[Result]]:
+    """Fit every learner to every subset of `rows`, several at a time.
+
+    Returns `use(model, index of the subset)` by learner and subset. A model is dropped once it has
+    been used, so hundreds of fits need no more memory than a few.
+    """
+    with common_kind(learners).prepared(rows, learners, subsets) as fit:
+        pairs = product(learners, range(len(subsets)))
+        results = iter(in_parallel(rows.sparkSession, lambda pair: use(fit(*pair), pair[1]), pairs))
+    return [[next(results) for _ in subsets] for _ in learners]
 
-        def score(pair: tuple[Learner, Column]) -> Score:
-            learner, held_out = pair
-            predicted = learner.fit(rows.where(~held_out)).predict(rows)
-            error = rmse(F.when(held_out, F.col(PREDICTION)), F.col(LABEL))
-            return Score(*predicted.agg(F.count_if(~held_out), F.count_if(held_out), error).first())
 
-        scores = iter(in_parallel(rows.sparkSession, score, product(learners, holdouts)))
-        return [[next(scores) for _ in holdouts] for _ in learners]
+def fit_each(rows: DataFrame, learners: Sequence[Learner]) -> list[Model]:
+    """Fit every learner to all of `rows`."""
+    return [model for [model] in fit_all(rows, learners, [F.lit(True)], lambda model, _: model)]
 
 
 def reseeded(learner: Learner, count: int, seed: int) -> list[Learner]:
@@ -88,7 +127,7 @@ def require_rows(count: int) -> None:
 
 @contextmanager
 def arranged_for_training(rows: DataFrame, count: int) -> Iterator[DataFrame]:
-    """Cache `count` rows for a fit, dealt out evenly in an order that only their ids determine.
+    """Cache `count` rows for fitting, dealt out evenly in an order that only their ids determine.
 
     Randomized learners seed their draws per partition. This makes a fit depend on its rows and
     seed alone, not on how they were stored, and lets a lost partition be recomputed exactly.

@@ -10,7 +10,11 @@ from pyspark.sql import functions as F
 from quotecast.learning.base import ID, LABEL, PREDICTION, Learner, Score, require_rows
 from quotecast.operators.encoding import Encoder
 from quotecast.operators.reshaping import COLUMN
-from quotecast.operators.target_encoding import fit_smoothed_means, levels_and_overall, smoothed_mean
+from quotecast.operators.target_encoding import (
+    fit_smoothed_means,
+    levels_and_overall,
+    smoothed_mean,
+)
 
 
 @dataclass(frozen=True)

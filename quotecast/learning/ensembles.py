@@ -1,14 +1,12 @@
 """Predictions of many models: side by side for bagging, and out of fold for stacking."""
 
 from collections.abc import Mapping, Sequence
-from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotecast.concurrency import in_parallel
 from quotecast.functions.labels import clamp_nonnegative
-from quotecast.learning.base import ID, LABEL, PREDICTION, Learner
+from quotecast.learning.base import ID, LABEL, PREDICTION, Learner, Model, fit_all, fit_each
 from quotecast.operators.reshaping import stack
 from quotecast.workspace import materialize
 
@@ -20,8 +18,7 @@ def bagged_predictions(rows: DataFrame, learners: Sequence[Learner]) -> DataFram
 
     Returns `id` and the array `members`, in the order of the learners.
     """
-    labelled = rows.where(F.isnotnull(LABEL))
-    models = in_parallel(rows.sparkSession, lambda learner: learner.fit(labelled), learners)
+    models = fit_each(rows.where(F.isnotnull(LABEL)), learners)
     columns = [f"_member_{index}" for index in range(len(models))]
     for model, column in zip(models, columns, strict=True):
         rows = model.predict(rows, column)
@@ -29,43 +26,32 @@ def bagged_predictions(rows: DataFrame, learners: Sequence[Learner]) -> DataFram
 
 
 def out_of_fold_predictions(
-    members: Mapping[str, tuple[DataFrame, Learner]], holdouts: Sequence[Column]
+    rows: DataFrame, members: Mapping[str, Learner], holdouts: Sequence[Column]
 ) -> DataFrame:
     """Return `id`, `member`, `fold` and a `prediction` that has never seen the row's label.
 
-    Each member, a matrix and a learner under a name, is fitted once per holdout on the labelled
-    rows outside it. A labelled row takes the prediction and number of the last holdout that
-    contains it, or nulls if none does; an unlabelled row takes the mean over all holdouts. Negative
-    predictions become 0 first. Every model's predictions are written out at once, so only the
-    models being fitted are ever held in memory.
+    Each named learner is fitted once per holdout, on the labelled rows outside it. A labelled row
+    takes the prediction and number of the last holdout that contains it, or nulls if none does; an
+    unlabelled row takes the mean over all holdouts. Negative predictions become 0 first.
     """
-    labelled = F.isnotnull(LABEL)
-
-    def rows_of(name: str, predicted: DataFrame, draw: int | None, prediction: Column) -> DataFrame:
-        return predicted.select(
-            ID,
-            labelled.alias("labelled"),
-            F.lit(name).alias("member"),
-            F.lit(draw).cast("int").alias("draw"),
-            prediction.alias(PREDICTION),
-        )
-
-    def predict(task: tuple[str, int]) -> DataFrame:
-        name, draw = task
-        rows, learner = members[name]
-        model = learner.fit(rows.where(labelled & ~holdouts[draw]))
-        unseen = model.predict(rows.where(~labelled | holdouts[draw]))
-        return materialize(rows_of(name, unseen, draw, clamp_nonnegative(F.col(PREDICTION))))
-
-    uncovered = labelled & ~F.array_contains(F.array(*holdouts), True)
-    parts = [
-        rows_of(name, rows.where(uncovered), None, F.lit(None).cast("double"))
-        for name, (rows, _) in members.items()
-    ]
-    parts += in_parallel(parts[0].sparkSession, predict, product(members, range(len(holdouts))))
-    chosen = F.when(F.col("labelled"), F.max_by(PREDICTION, "draw")).otherwise(F.avg(PREDICTION))
-    grouped = stack(parts).groupBy(ID, "labelled", "member")
-    fold = F.when(F.col("labelled"), F.max("draw"))
+    marked = rows.withColumn("labelled", F.isnotnull(LABEL))
+    labelled = F.col("labelled")
+
+    def predict_unseen(model: Model, fold: int) -> DataFrame:
+        unseen = model.predict(marked.where(~labelled | holdouts[fold]))
+        prediction = clamp_nonnegative(F.col(PREDICTION)).alias(PREDICTION)
+        return materialize(unseen.select(ID, labelled, F.lit(fold).alias("fold"), prediction))
+
+    outside = [~held_out for held_out in holdouts]
+    parts = fit_all(marked.where(labelled), list(members.values()), outside, predict_unseen)
+    uncovered = marked.where(labelled & F.array_min(F.array(*outside))).select(ID, labelled)
+    predictions = stack(
+        stack([uncovered, *own]).withColumn("member", F.lit(name))
+        for name, own in zip(members, parts, strict=True)
+    )
+    fold = F.when(labelled, F.max("fold"))
+    chosen = F.when(labelled, F.max_by(PREDICTION, "fold")).otherwise(F.avg(PREDICTION))
+    grouped = predictions.groupBy(ID, "member", labelled)
     return grouped.agg(fold.alias("fold"), chosen.alias(PREDICTION)).drop("labelled")
 
 

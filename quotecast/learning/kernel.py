@@ -31,8 +31,8 @@ _MIN_DISTANCE = 1e-2
 
 
 def _kernel(points: np.ndarray, landmarks: np.ndarray, gamma: float) -> np.ndarray:
-    squared = (points**2).sum(axis=1)[:, None] - 2 * points @ landmarks.T + (landmarks**2).sum(axis=1)
-    return np.exp(-gamma * np.maximum(squared, 0))
+    lengths = np.add.outer((points**2).sum(axis=1), (landmarks**2).sum(axis=1))
+    return np.exp(-gamma * np.maximum(lengths - 2 * points @ landmarks.T, 0))
 
 
 def _design(points: pa.ListArray, landmarks: np.ndarray, gamma: float) -> np.ndarray:

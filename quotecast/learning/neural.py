@@ -198,7 +198,9 @@ class NeuralNetwork(Learner):
                 shared = context.broadcast(tuple(network._replace(weights=weights)))
                 yield NeuralModel(shared)
 
-    def _untrained(self, training: DataFrame, width: int, count: int, mean_label: float) -> _Network:
+    def _untrained(
+        self, training: DataFrame, width: int, count: int, mean_label: float
+    ) -> _Network:
         """Return random hidden layers under an output layer that predicts the mean label."""
         sums = sum_over_partitions(training, partial(_input_sums, width=width))
         centre, mean_square = sums.reshape(2, width) / count

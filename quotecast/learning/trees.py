@@ -2,9 +2,11 @@
 
 import math
 from abc import abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -17,12 +19,19 @@ from pyspark.ml.regression import (
     RandomForestRegressor,
 )
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotecast.learning.base import ID, LABEL, PREDICTION, Learner, arranged_for_training, require_rows
+from quotecast.learning.base import (
+    ID,
+    LABEL,
+    PREDICTION,
+    Learner,
+    arranged_for_training,
+    require_rows,
+)
 from quotecast.operators.matrix import FEATURES, feature_names
-from quotecast.workspace import scratch_path
+from quotecast.workspace import scratch_path, shared_folder
 
 # The deepest tree that Spark ML can grow.
 MAX_DEPTH = 30
@@ -31,25 +40,38 @@ _INPUT = "_tree_input"
 _OUTPUT = "_tree_output"
 
 
+@dataclass(frozen=True)
+class OfferedFeatures:
+    """The features that trees may split on, by position and name in a matrix of a given width."""
+
+    positions: Sequence[int]
+    names: Sequence[str]
+    width: int
+
+    def added_to(self, rows: DataFrame) -> DataFrame:
+        """Add the vector of just these features."""
+        if len(self.positions) == self.width:
+            return rows.withColumn(_INPUT, F.col(FEATURES))
+        slicer = VectorSlicer(inputCol=FEATURES, outputCol=_INPUT, indices=self.positions)
+        return slicer.transform(rows)
+
+
 @dataclass(frozen=True)
 class TreeModel:
-    """A fitted tree ensemble and the features it was offered, by position and by name."""
+    """A fitted tree ensemble and the features it was offered."""
 
     spark: SparkSession
     ensemble: GBTRegressionModel | RandomForestRegressionModel
-    positions: Sequence[int]
-    names: Sequence[str]
+    offered: OfferedFeatures
 
     def predict(self, rows: DataFrame, into: str = PREDICTION) -> DataFrame:
         """Add each row's prediction as the column `into`."""
-        predicted = self.ensemble.transform(_with_input(rows, self.positions))
+        predicted = self.ensemble.transform(self.offered.added_to(rows))
         return predicted.withColumnRenamed(_OUTPUT, into).drop(_INPUT)
 
     def with_leaves(self, rows: DataFrame, into: str) -> DataFrame:
         """Add an array with the leaf that the row reaches in each tree, numbered from the left."""
-        marked = self.ensemble.transform(
-            _with_input(rows, self.positions), {self.ensemble.leafCol: into}
-        )
+        marked = self.ensemble.transform(self.offered.added_to(rows), {self.ensemble.leafCol: into})
         leaves = vector_to_array(F.col(into)).cast("array<int>")
         return marked.withColumn(into, leaves).drop(_INPUT, _OUTPUT)
 
@@ -63,19 +85,19 @@ class TreeModel:
             trees = len(shared.value)
             reached = leaves.flatten().to_numpy().reshape(-1, trees)
             sums = shared.value[np.arange(trees), reached].cumsum(axis=1)
-            return pa.FixedSizeListArray.from_arrays(sums.ravel(), trees).cast(pa.list_(pa.float64()))
+            return pa.ListArray.from_arrays(np.arange(0, sums.size + 1, trees), sums.ravel())
 
         return self.with_leaves(rows, into).withColumn(into, running_sum(into))
 
     def importances(self) -> dict[str, float]:
         """Return each offered feature's share of the reduction in squared error."""
         shares = self.ensemble.featureImportances.toArray().tolist()
-        return dict(zip(self.names, shares, strict=True))
+        return dict(zip(self.offered.names, shares, strict=True))
 
     def split_counts(self) -> DataFrame:
         """Return how many nodes (`splits`) of all trees split on each `feature`."""
         inner = self._nodes.where(F.col("leftChild") >= 0)
-        feature = F.get(F.lit(list(self.names)), "split.featureIndex")
+        feature = F.get(F.lit(list(self.offered.names)), "split.featureIndex")
         return inner.groupBy(feature.alias("feature")).agg(F.count("*").alias("splits"))
 
     @cached_property
@@ -93,8 +115,16 @@ class TreeModel:
         return table.pivot(index="treeID", columns="leaf", values="prediction").to_numpy()
 
 
-def _with_input(rows: DataFrame, positions: Sequence[int]) -> DataFrame:
-    return VectorSlicer(inputCol=FEATURES, outputCol=_INPUT, indices=positions).transform(rows)
+def _tally(rows: DataFrame, subsets: Sequence[Column]) -> tuple[int, list[int], np.ndarray]:
+    """Count all rows, those of each subset, and those in which each feature is nonzero."""
+    nonzero = Summarizer.numNonZeros(F.col(FEATURES))
+    # The constant key gives no row for an empty input, on which the summarizer would fail.
+    grouped = rows.groupBy(F.lit("all"))
+    found = grouped.agg(F.count("*"), F.array(*map(F.count_if, subsets)), nonzero).collect()
+    require_rows(len(found))
+    [(_, count, sizes, support)] = found
+    require_rows(min(sizes))
+    return count, sizes, support.toArray()
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -103,7 +133,8 @@ class TreeLearner(Learner):
 
     A leaf holds at least `min_leaf` rows, and at least `min_leaf_share` of all rows.
     `feature_share` is the share of features open to a split, or `all`, `sqrt` or `log2`. Split
-    thresholds are chosen among `bins` quantiles per feature.
+    thresholds are chosen among `bins` quantiles per feature. Features that are nonzero in less
+    than the share `min_support` of the rows are ignored.
     """
 
     depth: int
@@ -111,6 +142,7 @@ class TreeLearner(Learner):
     min_leaf_share: float = 0.0
     feature_share: float | str = 1.0
     bins: int = 64
+    min_support: float = 0.0
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -118,33 +150,58 @@ class TreeLearner(Learner):
             raise ValueError(f"depth must lie between 1 and {MAX_DEPTH}, not {self.depth}")
 
     def fit(self, rows: DataFrame) -> TreeModel:
-        """Fit the ensemble to a stored matrix.
+        """Fit the ensemble to a stored matrix."""
+        with self.prepared(rows, [self], [F.lit(True)]) as fit:
+            return fit(self, 0)
+
+    @classmethod
+    @contextmanager
+    def prepared(
+        cls, rows: DataFrame, learners: Sequence[Self], subsets: Sequence[Column]
+    ) -> Iterator[Callable[[Self, int], TreeModel]]:
+        """Narrow, shuffle and cache the matrix once for all fits on its subsets.
 
         Spark ML expands sparse rows before it grows trees, so its time and memory follow the
-        width of the matrix. A feature that is nonzero in too few rows to fill a leaf can never be
-        split on; leaving those out removes most of a one-hot matrix and no possible split.
+        width of the matrix. A feature that is nonzero in too few rows to fill a leaf cannot be
+        split on, and leaving those out can remove most of a one-hot matrix.
         """
-        require_rows(not rows.select(ID).isEmpty())
-        count, support = rows.select(F.count("*"), Summarizer.numNonZeros(F.col(FEATURES))).first()
-        min_leaf = max(self.min_leaf, math.ceil(self.min_leaf_share * count))
-        positions = np.flatnonzero(support.toArray() >= min_leaf).tolist() or [0]
+        spark = rows.sparkSession
+        # Spark ML cuts the lineage of a long boosting run only if the session has this folder.
+        shared_folder(spark)
+        count, sizes, support = _tally(rows, subsets)
+        needed = min(learner._support_needed(min(sizes)) for learner in learners)
+        positions = np.flatnonzero(support >= needed).tolist() or [0]
+        all_names = feature_names(rows)
+        offered = OfferedFeatures(positions, [all_names[at] for at in positions], len(all_names))
+
+        membership = F.array(*subsets).alias("subsets")
+        inputs = offered.added_to(rows).select(ID, LABEL, _INPUT, membership)
+        with arranged_for_training(inputs, count) as training:
+
+            def fit(learner: TreeLearner, index: int) -> TreeModel:
+                estimator = learner._estimator(**learner._shared_parameters(sizes[index]))
+                return TreeModel(spark, estimator.fit(training.where(f"subsets[{index}]")), offered)
+
+            yield fit
 
-        inputs = _with_input(rows, positions).select(ID, LABEL, _INPUT)
+    def _leaf_minimum(self, count: int) -> int:
+        return max(self.min_leaf, math.ceil(self.min_leaf_share * count))
+
+    def _support_needed(self, count: int) -> float:
+        return max(self._leaf_minimum(count), self.min_support * count)
+
+    def _shared_parameters(self, count: int) -> dict:
         share = self.feature_share
-        estimator = self._estimator(
-            featuresCol=_INPUT,
-            labelCol=LABEL,
-            predictionCol=_OUTPUT,
-            maxDepth=self.depth,
-            maxBins=self.bins,
-            minInstancesPerNode=min_leaf,
-            featureSubsetStrategy=share if isinstance(share, str) else str(float(share)),
-            seed=self.seed,
-        )
-        with arranged_for_training(inputs, count) as training:
-            ensemble = estimator.fit(training)
-        names = feature_names(rows)
-        return TreeModel(rows.sparkSession, ensemble, positions, [names[at] for at in positions])
+        return {
+            "featuresCol": _INPUT,
+            "labelCol": LABEL,
+            "predictionCol": _OUTPUT,
+            "maxDepth": self.depth,
+            "maxBins": self.bins,
+            "minInstancesPerNode": self._leaf_minimum(count),
+            "featureSubsetStrategy": share if isinstance(share, str) else str(float(share)),
+            "seed": self.seed,
+        }
 
     @abstractmethod
     def _estimator(self, **shared) -> GBTRegressor | RandomForestRegressor:

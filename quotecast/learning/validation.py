@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quotecast.functions.labels import LOG, LabelTransform
 from quotecast.functions.statistics import rmse
-from quotecast.learning.base import PREDICTION, Learner, Model, Score
+from quotecast.learning.base import PREDICTION, Learner, Model, Score, common_kind
 from quotecast.learning.trees import TreeModel
 
 
@@ -45,9 +45,7 @@ def run_trials(
 
     `holdouts` are conditions on the rows: disjoint folds, overlapping draws or a single holdout.
     """
-    kinds = {type(learner) for learner in learners}
-    kind = kinds.pop() if len(kinds) == 1 else Learner
-    scores = kind.score_holdouts(rows, learners, holdouts)
+    scores = common_kind(learners).score_holdouts(rows, learners, holdouts)
     return [Trial(number, learner, scores[number]) for number, learner in enumerate(learners)]
 
 

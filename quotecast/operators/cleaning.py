@@ -1,5 +1,6 @@
 """Measuring and filling missing values."""
 
+import operator
 from collections.abc import Sequence
 from fractions import Fraction
 
@@ -39,7 +40,8 @@ def sparse_columns(counts: DataFrame, threshold: float, *, inclusive: bool) -> l
     """
     limit = Fraction(str(threshold))
     shares = {row[COLUMN]: Fraction(row.n_null, row.n_rows or 1) for row in counts.collect()}
-    return [name for name, share in shares.items() if share > limit or (inclusive and share == limit)]
+    beyond = operator.ge if inclusive else operator.gt
+    return [name for name, share in shares.items() if beyond(share, limit)]
 
 
 def level_estimates(

@@ -54,7 +54,13 @@ def number_rows(
 
 
 def sums_before(
-    frame: DataFrame, values: Mapping[str, Column], *, within: str, hashed: str, tiebreak: str
+    frame: DataFrame,
+    values: Mapping[str, Column],
+    *,
+    within: str,
+    hashed: str,
+    tiebreak: str,
+    up_to: Mapping[str, int] | None = None,
 ) -> DataFrame:
     """Add, for each of `values`, its sum over the earlier rows with the same `within`.
 
@@ -62,6 +68,9 @@ def sums_before(
     evenly, so their top bits cut the order into buckets of equal size. The running sum is a
     window inside a bucket plus the total of the buckets before it; only those totals, a few per
     shuffle partition, are broadcast.
+
+    `up_to` keeps only the rows whose sums of non-negative values are within the given limits.
+    Buckets that start beyond a limit are then never shuffled.
     """
     bits = (4 * sizing.shuffle_partitions(frame.sparkSession)).bit_length()
     bucketed = frame.withColumn(_RANGE, F.shiftright(hashed, 64 - bits))
@@ -79,7 +88,13 @@ def sums_before(
         for name, value in values.items()
     }
     joined = bucketed.join(F.broadcast(offsets), [within, _RANGE])
-    return joined.withColumns(sums).drop(_RANGE, _SHIFT)
+    limits = (up_to or {}).items()
+    for name, limit in limits:
+        joined = joined.where(F.col(_SHIFT)[name] <= limit)
+    summed = joined.withColumns(sums).drop(_RANGE, _SHIFT)
+    for name, limit in limits:
+        summed = summed.where(F.col(name) <= limit)
+    return summed
 
 
 class _Span(NamedTuple):
@@ -153,7 +168,9 @@ def _histograms(
         shift = max((span.high - span.low).bit_length() - _HISTOGRAM_BITS, 0)
         inside.append(value.between(span.low, span.high))
         entry = F.struct(
-            F.lit(index).alias("span"), F.shiftright(value, shift).alias("bin"), value.alias("value")
+            F.lit(index).alias("span"),
+            F.shiftright(value, shift).alias("bin"),
+            value.alias("value"),
         )
         binned.append(F.when(inside[-1], entry))
     entries = frame.where(reduce(or_, inside)).select(F.inline(F.array(*binned))).dropna()

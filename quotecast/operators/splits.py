@@ -52,13 +52,21 @@ def group_holdouts(
 
 
 def group_draws(
-    frame: DataFrame, group: str, share: Share, *, draws: int = 1, seed: int = 0
+    frame: DataFrame,
+    group: str,
+    share: Share,
+    *,
+    draws: int = 1,
+    seed: int = 0,
+    held_out_only: bool = False,
 ) -> DataFrame:
     """Spell out the draws of `group_holdouts`, with one row per `draw` and group.
 
     `draw_rank` is the group's place from 1, `n_rows` its size, `rows_before` the size of the
-    groups ahead of it, and `held_out` tells whether those are still within `share`.
+    groups ahead of it, and `held_out` tells whether those are still within `share`. With
+    `held_out_only`, the other groups are not listed.
     """
+    limit = math.floor(_exact(share) * frame.count())
     sizes = frame.groupBy(group).agg(F.count("*").alias("n_rows"))
     drawn = sizes.withColumn("draw", F.explode(F.sequence(F.lit(0), F.lit(draws - 1))))
     ranked = sums_before(
@@ -67,8 +75,9 @@ def group_draws(
         within="draw",
         hashed="_order",
         tiebreak=group,
+        up_to={"rows_before": limit} if held_out_only else None,
     )
-    held_out = F.col("rows_before") <= math.floor(_exact(share) * frame.count())
+    held_out = F.col("rows_before") <= limit
     draw_rank = (F.col("groups_before") + 1).alias("draw_rank")
     return ranked.select(
         "draw", group, draw_rank, "n_rows", "rows_before", held_out.alias("held_out")

@@ -26,8 +26,14 @@ def target_statistics(frame: DataFrame, columns: Sequence[str], target: str) ->
 
 def fit_means_and_counts(frame: DataFrame, columns: Sequence[str], target: str) -> Encoder:
     """Fit `mean`, which is -999 without target values, and `count`, which covers all rows."""
-    levels = materialize(target_statistics(frame, columns, target).drop("n_targets", "sdev"))
-    return Encoder(levels.fillna({"mean": UNSEEN_MEAN}), {"mean": UNSEEN_MEAN, "count": 0})
+    figures = {"mean": F.coalesce(F.avg(target), F.lit(UNSEEN_MEAN)), "count": F.count("*")}
+    levels = materialize(_per_level(frame, columns, [target], figures))
+    return Encoder(levels, {"mean": UNSEEN_MEAN, "count": 0})
+
+
+def fit_means(frame: DataFrame, columns: Sequence[str], target: str) -> Encoder:
+    """Fit just the `mean` of `fit_means_and_counts`."""
+    return fit_means_and_counts(frame, columns, target).only("mean")
 
 
 def fit_spreads(frame: DataFrame, columns: Sequence[str], target: str) -> Encoder:

@@ -46,6 +46,8 @@ def weighed_bills(tables: InputTables, *, with_counts: bool = False) -> DataFram
 
     totals = [over_slots("coalesce({quantity} * weight_of_{item}, 0d)", "weight")]
     if with_counts:
-        totals.append(over_slots("int({item} IS NOT NULL)", "n_slots"))
-        totals.append(over_slots("int({item} IS NOT NULL AND weight_of_{item} IS NULL)", "n_unweighed"))
+        totals += [
+            over_slots("int({item} IS NOT NULL)", "n_slots"),
+            over_slots("int({item} IS NOT NULL AND weight_of_{item} IS NULL)", "n_unweighed"),
+        ]
     return lookup_roles(bills, roles, row_id=ASSEMBLY).selectExpr(*bills.columns, *totals)

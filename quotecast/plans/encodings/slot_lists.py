@@ -28,7 +28,9 @@ def unpivot_slots(spark: SparkSession, input_dir: str) -> DataFrame:
 def slot_vocabulary(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the components and specs in sorted order, with the slots and assemblies using each."""
     tables = InputTables(spark, input_dir)
-    uses = stack(slots.merged(tables[name], ASSEMBLY, slot_count) for name, slots in _SLOTS_OF.items())
+    uses = stack(
+        slots.merged(tables[name], ASSEMBLY, slot_count) for name, slots in _SLOTS_OF.items()
+    )
     items = uses.groupBy("kind", "item").agg(
         F.sum("amount").cast("bigint").alias("n_slots"), F.count("*").alias("n_assemblies")
     )
@@ -45,7 +47,9 @@ def pooled_frequency_encode(spark: SparkSession, input_dir: str) -> DataFrame:
     """
     bills = InputTables(spark, input_dir)["bill_of_materials"]
     counted = COMPONENT_SLOTS.encode(bills, fit_counts(COMPONENT_SLOTS.cells(bills)), ASSEMBLY)
-    counts = [F.col(item).alias(f"freq_{slot}") for slot, item in enumerate(COMPONENT_SLOTS.items, 1)]
+    counts = [
+        F.col(item).alias(f"freq_{slot}") for slot, item in enumerate(COMPONENT_SLOTS.items, 1)
+    ]
     return counted.select(ASSEMBLY, *counts, COMPONENT_SLOTS.total().alias("sum_cols"))
 
 
@@ -73,7 +77,7 @@ def multi_hot_weighted(spark: SparkSession, input_dir: str) -> DataFrame:
 
 @job()
 def multi_hot_specs(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Give each assembly the positions of its specs in one vocabulary, and how often it has each."""
+    """Give each assembly its specs' positions in one vocabulary, and how often it has each."""
     specs = InputTables(spark, input_dir)["specs"]
     rows = _sparse_rows(specs, SPEC_SLOTS, fit_codes(SPEC_SLOTS.cells(specs), "int"), slot_count)
     counts = F.col("entries.amount").cast("array<int>").alias("counts")
@@ -87,7 +91,8 @@ def pivot_master_list(spark: SparkSession, input_dir: str) -> DataFrame:
     A component in several slots takes the quantity of the last. Unlisted components are ignored.
     """
     tables = InputTables(spark, input_dir)
-    codes = fit_codes(cells(tables["components"], ["component_id"], pool=COMPONENT_SLOTS.kind), "int")
+    listed = cells(tables["components"], ["component_id"], pool=COMPONENT_SLOTS.kind)
+    codes = fit_codes(listed, "int")
     rows = _sparse_rows(tables["bill_of_materials"], COMPONENT_SLOTS, codes, last_quantity)
     nonzero = rows.withColumn("entries", F.filter("entries", lambda entry: entry["amount"] != 0))
     return nonzero.selectExpr(

@@ -10,7 +10,7 @@ from quotecast.operators import splits, target_encoding
 from quotecast.operators.cleaning import BLANK
 from quotecast.operators.encoding import Encoder
 from quotecast.operators.joins import lookup
-from quotecast.plans.quotes import all_quotes, train_quotes, with_tube
+from quotecast.plans.quotes import all_quotes, labelled_quotes, train_quotes, with_tube
 from quotecast.registry import job
 from quotecast.sources.schemas import ASSEMBLY
 from quotecast.sources.tables import InputTables
@@ -21,11 +21,23 @@ _SMOOTHED = ("supplier", ASSEMBLY)
 _SAVED = ("supplier", "material_id")
 
 
-def _described_quotes(tables: InputTables) -> DataFrame:
+def _described(quotes: DataFrame, tables: InputTables) -> DataFrame:
     materials = tables["tube"].select(ASSEMBLY, "material_id")
     first_components = tables["bill_of_materials"].select(ASSEMBLY, "component_id_1")
-    quotes = lookup(all_quotes(tables), materials, first_components, on=ASSEMBLY)
-    return sizing.measured(quotes.select("id", "cost", *_DESCRIBED).fillna(BLANK))
+    joined = lookup(quotes, materials, first_components, on=ASSEMBLY)
+    return sizing.measured(joined.select("id", "cost", *_DESCRIBED).fillna(BLANK))
+
+
+@job()
+def target_mean_encode(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Replace supplier, material and first component of the labelled quotes by their mean cost.
+
+    A quote's own cost is part of its means. That suits ranking features, but not validation.
+    """
+    tables = InputTables(spark, input_dir)
+    quotes = _described(labelled_quotes(tables), tables)
+    means = target_encoding.fit_means(quotes, _DESCRIBED, "cost")
+    return means.apply(quotes, _DESCRIBED, name="{column}").drop("cost")
 
 
 @job()
@@ -34,7 +46,8 @@ def target_mean_count_encode(spark: SparkSession, input_dir: str) -> DataFrame:
 
     A category without any cost gets the mean -999.
     """
-    quotes = _described_quotes(InputTables(spark, input_dir))
+    tables = InputTables(spark, input_dir)
+    quotes = _described(all_quotes(tables), tables)
     encoder = target_encoding.fit_means_and_counts(quotes, _DESCRIBED, "cost")
     return encoder.apply(quotes, _DESCRIBED).drop("cost", *_DESCRIBED)
 
@@ -45,13 +58,16 @@ def target_stats_encode(spark: SparkSession, input_dir: str) -> DataFrame:
 
     A category without any cost falls back on the mean and spread of all costs.
     """
-    quotes = _described_quotes(InputTables(spark, input_dir))
+    tables = InputTables(spark, input_dir)
+    quotes = _described(all_quotes(tables), tables)
     encoder = target_encoding.fit_spreads(quotes, _DESCRIBED, "cost")
     return encoder.apply(quotes, _DESCRIBED).drop("cost", *_DESCRIBED)
 
 
 @job()
-def target_smoothed_encode(spark: SparkSession, input_dir: str, *, smoothing: float = 10) -> DataFrame:
+def target_smoothed_encode(
+    spark: SparkSession, input_dir: str, *, smoothing: float = 10
+) -> DataFrame:
     """Encode the supplier and assembly of unpriced quotes by their smoothed mean cost.
 
     Pulling means towards the overall mean keeps those of rare categories stable.

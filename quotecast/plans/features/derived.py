@@ -16,7 +16,7 @@ from quotecast.sources.tables import InputTables
 
 @job()
 def calendar_features(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Derive calendar fields, a running month number and two week numbers from each quote's date."""
+    """Derive calendar fields, a running month and two week numbers from each quote's date."""
     quotes = all_quotes(InputTables(spark, input_dir))
     return quotes.withColumns(calendar_fields("quote_date")).select("id", *CALENDAR_FIELDS)
 

@@ -9,6 +9,7 @@ from quotecast.operators.encoding import fit_counts
 from quotecast.operators.joins import lookup
 from quotecast.operators.matrix import Prefix, choose_names, fit_layout, matrix_cells
 from quotecast.operators.reshaping import cells
+from quotecast.operators.target_encoding import fit_spreads
 from quotecast.plans.features import views
 from quotecast.plans.quotes import FORMING, all_quotes, with_label
 from quotecast.plans.star import QUOTE_COUNT, Star
@@ -92,6 +93,21 @@ def quote_features_master_list(spark: SparkSession, input_dir: str) -> DataFrame
     return matrix_cells(views.master_list_view(all_quotes(tables), tables)).drop("position")
 
 
+@job()
+def quote_features_per_slot(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Build a sparse matrix with an indicator for every value of every text column and slot."""
+    tables = InputTables(spark, input_dir)
+    return matrix_cells(views.per_slot_view(all_quotes(tables), tables)).drop("position")
+
+
+@job()
+def quote_features_cost_stats(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Build a narrow table with the mean cost, spread and count of every category and slot."""
+    tables = InputTables(spark, input_dir)
+    view = views.cost_statistics_view(with_label(all_quotes(tables)), tables, fit_spreads)
+    return view.drop(ASSEMBLY, "cost")
+
+
 @job()
 def feature_matrix_by_prefix(
     spark: SparkSession, input_dir: str, *, rules: tuple[str | Prefix, ...] = CHOSEN_FEATURES

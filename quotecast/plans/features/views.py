@@ -131,7 +131,8 @@ def frequency_view(quotes: DataFrame, tables: InputTables) -> DataFrame:
         SPEC_SLOTS.cells(specs),
     ]
     counts = fit_counts(stack(counted))
-    required = [counts.apply(_flagged_tubes(tables), ["material_id"], name="{column}", row_id=ASSEMBLY)]
+    tubes = _flagged_tubes(tables)
+    required = [counts.apply(tubes, ["material_id"], name="{column}", row_id=ASSEMBLY)]
     for table, slots in ((bills, COMPONENT_SLOTS), (specs, SPEC_SLOTS)):
         encoded = slots.encode(table, counts, ASSEMBLY)
         required.append(encoded.withColumn(f"{slots.kind}_sum", slots.total()))
@@ -219,7 +220,7 @@ def pruned_view(
 def _design_matrix(
     star: Star, *, without: Sequence[str] = (), more_levels: Sequence[DataFrame] = ()
 ) -> DataFrame:
-    """Pack an intercept, all numbers, and indicators for all but the first level of each category."""
+    """Pack an intercept, all numbers, and indicators for all but each category's first level."""
     star = star.cleaned(FULL_CALENDAR, ["volume"]).drop(QUOTE_COUNT, *without)
     layout = fit_layout(
         [*star.sides, *more_levels],

@@ -49,15 +49,21 @@ def _holdout_prices(rows: DataFrame, model: Model, scale: LabelTransform = LOG)
 
 
 def _watch_rounds(rows: DataFrame, model: TreeModel, scale: LabelTransform = LOG) -> list[Errors]:
-    curve = learning_curve(rows, model, truth=true_log_cost(), held_out=F.col("held_out"), scale=scale)
+    curve = learning_curve(
+        rows, model, truth=true_log_cost(), held_out=F.col("held_out"), scale=scale
+    )
     for number, errors in enumerate(curve, 1):
-        report("round", round=number, fit_rmsle=errors.fit_rmsle, holdout_rmsle=errors.holdout_rmsle)
+        report("round", round=number, **errors._asdict())
     return curve
 
 
 @job(trees=presets.TUNED_LABEL)
 def boosted_trees_holdout(
-    spark: SparkSession, input_dir: str, *, trees: BoostedTrees = presets.QUICK_BOOSTED, seed: int = 0
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    trees: BoostedTrees = presets.QUICK_BOOSTED,
+    seed: int = 0,
 ) -> DataFrame:
     """Measure boosted trees on the label view, reporting the errors after every round."""
     tables = InputTables(spark, input_dir)
@@ -67,9 +73,13 @@ def boosted_trees_holdout(
     return _holdout_prices(rows, model).drop(PREDICTION)
 
 
-@job(trees=BoostedTrees(rounds=1500, rate=0.05, depth=10, min_leaf=6, row_share=0.7, feature_share=0.6))
+@job(trees=presets.TUNED_ROOT)
 def power_label_holdout(
-    spark: SparkSession, input_dir: str, *, trees: BoostedTrees = presets.QUICK_BOOSTED, seed: int = 0
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    trees: BoostedTrees = presets.QUICK_BOOSTED,
+    seed: int = 0,
 ) -> DataFrame:
     """Measure boosted trees that learn the sixteenth root of cost instead of its logarithm."""
     tables = InputTables(spark, input_dir)
@@ -81,7 +91,11 @@ def power_label_holdout(
 
 @job(forest=RandomForest(trees=500, depth=MAX_DEPTH))
 def random_forest_holdout(
-    spark: SparkSession, input_dir: str, *, forest: RandomForest = presets.QUICK_FOREST, seed: int = 0
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    forest: RandomForest = presets.QUICK_FOREST,
+    seed: int = 0,
 ) -> DataFrame:
     """Measure a random forest on the one-hot view."""
     return _one_hot_holdout(InputTables(spark, input_dir), forest, seed)
@@ -130,6 +144,36 @@ def feature_set_comparison(
     return stack(in_parallel(spark, evaluate, feature_sets))
 
 
+@job(one_hot=presets.TUNED_ONE_HOT, label=presets.TUNED_LABEL)
+def boosted_learning_curves(
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    one_hot: BoostedTrees = presets.QUICK_BOOSTED,
+    label: BoostedTrees = presets.QUICK_BOOSTED,
+    seed: int = 0,
+) -> DataFrame:
+    """Give both errors after every round on each main view, to choose the number of rounds."""
+    tables = InputTables(spark, input_dir)
+    wide, narrow = views.main_matrices(assembly_holdout(tables, seed), tables)
+    setups = {"one_hot": (wide, one_hot), "label": (narrow, label)}
+
+    def curve(view: str) -> DataFrame:
+        rows, trees = setups[view]
+        return _curve_table(rows, replace(trees, seed=seed)).select(F.lit(view).alias("view"), "*")
+
+    return stack(in_parallel(spark, curve, setups))
+
+
+def _curve_table(rows: DataFrame, trees: BoostedTrees) -> DataFrame:
+    rounds = _watch_rounds(rows, trees.fit(labelled(rows)))
+    return small_table(
+        rows.sparkSession,
+        [(number, *errors) for number, errors in enumerate(rounds, 1)],
+        "round int, fit_rows bigint, holdout_rows bigint, fit_rmsle double, holdout_rmsle double",
+    )
+
+
 @job(trees=replace(presets.TUNED_ONE_HOT_FOLDS, rounds=5000, rate=0.1))
 def mean_encoded_learning_curve(
     spark: SparkSession,
@@ -149,13 +193,7 @@ def mean_encoded_learning_curve(
         tables,
         lambda quotes, columns, target: fit_means_and_counts(labelled(quotes), columns, target),
     )
-    rows = store_matrix(views.dense_matrix(view))
-    rounds = _watch_rounds(rows, replace(trees, seed=seed).fit(labelled(rows)))
-    curve = small_table(
-        spark,
-        [(number, *errors) for number, errors in enumerate(rounds, 1)],
-        "round int, fit_rows bigint, holdout_rows bigint, fit_rmsle double, holdout_rmsle double",
-    )
+    curve = _curve_table(store_matrix(views.dense_matrix(view)), replace(trees, seed=seed))
     save_table(curve, f"{output_folder(spark, output_dir)}/learning_curve")
     return curve
 

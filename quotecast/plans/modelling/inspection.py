@@ -6,13 +6,12 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotecast.concurrency import in_parallel
 from quotecast.functions.labels import LOG
-from quotecast.learning.base import reseeded, with_prices
+from quotecast.learning.base import fit_each, reseeded, with_prices
 from quotecast.learning.linear import LinearBoosting
 from quotecast.learning.trees import MAX_DEPTH, BoostedTrees, RandomForest
 from quotecast.operators.matrix import feature_names, store_matrix
-from quotecast.operators.target_encoding import fit_means_and_counts
+from quotecast.operators.target_encoding import fit_means
 from quotecast.plans.features import views
 from quotecast.plans.modelling import presets
 from quotecast.plans.modelling.steps import labelled
@@ -22,7 +21,7 @@ from quotecast.sources.stores import load_table, save_table
 from quotecast.sources.tables import InputTables
 from quotecast.workspace import output_folder, small_table
 
-_QUICK_LEAFY_FOREST = replace(presets.QUICK_FOREST, trees=4, min_leaf=11)
+_QUICK_LEAFY_FOREST = replace(presets.QUICK_FOREST, min_leaf=11)
 _LINEAR_BOOSTING = LinearBoosting(views.BASIC_FEATURES)
 
 
@@ -46,7 +45,7 @@ def forest_importance(
     view, _ = views.pruned_view(with_label(all_quotes(tables)), tables, threshold)
     rows = store_matrix(labelled(view))
     totals = Counter(dict.fromkeys(feature_names(rows), 0.0))
-    for model in in_parallel(spark, lambda each: each.fit(rows), reseeded(forest, seeds, seed)):
+    for model in fit_each(rows, reseeded(forest, seeds, seed)):
         totals.update(model.importances())
     best = sorted(totals.items(), key=lambda item: (-item[1], item[0]))[:top]
     ranking = small_table(
@@ -72,12 +71,8 @@ def split_count_importance(
     The counts and their shares of the total are saved as `importance`.
     """
     tables = InputTables(spark, input_dir)
-    view = views.cost_statistics_view(
-        with_label(labelled_quotes(tables)),
-        tables,
-        lambda quotes, columns, target: fit_means_and_counts(quotes, columns, target).only("mean"),
-        name="{column}",
-    )
+    quotes = with_label(labelled_quotes(tables))
+    view = views.cost_statistics_view(quotes, tables, fit_means, name="{column}")
     counts = replace(trees, seed=seed).fit(store_matrix(views.dense_matrix(view))).split_counts()
     share = F.col("splits") / counts.select(F.sum("splits")).scalar()
     path = f"{output_folder(spark, output_dir)}/importance"
@@ -87,7 +82,11 @@ def split_count_importance(
 
 @job(trees=BoostedTrees(rounds=1300, rate=0.05, depth=8))
 def tree_leaf_index(
-    spark: SparkSession, input_dir: str, *, trees: BoostedTrees = presets.QUICK_BOOSTED, seed: int = 0
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    trees: BoostedTrees = presets.QUICK_BOOSTED,
+    seed: int = 0,
 ) -> DataFrame:
     """Tell which leaf of each boosted tree every quote reaches, as features for other models."""
     tables = InputTables(spark, input_dir)

@@ -24,6 +24,8 @@ TUNED_LABEL = BoostedTrees(
 )
 # A shorter run on the one-hot view, for jobs that fit it once per fold.
 TUNED_ONE_HOT_FOLDS = replace(TUNED_LABEL, rounds=3000, rate=0.05, feature_share=0.7)
+# For the sixteenth root of cost as the label.
+TUNED_ROOT = replace(TUNED_LABEL, rounds=1500, rate=0.05, depth=10, min_leaf=6)
 # Few deep trees, for jobs that average many seeds.
 TUNED_DEEP = BoostedTrees(rounds=200, rate=0.5, depth=15, row_share=0.9, feature_share=0.9)
 # Shallow trees over first-level predictions.

@@ -31,8 +31,8 @@ _WATCHED_SHARE = 0.1
 
 _LEAST_SQUARES = LeastSquares(views.BASIC_FEATURES)
 _QUICK_RIDGE = Ridge(rounds=20)
-_QUICK_SHALLOW = BoostedTrees(rounds=6, rate=0.1, depth=3)
-_QUICK_DEEP_FOREST = RandomForest(trees=5, depth=10, min_leaf=5, min_leaf_share=0.001)
+_QUICK_SHALLOW = BoostedTrees(rounds=5, rate=0.1, depth=3, bins=32)
+_QUICK_DEEP_FOREST = RandomForest(trees=4, depth=8, min_leaf=5, min_leaf_share=0.003, bins=32)
 _QUICK_DROPOUT_NETWORK = replace(QUICK_NETWORK, dropout=0.2)
 _RATE_GRID = MappingProxyType({"rate": (0.1, 0.3)})
 
@@ -98,15 +98,17 @@ def linear_submission(
     [drawn] = splits.row_holdouts(labelled(rows), "id", _WATCHED_SHARE, seed=seed)
     learner = replace(trees, seed=seed) if use_trees else linear
     model = learner.fit(labelled(rows).where(~drawn))
-    report("holdout", **measure(labelled(rows), model, truth=F.col(LABEL), held_out=drawn)._asdict())
+    errors = measure(labelled(rows), model, truth=F.col(LABEL), held_out=drawn)
+    report("holdout", **errors._asdict())
 
     held_out = (F.isnotnull(LABEL) & drawn).alias("held_out")
-    prices = model.predict(rows).select("id", held_out, LOG.inverse(F.col(PREDICTION)).alias("cost"))
+    unclamped = LOG.inverse(F.col(PREDICTION)).alias("cost")
+    prices = model.predict(rows).select("id", held_out, unclamped)
     write_submission(prices, folder)
     return prices
 
 
-@job(trees=replace(_QUICK_SHALLOW, rounds=400))
+@job(trees=BoostedTrees(rounds=400, rate=0.1, depth=3))
 def grid_search_submission(
     spark: SparkSession,
     input_dir: str,
@@ -160,7 +162,8 @@ def unit_cost_forest_submission(
     unit_label = F.when(F.col("quantity") > 0, scale.label(F.col("cost")))
     rows = store_matrix(views.tube_only_view(quotes.withColumn(LABEL, unit_label), tables))
     model = replace(forest, seed=seed).fit(labelled(rows))
-    report("importances", shares={name: share for name, share in model.importances().items() if share})
+    used = {name: share for name, share in model.importances().items() if share}
+    report("importances", shares=used)
 
     unit_costs = model.predict(rows, "unit_cost").select("id", "unit_cost")
     filled = quotes.select("id", "quantity").join(unit_costs, "id", "left")

@@ -7,10 +7,10 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotecast.concurrency import together
+from quotecast.concurrency import in_parallel, together
 from quotecast.functions import blends
 from quotecast.functions.labels import LOG
-from quotecast.learning.base import LABEL, PREDICTION, Learner, reseeded, with_prices
+from quotecast.learning.base import LABEL, Learner, reseeded, with_prices
 from quotecast.learning.ensembles import (
     MEMBERS,
     bagged_predictions,
@@ -22,6 +22,7 @@ from quotecast.learning.trees import BoostedTrees, ExtraTrees, RandomForest
 from quotecast.learning.validation import run_trials
 from quotecast.operators import splits
 from quotecast.operators.matrix import pack_dense, store_matrix
+from quotecast.operators.reshaping import stack
 from quotecast.plans.features import views
 from quotecast.plans.modelling import presets
 from quotecast.plans.modelling.steps import fold_holdouts, labelled, write_submission
@@ -41,24 +42,28 @@ _QUICK_STACKER = BoostedTrees(rounds=4, rate=0.8, depth=3, row_share=0.8)
 _STACKED = "id > 0 OR label IS NOT NULL"
 
 
-def _member_names(families: Sequence[str], seeds: int) -> list[str]:
-    return [f"{family}_{number}" for family in families for number in range(1, seeds + 1)]
+def _members(families: Mapping[str, Learner], seeds: int, seed: int) -> list[dict[str, Learner]]:
+    """Expand each named learner into `seeds` members, `<name>_1` and so on, all seeded apart."""
+    return [
+        {
+            f"{name}_{number}": copy
+            for number, copy in enumerate(reseeded(learner, seeds, seed + index * seeds), 1)
+        }
+        for index, (name, learner) in enumerate(families.items())
+    ]
 
 
-def _members(
-    families: Mapping[str, tuple[DataFrame, Learner]], seeds: int, seed: int
-) -> dict[str, tuple[DataFrame, Learner]]:
-    """Expand each family, a matrix and a learner, into `seeds` members with seeds of their own."""
-    copies = [
-        (rows.where(_STACKED), copy)
-        for index, (rows, learner) in enumerate(families.values())
-        for copy in reseeded(learner, seeds, seed + index * seeds)
-    ]
-    return dict(zip(_member_names(list(families), seeds), copies, strict=True))
+def _first_level(
+    matrices: Sequence[DataFrame],
+    members: Sequence[Mapping[str, Learner]],
+    holdouts: Sequence[Column],
+) -> DataFrame:
+    """Predict out of fold on every matrix, each with its own members."""
 
+    def predict(index: int) -> DataFrame:
+        return out_of_fold_predictions(matrices[index].where(_STACKED), members[index], holdouts)
 
-def _assembly_folds(folds: int, seed: int) -> list[Column]:
-    return splits.each_fold(splits.group_folds(ASSEMBLY, folds, seed=seed), folds)
+    return stack(in_parallel(matrices[0].sparkSession, predict, range(len(matrices))))
 
 
 @job(one_hot=presets.TUNED_ONE_HOT_FOLDS, label=presets.TUNED_LABEL, seeds=10, folds=10)
@@ -81,16 +86,19 @@ def oof_meta_features(
     the last draw that holds a quote wins, and a quote in none gets nulls.
     """
     tables = InputTables(spark, input_dir)
-    wide, narrow = views.main_matrices(with_label(all_quotes(tables)), tables)
-    holdouts = _assembly_folds(folds, seed)
+    priced = labelled_quotes(tables)
     if overlapping:
-        holdouts = splits.group_holdouts(
-            labelled_quotes(tables), ASSEMBLY, Fraction(1, folds), draws=folds, seed=seed
-        )
-    members = _members({"onehot": (wide, one_hot), "label": (narrow, label)}, seeds, seed)
-    predictions = out_of_fold_predictions(members, holdouts)
+        share = Fraction(1, folds)
+        holdouts = splits.group_holdouts(priced, ASSEMBLY, share, draws=folds, seed=seed)
+    else:
+        holdouts = fold_holdouts(priced, folds, "assemblies", seed)
+    predictions = _first_level(
+        views.main_matrices(with_label(all_quotes(tables)), tables),
+        _members({"onehot": one_hot, "label": label}, seeds, seed),
+        holdouts,
+    )
     MemberStore(spark, f"{output_folder(spark, output_dir)}/members").write(predictions)
-    return predictions.select("id", "member", "fold", PREDICTION)
+    return predictions
 
 
 @job(one_hot=presets.TUNED_ONE_HOT_FOLDS, label=presets.TUNED_LABEL, seeds=10, folds=10)
@@ -115,10 +123,9 @@ def boosted_stack_submission(
     return _stack(
         tables,
         output_folder(spark, output_dir),
-        {"onehot": one_hot, "label": label},
+        _members({"onehot": one_hot, "label": label}, seeds, seed),
         lambda quotes: views.main_matrices(quotes, tables),
         kernel=kernel,
-        seeds=seeds,
         folds=folds,
         resume=resume,
         seed=seed,
@@ -144,13 +151,13 @@ def forest_stack_submission(
     The first level is saved in the store `members`; with `resume`, the job starts from there.
     """
     tables = InputTables(spark, input_dir)
+    forests, extras = _members({"forest": forest, "extra": extra}, seeds, seed)
     return _stack(
         tables,
         output_folder(spark, output_dir),
-        {"forest": forest, "extra": extra},
-        lambda quotes: [views.one_hot_matrix(quotes, tables)] * 2,
+        [forests | extras],
+        lambda quotes: [views.one_hot_matrix(quotes, tables)],
         kernel=kernel,
-        seeds=seeds,
         folds=folds,
         resume=resume,
         seed=seed,
@@ -160,24 +167,22 @@ def forest_stack_submission(
 def _stack(
     tables: InputTables,
     folder: str,
-    learners: Mapping[str, Learner],
+    members: Sequence[Mapping[str, Learner]],
     matrices: Callable[[DataFrame], Sequence[DataFrame]],
     *,
     kernel: KernelRegression,
-    seeds: int,
     folds: int,
     resume: bool,
     seed: int,
 ) -> DataFrame:
-    """Run both levels. `matrices` builds one stored matrix for each of the `learners`."""
+    """Run both levels. `matrices` builds one stored matrix for each group of `members`."""
     quotes = with_label(all_quotes(tables))
     store = MemberStore(tables.spark, f"{folder}/members")
     if not resume:
-        pairs = zip(matrices(quotes), learners.values(), strict=True)
-        members = _members(dict(zip(learners, pairs, strict=True)), seeds, seed)
-        store.write(out_of_fold_predictions(members, _assembly_folds(folds, seed)))
+        holdouts = fold_holdouts(quotes, folds, "assemblies", seed)
+        store.write(_first_level(matrices(quotes), members, holdouts))
 
-    names = _member_names(list(learners), seeds)
+    names = [name for group in members for name in group]
     fold = F.when(F.isnotnull(LABEL), splits.group_folds(ASSEMBLY, folds, seed=seed))
     stacked = quotes.where(_STACKED).select("id", LABEL, fold.alias("fold"))
     inputs = stacked.join(side_by_side(store.read(names), names), "id")

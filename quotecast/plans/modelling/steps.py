@@ -26,7 +26,7 @@ def labelled(rows: DataFrame) -> DataFrame:
 
 
 def assembly_holdout(tables: InputTables, seed: int, scale: LabelTransform = LOG) -> DataFrame:
-    """Return the labelled quotes with just over 30% held out by assembly, and their costs hidden."""
+    """Return the labelled quotes; just over 30% are held out by assembly, with hidden costs."""
     quotes = labelled_quotes(tables)
     [held_out] = splits.group_holdouts(quotes, ASSEMBLY, HOLDOUT_SHARE, seed=seed)
     return with_label(hide_costs(quotes, held_out), scale)
@@ -40,7 +40,7 @@ def true_log_cost() -> Column:
 def fold_holdouts(
     rows: DataFrame, folds: int, assignment: str = "blocks", seed: int = 0
 ) -> list[Column]:
-    """Return disjoint folds: `blocks` in order of arrival, `shuffled` rows or whole `assemblies`."""
+    """Return disjoint folds: `blocks` by arrival, `shuffled` rows or whole `assemblies`."""
     if assignment == "blocks":
         fold = splits.block_folds(rows, row_no(), folds)
     elif assignment == "shuffled":
@@ -52,7 +52,9 @@ def fold_holdouts(
     return splits.each_fold(fold, folds)
 
 
-def repeated_trials(rows: DataFrame, learner: Learner, seeds: int, draws: int, seed: int) -> list[Trial]:
+def repeated_trials(
+    rows: DataFrame, learner: Learner, seeds: int, draws: int, seed: int
+) -> list[Trial]:
     """Score a learner under several seeds on the same random 80/20 splits, and report each seed."""
     holdouts = splits.row_holdouts(rows, "id", SPLIT_SHARE, draws=draws, seed=seed)
     trials = run_trials(rows, reseeded(learner, seeds, seed), holdouts)
@@ -74,11 +76,15 @@ def watch_epochs(
     for model in network.epochs_of(rows.where(~held_out)):
         errors = measure(rows, model, truth=truth, held_out=held_out)
         history.append(errors)
-        report("epoch", epoch=len(history), fit_loss=errors.fit_loss, holdout_loss=errors.holdout_loss)
+        report(
+            "epoch", epoch=len(history), fit_loss=errors.fit_loss, holdout_loss=errors.holdout_loss
+        )
     return model, history
 
 
-def write_submission(prices: DataFrame, folder: str, name: str = "prices", cost: str = "cost") -> None:
+def write_submission(
+    prices: DataFrame, folder: str, name: str = "prices", cost: str = "cost"
+) -> None:
     """Write the prices of the test quotes as the list `name` in the job's output folder."""
     _, test = split_by_sign(prices)
     write_prices(test.select("id", F.col(cost).alias("cost")), f"{folder}/{name}")

@@ -82,7 +82,7 @@ def bag_members(spark: SparkSession, input_dir: str) -> DataFrame:
 
 @job()
 def blend_means(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Blend each quote's stored predictions by median and arithmetic, geometric and harmonic mean."""
+    """Blend each quote's predictions by median and by arithmetic, geometric and harmonic mean."""
     stored = stored_members(InputTables(spark, input_dir))
     blended = {"n_members": blends.member_count(ALL_MEMBERS), **blends.blended_prices(ALL_MEMBERS)}
     return stored.withColumns(blended).select("id", *blended)

@@ -40,7 +40,8 @@ SELECT
     dense_rank() OVER (ORDER BY coalesce(quotes.supplier, ' '))::INTEGER - 1 AS supplier,
     coalesce((4 * wall * diameter - 4 * wall ** 2) * length, 0) AS volume
 FROM quotes
-LEFT JOIN (SELECT * REPLACE (coalesce(diameter, 0) AS diameter) FROM tube) USING (tube_assembly_id)
+LEFT JOIN (SELECT * REPLACE (coalesce(diameter, 0) AS diameter) FROM tube)
+    USING (tube_assembly_id)
 LEFT JOIN weights USING (tube_assembly_id)
 LEFT JOIN forest USING (id)
 LEFT JOIN boosted USING (id)

@@ -55,7 +55,8 @@ def prediction_files_audit(
         "null_costs",
         "negative_costs",
         "mean_cost",
-        "wanted_ids = n_wanted AND n_rows = n_wanted AND null_costs + negative_costs = 0 AS complete",
+        "wanted_ids = n_wanted AND n_rows = n_wanted "
+        "AND null_costs + negative_costs = 0 AS complete",
     )
 
 

@@ -28,7 +28,8 @@ SELECT
     if(map_contains(cell, 'component_type_id'), cell['component_type_id'], 'CPT-9999')
         AS component_type_id,
     CASE
-        WHEN cell['weight'] SIMILAR TO '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?' THEN cell['weight']::DOUBLE
+        WHEN cell['weight'] SIMILAR TO '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'
+            THEN cell['weight']::DOUBLE
     END AS weight
 FROM records
 WHERE cell IS NOT NULL

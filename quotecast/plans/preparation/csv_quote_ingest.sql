@@ -34,7 +34,8 @@ judged AS (
                 ]
                 IF text IS NOT NULL
             ]) THEN 'bad_number'
-            WHEN cell['cost'] NOT SIMILAR TO '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?' THEN 'bad_number'
+            WHEN cell['cost'] NOT SIMILAR TO '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'
+                THEN 'bad_number'
             WHEN cell['tube_assembly_id'] IS NULL THEN 'no_key'
             WHEN starts_with(file_name, 'test_set') AND cell['id'] IS NULL THEN 'no_key'
             ELSE 'ok'

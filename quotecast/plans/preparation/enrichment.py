@@ -67,16 +67,19 @@ def join_star_inner(spark: SparkSession, input_dir: str) -> DataFrame:
     quotes = all_quotes(tables)
     tubes = tubes_with_forming(tables, recode=True, how="inner")
     required = [tubes, tables["bill_of_materials"], tables["specs"]]
-
-    keys = [quotes.select(ASSEMBLY, "id"), *(dimension.select(ASSEMBLY) for dimension in required)]
-    tallies = stack(keys).groupBy(ASSEMBLY).agg(F.count("id").alias("asked"), F.count("*").alias("rows"))
-    lacking = tallies.where(F.col("rows") - F.col("asked") < len(required))
-    report("inner lookups", dropped=lacking.agg(F.zeroifnull(F.sum("asked"))).first()[0])
-
+    report("inner lookups", dropped=_count_incomplete(quotes, required))
     complete = lookup(quotes, *required, on=ASSEMBLY, how="inner", spread=True)
     return complete.select(*ENRICHED_COLUMNS)
 
 
+def _count_incomplete(quotes: DataFrame, required: list[DataFrame]) -> int:
+    """Count the quotes that lack a row in any required table, by one aggregate over the keys."""
+    found = (table.select(ASSEMBLY, F.lit(1).alias("found")) for table in required)
+    keys = stack([quotes.select(ASSEMBLY, "id"), *found]).groupBy(ASSEMBLY)
+    lacking = keys.agg(F.when(F.count("found") < len(required), F.count("id")).alias("quotes"))
+    return lacking.agg(F.sum("quotes")).first()[0] or 0
+
+
 @job()
 def join_full_outer(spark: SparkSession, input_dir: str) -> DataFrame:
     """Enrich every quote, and add unquoted assemblies and unused end forms under the id 0.

@@ -14,7 +14,9 @@ from quotecast.sources.tables import InputTables
 
 
 @job()
-def row_holdout(spark: SparkSession, input_dir: str, *, share: float = 0.1, seed: int = 0) -> DataFrame:
+def row_holdout(
+    spark: SparkSession, input_dir: str, *, share: float = 0.1, seed: int = 0
+) -> DataFrame:
     """Hold out exactly `share` of the priced quotes at random, rounded up."""
     train = InputTables(spark, input_dir)["train_set"]
     [held_out] = splits.row_holdouts(train, "row_no", share, seed=seed)
@@ -52,12 +54,15 @@ def repeated_group_holdout(
 ) -> DataFrame:
     """List the assemblies of independent, overlapping holdouts of just over 1/`draws` each."""
     train = InputTables(spark, input_dir)["train_set"]
-    drawn = splits.group_draws(train, ASSEMBLY, Fraction(1, draws), draws=draws, seed=seed)
-    return drawn.where("held_out").drop("held_out")
+    share = Fraction(1, draws)
+    taken = splits.group_draws(train, ASSEMBLY, share, draws=draws, seed=seed, held_out_only=True)
+    return taken.drop("held_out")
 
 
 @job()
-def kfold_assign(spark: SparkSession, input_dir: str, *, folds: int = 10, seed: int = 0) -> DataFrame:
+def kfold_assign(
+    spark: SparkSession, input_dir: str, *, folds: int = 10, seed: int = 0
+) -> DataFrame:
     """Assign the priced quotes to disjoint folds in order, shuffled, and by assembly."""
     train = InputTables(spark, input_dir)["train_set"]
     return train.select(

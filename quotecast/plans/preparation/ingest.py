@@ -8,8 +8,9 @@ from quotecast.functions.parsing import parse_date, parse_decimal, parse_integer
 from quotecast.plans.components import UNTYPED
 from quotecast.registry import job
 from quotecast.reporting import report
+from quotecast.sources.csv_files import HeadedFiles
 from quotecast.sources.csv_lines import named_fields
-from quotecast.sources.schemas import ASSEMBLY, QUOTE_COLUMNS
+from quotecast.sources.schemas import ASSEMBLY, QUOTE_COLUMNS, TABLES
 from quotecast.sources.stores import save_table
 from quotecast.sources.tables import InputTables
 from quotecast.workspace import materialize, output_folder
@@ -48,13 +49,31 @@ def judge_quote_lines(lines: DataFrame) -> DataFrame:
     return rows.withColumn("status", status).select(*_LINE, "status", *values, "line_text")
 
 
+def read_quote_files(
+    spark: SparkSession, folder: str, *, infer_schema: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """Read a folder's train and test files directly, with the declared or with inferred types.
+
+    This is the short way for files known to be clean: one bad value stops the read.
+    """
+
+    def read(name: str) -> DataFrame:
+        files = HeadedFiles.find(spark, f"{folder}/{name}*.csv")
+        return files.read(None if infer_schema else TABLES[name])
+
+    return read("train_set"), read("test_set")
+
+
 @job()
-def csv_quote_ingest(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def csv_quote_ingest(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load delivered quote files into typed rows, setting bad lines aside.
 
-    Returns every line with the first status that applies: `bad_width`, `bad_date`, `bad_number`,
-    `no_key` or `ok`. Writes the accepted rows to `train_quotes` and `test_quotes`, and the others
-    with their text to `rejected_lines`. A rerun replaces all three, so no row is added twice.
+    The lines come from the table `csv_inbox`, or else from the input folder's CSV files. Each is
+    returned with the first status that applies: `bad_width`, `bad_date`, `bad_number`, `no_key`
+    or `ok`. The accepted rows are written to `train_quotes` and `test_quotes`, and the others with
+    their text to `rejected_lines`. A rerun replaces all three, so no row is added twice.
     """
     folder = output_folder(spark, output_dir)
     counts = Observation()

@@ -90,5 +90,5 @@ def fill_sentinels(spark: SparkSession, input_dir: str) -> DataFrame:
     """
     tables = InputTables(spark, input_dir)
     materials = tables["tube"].select(ASSEMBLY, "material_id")
-    described = materials.join(tables["bill_of_materials"], ASSEMBLY).join(tables["specs"], ASSEMBLY)
-    return described.fillna(SENTINELS)
+    with_bills = materials.join(tables["bill_of_materials"], ASSEMBLY)
+    return with_bills.join(tables["specs"], ASSEMBLY).fillna(SENTINELS)

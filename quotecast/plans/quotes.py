@@ -76,7 +76,9 @@ def with_tube(quotes: DataFrame, tables: InputTables, *columns: str) -> DataFram
     return lookup(quotes, tables["tube"].select(ASSEMBLY, *columns), on=ASSEMBLY)
 
 
-def tubes_with_forming(tables: InputTables, *, recode: bool = False, how: str = "left") -> DataFrame:
+def tubes_with_forming(
+    tables: InputTables, *, recode: bool = False, how: str = "left"
+) -> DataFrame:
     """Return the tubes with the forming of both ends.
 
     With `recode`, the end form NONE is first changed to its key in the catalogue.
@@ -93,7 +95,9 @@ def dimensions(tables: InputTables) -> list[DataFrame]:
 
 def unquoted_rows(tables: InputTables) -> DataFrame:
     """Return, under the id 0, the assemblies without a quote and the end forms on no tube's end."""
-    known = [tables[name].select(ASSEMBLY, F.lit(False).alias("quoted")) for name in ASSEMBLY_TABLES]
+    known = [
+        tables[name].select(ASSEMBLY, F.lit(False).alias("quoted")) for name in ASSEMBLY_TABLES
+    ]
     asked = all_quotes(tables).select(ASSEMBLY, F.lit(True).alias("quoted"))
     assemblies = stack([*known, asked]).groupBy(ASSEMBLY).agg(F.max("quoted").alias("quoted"))
     rows = [extend(assemblies.where("NOT quoted").drop("quoted"), *dimensions(tables), on=ASSEMBLY)]

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotecast import sizing
 from quotecast.functions.dates import calendar_fields
 from quotecast.functions.geometry import volumes
 from quotecast.operators.cleaning import fill_by_type, null_counts
@@ -37,7 +38,7 @@ class Star:
     def of(cls, quotes: DataFrame, *dimensions: DataFrame) -> "Star":
         """Give each quoted assembly its number of quotes and its dimension rows, or nulls."""
         counted = quotes.groupBy(ASSEMBLY).agg(F.count("*").alias(QUOTE_COUNT))
-        return cls(quotes, extend(counted, *dimensions, on=ASSEMBLY))
+        return cls(quotes, extend(sizing.spread(counted, ASSEMBLY), *dimensions, on=ASSEMBLY))
 
     @property
     def sides(self) -> tuple[DataFrame, DataFrame]:
@@ -93,7 +94,8 @@ class Star:
         """Count the nulls that every column but `id` would have once joined, without joining."""
         own = [column for column in self.quotes.columns if column != "id"]
         added = [name for name in self.assemblies.columns if name not in (ASSEMBLY, QUOTE_COUNT)]
-        return stack([null_counts(self.quotes, own), null_counts(self.assemblies, added, QUOTE_COUNT)])
+        of_assemblies = null_counts(self.assemblies, added, weight=QUOTE_COUNT)
+        return stack([null_counts(self.quotes, own), of_assemblies])
 
     def joined(self) -> DataFrame:
         """Return one row per quote with the columns of its assembly."""

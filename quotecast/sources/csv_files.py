@@ -65,7 +65,9 @@ class HeadedFiles:
         gets its `file_name`, and a `place` that sorts the rows of a file as they were written.
         """
         declared = {"file_name": "string", "place": "array<bigint>", **(columns or {})}
-        scans = [self._scan(header, paths, columns) for header, paths in self.paths_by_header.items()]
+        scans = [
+            self._scan(header, paths, columns) for header, paths in self.paths_by_header.items()
+        ]
         rows = stack([small_table(self.spark, [], ddl(declared)), *scans])
         return rows if columns is None else rows.select(*declared)
 

@@ -21,7 +21,8 @@ class InputTables:
     """The tables in one folder, read with their declared schemas: `tables["tube"]`.
 
     A table is `<name>.parquet` or, failing that, headed CSV in `<name>.csv`; either may be a file
-    or a folder of parts. Two tables can also be made from delivered files: `comp_families` from
+    or a folder of parts. CSV is parsed once into a scratch table, as most jobs read a table
+    several times. Two tables can also be made from delivered files: `comp_families` from
     `comp_<family>.csv`, and `csv_inbox` from all CSV files in the folder.
     """
 
@@ -50,12 +51,12 @@ class InputTables:
             files = HeadedFiles.find(self.spark, self.path(name, "csv"))
             rows = files.read(columns)
             if "row_no" in columns and not files.all_have("row_no"):
-                rows = _numbered_as_delivered(rows)
-            return rows.select(*columns)
+                return _numbered_as_delivered(rows).select(*columns)
+            return materialize(rows.select(*columns))
         if name == "comp_families":
             rows = HeadedFiles.find(self.spark, f"{self.folder}/comp_*.csv").read(columns)
             family = F.regexp_extract("file_name", f".*/{FAMILY_FILE}", 1)
-            return rows.withColumn("family", family).select(*columns)
+            return materialize(rows.withColumn("family", family).select(*columns))
         if name == "csv_inbox":
             return read_lines(self.spark, f"{self.folder}/*.csv")
         raise FileNotFoundError(f"{self.folder} holds neither {name}.parquet nor {name}.csv")

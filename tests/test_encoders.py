@@ -57,7 +57,9 @@ def test_means_mark_categories_without_a_cost(spark, rows):
 
 
 def test_spreads_fall_back_only_without_any_cost(spark, rows):
-    assert encoded(spark, target_encoding.fit_spreads(rows, ["x"], "cost"), "abcd") == approximately(
+    assert encoded(
+        spark, target_encoding.fit_spreads(rows, ["x"], "cost"), "abcd"
+    ) == approximately(
         (15, 7.071068, 3), (60, None, 1), (30, 26.457513, 1), (30, 26.457513, 0)
     )
 
@@ -93,12 +95,16 @@ def test_out_of_fold_encoding_equals_a_refit_per_fold(spark, awkward_dir):
             others = train[result.fold != row.fold]
             same = others.cost[others[column] == train[column][row_no]]
             mean = (same.sum() + 10 * others.cost.mean()) / (len(same) + 10)
-            assert (row[f"mean_{column}"], row[f"count_{column}"]) == pytest.approx((mean, len(same)))
+            assert (
+                row[f"mean_{column}"], row[f"count_{column}"]
+            ) == pytest.approx((mean, len(same)))
 
 
 def test_a_huge_cost_does_not_leak_into_its_own_fold(spark):
     frame = small_table(spark, [(0, "a", 1e300), (1, "a", 3.0)], "id int, x string, cost double")
-    result = target_encoding.encode_out_of_fold(frame, ["x"], "cost", fold="id", folds=2, smoothing=1)
+    result = target_encoding.encode_out_of_fold(
+        frame, ["x"], "cost", fold="id", folds=2, smoothing=1
+    )
     assert result.where("id = 0").first().mean_x == 3
 
 

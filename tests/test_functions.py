@@ -45,10 +45,14 @@ def test_volumes_have_no_pi_and_zero_divisors_give_null(spark):
 
 def test_label_scales(spark):
     x = F.col("x")
-    assert evaluate(spark, ROOT.label(x), [65536.0, 0.0, -1.0, None], "double") == [2, 0, None, None]
+    assert evaluate(
+        spark, ROOT.label(x), [65536.0, 0.0, -1.0, None], "double"
+    ) == [2, 0, None, None]
     assert evaluate(spark, ROOT.price(x), [-2.0], "double") == [65536]
     assert evaluate(spark, LOG.price(x), [-2.0, None], "double") == [0, None]
-    assert evaluate(spark, per_unit("x").label(F.lit(6.0)), [3, 0, None], "bigint") == [2, None, None]
+    assert evaluate(
+        spark, per_unit("x").label(F.lit(6.0)), [3, 0, None], "bigint"
+    ) == [2, None, None]
 
 
 @pytest.mark.parametrize(
@@ -95,7 +99,11 @@ def test_fields_are_split_outside_quotes(spark):
     ("parse", "good", "bad"),
     [
         (parsing.parse_integer, {"-07": -7, "+0": 0}, ["1.0", " 1", "1\n", "٣", str(2**63)]),
-        (parsing.parse_decimal, {".5": 0.5, "-2E2": -200}, ["NaN", "inf", "1e999", "1,5", "1f", "."]),
+        (
+            parsing.parse_decimal,
+            {".5": 0.5, "-2E2": -200},
+            ["NaN", "inf", "1e999", "1,5", "1f", "."],
+        ),
         (
             parsing.parse_date,
             {"2016-02-29": date(2016, 2, 29)},

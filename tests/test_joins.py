@@ -61,7 +61,9 @@ def test_keys_of_different_widths_still_match(spark, fact_type, dimension_type):
 
 @pytest.mark.usefixtures("either_plan")
 def test_one_dimension_in_two_roles(spark):
-    rows = small_table(spark, [(1, "a", "b"), (2, None, "a"), (3, "z", "z")], "id int, x string, y string")
+    rows = small_table(
+        spark, [(1, "a", "b"), (2, None, "a"), (3, "z", "z")], "id int, x string, y string"
+    )
     names = small_table(spark, [("a", "A"), ("b", None)], "code string, name string")
     joined = lookup_roles(rows, [Role("of_x", "x", names), Role("of_y", "y", names)])
     assert sorted(joined.select("id", "of_x", "of_y").collect()) == [

@@ -31,7 +31,9 @@ def curved(spark):
     """Rows whose label is a curved function of `a` and `b`; `noise` and `rare` play no part."""
     draw = np.random.default_rng(3)
     rows = pd.DataFrame(draw.uniform(-2, 2, (3000, 3)), columns=["a", "b", "noise"])
-    rows = rows.assign(id=rows.index, rare=(rows.index == 1) * 1.0, kind=(rows.a // 0.01).astype(str))
+    rows = rows.assign(
+        id=rows.index, rare=(rows.index == 1) * 1.0, kind=(rows.a // 0.01).astype(str)
+    )
     rows["label"] = rows.a**2 + np.sin(2 * rows.b) / 2 + draw.normal(0, 0.05, len(rows))
     names = ["rare", "a", "b", "noise"]
     return store_matrix(pack_dense(spark.createDataFrame(rows), names, keep=names))
@@ -89,7 +91,9 @@ def test_importances_keep_their_names_when_rare_features_are_left_out(curved):
 
 
 def test_a_rate_of_one_takes_the_whole_step(spark):
-    rows = spark.range(400).selectExpr("id", "id % 2 AS a", "id DIV 200 AS b", "4d * a + b AS label")
+    rows = spark.range(400).selectExpr(
+        "id", "id % 2 AS a", "id DIV 200 AS b", "4d * a + b AS label"
+    )
     rows = store_matrix(pack_dense(rows, ["a", "b"]))
     model = BoostedTrees(rounds=2, rate=1.0, depth=1).fit(rows)
     assert measure(rows, model, truth=F.col("label"), held_out=F.lit(False)).fit_rmsle < 1e-12
@@ -152,7 +156,7 @@ def test_one_pass_scores_equal_those_of_separate_fits(curved, learners):
 def test_out_of_fold_predictions_of_overlapping_holdouts(spark):
     rows = spark.range(6).selectExpr("id", "array(1d, 2d, 4d, -16d, 8d, null)[id] AS label")
     holdouts = [F.expr("id IN (0, 1)"), F.expr("id IN (1, 3)")]
-    result = out_of_fold_predictions({"mean": (rows, LeastSquares(()))}, holdouts)
+    result = out_of_fold_predictions(rows, {"mean": LeastSquares(())}, holdouts)
     second = pytest.approx(13 / 3)
     assert result.orderBy("id").select("fold", "prediction").collect() == [
         (0, 0),
@@ -202,7 +206,9 @@ def test_least_squares_scoring(spark, folder):
 
 
 def test_least_squares_with_dependent_columns(spark):
-    rows = spark.range(50).selectExpr("id", "2 * id AS twice", "7 AS flat", "0 AS nil", "3d * id + 1 AS label")
+    rows = spark.range(50).selectExpr(
+        "id", "2 * id AS twice", "7 AS flat", "0 AS nil", "3d * id + 1 AS label"
+    )
     model = LeastSquares(("id", "twice", "flat", "nil")).fit(rows)
     np.testing.assert_allclose(predictions(model, rows), 3 * np.arange(50) + 1)
 
@@ -218,7 +224,9 @@ def test_cross_validation(spark, folder):
 
 
 def test_cross_validation_takes_other_learners_and_folds(spark, sample_dir):
-    result = tuning.cross_validate(spark, sample_dir, learner=BOOSTED, assignment="assemblies", folds=2)
+    result = tuning.cross_validate(
+        spark, sample_dir, learner=BOOSTED, assignment="assemblies", folds=2
+    )
     assert result.count() == 2
     assert result.first().mean_rmsle < tuning.cross_validate(spark, sample_dir).first().mean_rmsle
 
@@ -248,7 +256,9 @@ def test_smoothing_grid_search(spark, folder):
     folds = blocks(basic_problem(folder)[0], 3)
     for row in result.itertuples():
         errors = [fold_error(*fold, row.column_name, row.smoothing) for fold in folds]
-        assert (row.mean_rmsle, row.std_rmsle) == pytest.approx((np.mean(errors), np.std(errors)), 1e-9)
+        assert (row.mean_rmsle, row.std_rmsle) == pytest.approx(
+            (np.mean(errors), np.std(errors)), 1e-9
+        )
 
 
 def test_held_out_costs_never_reach_the_model(spark, sample_dir, tmp_path):

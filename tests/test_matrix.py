@@ -4,8 +4,8 @@ import pytest
 
 from quotecast.operators import matrix
 from quotecast.operators.slots import Slots, total_quantity
-from quotecast.operators.target_encoding import fit_spreads
 from quotecast.plans.features import views
+from quotecast.plans.features.tables import quote_features_cost_stats
 from quotecast.plans.quotes import all_quotes, with_label
 from quotecast.sources.tables import InputTables
 from quotecast.statements import statements
@@ -37,7 +37,9 @@ def test_sparse_and_dense_forms_agree(rows, layout):
     dense = matrix.to_dense(stored)
     assert vectors(stored) == vectors(dense) == [[2.5, 0, 1, 4, 1], [0, 1, 0, 3, 0], [0] * 5]
     assert matrix.feature_names(stored) == ["size", "kind_a", "kind_b", "part_x", "part_y"]
-    assert sorted(matrix.matrix_cells(dense).collect()) == sorted(matrix.matrix_cells(stored).collect())
+    assert sorted(matrix.matrix_cells(dense).collect()) == sorted(
+        matrix.matrix_cells(stored).collect()
+    )
 
 
 def test_features_can_be_chosen_in_any_order(rows, layout):
@@ -54,7 +56,9 @@ def test_unseen_levels_are_all_zeros(rows, layout):
 def test_too_many_levels_are_refused(spark, monkeypatch):
     monkeypatch.setattr(matrix, "MAX_LEVELS", 10)
     with pytest.raises(ValueError, match="ordinal codes"):
-        matrix.fit_layout([spark.range(11).selectExpr("string(id) AS x")], numeric=[], one_hot=["x"])
+        matrix.fit_layout(
+            [spark.range(11).selectExpr("string(id) AS x")], numeric=[], one_hot=["x"]
+        )
 
 
 def test_names_are_chosen_by_rule():
@@ -74,14 +78,18 @@ def assert_indicators(view, joined, *, drop_first):
     """Check a view's indicators against the text columns of the rows that it is built from."""
     texts = joined.set_index("id").select_dtypes(object).fillna(" ")
     texts = texts.drop(columns=["tube_assembly_id", "quote_date"])
-    levels = {f"{name}_{level}" for name in texts for level in sorted(set(texts[name]))[drop_first:]}
+    levels = {
+        f"{name}_{level}" for name in texts for level in sorted(set(texts[name]))[drop_first:]
+    }
     names = set(matrix.feature_names(view))
     assert {name for name in names if name.startswith(tuple(texts))} == levels
     assert not names & {"id", "cost", "label", "count_tube_assembly_id"}
 
     ones = {(quote, f"{name}_{level}") for (quote, name), level in texts.stack().items() if quote}
     found = as_pandas(matrix.matrix_cells(view)).query("feature in @levels")
-    assert set(zip(found.id, found.feature, strict=True)) == {one for one in ones if one[1] in levels}
+    assert set(zip(found.id, found.feature, strict=True)) == {
+        one for one in ones if one[1] in levels
+    }
 
 
 def test_per_slot_view(tables):
@@ -107,7 +115,8 @@ def test_pruned_view(tables):
 
 def test_cost_statistics_view(tables):
     expected = duck(tables.folder, statements()["target_stats_encode"])
-    view = views.cost_statistics_view(all_quotes(tables), tables, fit_spreads)
+    view = quote_features_cost_stats(tables.spark, tables.folder)
+    assert sum(column.startswith("sdev_") for column in view.columns) == 29
     assert_same_rows(view.select(expected.column_names).toArrow(), expected)
 
 

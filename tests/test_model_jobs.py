@@ -48,7 +48,7 @@ def relative_error(costs, quotes):
 
 
 def assert_prices(costs, quotes, bound, folder, ids=None):
-    """Check that the right quotes are priced well, and that the test quotes' prices were written."""
+    """Check that the right quotes are priced well, and that the test quotes were written."""
     assert list(costs.index) == list(quotes.index if ids is None else ids)
     assert np.isfinite(costs).all()
     assert relative_error(costs, quotes) <= bound
@@ -110,6 +110,12 @@ def test_forest_bag(run, quotes, tmp_path):
     assert_prices(rows.cost, quotes, 0.6, tmp_path / "prices")
 
 
+def test_power_label_bag(run, quotes, tmp_path):
+    rows = run("power_label_submission", writes=True)
+    np.testing.assert_allclose(rows.cost, (members_of(rows) ** 16).mean(axis=1))
+    assert_prices(rows.cost, quotes, 0.6, tmp_path / "prices")
+
+
 def test_slot_one_hot_bag(run, quotes, tmp_path):
     rows = run("slot_one_hot_submission", writes=True)
     np.testing.assert_allclose(rows.cost, np.expm1(members_of(rows).mean(axis=1)).clip(0))
@@ -266,6 +272,15 @@ def test_feature_sets_share_one_holdout(run, quotes):
         assert_assembly_holdout(rows.loc[name], quotes, 0.75)
 
 
+def test_learning_curves_of_the_main_views(run, quotes):
+    curves = run("boosted_learning_curves", ["view", "round"])
+    assert curves.holdout_rows.nunique() == 1
+    for view in ("one_hot", "label"):
+        assert list(curves.loc[view].index) == [1, 2, 3, 4, 5]
+        assert curves.loc[view].fit_rmsle.is_monotonic_decreasing
+        assert curves.loc[view].holdout_rmsle.iloc[-1] <= 0.75 * quotes.label.std()
+
+
 def test_mean_encoded_learning_curve(run, quotes):
     curve = run("mean_encoded_learning_curve", "round")
     assert list(curve.index) == list(range(1, 11))

@@ -29,7 +29,9 @@ def test_each_group_is_numbered_by_code_point(spark):
         frame = small_table(spark, rows, "kind string, value string")
         numbered = number_rows(frame, ["value"], into="n", within="kind")
     assert sorted(numbered.collect()) == [
-        (group, value, n) for group, values in groups.items() for n, value in enumerate(sorted(values))
+        (group, value, n)
+        for group, values in groups.items()
+        for n, value in enumerate(sorted(values))
     ]
 
 
@@ -39,7 +41,9 @@ def test_numbering_an_empty_table(spark):
 
 def test_running_sums_follow_the_hash_order(spark):
     rows = spark.range(2000).selectExpr("id", "id % 3 AS draw", "xxhash64(id DIV 6) AS hashed")
-    summed = sums_before(rows, {"before": F.col("id")}, within="draw", hashed="hashed", tiebreak="id")
+    summed = sums_before(
+        rows, {"before": F.col("id")}, within="draw", hashed="hashed", tiebreak="id"
+    )
     totals = [0, 0, 0]
     for row in sorted(summed.collect(), key=lambda row: (row.hashed, row.id)):
         assert row.before == totals[row.draw]

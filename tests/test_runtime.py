@@ -35,7 +35,9 @@ def test_settings_are_changed_by_path():
 def test_a_run_saves_its_result_and_clears_only_its_own_scratch(spark, sample_dir, tmp_path):
     shared = tmp_path / "shared"
     (shared / "someone else's").mkdir(parents=True)
-    arguments = ["--input", sample_dir, "--output", str(tmp_path), "--seed", "4", "--set", "folds=3"]
+    arguments = [
+        "--input", sample_dir, "--output", str(tmp_path), "--seed", "4", "--set", "folds=3"
+    ]
     with session_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
         with session_settings(spark, {"spark.checkpoint.dir": str(shared)}):
             cli.main(["target_oof_encode", *arguments])

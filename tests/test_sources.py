@@ -49,7 +49,9 @@ def test_columns_are_found_by_name_in_every_file(spark, tmp_path):
         "c.csv": ["id"],
     }
     found = HeadedFiles.find(spark, write_files(tmp_path, files))
-    rows = found.read({"id": "string", "name": "string", "weight": "double"}).orderBy("id").collect()
+    rows = found.read(
+        {"id": "string", "name": "string", "weight": "double"}
+    ).orderBy("id").collect()
     assert [(Path(row.file_name).name, row.id, row.name, row.weight) for row in rows] == [
         ("a.csv", "007", 'x, "y"', 1.5),
         ("a.csv", "008", None, None),
@@ -72,13 +74,17 @@ def test_lines_are_numbered_across_blocks(spark, tmp_path):
         lines = read_lines(spark, str(tmp_path)).collect()
     files["packed.csv.gz"] = ["x", "y"]
     assert sorted(lines) == sorted(
-        (name, number, text) for name, texts in files.items() for number, text in enumerate(texts, 1)
+        (name, number, text)
+        for name, texts in files.items()
+        for number, text in enumerate(texts, 1)
     )
 
 
 def test_a_folder_of_csv_files_gives_the_same_features(spark, sample_dir, tmp_path):
     for table in ("train_set", "test_set", "tube", "bill_of_materials", "tube_end_form"):
-        write_csv(tmp_path / f"{table}.csv", list(TABLES[table])[::-1], read_rows(sample_dir, table))
+        write_csv(
+            tmp_path / f"{table}.csv", list(TABLES[table])[::-1], read_rows(sample_dir, table)
+        )
     components = read_rows(sample_dir, "comp_families")
     for family in {row["family"] for row in components}:
         own = [row for row in components if row["family"] == family]
@@ -101,7 +107,9 @@ def test_a_missing_table_is_named(spark, tmp_path):
         InputTables(spark, str(tmp_path))["tube"]
 
 
-def test_quote_files_are_ingested_once_however_often_the_job_runs(spark, awkward_dir, tmp_path, reports):
+def test_quote_files_are_ingested_once_however_often_the_job_runs(
+    spark, awkward_dir, tmp_path, reports
+):
     inbox = write_files(tmp_path / "inbox", CSV_FILES)
     expected = duck(awkward_dir, statements()["csv_quote_ingest"])
     for _ in range(2):
@@ -109,12 +117,28 @@ def test_quote_files_are_ingested_once_however_often_the_job_runs(spark, awkward
 
     counts = expected.to_pandas().status.value_counts().to_dict()
     train, test, rejected = (
-        pd.read_parquet(tmp_path / name) for name in ("train_quotes", "test_quotes", "rejected_lines")
+        pd.read_parquet(tmp_path / name)
+        for name in ("train_quotes", "test_quotes", "rejected_lines")
     )
     assert reports("quote lines")[-1] == counts
     assert (len(train), list(test.id)) == (counts.pop("ok") - 1, [5])
     assert rejected.status.value_counts().to_dict() == counts
-    assert all(row.line_text == CSV_FILES[row.file_name][row.line_no - 1] for row in rejected.itertuples())
+    assert all(
+        row.line_text == CSV_FILES[row.file_name][row.line_no - 1] for row in rejected.itertuples()
+    )
+
+
+@pytest.mark.parametrize(("infer", "quantity_type"), [(False, "bigint"), (True, "int")])
+def test_clean_quote_files_are_read_directly(spark, tmp_path, infer, quantity_type):
+    files = {
+        "train_set-1.csv": ["quantity,quote_date", "1,2015-01-31"],
+        "train_set-2.csv": ["quote_date,quantity", "2015-02-01,2"],
+        "test_set.csv": ["id,quantity", "9,3"],
+    }
+    train, test = ingest.read_quote_files(spark, write_files(tmp_path, files), infer_schema=infer)
+    assert dict(train.dtypes).items() >= {("quantity", quantity_type), ("quote_date", "date")}
+    assert train.where("month(quote_date) = quantity").count() == 2
+    assert test.select("id", "quantity").collect() == [(9, 3)]
 
 
 def test_component_files_are_scanned_with_a_report(spark, tmp_path, reports):
@@ -154,11 +178,15 @@ def test_a_filled_template_replaces_the_one_before(spark, awkward_dir, tmp_path,
     filled = price_lists.template_fill(spark, awkward_dir, str(tmp_path), single_file=True)
     [[header, *lines]] = written_lines(tmp_path / "prices")
     assert header == "id,cost" and [int(line.split(",")[0]) for line in lines] == list(range(1, 61))
-    assert reports("template") == [{"unpriced": 0}, {"unpriced": filled.where("cost IS NULL").count()}]
+    assert reports("template") == [
+        {"unpriced": 0}, {"unpriced": filled.where("cost IS NULL").count()}
+    ]
     assert (tmp_path / "notes.txt").read_text() == "kept"
 
 
-def test_saved_features_are_reloaded_without_their_sources(spark, sample_dir, awkward_dir, tmp_path):
+def test_saved_features_are_reloaded_without_their_sources(
+    spark, sample_dir, awkward_dir, tmp_path
+):
     feature_checkpoint(spark, sample_dir, str(tmp_path))
     rebuilt = feature_checkpoint(spark, awkward_dir, str(tmp_path)).toArrow()
     reloaded = feature_checkpoint(spark, "no such folder", str(tmp_path), rebuild=False).toArrow()
@@ -174,13 +202,21 @@ def test_a_half_written_table_is_not_reloaded(spark, tmp_path):
 
 def test_saved_encoders_need_no_priced_quotes(spark, awkward_dir, tmp_path):
     expected = saved_encoders_apply(spark, awkward_dir, str(tmp_path)).toArrow()
-    new = write_tables(tmp_path / "new", **{t: read_rows(awkward_dir, t) for t in ("test_set", "tube")})
-    assert_same_rows(saved_encoders_apply(spark, new, str(tmp_path), refit=False).toArrow(), expected)
+    new = write_tables(
+        tmp_path / "new", **{t: read_rows(awkward_dir, t) for t in ("test_set", "tube")}
+    )
+    assert_same_rows(
+        saved_encoders_apply(spark, new, str(tmp_path), refit=False).toArrow(), expected
+    )
 
 
 def test_writing_a_member_replaces_only_that_member(spark, tmp_path):
-    store, columns = MemberStore(spark, str(tmp_path)), "id bigint, member string, prediction double"
-    store.write(small_table(spark, [(1, "a", 1.0), (2, "a", 2.0), (1, "b", 3.0), (1, "c", 4.0)], columns))
+    store, columns = MemberStore(
+        spark, str(tmp_path)
+    ), "id bigint, member string, prediction double"
+    store.write(
+        small_table(spark, [(1, "a", 1.0), (2, "a", 2.0), (1, "b", 3.0), (1, "c", 4.0)], columns)
+    )
     store.write(small_table(spark, [(5, "a", -5.0), (1, "c", None)], columns))
     assert sorted(store.read().collect()) == [(1, "b", 3.0), (5, "a", -5.0)]
     assert store.read(["b"]).collect() == [(1, "b", 3.0)]
