@@ -28,6 +28,9 @@ _RMSPROP_DECAY = 0.9
 _RMSPROP_FLOOR = 1e-6
 # Dividing a rare indicator by its tiny deviation would make it drown all other inputs.
 _MIN_INPUT_SCALE = 0.5
+# Inputs with a smaller mean are not centred, which keeps them sparse.
+_MIN_CENTRE = 0.02
+_PREDICTION_ROWS = 256
 
 
 class _Network(NamedTuple):
@@ -61,11 +64,19 @@ def _cells(vectors: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return rows, columns, np.sign(numbers) * np.log1p(np.abs(numbers))
 
 
-def _inputs(network: _Network, vectors: pa.StructArray) -> np.ndarray:
+def _inputs(network: _Network, vectors: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
+    """Return a mini-batch's scaled inputs, and the rows of the first layer that they feed.
+
+    Only the features that are nonzero somewhere in the batch take part, so the cost of a step
+    does not grow with the width of the matrix.
+    """
     rows, columns, values = _cells(vectors)
-    dense = np.tile(-network.centre / network.scale, (len(vectors), 1))
-    dense[rows, columns] += values / network.scale[columns]
-    return dense
+    used = network.centre != 0
+    used[columns] = True
+    active = np.flatnonzero(used)
+    dense = np.tile(-network.centre[active], (len(vectors), 1))
+    dense[rows, (used.cumsum() - 1)[columns]] += values
+    return dense / network.scale[active], np.append(active, -1)
 
 
 def _forward(
@@ -84,21 +95,21 @@ def _forward(
     return [*activations, activations[-1] @ layers[-1][:-1] + layers[-1][-1]]
 
 
-def _gradient(
+def _gradients(
     layers: Sequence[np.ndarray],
     activations: Sequence[np.ndarray],
     labels: np.ndarray,
     dropout: float,
-) -> np.ndarray:
-    """Return the gradient of the mean squared error, laid out like the flat weights."""
+) -> list[np.ndarray]:
+    """Return the gradient of the mean squared error for every layer."""
     error = 2 * (activations[-1] - labels[:, None]) / len(labels)
-    pieces = []
+    gradients = []
     for index in reversed(range(len(layers))):
         below = activations[index]
-        pieces[:0] = [(below.T @ error).ravel(), error.sum(axis=0)]
+        gradients.insert(0, np.vstack([below.T @ error, error.sum(axis=0)]))
         if index:
             error = (error @ layers[index][:-1].T) * (below > 0) / (1 - dropout)
-    return np.concatenate(pieces)
+    return gradients
 
 
 def _input_sums(batches: Iterator[pa.RecordBatch], width: int) -> np.ndarray:
@@ -109,6 +120,24 @@ def _input_sums(batches: Iterator[pa.RecordBatch], width: int) -> np.ndarray:
     return sums.ravel()
 
 
+def _mini_batches(
+    batches: Iterator[pa.RecordBatch], size: int, random: np.random.Generator
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        shuffled = batch.take(random.permutation(len(batch)))
+        yield from (shuffled.slice(start, size) for start in range(0, len(batch), size))
+
+
+def _predictions(network: _Network, vectors: pa.StructArray) -> np.ndarray:
+    first, *others = _layers(network.widths, network.weights.astype(np.float64))
+    outputs = []
+    for start in range(0, len(vectors), _PREDICTION_ROWS):
+        inputs, fed = _inputs(network, vectors.slice(start, _PREDICTION_ROWS))
+        outputs.append(_forward([first[fed], *others], inputs)[-1].ravel())
+    # Rounding hides last-digit differences between the rows of a matrix product.
+    return np.concatenate(outputs).round(7)
+
+
 def _train_partition(
     batches: Iterator[pa.RecordBatch],
     shared: Broadcast,
@@ -122,19 +151,20 @@ def _train_partition(
     random = np.random.default_rng([*seed, TaskContext.get().partitionId()])
     weights = network.weights.copy()
     layers = _layers(network.widths, weights)
-    mean_square = np.zeros_like(weights)
-    rows = steps = 0
-    for batch in batches:
-        rows += len(batch)
-        shuffled = batch.take(random.permutation(len(batch)))
-        for start in range(0, len(batch), batch_size):
-            part = shuffled.slice(start, batch_size)
-            activations = _forward(layers, _inputs(network, part[FEATURES]), dropout, random)
-            labels = part[LABEL].to_numpy().astype(weights.dtype)
-            gradient = _gradient(layers, activations, labels, dropout)
-            steps += 1
-            mean_square += (gradient**2 - mean_square) * max(1 - _RMSPROP_DECAY, 1 / steps)
-            weights -= rate * gradient / (np.sqrt(mean_square) + _RMSPROP_FLOOR)
+    mean_squares = _layers(network.widths, np.zeros_like(weights))
+    rows = 0
+    for step, part in enumerate(_mini_batches(batches, batch_size, random), 1):
+        rows += len(part)
+        inputs, fed = _inputs(network, part[FEATURES])
+        active = [layers[0][fed], *layers[1:]]
+        labels = part[LABEL].to_numpy().astype(weights.dtype)
+        gradients = _gradients(active, _forward(active, inputs, dropout, random), labels, dropout)
+        pull = max(1 - _RMSPROP_DECAY, 1 / step)
+        for index, gradient in enumerate(gradients):
+            at = slice(None) if index else fed
+            mean_square = mean_squares[index][at] * (1 - pull) + gradient**2 * pull
+            mean_squares[index][at] = mean_square
+            layers[index][at] -= rate * gradient / (np.sqrt(mean_square) + _RMSPROP_FLOOR)
     return weights * np.float64(rows)
 
 
@@ -150,12 +180,7 @@ class NeuralModel:
 
         @F.arrow_udf("double")
         def evaluate(vectors: pa.Array) -> pa.Array:
-            network = _Network(*shared.value)
-            layers = _layers(network.widths, network.weights.astype(np.float64))
-            parts = (vectors.slice(start, 256) for start in range(0, len(vectors), 256))
-            outputs = [_forward(layers, _inputs(network, part))[-1] for part in parts]
-            # Rounding hides last-digit differences between the rows of a matrix product.
-            return pa.array(np.concatenate(outputs).ravel().round(7))
+            return pa.array(_predictions(_Network(*shared.value), vectors))
 
         return rows.withColumn(into, evaluate(F.unwrap_udt(FEATURES)))
 
@@ -205,6 +230,7 @@ class NeuralNetwork(Learner):
         sums = sum_over_partitions(training, partial(_input_sums, width=width))
         centre, mean_square = sums.reshape(2, width) / count
         scale = np.sqrt(np.maximum(mean_square - centre**2, _MIN_INPUT_SCALE**2))
+        centre[np.abs(centre) < _MIN_CENTRE] = 0
 
         widths = (width, *self.hidden, 1)
         weights = np.zeros(sum((a + 1) * b for a, b in pairwise(widths)), np.float32)

@@ -1,11 +1,13 @@
 """Size checks that choose between plans. They read file statistics and run no Spark job."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quotecast.workspace import materialize
 
 # A list of codes or levels this short is small even where automatic broadcasts are off.
 TINY_BYTES = 256 * 1024
+_USUAL_COLUMNS = 20
 _ROW_GROUP_BYTES = 8 * 1024 * 1024
 
 
@@ -31,9 +33,14 @@ def input_bytes(frame: DataFrame) -> int:
 
 
 def is_small(frame: DataFrame, floor: int = -1) -> bool:
-    """Tell whether the inputs of `frame` fit the session's broadcast threshold or `floor` bytes."""
+    """Tell whether the inputs of `frame` fit the session's broadcast threshold or `floor` bytes.
+
+    A wide frame counts several times: its mostly empty columns take almost no room in a file, but
+    eight bytes a row in memory.
+    """
     threshold = _sql_conf(frame.sparkSession).autoBroadcastJoinThreshold()
-    return input_bytes(frame) <= max(threshold, floor)
+    width = max(len(frame.columns) / _USUAL_COLUMNS, 1)
+    return input_bytes(frame) * width <= max(threshold, floor)
 
 
 def measured(frame: DataFrame) -> DataFrame:
@@ -52,5 +59,6 @@ def spread(frame: DataFrame, key: str) -> DataFrame:
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
     if TINY_BYTES < input_bytes(frame) < cores * _ROW_GROUP_BYTES:
-        return frame.repartition(cores, key)
+        # By the bare key, Spark would drop this shuffle after an aggregate and merge the tasks.
+        return frame.repartition(cores, F.xxhash64(key))
     return frame

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotecast import filesystem
 from quotecast.operators.matrix import vector_schema
 from quotecast.sources.stores import load_table, save_table
 
@@ -20,7 +21,11 @@ def checkpointed_features(
     together or not at all. Without `rebuild`, `build` is not called and no source is read.
     """
     if rebuild:
-        set_name = F.when(F.col("id") < 0, "train").otherwise("test")
-        save_table(build().withColumn(_SET, set_name), path, [_SET])
+        features, set_name = build(), F.when(F.col("id") < 0, "train").otherwise("test")
+        save_table(features.withColumn(_SET, set_name), path, [_SET])
+        train = f"{path}/{_SET}=train"
+        if not filesystem.exists(spark, train):
+            # Without rows a partitioned write leaves no file, and so no schema to reload.
+            features.limit(0).write.parquet(train)
     schema = vector_schema(load_table(spark, path).schema)
     return spark.read.schema(schema).parquet(path).drop(_SET)

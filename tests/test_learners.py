@@ -128,9 +128,9 @@ def test_the_network_gradient_equals_finite_differences():
     def loss(flat):
         return np.mean((forward(flat)[-1].ravel() - labels) ** 2)
 
-    gradient = neural._gradient(neural._layers(widths, weights), forward(weights), labels, 0.25)
+    gradients = neural._gradients(neural._layers(widths, weights), forward(weights), labels, 0.25)
     slopes = [(loss(weights + step) - loss(weights - step)) / 2e-6 for step in 1e-6 * np.eye(49)]
-    np.testing.assert_allclose(gradient, slopes, atol=1e-6)
+    np.testing.assert_allclose(np.concatenate(gradients, axis=None), slopes, atol=1e-6)
 
 
 def test_long_arrays_are_summed_over_partitions(spark):

@@ -194,6 +194,11 @@ def test_saved_features_are_reloaded_without_their_sources(
     assert_same_rows(reloaded, duck(awkward_dir, statements()["feature_checkpoint"]))
 
 
+def test_empty_feature_tables_can_be_reloaded(spark, tmp_path):
+    saved = feature_checkpoint(spark, write_tables(tmp_path, train_set=[], test_set=[], tube=[]))
+    assert saved.count() == 0 and "volume" in saved.columns
+
+
 def test_a_half_written_table_is_not_reloaded(spark, tmp_path):
     spark.range(3).write.parquet(f"{tmp_path}/features/set_name=train")
     with pytest.raises(IncompleteTableError):
