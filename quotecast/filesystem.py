@@ -19,3 +19,13 @@ def qualified(spark: SparkSession, path: str) -> str:
     """Return `path` as an absolute address with its scheme, the way Spark reports file paths."""
     file_system, located = hadoop_path(spark, path)
     return file_system.makeQualified(located).toString()
+
+
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse to write over anything but an empty folder or the output of an earlier Spark job."""
+    file_system, located = hadoop_path(spark, path)
+    if not file_system.exists(located):
+        return
+    written_by_spark = any(exists(spark, f"{path}/{mark}") for mark in ("_SUCCESS", "_temporary"))
+    if not written_by_spark and len(file_system.listStatus(located)):
+        raise FileExistsError(f"{path} holds files that no job wrote; choose another output folder")

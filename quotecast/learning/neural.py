@@ -202,7 +202,7 @@ class NeuralNetwork(Learner):
         return model
 
     def epochs_of(self, rows: DataFrame) -> Iterator[NeuralModel]:
-        """Train on a stored matrix, yielding the model after each epoch."""
+        """Train on a stored matrix, yielding after each epoch a model that lasts until the next."""
         context = rows.sparkSession.sparkContext
         count, mean_label = rows.agg(F.count("*"), F.avg(LABEL)).first()
         plain = rows.select(ID, LABEL, F.unwrap_udt(FEATURES).alias(FEATURES))
@@ -219,7 +219,7 @@ class NeuralNetwork(Learner):
                     seed=(self.seed, epoch),
                 )
                 weights = (sum_over_partitions(training, train) / count).astype(np.float32)
-                shared.unpersist()
+                shared.destroy()
                 shared = context.broadcast(tuple(network._replace(weights=weights)))
                 yield NeuralModel(shared)
 

@@ -141,7 +141,7 @@ class TreeLearner(Learner):
     min_leaf: int = 1
     min_leaf_share: float = 0.0
     feature_share: float | str = 1.0
-    bins: int = 64
+    bins: int = 255
     min_support: float = 0.0
     seed: int = 0
 

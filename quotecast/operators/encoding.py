@@ -129,9 +129,9 @@ def _key(column_name: str, value: str) -> str:
 def fit_counts(cells: DataFrame, weight: str | None = None) -> Encoder:
     """Fit the field `count`: how many cells of the column hold the value, null included.
 
-    With `weight`, every cell stands for that many cells.
+    A cell with a value in the column `weight` stands for that many cells.
     """
-    count = F.count("*") if weight is None else F.sum(weight)
+    count = F.count("*") if weight is None else F.sum(F.coalesce(weight, F.lit(1)))
     levels = cells.groupBy(COLUMN, VALUE).agg(count.alias("count"))
     return Encoder(materialize(levels), {"count": 0})
 

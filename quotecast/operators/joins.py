@@ -37,10 +37,12 @@ def lookup(
     """
     small = [dimension for dimension in dimensions if sizing.is_small(dimension)]
     large = [dimension for dimension in dimensions if dimension not in small]
-    if large:
-        joined = _salted_join(facts, large, _hot_keys(facts, f"`{on}`"), on, how, row_id)
-    else:
+    if not large:
         joined = sizing.spread(facts, row_id) if spread else facts
+    elif sizing.is_small(facts):
+        joined = _filtered_join(facts, large, on, how)
+    else:
+        joined = _salted_join(facts, large, _hot_keys(facts, f"`{on}`"), on, how, row_id)
     for dimension in small:
         joined = joined.join(F.broadcast(dimension), on, how)
     if how in ("left_semi", "left_anti"):
@@ -88,6 +90,16 @@ def lookup_roles(
     return joined.drop(*keys.values())
 
 
+def _filtered_join(
+    facts: DataFrame, dimensions: Sequence[DataFrame], on: str, how: str
+) -> DataFrame:
+    """Join few facts, such as a micro-batch, after cutting the dimensions down to their keys."""
+    wanted = F.broadcast(facts.select(on).distinct())
+    for dimension in dimensions:
+        facts = facts.join(dimension.join(wanted, on, "left_semi"), on, how)
+    return facts
+
+
 def _hot_keys(facts: DataFrame, key: str) -> DataFrame:
     """List the values of the SQL `key` that need more than one salt, null included.
 

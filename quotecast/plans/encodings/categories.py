@@ -26,7 +26,7 @@ def count_frequency_encode(spark: SparkSession, input_dir: str) -> DataFrame:
     """
     tables = InputTables(spark, input_dir)
     star = _with_materials(tables, "supplier")
-    suppliers = cells(star.quotes, ["supplier"]).withColumn(QUOTE_COUNT, F.lit(1))
+    suppliers = cells(star.quotes, ["supplier"])
     materials = cells(star.assemblies, ["material_id"], keep=[QUOTE_COUNT])
     counts = fit_counts(stack([suppliers, materials]), weight=QUOTE_COUNT)
     encoded = star.encoded(counts, "count_{column}").joined()

@@ -123,14 +123,14 @@ def frequency_view(quotes: DataFrame, tables: InputTables) -> DataFrame:
     specs are counted over all slots of their own tables.
     """
     bills, specs = tables["bill_of_materials"], tables["specs"]
-    with_tubes = lookup(quotes, tables["tube"], on=ASSEMBLY, how="inner")
+    quoted_tubes = quotes.groupBy(ASSEMBLY).count().join(tables["tube"], ASSEMBLY)
     counted = [
         cells(quotes, ["supplier"]),
-        cells(with_tubes, ["material_id"]),
+        cells(quoted_tubes, ["material_id"], keep=["count"]),
         COMPONENT_SLOTS.cells(bills),
         SPEC_SLOTS.cells(specs),
     ]
-    counts = fit_counts(stack(counted))
+    counts = fit_counts(stack(counted), weight="count")
     tubes = _flagged_tubes(tables)
     required = [counts.apply(tubes, ["material_id"], name="{column}", row_id=ASSEMBLY)]
     for table, slots in ((bills, COMPONENT_SLOTS), (specs, SPEC_SLOTS)):

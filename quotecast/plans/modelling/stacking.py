@@ -36,7 +36,7 @@ from quotecast.sources.tables import InputTables
 from quotecast.workspace import output_folder
 
 _KERNEL = KernelRegression()
-_QUICK_STACKER = BoostedTrees(rounds=4, rate=0.8, depth=3, row_share=0.8)
+_QUICK_STACKER = BoostedTrees(rounds=4, rate=0.8, depth=3, row_share=0.8, bins=64)
 
 # Quotes that get a first-level prediction: those to price, and those to learn from.
 _STACKED = "id > 0 OR label IS NOT NULL"

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from quotecast import filesystem
 from quotecast.sources.csv_files import HeadedFiles
 from quotecast.sources.schemas import ddl
+from quotecast.sources.stores import replacing_writer
 from quotecast.sources.tables import InputTables
 from quotecast.workspace import small_table
 
@@ -37,8 +38,9 @@ def find_price_files(tables: InputTables, pattern: str) -> PriceFiles:
         return PriceFiles(rows, rows.select("file_name").distinct())
 
     files = HeadedFiles.find(spark, f"{tables.folder}/{pattern}")
+    root = f"{filesystem.qualified(spark, tables.folder)}/"
+    relative = F.substr("file_name", F.lit(len(root) + 1))
     # A list that Spark wrote is a folder of parts; cutting the path makes the parts one file.
-    relative = F.substring("file_name", len(filesystem.qualified(spark, tables.folder)) + 2, 2**30)
     name = F.substring_index(relative, "/", pattern.count("/") + 1).alias("file_name")
     paths = small_table(spark, [(path,) for path in files.paths], "file_name string")
     return PriceFiles(
@@ -67,7 +69,7 @@ def write_prices(
         rows = rows.repartition(1).sortWithinPartitions("id")
     elif ordered:
         rows = rows.orderBy("id")
-    rows.write.mode("overwrite").csv(path, header=True)
+    replacing_writer(rows, path).csv(path, header=True)
 
 
 def read_prices(spark: SparkSession, path: str) -> DataFrame:

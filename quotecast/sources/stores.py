@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from quotecast import filesystem
@@ -13,11 +13,16 @@ class IncompleteTableError(FileNotFoundError):
     """A saved table is missing, or the run that wrote it stopped before it was whole."""
 
 
+def replacing_writer(frame: DataFrame, path: str) -> DataFrameWriter:
+    """Return a writer that takes the place of an earlier job's output at `path`."""
+    filesystem.require_replaceable(frame.sparkSession, path)
+    writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+
+
 def save_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write `frame` as Parquet in place of the table saved there before."""
-    writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-    writer.partitionBy(*partition_by).parquet(path)
+    replacing_writer(frame, path).partitionBy(*partition_by).parquet(path)
 
 
 def is_saved(spark: SparkSession, path: str) -> bool:

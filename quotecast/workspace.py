@@ -8,6 +8,7 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Iterable, Sequence
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -32,10 +33,16 @@ def shared_folder(spark: SparkSession) -> str:
         if context.getCheckpointDir() is None:
             if not named and not context.master.startswith("local"):
                 raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-            context.setCheckpointDir(named or tempfile.mkdtemp(prefix="quotecast-"))
+            context.setCheckpointDir(named or _local_folder().name)
         return (named or context.getCheckpointDir()).rstrip("/")
 
 
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """Return a folder of this process's own, which goes away when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="quotecast-", ignore_cleanup_errors=True)
+
+
 def scratch_path(spark: SparkSession) -> str:
     """Return a new, unused path inside this process's part of the shared folder."""
     return f"{shared_folder(spark)}/{_RUN_FOLDER}/{uuid.uuid4().hex}"

@@ -47,6 +47,15 @@ def test_facts_are_shuffled_once_for_several_large_dimensions(facts, dimension):
     assert plan.count("Exchange hashpartitioning(_salt") == 3
 
 
+@pytest.mark.parametrize("how", ["left", "left_anti"])
+def test_few_facts_cut_a_large_dimension_down_before_the_shuffle(spark, how):
+    few = spark.range(-2, 8).selectExpr("id", "id AS key")
+    large = spark.range(2_000_000).selectExpr("id AS key", "-id AS payload")
+    joined = lookup(few, large, on="key", how=how)
+    assert sorted(joined.collect()) == sorted(few.join(large, "key", how).collect())
+    assert "LeftSemi, BuildRight" in final_plan(joined)
+
+
 def test_small_dimensions_cause_no_shuffle(facts, dimension):
     assert "hashpartitioning" not in final_plan(lookup(facts, dimension, on="key"))
 

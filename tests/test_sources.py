@@ -184,6 +184,13 @@ def test_a_filled_template_replaces_the_one_before(spark, awkward_dir, tmp_path,
     assert (tmp_path / "notes.txt").read_text() == "kept"
 
 
+def test_a_folder_that_no_job_wrote_is_never_replaced(spark, awkward_dir, tmp_path):
+    write_files(tmp_path, {"prices/agreed.csv": ["id,cost"]})
+    with pytest.raises(FileExistsError, match="no job wrote"):
+        price_lists.template_fill(spark, awkward_dir, str(tmp_path))
+    assert (tmp_path / "prices/agreed.csv").exists()
+
+
 def test_saved_features_are_reloaded_without_their_sources(
     spark, sample_dir, awkward_dir, tmp_path
 ):
