@@ -15,6 +15,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
+def matching_names(spark: SparkSession, pattern: str) -> list[str]:
+    """Return the last part of every path that matches a glob pattern."""
+    file_system, located = hadoop_path(spark, pattern)
+    return [status.getPath().getName() for status in file_system.globStatus(located) or ()]
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """Return `path` as an absolute address with its scheme, the way Spark reports file paths."""
     file_system, located = hadoop_path(spark, path)

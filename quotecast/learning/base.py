@@ -26,7 +26,9 @@ PREDICTION = "prediction"
 
 # Fewer rows than this do not pay for a task's start; more do not fit comfortably in its memory.
 _MIN_TASK_ROWS = 25_000
-_MAX_TASK_ROWS = 500_000
+_MAX_TASK_ROWS = 250_000
+# Task counts grow in steps that fill common numbers of cores evenly.
+_TASK_STEP = 8
 
 
 class Model(Protocol):
@@ -130,11 +132,11 @@ def arranged_for_training(rows: DataFrame, count: int) -> Iterator[DataFrame]:
     """Cache `count` rows for fitting, dealt out evenly in an order that only their ids determine.
 
     Randomized learners seed their draws per partition. This makes a fit depend on its rows and
-    seed alone, not on how they were stored, and lets a lost partition be recomputed exactly.
+    seed alone, not on storage or cluster size, and lets a lost partition be recomputed exactly.
     """
     require_rows(count)
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, math.ceil(count / _MIN_TASK_ROWS)), math.ceil(count / _MAX_TASK_ROWS))
+    enough = _TASK_STEP * math.ceil(count / (_TASK_STEP * _MAX_TASK_ROWS))
+    tasks = min(math.ceil(count / _MIN_TASK_ROWS), enough)
     arranged = rows.repartition(tasks, ID).sortWithinPartitions(F.xxhash64(ID))
     # Spark keeps one cache for equal plans. The tag stops a fit from dropping that of another.
     cached = arranged.withColumn("_fit", F.lit(uuid.uuid4().hex)).persist()

@@ -36,6 +36,9 @@ from quotecast.workspace import scratch_path, shared_folder
 # The deepest tree that Spark ML can grow.
 MAX_DEPTH = 30
 
+# Spark adds the round and partition numbers to the seed, so close seeds would share their draws.
+_SEED_SPACING = 100_000_007
+
 _INPUT = "_tree_input"
 _OUTPUT = "_tree_output"
 
@@ -200,7 +203,7 @@ class TreeLearner(Learner):
             "maxBins": self.bins,
             "minInstancesPerNode": self._leaf_minimum(count),
             "featureSubsetStrategy": share if isinstance(share, str) else str(float(share)),
-            "seed": self.seed,
+            "seed": self.seed * _SEED_SPACING,
         }
 
     @abstractmethod

@@ -37,12 +37,11 @@ def lookup(
     """
     small = [dimension for dimension in dimensions if sizing.is_small(dimension)]
     large = [dimension for dimension in dimensions if dimension not in small]
-    if not large:
-        joined = sizing.spread(facts, row_id) if spread else facts
-    elif sizing.is_small(facts):
-        joined = _filtered_join(facts, large, on, how)
+    if large:
+        needed = _cut_down(large, facts, on) if sizing.is_small(facts) else large
+        joined = _salted_join(facts, needed, _hot_keys(facts, f"`{on}`"), on, how, row_id)
     else:
-        joined = _salted_join(facts, large, _hot_keys(facts, f"`{on}`"), on, how, row_id)
+        joined = sizing.spread(facts, row_id) if spread else facts
     for dimension in small:
         joined = joined.join(F.broadcast(dimension), on, how)
     if how in ("left_semi", "left_anti"):
@@ -90,14 +89,10 @@ def lookup_roles(
     return joined.drop(*keys.values())
 
 
-def _filtered_join(
-    facts: DataFrame, dimensions: Sequence[DataFrame], on: str, how: str
-) -> DataFrame:
-    """Join few facts, such as a micro-batch, after cutting the dimensions down to their keys."""
+def _cut_down(dimensions: Sequence[DataFrame], facts: DataFrame, on: str) -> list[DataFrame]:
+    """Keep only the rows that a few facts, such as a micro-batch, ask for. No shuffle is needed."""
     wanted = F.broadcast(facts.select(on).distinct())
-    for dimension in dimensions:
-        facts = facts.join(dimension.join(wanted, on, "left_semi"), on, how)
-    return facts
+    return [dimension.join(wanted, on, "left_semi") for dimension in dimensions]
 
 
 def _hot_keys(facts: DataFrame, key: str) -> DataFrame:
@@ -121,6 +116,7 @@ def _salted_join(
     how: str,
     row_id: str,
 ) -> DataFrame:
+    """Join on key and salt. A fact gets one of its key's salts, and a dimension row all of them."""
     salts = f"coalesce({_SALTS}, 1)"
 
     def salted(frame: DataFrame, salt: str) -> DataFrame:

@@ -20,13 +20,8 @@ from quotecast.sources.price_files import PRICE_COLUMNS
 from quotecast.sources.schemas import ASSEMBLY, ddl
 from quotecast.sources.stores import is_saved
 from quotecast.sources.tables import InputTables
-from quotecast.streaming.micro_batches import (
-    Pace,
-    read_appended,
-    read_arrivals,
-    read_upserted,
-    write_batches,
-)
+from quotecast.streaming.arrivals import Pace, read_arrivals, run_stream
+from quotecast.streaming.sinks import AppendTable, UpsertTable
 from quotecast.workspace import output_folder
 
 SCORING_FEATURES = ("quantity", "min_order_quantity", "diameter", "length", "weight")
@@ -41,7 +36,8 @@ def stream_quote_scoring(
     """Price quotes as they arrive, appending to the table `prices`.
 
     The first run fits a linear model to the labelled quotes and saves it as `model`. Later runs
-    load it, so a restart never changes how quotes are priced.
+    load it, so a restart never changes how quotes are priced. The dimension tables are taken as
+    they are when a run starts.
     """
     tables, folder = InputTables(spark, input_dir), output_folder(spark, output_dir)
     sizes = tables["tube"].select(ASSEMBLY, "diameter", "length")
@@ -55,14 +51,15 @@ def stream_quote_scoring(
         LeastSquares(SCORING_FEATURES).fit(training).save(spark, f"{folder}/model")
     model = LinearModel.load(spark, f"{folder}/model")
 
-    write_batches(
+    prices = AppendTable(spark, f"{folder}/prices", StructType.fromDDL(ddl(PRICE_COLUMNS)))
+    run_stream(
         read_arrivals(tables, "test_set", pace),
-        f"{folder}/prices",
-        pace,
+        lambda quotes, number: prices.write(with_prices(described(quotes), model, LOG), number),
         mode="append",
-        finish=lambda quotes: with_prices(described(quotes), model, LOG).select(*PRICE_COLUMNS),
+        checkpoint=f"{prices.path}_checkpoint",
+        pace=pace,
     )
-    return read_appended(spark, f"{folder}/prices", StructType.fromDDL(ddl(PRICE_COLUMNS)))
+    return prices.read()
 
 
 @job()
@@ -78,8 +75,7 @@ def stream_target_stats(
     statistics = target_statistics(quotes, ["supplier", ASSEMBLY], "cost").withColumnsRenamed(
         {"count": "n_quotes", "n_targets": "n_costs", "mean": "mean_cost", "sdev": "sdev_cost"}
     )
-    write_batches(statistics, path, pace, mode="update")
-    return read_upserted(spark, path, statistics.schema, [COLUMN, VALUE])
+    return _keep_current(statistics, path, [COLUMN, VALUE], pace)
 
 
 @job()
@@ -98,5 +94,11 @@ def stream_member_blend(
         blends.member_count(ALL_MEMBERS).alias("n_members"),
         blends.bag_in_log_space(ALL_MEMBERS).alias("cost"),
     )
-    write_batches(prices, path, pace, mode="update")
-    return read_upserted(spark, path, prices.schema, ["id"])
+    return _keep_current(prices, path, ["id"], pace)
+
+
+def _keep_current(aggregate: DataFrame, path: str, key: list[str], pace: Pace) -> DataFrame:
+    """Upsert the changes of a streaming aggregate into the table at `path`, and return that."""
+    table = UpsertTable(aggregate.sparkSession, path, aggregate.schema, key)
+    run_stream(aggregate, table.write, mode="update", checkpoint=f"{path}_checkpoint", pace=pace)
+    return table.read()

@@ -1,11 +1,16 @@
 """Streams end at the batch result, whatever the batch boundaries and restarts."""
 
+import os
+from functools import partial
+
 import numpy as np
 import pytest
 
+from quotecast.sources.schemas import TABLES
 from quotecast.statements import statements
-from quotecast.streaming import jobs, micro_batches
-from quotecast.streaming.micro_batches import Pace
+from quotecast.streaming import jobs, sinks
+from quotecast.streaming.arrivals import Pace
+from quotecast.workspace import small_table
 from tests.helpers import as_pandas, assert_same_rows, duck, read_rows, write_rows, write_tables
 
 FILE_BY_FILE = Pace(files_per_batch=1)
@@ -18,6 +23,7 @@ def deliver(tmp_path):
     def deliver_part(source, table, part, name=None):
         path = tmp_path / "in" / f"{table}.parquet" / f"{name or part}.parquet"
         write_rows(path, table, read_rows(source, table)[part::3])
+        return path
 
     return deliver_part
 
@@ -29,14 +35,14 @@ def run(spark, tmp_path, monkeypatch):
     def run_job(job, *, crash=False):
         arguments = (spark, str(tmp_path / "in"), str(tmp_path / "out"))
         if crash:
-            save_table = micro_batches.save_table
+            save_table = sinks.save_table
 
             def save_and_fail(*saved):
                 save_table(*saved)
                 raise RuntimeError("stopped before the batch was committed")
 
             with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped before"):
-                patch.setattr(micro_batches, "save_table", save_and_fail)
+                patch.setattr(sinks, "save_table", save_and_fail)
                 job(*arguments, pace=FILE_BY_FILE)
         return job(*arguments, pace=FILE_BY_FILE)
 
@@ -47,13 +53,15 @@ def test_statistics_survive_a_crash(awkward_dir, deliver, run):
     deliver(awkward_dir, "train_set", 2)
     run(jobs.stream_target_stats)
     deliver(awkward_dir, "train_set", 0)
-    deliver(awkward_dir, "train_set", 1)
+    late = deliver(awkward_dir, "train_set", 1)
+    os.utime(late, (1e9, 1e9))
     expected = duck(awkward_dir, statements()["stream_target_stats"])
     assert_same_rows(run(jobs.stream_target_stats, crash=True).toArrow(), expected)
     assert_same_rows(run(jobs.stream_target_stats).toArrow(), expected)
 
 
-def test_members_delivered_again_count_once(awkward_dir, deliver, run):
+def test_members_delivered_again_count_once(awkward_dir, deliver, run, monkeypatch):
+    monkeypatch.setattr(jobs, "UpsertTable", partial(sinks.UpsertTable, snapshot_every=2))
     deliver(awkward_dir, "meta_boosted", 0)
     deliver(awkward_dir, "meta_forest", 2)
     run(jobs.stream_member_blend)
@@ -67,6 +75,27 @@ def test_members_delivered_again_count_once(awkward_dir, deliver, run):
     )
 
 
+def test_upserts_are_read_from_the_last_snapshot_on(spark, tmp_path):
+    batches = [[(1, "a"), (2, "a")], [(2, "b")], [(3, "c")], [(1, None)]]
+    frames = [small_table(spark, rows, "id int, value string") for rows in batches]
+    table = sinks.UpsertTable(spark, str(tmp_path), frames[0].schema, ["id"], snapshot_every=2)
+    for number in (0, 1, 2, 2, 3):
+        table.write(frames[number], number)
+    (tmp_path / "batch=4" / "_temporary").mkdir(parents=True)
+
+    current = table.read()
+    assert sorted(current.collect()) == [(1, None), (2, "b"), (3, "c")]
+    assert {file.split("/")[-2] for file in current.inputFiles()} == {"batch=2", "batch=3"}
+
+
+def test_arriving_csv_files(tmp_path, run):
+    (tmp_path / "in").mkdir()
+    lines = [",".join(TABLES["train_set"]), "1,TA-1,NA,2015-01-31,0,0,Yes,1,2", "2,TA-1,,,,,,,4"]
+    (tmp_path / "in" / "train_set.csv").write_text("\n".join(lines))
+    means = run(jobs.stream_target_stats).select("value", "mean_cost")
+    assert sorted(means.collect()) == [(" ", 3), ("TA-1", 3)]
+
+
 def test_a_stream_on_which_nothing_has_arrived(tmp_path, run):
     (tmp_path / "in" / "train_set.parquet").mkdir(parents=True)
     assert run(jobs.stream_target_stats).count() == 0
