@@ -35,6 +35,8 @@ from quotecast.workspace import scratch_path, shared_folder
 
 # The deepest tree that Spark ML can grow.
 MAX_DEPTH = 30
+# Up to this depth it is cheaper to send the growing trees to every task than to track rows' nodes.
+_SHALLOW_DEPTH = 15
 
 # Spark adds the round and partition numbers to the seed, so close seeds would share their draws.
 _SEED_SPACING = 100_000_007
@@ -203,6 +205,7 @@ class TreeLearner(Learner):
             "maxBins": self.bins,
             "minInstancesPerNode": self._leaf_minimum(count),
             "featureSubsetStrategy": share if isinstance(share, str) else str(float(share)),
+            "cacheNodeIds": self.depth > _SHALLOW_DEPTH,
             "seed": self.seed * _SEED_SPACING,
         }
 

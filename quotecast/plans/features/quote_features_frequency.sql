@@ -68,31 +68,42 @@ supplier_counts AS (
 material_counts AS (
     SELECT id, count(*) OVER (PARTITION BY material_id) AS n
     FROM quotes JOIN tube USING (tube_assembly_id)
+),
+result AS (
+    SELECT
+        id,
+        CASE WHEN cost >= 0 THEN ln(1 + cost) END AS label,
+        supplier_counts.n AS supplier,
+        material_counts.n AS material_id,
+        COLUMNS('^(annual_usage|min_order_quantity|quantity|num_.*|other)$'),
+        COLUMNS(['diameter', 'wall', 'length', 'bend_radius']),
+        COLUMNS('^quantity_'),
+        coalesce(annual_usage <> 0, false)::INTEGER AS is_annual_usage,
+        coalesce(min_order_quantity <> 0, false)::INTEGER AS is_min_order_quantity,
+        coalesce(lower(COLUMNS('^(bracket_pricing|forming_.)$')) = 'yes', false)::INTEGER,
+        coalesce(lower(COLUMNS('^end_._.x$')) = 'y', false)::INTEGER,
+        year(quote_date)::INTEGER AS year,
+        month(quote_date)::INTEGER AS month,
+        day(quote_date)::INTEGER AS day,
+        dayofyear(quote_date)::INTEGER AS dayofyear,
+        isodow(quote_date)::INTEGER - 1 AS dayofweek,
+        (4 * wall * diameter - 4 * wall ** 2) * length AS volume,
+        component_counts.* EXCLUDE (tube_assembly_id),
+        spec_counts.* EXCLUDE (tube_assembly_id)
+    FROM quotes
+    JOIN supplier_counts USING (id)
+    JOIN material_counts USING (id)
+    JOIN tubes USING (tube_assembly_id)
+    JOIN bill_of_materials USING (tube_assembly_id)
+    JOIN component_counts USING (tube_assembly_id)
+    JOIN spec_counts USING (tube_assembly_id)
 )
 SELECT
-    id,
-    CASE WHEN cost >= 0 THEN ln(1 + cost) END AS label,
-    supplier_counts.n AS supplier,
-    material_counts.n AS material_id,
-    COLUMNS('^(annual_usage|min_order_quantity|quantity|num_.*|other)$'),
-    COLUMNS(['diameter', 'wall', 'length', 'bend_radius']),
-    COLUMNS('^quantity_'),
-    coalesce(annual_usage <> 0, false)::INTEGER AS is_annual_usage,
-    coalesce(min_order_quantity <> 0, false)::INTEGER AS is_min_order_quantity,
-    coalesce(lower(COLUMNS('^(bracket_pricing|forming_.)$')) = 'yes', false)::INTEGER,
-    coalesce(lower(COLUMNS('^end_._.x$')) = 'y', false)::INTEGER,
-    year(quote_date)::INTEGER AS year,
-    month(quote_date)::INTEGER AS month,
-    day(quote_date)::INTEGER AS day,
-    dayofyear(quote_date)::INTEGER AS dayofyear,
-    isodow(quote_date)::INTEGER - 1 AS dayofweek,
-    (4 * wall * diameter - 4 * wall ** 2) * length AS volume,
-    component_counts.* EXCLUDE (tube_assembly_id),
-    spec_counts.* EXCLUDE (tube_assembly_id)
-FROM quotes
-JOIN supplier_counts USING (id)
-JOIN material_counts USING (id)
-JOIN tubes USING (tube_assembly_id)
-JOIN bill_of_materials USING (tube_assembly_id)
-JOIN component_counts USING (tube_assembly_id)
-JOIN spec_counts USING (tube_assembly_id)
+    id, label, supplier, annual_usage, min_order_quantity, quantity, bracket_pricing,
+    is_annual_usage, is_min_order_quantity, year, month, day, dayofyear, dayofweek, material_id,
+    diameter, wall, length, bend_radius, volume, num_bends, num_boss, num_bracket, other, end_a_1x,
+    end_a_2x, end_x_1x, end_x_2x, forming_a, forming_x, component_id_1, quantity_1, component_id_2,
+    quantity_2, component_id_3, quantity_3, component_id_4, quantity_4, component_id_5, quantity_5,
+    component_id_6, quantity_6, component_id_7, quantity_7, component_id_8, quantity_8,
+    component_sum, spec1, spec2, spec3, spec4, spec5, spec6, spec7, spec8, spec9, spec10, spec_sum
+FROM result

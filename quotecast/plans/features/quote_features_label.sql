@@ -51,13 +51,23 @@ derived AS (
         (4 * wall * diameter - 4 * wall ** 2) * length AS volume,
         diameter ** 2 / 4 * length AS volume_full
     FROM filled
+),
+result AS (
+    SELECT
+        id,
+        label,
+        COLUMNS('^(annual_usage|.*quantity.*|num_.*|other|count_.*|year|.*month)$'),
+        COLUMNS('^(diameter|wall|length|bend_radius|weight|volume.*)$'),
+        dense_rank() OVER (
+            ORDER BY COLUMNS('^(supplier|bracket_|material_|end_|forming_|component_)')
+        )::INTEGER - 1
+    FROM derived
 )
 SELECT
-    id,
-    label,
-    COLUMNS('^(annual_usage|.*quantity.*|num_.*|other|count_.*|year|.*month)$'),
-    COLUMNS('^(diameter|wall|length|bend_radius|weight|volume.*)$'),
-    dense_rank() OVER (
-        ORDER BY COLUMNS('^(supplier|bracket_|material_|end_|forming_|component_)')
-    )::INTEGER - 1
-FROM derived
+    id, label, supplier, annual_usage, min_order_quantity, bracket_pricing, quantity, material_id,
+    diameter, wall, length, num_bends, bend_radius, end_a_1x, end_a_2x, end_x_1x, end_x_2x, end_a,
+    end_x, num_boss, num_bracket, other, component_id_1, quantity_1, component_id_2, quantity_2,
+    component_id_3, quantity_3, component_id_4, quantity_4, component_id_5, quantity_5,
+    component_id_6, quantity_6, component_id_7, quantity_7, component_id_8, quantity_8, forming_a,
+    forming_x, year, month, cum_month, volume, volume_full, weight, count_tube_assembly_id
+FROM result

@@ -29,19 +29,26 @@ forest AS (
 boosted AS (
     SELECT DISTINCT if(set_name = 'train', -row_id, row_id) AS id, * EXCLUDE (row_id, set_name)
     FROM meta_boosted
+),
+result AS (
+    SELECT
+        id,
+        CASE WHEN cost >= 0 THEN ln(1 + cost) END AS label,
+        COLUMNS('^(forest|extra|onehot|label)_'),
+        list_count([*COLUMNS('^(forest|extra|onehot|label)_')]) = 10 AS complete,
+        coalesce(COLUMNS('^(annual_usage|.*quantity|num_bends|length|weight)$'), 0),
+        coalesce(12 * year(quote_date) + month(quote_date), 0)::INTEGER AS cum_month,
+        dense_rank() OVER (ORDER BY coalesce(quotes.supplier, ' '))::INTEGER - 1 AS supplier,
+        coalesce((4 * wall * diameter - 4 * wall ** 2) * length, 0) AS volume
+    FROM quotes
+    LEFT JOIN (SELECT * REPLACE (coalesce(diameter, 0) AS diameter) FROM tube)
+        USING (tube_assembly_id)
+    LEFT JOIN weights USING (tube_assembly_id)
+    LEFT JOIN forest USING (id)
+    LEFT JOIN boosted USING (id)
 )
 SELECT
-    id,
-    CASE WHEN cost >= 0 THEN ln(1 + cost) END AS label,
-    COLUMNS('^(forest|extra|onehot|label)_'),
-    list_count([*COLUMNS('^(forest|extra|onehot|label)_')]) = 10 AS complete,
-    coalesce(COLUMNS('^(annual_usage|.*quantity|num_bends|length|weight)$'), 0),
-    coalesce(12 * year(quote_date) + month(quote_date), 0)::INTEGER AS cum_month,
-    dense_rank() OVER (ORDER BY coalesce(quotes.supplier, ' '))::INTEGER - 1 AS supplier,
-    coalesce((4 * wall * diameter - 4 * wall ** 2) * length, 0) AS volume
-FROM quotes
-LEFT JOIN (SELECT * REPLACE (coalesce(diameter, 0) AS diameter) FROM tube)
-    USING (tube_assembly_id)
-LEFT JOIN weights USING (tube_assembly_id)
-LEFT JOIN forest USING (id)
-LEFT JOIN boosted USING (id)
+    id, label, forest_1, forest_2, extra_1, extra_2, onehot_1, onehot_2, onehot_3, label_1, label_2,
+    label_3, complete, annual_usage, min_order_quantity, quantity, num_bends, cum_month, supplier,
+    length, volume, weight
+FROM result

@@ -9,6 +9,7 @@ from quotecast.operators import splits
 from quotecast.operators.joins import lookup
 from quotecast.plans.quotes import hide_costs
 from quotecast.registry import job
+from quotecast.sources.csv_files import HeadedFiles
 from quotecast.sources.schemas import ASSEMBLY
 from quotecast.sources.tables import InputTables
 
@@ -76,14 +77,16 @@ def kfold_assign(
 
 @job()
 def predefined_split_mask(
-    spark: SparkSession, input_dir: str, *, assemblies: DataFrame | None = None
+    spark: SparkSession, input_dir: str, *, assemblies: DataFrame | str | None = None
 ) -> DataFrame:
     """Hold out listed assemblies, by default those of the test set, so that runs share a split.
 
-    Their quotes get `fold` 0, lose their cost and keep its logarithm as `truth`; all others get
-    `fold` -1.
+    The list is a frame or the path of a headed CSV file with the column `tube_assembly_id`. Listed
+    quotes get `fold` 0, lose their cost and keep its logarithm as `truth`; others get `fold` -1.
     """
     tables = InputTables(spark, input_dir)
+    if isinstance(assemblies, str):
+        assemblies = HeadedFiles.find(spark, assemblies).read({ASSEMBLY: "string"})
     listed = (tables["test_set"] if assemblies is None else assemblies).select(ASSEMBLY).distinct()
     marked = lookup(
         tables["train_set"], listed.withColumn("fold", F.lit(0)), on=ASSEMBLY, row_id="row_no"

@@ -52,15 +52,18 @@ def duck(folder, statement):
 
 
 def assert_same_rows(actual, expected):
-    """Compare Arrow tables by column name and in any row order, doubles to nine digits."""
-    types = {field.name: str(field.type).split(":")[-1] for field in actual.schema}
-    assert types.keys() == set(expected.column_names)
+    """Compare Arrow tables in any row order, doubles to nine digits."""
+    assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows
-    exact = [name for name, kind in types.items() if kind != "double" and ">" not in kind]
+    exact = [
+        field.name
+        for field in actual.schema
+        if not (pa.types.is_floating(field.type) or pa.types.is_nested(field.type))
+    ]
     left, right = (
         table.sort_by([(name, "ascending") for name in exact]) for table in (actual, expected)
     )
-    for name in types:
+    for name in actual.column_names:
         _assert_same_values(left[name].combine_chunks(), right[name].combine_chunks(), name)
 
 
@@ -94,4 +97,7 @@ def session_settings(spark, settings):
         yield
     finally:
         for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
