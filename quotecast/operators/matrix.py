@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from quotecast import sizing
 from quotecast.operators.encoding import Encoder
 from quotecast.operators.reshaping import COLUMN, VALUE, cells, stack
 from quotecast.operators.slots import Combine, Slots
@@ -90,7 +91,8 @@ class Layout:
     def pack(self, indexed: DataFrame) -> DataFrame:
         """Replace the feature columns of an indexed frame by one sparse `features` column.
 
-        Positions and values are built as two plain arrays, ten times faster than an array of pairs.
+        Positions and values are built as two plain arrays, which is much faster than an array of
+        pairs. Numbers, indicators and items already come by rising position unless reordered.
         """
         numbers = {at: it.source for at, it in enumerate(self.features) if it.level is None}
         indicators = ", ".join(f"coalesce(`{column}`, -1)" for column in self.one_hot)
@@ -127,7 +129,7 @@ class Layout:
             if feature.level is not None
         ]
         table = small_table(self.spark, levels, f"{COLUMN} string, {VALUE} string, position int")
-        return Encoder(table, {"position": None})
+        return Encoder(sizing.measured(table), {"position": None})
 
 
 def fit_layout(
