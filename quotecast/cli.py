@@ -84,9 +84,9 @@ def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Run the named job, print its reports, and save the frame it returns as `result`."""
-    jobs = all_jobs()
+    jobs = jobs or all_jobs()
     parser = _parser(jobs)
     options = parser.parse_args(arguments)
     job = jobs[options.job]

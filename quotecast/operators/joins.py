@@ -26,6 +26,7 @@ def lookup(
     how: str = "left",
     row_id: str = "id",
     spread: bool = False,
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join `facts` to dimensions that each have at most one row per value of `on`.
 
@@ -33,13 +34,15 @@ def lookup(
     facts of one key apart; salts come from its hash, so a retried task deals rows out the same
     way. The facts are shuffled at most once, however many dimensions are large, and before any
     broadcast widens them. Set `spread` if heavy work follows, so that all cores get a part of the
-    facts even when nothing has to be shuffled.
+    facts even when nothing has to be shuffled. `key_counts`, a table of (key, number of facts),
+    saves the pass over the facts that finds the hot keys.
     """
     small = [dimension for dimension in dimensions if sizing.is_small(dimension)]
     large = [dimension for dimension in dimensions if dimension not in small]
     if large:
         needed = _cut_down(large, facts, on) if sizing.is_small(facts) else large
-        joined = _salted_join(facts, needed, _hot_keys(facts, f"`{on}`"), on, how, row_id)
+        counts = facts.groupBy(f"`{on}`").count() if key_counts is None else key_counts
+        joined = _salted_join(facts, needed, _hot_keys(counts), on, how, row_id)
     else:
         joined = sizing.spread(facts, row_id) if spread else facts
     for dimension in small:
@@ -84,7 +87,8 @@ def lookup_roles(
         if role.dimension in broadcasts:
             joined = joined.join(dimension, F.expr(f"{role.key} = {key}"), how)
         else:
-            keyed, hot_keys = joined.withColumn(key, F.expr(role.key)), _hot_keys(facts, role.key)
+            keyed = joined.withColumn(key, F.expr(role.key))
+            hot_keys = _hot_keys(facts.groupBy(F.expr(role.key)).count())
             joined = _salted_join(keyed, [dimension], hot_keys, key, how, row_id)
     return joined.drop(*keys.values())
 
@@ -95,15 +99,15 @@ def _cut_down(dimensions: Sequence[DataFrame], facts: DataFrame, on: str) -> lis
     return [dimension.join(wanted, on, "left_semi") for dimension in dimensions]
 
 
-def _hot_keys(facts: DataFrame, key: str) -> DataFrame:
-    """List the values of the SQL `key` that need more than one salt, null included.
+def _hot_keys(key_counts: DataFrame) -> DataFrame:
+    """List the keys of (key, number of facts) that need more than one salt, null included.
 
     Each holds over 1/pieces of the facts, so there are fewer than `pieces` of them, whatever the
     size of the data. That bound is what allows the broadcast.
     """
-    pieces = 2 * sizing.shuffle_partitions(facts.sparkSession)
-    sizes = facts.groupBy(F.expr(f"{key} AS {_HOT_KEY}")).count()
-    share = F.col("count") / facts.select(F.count("*")).scalar()
+    pieces = 2 * sizing.shuffle_partitions(key_counts.sparkSession)
+    sizes = key_counts.toDF(_HOT_KEY, "count")
+    share = F.try_divide("count", sizes.select(F.sum("count")).scalar())
     salts = sizes.select(_HOT_KEY, F.ceil(share * pieces).alias(_SALTS))
     return F.broadcast(salts.where(f"{_SALTS} > 1"))
 
