@@ -21,7 +21,7 @@ from quotecast.llm.pii import find_pii
 from quotecast.llm.quality import fit_quality
 from quotecast.llm.sharding import assign_shards
 from quotecast.llm.substring_dedup import remove_repeats
-from quotecast.llm.toxicity import fit_toxicity
+from quotecast.llm.toxicity import TOXICITY_SAMPLE, fit_toxicity
 
 SCORE_THRESHOLD = 0.3
 # The labels that a classifier never sees, as (number of folds, held-out fold).
@@ -126,7 +126,9 @@ def stratified_shards(
     )
 
 
-def toxicity_scores(spark: SparkSession, input_dir: str, *, sample: Sample = Sample()) -> DataFrame:
+def toxicity_scores(
+    spark: SparkSession, input_dir: str, *, sample: Sample = TOXICITY_SAMPLE
+) -> DataFrame:
     """Score each document for toxicity, with a quarter of the labels held out."""
     return _classified(spark, input_dir, fit_toxicity, held_out(*TOXICITY_HOLDOUT), sample)
 

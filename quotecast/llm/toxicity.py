@@ -5,8 +5,8 @@ labelled sentence that names a group is paired with copies that name other group
 the squared difference of their logits is added to the loss (counterfactual logit pairing; Garg et
 al., 2019).
 
-Features are present or absent, and weights are never negative. Harmless text around an insult
-therefore cannot dilute it, however long the document.
+Features are present or absent, and weights are never negative. Harmless text around a plain insult
+therefore cannot outweigh it, however long the document.
 """
 
 import re
@@ -43,20 +43,35 @@ IDENTITY_TERMS = (
     ("blind", "deaf", "disabled", "autistic", "elderly", "young"),
 )
 
-_STEM_BYTES = 4, 5, 6
+# A text has about one feature for every two bytes, so this sample takes about 90 MB.
+TOXICITY_SAMPLE = Sample(max_bytes=24_000_000)
+
+_STEM_BYTES = 4, 5, 6, 7
+# The grades of a term's frequency in a text, as (least count, least share of the words).
+_GRADES = (1, 0.003), (2, 0.005)
 _SENTENCE = r"[^.!?\n]+"
 
 
 def toxicity_features(texts: pa.Array) -> SparseRows:
-    """Return the lower-cased words of each text and their stems, which cover unseen endings."""
+    """Return the lower-cased words of each text and their stems, which cover unseen endings.
+
+    A term gets another feature for each grade of frequency that it reaches, as some words are
+    harmless in passing and abusive when a text is full of them. Those have the odd numbers.
+    """
     words = Words.of(pc.utf8_lower(texts), LETTERS_ONLY)
     owners, lengths = words.owners, words.ends - words.starts
     stems = (
         (owners[lengths >= size], mixed(words.leading_bytes(size)[lengths >= size]))
         for size in _STEM_BYTES
     )
-    counts = SparseRows.counted(len(texts), (owners, words.hashes()), *stems)
-    return counts._replace(values=np.ones_like(counts.values))
+    terms = SparseRows.counted(len(texts), (owners, words.hashes()), *stems)
+    rows, names = terms.owners, terms.features.astype(np.uint64)
+    features = [(rows, names << 1)]
+    for grade, (count, share) in enumerate(_GRADES, 1):
+        reached = terms.values >= np.maximum(count, share * words.counts)[rows]
+        features.append((rows[reached], mixed(names[reached] + grade * FEATURES) | 1))
+    graded = SparseRows.counted(len(texts), *features)
+    return graded._replace(values=np.ones_like(graded.values))
 
 
 @dataclass(frozen=True)
@@ -65,12 +80,13 @@ class PairedLogistic:
 
     Only features that occur in toxic rows more than chance explains are used: `min_evidence` is
     their least log-likelihood ratio. `l1` is the price of a weight for such a feature, and falls
-    as the evidence grows. The loss is minimised by `steps` projected Adam steps.
+    as the evidence grows. It is doubled for frequency grades, so that a word's mere presence is
+    preferred wherever that explains the labels. The loss is minimised by projected Adam steps.
     """
 
     fairness: float = 5.0
-    min_evidence: float = 5.0
-    l1: float = 2.0
+    min_evidence: float = 6.0
+    l1: float = 0.6
     steps: int = 400
     rate: float = 0.3
 
@@ -80,7 +96,7 @@ class PairedLogistic:
         """Fit to labelled `rows`; each row of `gaps` is a sentence minus one counterfactual."""
         evidence = _evidence(rows, labels)
         used = np.flatnonzero(evidence >= self.min_evidence).astype(np.int32)
-        price = np.append(self.l1 * self.min_evidence / evidence[used], 0)
+        price = np.append(self.l1 * (1 + used % 2) * self.min_evidence / evidence[used], 0)
         documents, pairs = _Columns(rows, used), _Columns(gaps, used)
 
         # The last parameter is the bias. One imagined harmless row keeps it finite and low.
@@ -106,7 +122,7 @@ def fit_toxicity(
     *,
     learner: PairedLogistic = PairedLogistic(),
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
-    sample: Sample = Sample(),
+    sample: Sample = TOXICITY_SAMPLE,
     label_col: str = "toxic",
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -146,7 +162,8 @@ def counterfactuals(
         for group in identity_terms
         for term in group
     ]
-    terms = F.array(*options).cast("array<struct<pattern string, term string, others array<string>>>")
+    option_type = "struct<pattern string, term string, others array<string>>"
+    terms = F.array(*options).cast(f"array<{option_type}>")
     sentence = F.col("sentence")
     split = docs.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(_SENTENCE), 0)))
     named = F.filter(terms, lambda it: sentence.contains(it.term) & F.rlike(sentence, it.pattern))
