@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from quotecast import sizing
 from quotecast.functions import blends
 from quotecast.functions.labels import LOG
 from quotecast.learning.base import with_prices
@@ -22,7 +21,7 @@ from quotecast.sources.stores import is_saved
 from quotecast.sources.tables import InputTables
 from quotecast.streaming.arrivals import Pace, read_arrivals, run_stream
 from quotecast.streaming.sinks import AppendTable, UpsertTable
-from quotecast.workspace import output_folder
+from quotecast.workspace import materialize, output_folder
 
 SCORING_FEATURES = ("quantity", "min_order_quantity", "diameter", "length", "weight")
 
@@ -41,10 +40,11 @@ def stream_quote_scoring(
     """
     tables, folder = InputTables(spark, input_dir), output_folder(spark, output_dir)
     sizes = tables["tube"].select(ASSEMBLY, "diameter", "length")
-    weights = sizing.measured(weighed_bills(tables).select(ASSEMBLY, "weight"))
+    weights = weighed_bills(tables).select(ASSEMBLY, "weight")
+    assemblies = materialize(sizes.join(weights, ASSEMBLY, "full"))
 
     def described(quotes: DataFrame) -> DataFrame:
-        return lookup(quotes, sizes, weights, on=ASSEMBLY)
+        return lookup(quotes, assemblies, on=ASSEMBLY)
 
     if not is_saved(spark, f"{folder}/model"):
         training = described(with_label(labelled_quotes(tables)))

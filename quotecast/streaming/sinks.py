@@ -1,11 +1,12 @@
 """Parquet tables that take every micro-batch exactly once.
 
 Each batch is the partition `batch=<number>`. A batch that comes again after a stop replaces its
-own partition, so nothing is lost or written twice.
+own partition, so nothing is lost or written twice. Every `snapshot_every`-th batch also takes in the
+batches since the last such one. Readers skip those from then on, and they may be deleted.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,14 +25,28 @@ class AppendTable:
     spark: SparkSession
     path: str
     schema: StructType
+    snapshot_every: int = field(default=50, kw_only=True)
 
     def write(self, rows: DataFrame, number: int) -> None:
-        """Save a micro-batch."""
-        save_table(rows.select(*self.schema.names), self._partition(number))
+        """Save a micro-batch, compacting the small ones before it when their turn has come."""
+        rows = rows.select(*self.schema.names)
+        if number > 0 and number % self.snapshot_every == 0:
+            rows = self._compacted(rows, number).select(*self.schema.names)
+        save_table(rows, self._partition(number))
 
     def read(self) -> DataFrame:
         """Return the rows of all complete batches."""
-        return self._scan(self._complete_batches()).drop(_BATCH)
+        numbers = self._complete_batches()
+        snapshot = self._last_snapshot(numbers)
+        needed = [it for it in numbers if it > snapshot or it % self.snapshot_every == 0]
+        return self._scan(needed).drop(_BATCH)
+
+    def _compacted(self, rows: DataFrame, number: int) -> DataFrame:
+        before = self._scan(range(number - self.snapshot_every + 1, number))
+        return before.drop(_BATCH).unionByName(rows).hint("rebalance")
+
+    def _last_snapshot(self, numbers: Sequence[int]) -> int:
+        return max(numbers, default=0) // self.snapshot_every * self.snapshot_every
 
     def _partition(self, number: int) -> str:
         return f"{self.path}/{_BATCH}={number}"
@@ -56,29 +71,24 @@ class AppendTable:
 class UpsertTable(AppendTable):
     """The newest row of every `key` that a stream in update mode has written.
 
-    A batch writes only the changed rows, so its cost follows the batch and not the table. Every
-    `snapshot_every`-th batch writes the whole table instead. Readers start there, and earlier
-    partitions may be deleted.
+    A batch writes only the changed rows, so its cost follows the batch and not the table. A
+    snapshot holds the whole table, so readers start at the last one.
     """
 
     key: Sequence[str]
-    snapshot_every: int = 50
-
-    def write(self, rows: DataFrame, number: int) -> None:
-        """Save the changed rows of a micro-batch."""
-        if number > 0 and number % self.snapshot_every == 0:
-            before = self._scan(range(number - self.snapshot_every, number))
-            rows = self._newest(before.unionByName(rows.withColumn(_BATCH, F.lit(number))))
-        super().write(rows, number)
 
     def read(self) -> DataFrame:
         """Return the table as of the last complete batch."""
         numbers = self._complete_batches()
-        snapshot = max(numbers, default=0) // self.snapshot_every * self.snapshot_every
+        snapshot = self._last_snapshot(numbers)
         needed = [number for number in numbers if number >= snapshot]
         versions = self._scan(needed)
         return self._newest(versions) if len(needed) > 1 else versions.drop(_BATCH)
 
+    def _compacted(self, rows: DataFrame, number: int) -> DataFrame:
+        before = self._scan(range(number - self.snapshot_every, number))
+        return self._newest(before.unionByName(rows.withColumn(_BATCH, F.lit(number))))
+
     def _newest(self, versions: DataFrame) -> DataFrame:
         others = [name for name in self.schema.names if name not in self.key]
         return versions.groupBy(*self.key).agg(*(F.max_by(it, _BATCH).alias(it) for it in others))

@@ -88,6 +88,16 @@ def test_upserts_are_read_from_the_last_snapshot_on(spark, tmp_path):
     assert {file.split("/")[-2] for file in current.inputFiles()} == {"batch=2", "batch=3"}
 
 
+def test_small_appended_batches_are_compacted(spark, tmp_path):
+    table = sinks.AppendTable(spark, str(tmp_path), spark.range(0).schema, snapshot_every=3)
+    for number in (0, 1, 2, 3, 3, 4, 5, 6, 7):
+        table.write(spark.range(number, number + 1, numPartitions=1), number)
+    current = table.read()
+    assert sorted(row.id for row in current.collect()) == list(range(8))
+    folders = {file.split("/")[-2] for file in current.inputFiles()}
+    assert folders == {"batch=0", "batch=3", "batch=6", "batch=7"}
+
+
 def test_arriving_csv_files(tmp_path, run):
     (tmp_path / "in").mkdir()
     lines = [",".join(TABLES["train_set"]), "1,TA-1,NA,2015-01-31,0,0,Yes,1,2", "2,TA-1,,,,,,,4"]
