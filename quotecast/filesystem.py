@@ -1,5 +1,7 @@
 """Path checks through Hadoop, so that they work on every file system Spark can read."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -35,3 +37,15 @@ def require_replaceable(spark: SparkSession, path: str) -> None:
     written_by_spark = any(exists(spark, f"{path}/{mark}") for mark in ("_SUCCESS", "_temporary"))
     if not written_by_spark and len(file_system.listStatus(located)):
         raise FileExistsError(f"{path} holds files that no job wrote; choose another output folder")
+
+
+def first_line(spark: SparkSession, path: str) -> str | None:
+    """Read just the first line of a UTF-8 file, which may be compressed; None if it is empty."""
+    file_system, located = hadoop_path(spark, path)
+    java, hadoop = spark._jvm.java, spark._jvm.org.apache.hadoop
+    codec = hadoop.io.compress.CompressionCodecFactory(file_system.getConf()).getCodec(located)
+    with closing(file_system.open(located)) as raw:
+        stream = codec.createInputStream(raw) if codec else raw
+        with closing(java.io.BufferedReader(java.io.InputStreamReader(stream, "UTF-8"))) as lines:
+            line = lines.readLine()
+    return line and line.removeprefix("\ufeff")

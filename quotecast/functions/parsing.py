@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 MISSING_TEXTS = ("", "NA")
 
 # Possessive quantifiers keep the matcher from recursing on very long fields.
-_FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
+_QUOTED = r'"(?:[^"]++|"")*+"'
+_FIELD = rf"({_QUOTED}|[^,]*+),"
+_WELL_QUOTED_LINE = rf'\A(?:(?:{_QUOTED}|(?!")[^,]*+),)*+\z'
 _INTEGER = r"\A[+-]?[0-9]++\z"
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 _DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
@@ -18,10 +20,15 @@ def split_fields(line: Column) -> Column:
     return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
 
 
+def is_well_quoted(line: Column) -> Column:
+    """Tell whether every field that opens with a quote also ends with its closing quote."""
+    return ~line.contains('"') | F.concat(line, F.lit(",")).rlike(_WELL_QUOTED_LINE)
+
+
 def unquote(field: Column) -> Column:
-    """Strip the quotes from a quoted field and undo the doubling of those inside it."""
+    """Strip the quotes from a well-formed quoted field and undo the doubling of those inside it."""
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)
+    return F.when(field.startswith('"') & field.rlike(rf"\A{_QUOTED}\z"), inner).otherwise(field)
 
 
 def missing_to_null(text: Column) -> Column:

@@ -10,6 +10,8 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotecast import filesystem
+from quotecast.concurrency import in_parallel
 from quotecast.operators.reshaping import stack
 from quotecast.sources.schemas import ddl
 from quotecast.workspace import small_table
@@ -38,15 +40,16 @@ class HeadedFiles:
 
     @classmethod
     def find(cls, spark: SparkSession, pattern: str) -> "HeadedFiles":
-        """Look up the non-empty files in a folder or matching a glob pattern."""
-        lines = spark.read.text(pattern).where(F.col("_metadata.file_block_start") == 0)
-        numbered = lines.select(
-            "_metadata.file_path", "value", F.monotonically_increasing_id().alias("serial")
-        )
-        headers = numbered.groupBy("file_path").agg(F.min_by("value", "serial"))
+        """Look up the non-empty files in a folder or matching a glob pattern.
+
+        The paths are those of Spark's own listing, and only one line of each file is read.
+        """
+        paths = sorted(map(unquote, spark.read.text(pattern).inputFiles()))
+        headers = in_parallel(spark, lambda path: filesystem.first_line(spark, path), paths)
         paths_by_header = defaultdict(list)
-        for path, header in sorted(headers.collect()):
-            paths_by_header[header].append(unquote(path))
+        for path, header in zip(paths, headers, strict=True):
+            if header is not None:
+                paths_by_header[header].append(path)
         return cls(spark, paths_by_header)
 
     @property

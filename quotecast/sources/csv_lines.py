@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotecast import sizing
-from quotecast.functions.parsing import missing_to_null, split_fields, unquote
+from quotecast.functions.parsing import is_well_quoted, missing_to_null, split_fields, unquote
 from quotecast.operators.joins import lookup
 from quotecast.workspace import materialize
 
@@ -42,7 +42,8 @@ def named_fields(lines: DataFrame, names: Sequence[str]) -> DataFrame:
 
     A line delivered twice counts once. Besides the line's own columns, the result has one text
     column per name (null if missing), `absent` with the names that the file's header lacks, and
-    `fits_header`, which tells whether the line has as many fields as the header.
+    `fits_header`, which tells whether the line has as many fields as the header. A line with broken
+    quoting has no countable fields, and never fits.
     """
     header_names = F.transform(split_fields(F.col("line_text")), unquote)
     headers = lines.where("line_no = 1").select("file_name", header_names.alias("names")).distinct()
@@ -60,5 +61,5 @@ def named_fields(lines: DataFrame, names: Sequence[str]) -> DataFrame:
         missing_to_null(unquote(F.get("fields", F.col("places")[index].cast("int")))).alias(name)
         for index, name in enumerate(names)
     ]
-    fits_header = F.size("fields").eqNullSafe(F.col("width"))
+    fits_header = F.size("fields").eqNullSafe(F.col("width")) & is_well_quoted(F.col("line_text"))
     return rows.select(*lines.columns, fits_header.alias("fits_header"), "absent", *fields)
