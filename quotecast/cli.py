@@ -11,8 +11,9 @@ from collections.abc import Mapping, Sequence
 from typing import Any
 
 from quotecast import plans, streaming
+from quotecast.plans.modelling.presets import medium_sized
 from quotecast.registry import JOBS, Job
-from quotecast.reporting import LOGGER
+from quotecast.reporting import LOGGER, report
 from quotecast.session import build_session
 from quotecast.sources.stores import save_table
 from quotecast.workspace import clear_scratch
@@ -30,8 +31,7 @@ def job_settings(job: Job, size: str, changes: Sequence[str] = ()) -> dict[str,
     """Return the job's settings at `size`, after changes such as `trees.rounds=200`."""
     parameters = inspect.signature(job.run).parameters.values()
     settings = {each.name: each.default for each in parameters if each.kind is each.KEYWORD_ONLY}
-    if size == "full":
-        settings |= job.full_size
+    settings |= {"quick": {}, "medium": medium_sized(job.full_size), "full": job.full_size}[size]
     for change in changes:
         path, has_value, text = change.partition("=")
         if not has_value:
@@ -74,7 +74,10 @@ def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
         command.add_argument("--input", required=True, help="folder of Parquet or CSV tables")
         command.add_argument("--output", required=True, help="folder for everything the job writes")
         command.add_argument(
-            "--size", choices=("quick", "full"), default="quick", help="small or tuned models"
+            "--size",
+            choices=("quick", "medium", "full"),
+            default="quick",
+            help="models that fit in seconds, in minutes, or with the tuned settings",
         )
         command.add_argument(
             "--set", action="append", default=[], metavar="NAME=VALUE", help="change a setting"
@@ -99,6 +102,7 @@ def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     LOGGER.setLevel(logging.INFO)
+    report("run", job=options.job, size=options.size, **settings)
     spark = build_session()
     try:
         save_table(job.run(spark, options.input, **settings), f"{options.output}/result")

@@ -15,16 +15,17 @@ DEFAULT_PARALLEL_JOBS = 6
 
 
 def in_parallel(
-    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], jobs_each: int = 1
 ) -> list[Result]:
     """Return `work(item)` for every item, in order, running several calls at a time.
 
     A model fit is a chain of short distributed stages with pauses between them; running a few
     fits together keeps the executors busy. Each holds its training rows in executor memory, so
-    `spark.quotecast.parallelJobs` limits how many one step runs at once.
+    `spark.quotecast.parallelJobs` limits how many one step runs at once. A call that itself runs
+    several counts as `jobs_each`.
     """
     limit = int(spark.conf.get(PARALLEL_JOBS_SETTING, str(DEFAULT_PARALLEL_JOBS)))
-    pool = ThreadPoolExecutor(limit)
+    pool = ThreadPoolExecutor(max(limit // jobs_each, 1))
     try:
         # Wrapped once per item: calls must not share one copy of the job group and properties.
         calls = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]

@@ -128,7 +128,7 @@ def require_rows(count: int) -> None:
 
 
 @contextmanager
-def arranged_for_training(rows: DataFrame, count: int) -> Iterator[DataFrame]:
+def arranged_for_training(rows: DataFrame, count: int, least_tasks: int = 1) -> Iterator[DataFrame]:
     """Cache `count` rows for fitting, dealt out evenly in an order that only their ids determine.
 
     Randomized learners seed their draws per partition. This makes a fit depend on its rows and
@@ -136,7 +136,7 @@ def arranged_for_training(rows: DataFrame, count: int) -> Iterator[DataFrame]:
     """
     require_rows(count)
     enough = _TASK_STEP * math.ceil(count / (_TASK_STEP * _MAX_TASK_ROWS))
-    tasks = min(math.ceil(count / _MIN_TASK_ROWS), enough)
+    tasks = max(min(math.ceil(count / _MIN_TASK_ROWS), enough), least_tasks)
     arranged = rows.repartition(tasks, ID).sortWithinPartitions(F.xxhash64(ID))
     # Spark keeps one cache for equal plans. The tag stops a fit from dropping that of another.
     cached = arranged.withColumn("_fit", F.lit(uuid.uuid4().hex)).persist()

@@ -5,24 +5,30 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotecast.functions.labels import clamp_nonnegative
-from quotecast.learning.base import ID, LABEL, PREDICTION, Learner, Model, fit_all, fit_each
+from quotecast.concurrency import in_parallel
+from quotecast.functions import blends
+from quotecast.learning.base import ID, LABEL, PREDICTION, Learner, Model, common_kind, fit_each
 from quotecast.operators.reshaping import stack
 from quotecast.workspace import materialize
 
 MEMBERS = "members"
 
 
+def with_members(rows: DataFrame, models: Sequence[Model], into: str = MEMBERS) -> DataFrame:
+    """Add an array with the prediction of every model, all made in one pass."""
+    columns = [f"_member_{index}" for index in range(len(models))]
+    for model, column in zip(models, columns, strict=True):
+        rows = model.predict(rows, column)
+    return rows.withColumn(into, F.array(*columns)).drop(*columns)
+
+
 def bagged_predictions(rows: DataFrame, learners: Sequence[Learner]) -> DataFrame:
     """Fit every learner to the labelled rows and predict all rows in one pass.
 
     Returns `id` and the array `members`, in the order of the learners.
     """
     models = fit_each(rows.where(F.isnotnull(LABEL)), learners)
-    columns = [f"_member_{index}" for index in range(len(models))]
-    for model, column in zip(models, columns, strict=True):
-        rows = model.predict(rows, column)
-    return rows.select(ID, F.array(*columns).alias(MEMBERS))
+    return with_members(rows, models).select(ID, MEMBERS)
 
 
 def out_of_fold_predictions(
@@ -35,28 +41,25 @@ def out_of_fold_predictions(
     unlabelled row takes the mean over all holdouts. Negative predictions become 0 first.
     """
     marked = rows.withColumn("labelled", F.isnotnull(LABEL))
-    labelled = F.col("labelled")
+    spark, labelled, learners = rows.sparkSession, F.col("labelled"), list(members.values())
+    outside, each = [~held_out for held_out in holdouts], blends.elements(MEMBERS, len(members))
 
-    def predict_unseen(model: Model, fold: int) -> DataFrame:
-        unseen = model.predict(marked.where(~labelled | holdouts[fold]))
-        prediction = clamp_nonnegative(F.col(PREDICTION)).alias(PREDICTION)
-        return materialize(unseen.select(ID, labelled, F.lit(fold).alias("fold"), prediction))
+    with common_kind(learners).prepared(marked.where(labelled), learners, outside) as fit:
 
-    outside = [~held_out for held_out in holdouts]
-    parts = fit_all(marked.where(labelled), list(members.values()), outside, predict_unseen)
-    uncovered = marked.where(labelled & F.array_min(F.array(*outside))).select(ID, labelled)
-    predictions = stack(
-        stack([uncovered, *own]).withColumn("member", F.lit(name))
-        for name, own in zip(members, parts, strict=True)
-    )
-    fold = F.when(labelled, F.max("fold"))
-    chosen = F.when(labelled, F.max_by(PREDICTION, "fold")).otherwise(F.avg(PREDICTION))
-    grouped = predictions.groupBy(ID, "member", labelled)
-    return grouped.agg(fold.alias("fold"), chosen.alias(PREDICTION)).drop("labelled")
+        def predict_unseen(fold: int) -> DataFrame:
+            models = in_parallel(spark, lambda learner: fit(learner, fold), learners)
+            unseen = with_members(marked.where(~labelled | holdouts[fold]), models)
+            clamped = blends.clamped_array(each).alias(MEMBERS)
+            return materialize(unseen.select(ID, labelled, F.lit(fold).alias("fold"), clamped))
 
+        parts = in_parallel(spark, predict_unseen, range(len(holdouts)), jobs_each=len(learners))
 
-def side_by_side(predictions: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Turn rows of `id`, `member` and `prediction` into one column per named member."""
-    member = F.col("member")
-    columns = [F.max(F.when(member == name, F.col(PREDICTION))).alias(name) for name in names]
-    return predictions.groupBy(ID).agg(*columns)
+    uncovered = marked.where(labelled & F.array_min(F.array(*outside))).select(ID, labelled)
+    means = F.array(*(F.avg(F.expr(member)) for member in each))
+    grouped = stack([uncovered, *parts]).groupBy(ID, labelled)
+    chosen = grouped.agg(
+        F.when(labelled, F.max("fold")).alias("fold"),
+        F.when(labelled, F.max_by(MEMBERS, "fold")).otherwise(means).alias(MEMBERS),
+    )
+    named = chosen.select("*", F.posexplode(F.lit(list(members))).alias("place", "member"))
+    return named.select(ID, "member", "fold", F.get(MEMBERS, "place").alias(PREDICTION))

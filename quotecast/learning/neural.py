@@ -1,7 +1,8 @@
 """A feed-forward regressor trained by model averaging (McMahan and others, 2017).
 
-In each epoch every partition runs RMSprop over its own rows, starting from the shared weights,
-and Spark averages the results by row count. Rows stay sparse until a mini-batch needs them.
+An epoch has several legs. In each, every partition runs RMSprop over a slice of its own rows,
+starting from the shared weights, and Spark averages the results by row count. That holds for any
+number of rows. They stay sparse until a mini-batch needs them.
 """
 
 import sys
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from quotecast.learning.base import ID, LABEL, PREDICTION, Learner, arranged_for_training
 from quotecast.learning.partition_sums import sum_over_partitions
-from quotecast.operators.matrix import FEATURES, feature_names
+from quotecast.operators.matrix import FEATURES, matrix_width
 
 # Tasks get this module's functions with their closure, so executors need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -146,7 +147,7 @@ def _train_partition(
     dropout: float,
     seed: Sequence[int],
 ) -> np.ndarray:
-    """Run one epoch over a partition and return its weights times its number of rows."""
+    """Train on a partition's rows; return the weights times their number, and then that number."""
     network = _Network(*shared.value)
     random = np.random.default_rng([*seed, TaskContext.get().partitionId()])
     weights = network.weights.copy()
@@ -165,7 +166,7 @@ def _train_partition(
             mean_square = mean_squares[index][at] * (1 - pull) + gradient**2 * pull
             mean_squares[index][at] = mean_square
             layers[index][at] -= rate * gradient / (np.sqrt(mean_square) + _RMSPROP_FLOOR)
-    return weights * np.float64(rows)
+    return np.append(weights, 1) * np.float64(rows)
 
 
 @dataclass(frozen=True)
@@ -187,13 +188,19 @@ class NeuralModel:
 
 @dataclass(frozen=True, kw_only=True)
 class NeuralNetwork(Learner):
-    """Rectified `hidden` layers and a linear output, trained on the squared error."""
+    """Rectified `hidden` layers and a linear output, trained on the squared error.
+
+    At least `copies` partitions train side by side, each taking that share of `batch_size` rows a
+    step. They are averaged `legs` times an epoch.
+    """
 
     hidden: tuple[int, ...]
     epochs: int
     batch_size: int
     dropout: float = 0.0
     rate: float = 0.001
+    copies: int = 4
+    legs: int = 3
     seed: int = 0
 
     def fit(self, rows: DataFrame) -> NeuralModel:
@@ -205,23 +212,27 @@ class NeuralNetwork(Learner):
         """Train on a stored matrix, yielding after each epoch a model that lasts until the next."""
         context = rows.sparkSession.sparkContext
         count, mean_label = rows.agg(F.count("*"), F.avg(LABEL)).first()
-        plain = rows.select(ID, LABEL, F.unwrap_udt(FEATURES).alias(FEATURES))
-        with arranged_for_training(plain, count) as training:
-            network = self._untrained(training, len(feature_names(rows)), count, mean_label)
+        leg_of_row = F.pmod(F.xxhash64(ID, F.lit(self.seed)), F.lit(self.legs)).alias("leg")
+        plain = rows.select(ID, LABEL, leg_of_row, F.unwrap_udt(FEATURES).alias(FEATURES))
+        with arranged_for_training(plain, count, self.copies) as training:
+            network = self._untrained(training, matrix_width(rows), count, mean_label)
             shared = context.broadcast(tuple(network))
-            for epoch in range(self.epochs):
+            for leg in range(self.epochs * self.legs):
                 train = partial(
                     _train_partition,
                     shared=shared,
-                    batch_size=self.batch_size,
-                    rate=self.rate * (1 - epoch / self.epochs),
+                    batch_size=max(self.batch_size // self.copies, 1),
+                    rate=self.rate * (1 - leg / (self.epochs * self.legs)),
                     dropout=self.dropout,
-                    seed=(self.seed, epoch),
+                    seed=(self.seed, leg),
                 )
-                weights = (sum_over_partitions(training, train) / count).astype(np.float32)
-                shared.destroy()
-                shared = context.broadcast(tuple(network._replace(weights=weights)))
-                yield NeuralModel(shared)
+                sums = sum_over_partitions(training.where(F.col("leg") == leg % self.legs), train)
+                if trained_rows := sums[-1]:
+                    weights = (sums[:-1] / trained_rows).astype(np.float32)
+                    shared.destroy()
+                    shared = context.broadcast(tuple(network._replace(weights=weights)))
+                if (leg + 1) % self.legs == 0:
+                    yield NeuralModel(shared)
 
     def _untrained(
         self, training: DataFrame, width: int, count: int, mean_label: float

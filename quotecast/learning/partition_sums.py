@@ -9,7 +9,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_BLOCK_LENGTH = 16_384
+_BLOCK_LENGTH = 1_024
 
 
 def sum_over_partitions(

@@ -30,8 +30,9 @@ from quotecast.learning.base import (
     arranged_for_training,
     require_rows,
 )
-from quotecast.operators.matrix import FEATURES, feature_names
-from quotecast.workspace import scratch_path, shared_folder
+from quotecast.operators.matrix import FEATURES, feature_table, matrix_width
+from quotecast.reporting import report
+from quotecast.workspace import scratch_path, shared_folder, small_table
 
 # The deepest tree that Spark ML can grow.
 MAX_DEPTH = 30
@@ -41,17 +42,26 @@ _SHALLOW_DEPTH = 15
 # Spark adds the round and partition numbers to the seed, so close seeds would share their draws.
 _SEED_SPACING = 100_000_007
 
+# Summaries as wide as the matrix are merged by this many tasks.
+_SUMMARY_TASKS = 16
+
 _INPUT = "_tree_input"
 _OUTPUT = "_tree_output"
 
 
 @dataclass(frozen=True)
 class OfferedFeatures:
-    """The features that trees may split on, by position and name in a matrix of a given width."""
+    """The `positions` that trees may split on, in a matrix of `width` features and their `names`."""
 
     positions: Sequence[int]
-    names: Sequence[str]
     width: int
+    names: DataFrame
+
+    def named(self, rows: DataFrame) -> DataFrame:
+        """Replace `index`, a place among the offered features, by the name as `feature`."""
+        places = small_table(rows.sparkSession, enumerate(self.positions), "index int, position int")
+        found = rows.join(places, "index").join(self.names, "position")
+        return found.select("feature", *rows.drop("index").columns)
 
     def added_to(self, rows: DataFrame) -> DataFrame:
         """Add the vector of just these features."""
@@ -94,16 +104,34 @@ class TreeModel:
 
         return self.with_leaves(rows, into).withColumn(into, running_sum(into))
 
-    def importances(self) -> dict[str, float]:
-        """Return each offered feature's share of the reduction in squared error."""
-        shares = self.ensemble.featureImportances.toArray().tolist()
-        return dict(zip(self.offered.names, shares, strict=True))
+    def importances(self) -> DataFrame:
+        """Return each used `feature` and its share of the reduction in squared error."""
+        shares = enumerate(self.ensemble.featureImportances.toArray().tolist())
+        used = [(index, share) for index, share in shares if share]
+        return self.offered.named(small_table(self.spark, used, "index int, importance double"))
 
     def split_counts(self) -> DataFrame:
         """Return how many nodes (`splits`) of all trees split on each `feature`."""
         inner = self._nodes.where(F.col("leftChild") >= 0)
-        feature = F.get(F.lit(list(self.offered.names)), "split.featureIndex")
-        return inner.groupBy(feature.alias("feature")).agg(F.count("*").alias("splits"))
+        by_feature = inner.groupBy(F.col("split.featureIndex").alias("index"))
+        return self.offered.named(by_feature.agg(F.count("*").alias("splits")))
+
+    def save(self, path: str) -> None:
+        """Write the trees and their features into a new folder."""
+        self.ensemble.save(f"{path}/ensemble")
+        self.offered.names.write.parquet(f"{path}/feature_names")
+        is_boosted = isinstance(self.ensemble, GBTRegressionModel)
+        about = [(is_boosted, self.offered.positions, self.offered.width)]
+        columns = "is_boosted boolean, positions array<int>, width int"
+        small_table(self.spark, about, columns).write.parquet(f"{path}/about")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read a model that `save` wrote."""
+        is_boosted, positions, width = spark.read.parquet(f"{path}/about").first()
+        kind = GBTRegressionModel if is_boosted else RandomForestRegressionModel
+        offered = OfferedFeatures(positions, width, spark.read.parquet(f"{path}/feature_names"))
+        return cls(spark, kind.load(f"{path}/ensemble"), offered)
 
     @cached_property
     def _nodes(self) -> DataFrame:
@@ -114,40 +142,39 @@ class TreeModel:
 
     def _leaf_values(self) -> np.ndarray:
         """Return a tree-by-leaf table of outputs. Node ids run depth first, like leaf numbers."""
-        leaves = self._nodes.where(F.col("leftChild") < 0).select("treeID", "id", "prediction")
-        table = leaves.toArrow().to_pandas().sort_values(["treeID", "id"])
-        table["leaf"] = table.groupby("treeID").cumcount()
-        return table.pivot(index="treeID", columns="leaf", values="prediction").to_numpy()
+        leaves = self._nodes.where(F.col("leftChild") < 0).groupBy("treeID")
+        outputs = F.sort_array(F.collect_list(F.struct("id", "prediction")))["prediction"]
+        trees = leaves.agg(outputs).toArrow().sort_by("treeID").column(1).combine_chunks()
+        sizes = trees.value_lengths().to_numpy()
+        table = np.zeros((len(sizes), sizes.max()))
+        table[np.arange(sizes.max()) < sizes[:, None]] = trees.flatten().to_numpy()
+        return table
 
 
-def _tally(rows: DataFrame, subsets: Sequence[Column]) -> tuple[int, list[int], np.ndarray]:
-    """Count all rows, those of each subset, and those in which each feature is nonzero."""
+def _tally(rows: DataFrame, subsets: Sequence[Column]) -> tuple[int, np.ndarray]:
+    """Count all rows and those in which each feature is nonzero. No subset may be empty."""
     nonzero = Summarizer.numNonZeros(F.col(FEATURES))
-    # The constant key gives no row for an empty input, on which the summarizer would fail.
-    grouped = rows.groupBy(F.lit("all"))
-    found = grouped.agg(F.count("*"), F.array(*map(F.count_if, subsets)), nonzero).collect()
-    require_rows(len(found))
-    [(_, count, sizes, support)] = found
-    require_rows(min(sizes))
-    return count, sizes, support.toArray()
+    grouped = rows.groupBy(F.spark_partition_id() % _SUMMARY_TASKS)
+    parts = grouped.agg(F.count("*"), F.array(*map(F.count_if, subsets)), nonzero).collect()
+    require_rows(len(parts))
+    _, counts, sizes, supports = zip(*parts, strict=True)
+    require_rows(np.sum(sizes, axis=0).min())
+    return sum(counts), sum(support.toArray() for support in supports)
 
 
 @dataclass(frozen=True, kw_only=True)
 class TreeLearner(Learner):
     """Settings that all tree ensembles share.
 
-    A leaf holds at least `min_leaf` rows, and at least `min_leaf_share` of all rows.
-    `feature_share` is the share of features open to a split, or `all`, `sqrt` or `log2`. Split
-    thresholds are chosen among `bins` quantiles per feature. Features that are nonzero in less
-    than the share `min_support` of the rows are ignored.
+    A leaf holds at least `min_leaf` rows. `feature_share` is the share of the matrix's features
+    open to a split, or `all`, `sqrt` or `log2` of their number. Split thresholds are chosen among
+    `bins` quantiles per feature.
     """
 
     depth: int
     min_leaf: int = 1
-    min_leaf_share: float = 0.0
     feature_share: float | str = 1.0
     bins: int = 255
-    min_support: float = 0.0
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -173,38 +200,38 @@ class TreeLearner(Learner):
         spark = rows.sparkSession
         # Spark ML cuts the lineage of a long boosting run only if the session has this folder.
         shared_folder(spark)
-        count, sizes, support = _tally(rows, subsets)
-        needed = min(learner._support_needed(min(sizes)) for learner in learners)
+        count, support = _tally(rows, subsets)
+        needed = min(learner.min_leaf for learner in learners)
         positions = np.flatnonzero(support >= needed).tolist() or [0]
-        all_names = feature_names(rows)
-        offered = OfferedFeatures(positions, [all_names[at] for at in positions], len(all_names))
+        offered = OfferedFeatures(positions, matrix_width(rows), feature_table(rows))
 
         membership = F.array(*subsets).alias("subsets")
         inputs = offered.added_to(rows).select(ID, LABEL, _INPUT, membership)
         with arranged_for_training(inputs, count) as training:
 
             def fit(learner: TreeLearner, index: int) -> TreeModel:
-                estimator = learner._estimator(**learner._shared_parameters(sizes[index]))
+                report("fit", learner=learner, features=offered.width)
+                estimator = learner._estimator(**learner._shared_parameters(offered.width))
                 return TreeModel(spark, estimator.fit(training.where(f"subsets[{index}]")), offered)
 
             yield fit
 
-    def _leaf_minimum(self, count: int) -> int:
-        return max(self.min_leaf, math.ceil(self.min_leaf_share * count))
-
-    def _support_needed(self, count: int) -> float:
-        return max(self._leaf_minimum(count), self.min_support * count)
+    def open_share(self, width: int) -> float:
+        """Return the chance that a feature is open to a split, in a matrix of `width` features."""
+        if not isinstance(self.feature_share, str):
+            return float(self.feature_share)
+        counts = {"all": width, "sqrt": math.sqrt(width), "log2": math.log2(width)}
+        return max(math.ceil(counts[self.feature_share]), 1) / width
 
-    def _shared_parameters(self, count: int) -> dict:
-        share = self.feature_share
+    def _shared_parameters(self, width: int) -> dict:
         return {
             "featuresCol": _INPUT,
             "labelCol": LABEL,
             "predictionCol": _OUTPUT,
             "maxDepth": self.depth,
             "maxBins": self.bins,
-            "minInstancesPerNode": self._leaf_minimum(count),
-            "featureSubsetStrategy": share if isinstance(share, str) else str(float(share)),
+            "minInstancesPerNode": self.min_leaf,
+            "featureSubsetStrategy": str(self.open_share(width)),
             "cacheNodeIds": self.depth > _SHALLOW_DEPTH,
             "seed": self.seed * _SEED_SPACING,
         }

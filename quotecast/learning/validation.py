@@ -2,9 +2,13 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import zip_longest
 from statistics import fmean, pstdev
 from typing import NamedTuple
 
+import numpy as np
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -90,9 +94,14 @@ def learning_curve(
 
     `truth` is ln(1 + cost). Predictions on another `scale` are converted to that first.
     """
-    staged = model.with_stages(rows, "_stages").select(
-        truth.alias("truth"), held_out.alias("held_out"), F.posexplode("_stages").alias("at", "raw")
-    )
-    prediction = F.col("raw") if scale is LOG else LOG.forward(scale.price(F.col("raw")))
-    rounds = staged.groupBy("at").agg(*_errors(prediction, F.col("truth"), F.col("held_out")))
-    return [Errors(*figures) for _, *figures in sorted(rounds.collect())]
+
+    def squared_error(raw: Column) -> Column:
+        miss = (raw if scale is LOG else LOG.forward(scale.price(raw))) - truth
+        return miss * miss
+
+    losses = Summarizer.mean(array_to_vector(F.transform("_stages", squared_error)))
+    sides = model.with_stages(rows, "_stages").groupBy(held_out).agg(F.count("*"), losses).collect()
+    counts = {side: count for side, count, _ in sides}
+    curves = {side: np.sqrt(loss.toArray()).tolist() for side, _, loss in sides}
+    rounds = zip_longest(curves.get(False, ()), curves.get(True, ()))
+    return [Errors(counts.get(False, 0), counts.get(True, 0), *errors) for errors in rounds]

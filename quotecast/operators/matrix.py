@@ -1,15 +1,13 @@
 """Feature matrices: frames with one `features` vector per row.
 
-The feature names travel in that column's Spark ML metadata, so they survive filters, saving and
-loading. Wide features are never spread over columns: rows are packed sparse from the start.
+Wide features are never spread over columns: rows are packed sparse from the start. Their names and
+positions are a table, so a matrix may have any number of levels. The vector column's metadata
+holds the width and says where that table is; a narrow matrix lists its few names there instead.
 """
 
-import json
-from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
-from typing import NamedTuple
+from itertools import accumulate
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import VectorUDT
@@ -17,24 +15,36 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from quotecast import sizing
-from quotecast.operators.encoding import Encoder
+from quotecast.operators.encoding import Encoder, fit_codes
+from quotecast.operators.joins import Role, lookup_roles
+from quotecast.operators.numbering import number_rows
 from quotecast.operators.reshaping import COLUMN, VALUE, cells, stack
 from quotecast.operators.slots import Combine, Slots
-from quotecast.workspace import materialize, small_table
+from quotecast.workspace import materialize, scratch_path, small_table
 
 FEATURES = "features"
 
-# Models keep a name and a weight or a histogram per feature, which bounds a useful width.
-MAX_LEVELS = 200_000
+# The keys of a vector column's metadata that list its names, or give the path of their table.
+_NAMES = "names"
+_NAMES_TABLE = "names_table"
 
+# A feature is a number taken from a column, or one value of it.
+_LAYOUT_DDL = f"position int, feature string, {COLUMN} string, {VALUE} string"
 
-class Feature(NamedTuple):
-    """A column of the matrix: a number taken from `source`, or one `level` of it."""
 
-    name: str
-    source: str
-    level: str | None = None
+@dataclass(frozen=True)
+class Prefix:
+    """Picks the names that start with `text` and with none of `excluding`."""
+
+    text: str
+    excluding: tuple[str, ...] = ()
+
+    def matches(self, name: Column) -> Column:
+        """Tell whether this rule picks `name`."""
+        picked = name.startswith(self.text)
+        for other in self.excluding:
+            picked &= ~name.startswith(other)
+        return picked
 
 
 @dataclass(frozen=True)
@@ -54,24 +64,42 @@ class MultiHot:
 
 @dataclass(frozen=True)
 class Layout:
-    """The fitted, ordered features of a sparse matrix, shared by all rows packed with it."""
+    """The fitted, ordered features of a sparse matrix, shared by all rows packed with it.
+
+    All `width` features are in the table at `path`; `numbers` also gives the positions of those
+    that are plain columns.
+    """
 
     spark: SparkSession
-    features: Sequence[Feature]
+    path: str
+    width: int
+    numbers: Mapping[str, int]
     numeric: Sequence[str]
     one_hot: Sequence[str]
     multi_hot: Sequence[MultiHot]
     reordered: bool = False
 
     @property
-    def names(self) -> list[str]:
-        """The feature names in matrix order."""
-        return [feature.name for feature in self.features]
-
-    def select(self, names: Sequence[str]) -> "Layout":
-        """Keep only the named features, in the given order."""
-        by_name = {feature.name: feature for feature in self.features}
-        return replace(self, features=[by_name[name] for name in names], reordered=True)
+    def table(self) -> DataFrame:
+        """One row per feature: `position`, `feature`, `column_name` and `value`."""
+        return self.spark.read.schema(_LAYOUT_DDL).parquet(self.path)
+
+    def select(self, rules: Sequence[str | Prefix]) -> "Layout":
+        """Keep the features that names and prefixes pick, in that order and then by code point."""
+        name = F.col("feature")
+        picks = (rule.matches(name) if isinstance(rule, Prefix) else name == rule for rule in rules)
+        picked = self.table.withColumn("rule", F.array_position(F.array(*picks), True))
+        ordered = number_rows(picked.where("rule > 0"), ["rule", "feature"], into="place")
+        chosen = ordered.withColumn("position", F.col("place").cast("int")).drop("rule", "place")
+
+        exact = {rule for rule in rules if not isinstance(rule, Prefix)}
+        known = chosen.where(F.isnull(VALUE) | name.isin(exact)).collect()
+        if missing := exact - {row.feature for row in known}:
+            raise ValueError(f"no feature is named {min(missing)!r}")
+        numbers = {row.feature: row.position for row in known if row[VALUE] is None}
+        return replace(
+            self, path=_written(chosen), width=chosen.count(), numbers=numbers, reordered=True
+        )
 
     def index(self, frame: DataFrame, row_id: str = "id") -> DataFrame:
         """Replace the categories that `frame` holds by their positions in the matrix.
@@ -94,16 +122,15 @@ class Layout:
         Positions and values are built as two plain arrays, which is much faster than an array of
         pairs. Numbers, indicators and items already come by rising position unless reordered.
         """
-        numbers = {at: it.source for at, it in enumerate(self.features) if it.level is None}
         indicators = ", ".join(f"coalesce(`{column}`, -1)" for column in self.one_hot)
         groups = [block.slots.kind for block in self.multi_hot]
         positions = F.concat(
-            F.expr(f"array({', '.join(map(str, numbers))})"),
+            F.expr(f"array({', '.join(map(str, self.numbers.values()))})"),
             "_ones",
             *(f"{group}.item" for group in groups),
         )
         values = F.concat(
-            _numbers(numbers.values()),
+            _numbers(self.numbers),
             F.expr("array_repeat(1d, size(_ones))"),
             *(f"{group}.amount" for group in groups),
         )
@@ -112,24 +139,19 @@ class Layout:
             positions, values = pairs["position"], pairs["value"]
         vector = F.struct(
             F.expr("0Y AS type"),
-            F.expr(f"{len(self.features)} AS size"),
+            F.expr(f"{self.width} AS size"),
             positions.alias("indices"),
             values.alias("values"),
         )
         consumed = {*self.numeric, *self.one_hot, *groups}
         others = [column for column in indexed.columns if column not in consumed]
         ones = F.expr(f"array_remove(cast(array({indicators}) AS array<int>), -1)")
-        return indexed.withColumn("_ones", ones).select(*others, _named(vector, self.names))
+        named = _described(vector, self.width, {_NAMES_TABLE: self.path})
+        return indexed.withColumn("_ones", ones).select(*others, named)
 
-    @cached_property
+    @property
     def _positions(self) -> Encoder:
-        levels = [
-            (feature.source, feature.level, position)
-            for position, feature in enumerate(self.features)
-            if feature.level is not None
-        ]
-        table = small_table(self.spark, levels, f"{COLUMN} string, {VALUE} string, position int")
-        return Encoder(sizing.measured(table), {"position": None})
+        return Encoder(self.table.where(F.isnotnull(VALUE)), {"position": None})
 
 
 def fit_layout(
@@ -145,69 +167,59 @@ def fit_layout(
     Levels are the non-null values in any of `frames`, sorted by code point. `drop_first` leaves
     out the first level of each `one_hot` column.
     """
-    levels = _collect_levels(frames, one_hot, multi_hot)
-    features = [Feature(column, column) for column in numeric]
-    for column in one_hot:
-        kept = levels[column][1:] if drop_first else levels[column]
-        features += [Feature(f"{column}_{level}", column, level) for level in kept]
-    for block in multi_hot:
-        items = (item for item in levels[block.slots.kind] if item not in block.skip)
-        features += [Feature(block.prefix + item, block.slots.kind, item) for item in items]
-    return Layout(frames[0].sparkSession, features, numeric, one_hot, multi_hot)
+    spark = frames[0].sparkSession
+    codes = fit_codes(_levels(frames, one_hot, multi_hot), "int")
+    sizes = codes.sizes()
+    blocks = [(column, f"{column}_", int(drop_first)) for column in one_hot]
+    blocks += [(block.slots.kind, block.prefix, 0) for block in multi_hot]
+    widths = (max(sizes.get(source, 0) - dropped, 0) for source, _, dropped in blocks)
+    *starts, width = accumulate(widths, initial=len(numeric))
+    placed = small_table(
+        spark,
+        [(*block, start) for block, start in zip(blocks, starts, strict=True)],
+        f"{COLUMN} string, prefix string, dropped int, start int",
+    )
+    levels = codes.levels.join(F.broadcast(placed), COLUMN).where("code >= dropped")
+    levels = levels.selectExpr("start + code - dropped", f"prefix || {VALUE}", COLUMN, VALUE)
+
+    numbers = {column: position for position, column in enumerate(numeric)}
+    plain = small_table(spark, [(at, it, it, None) for it, at in numbers.items()], _LAYOUT_DDL)
+    return Layout(spark, _written(plain.union(levels)), width, numbers, numeric, one_hot, multi_hot)
 
 
-def _collect_levels(
+def _levels(
     frames: Sequence[DataFrame], one_hot: Sequence[str], multi_hot: Sequence[MultiHot]
-) -> dict[str, list[str]]:
-    sources = []
+) -> DataFrame:
+    sources = [small_table(frames[0].sparkSession, [], f"{COLUMN} string, {VALUE} string")]
     for frame in frames:
         if held := [column for column in one_hot if column in frame.columns]:
             sources.append(cells(frame, held))
     for block in multi_hot:
         if block.master_list is None:
             holders = [frame for frame in frames if block.slots.items[0] in frame.columns]
-            sources += map(block.slots.cells, holders)
+            items = map(block.slots.cells, holders)
         else:
-            listed = block.master_list
-            sources.append(cells(listed, listed.columns, pool=block.slots.kind))
-    found = stack(sources).dropna().distinct().limit(MAX_LEVELS + 1).collect() if sources else []
-    if len(found) > MAX_LEVELS:
-        raise ValueError(
-            f"over {MAX_LEVELS} levels are too many for one feature each; "
-            "use ordinal codes or a target encoder for the columns with the most levels"
-        )
-    levels = defaultdict(list)
-    for source, level in sorted(found):
-        levels[source].append(level)
-    return levels
-
+            items = [cells(block.master_list, block.master_list.columns, pool=block.slots.kind)]
+        sources += (each.where(~F.col(VALUE).isin(*block.skip)) for each in items)
+    return stack(sources).dropna()
 
-@dataclass(frozen=True)
-class Prefix:
-    """Picks the names that start with `text` and with none of `excluding`."""
 
-    text: str
-    excluding: tuple[str, ...] = ()
+def _written(table: DataFrame) -> str:
+    path = scratch_path(table.sparkSession)
+    table.hint("rebalance").write.parquet(path)
+    return path
 
 
-def choose_names(names: Sequence[str], rules: Sequence[str | Prefix]) -> list[str]:
-    """Resolve exact names and prefixes in the given order; a prefix's names sort by code point."""
-    chosen = []
-    for rule in rules:
-        if isinstance(rule, Prefix):
-            matches = (name for name in names if name.startswith(rule.text))
-            chosen += sorted(name for name in matches if not name.startswith(rule.excluding))
-        elif rule in names:
-            chosen.append(rule)
-        else:
-            raise ValueError(f"no feature is named {rule!r}")
-    return list(dict.fromkeys(chosen))
+def dense_vector(columns: Mapping[str, str], into: str = FEATURES) -> Column:
+    """Return a dense vector, with 0 for null. `columns` maps feature names to numeric columns."""
+    vector = array_to_vector(_numbers(columns.values()))
+    return _described(vector, len(columns), {_NAMES: list(columns)}, into)
 
 
 def pack_dense(frame: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """Replace numeric `columns` by one dense vector, with 0 for null. Those in `keep` also stay."""
     others = [column for column in frame.columns if column not in columns or column in keep]
-    return frame.select(*others, _named(array_to_vector(_numbers(columns)), columns))
+    return frame.select(*others, dense_vector({column: column for column in columns}))
 
 
 def _numbers(columns: Iterable[str]) -> Column:
@@ -215,18 +227,33 @@ def _numbers(columns: Iterable[str]) -> Column:
     return F.expr(f"array({numbers})")
 
 
-def _named(vector: Column, names: Sequence[str]) -> Column:
-    """Mark every feature as numeric, so that trees split ordinal codes by their order."""
-    attributes = [{"idx": index, "name": name} for index, name in enumerate(names)]
-    metadata = {"ml_attr": {"num_attrs": len(names), "attrs": {"numeric": attributes}}}
-    return vector.alias(FEATURES, metadata=metadata)
+def _described(vector: Column, width: int, names: Mapping, into: str = FEATURES) -> Column:
+    """Mark no feature as nominal, so that trees split ordinal codes by their order."""
+    return vector.alias(into, metadata={"ml_attr": {"num_attrs": width}, **names})
 
 
-def feature_names(matrix: DataFrame) -> list[str]:
-    """Return the names of a matrix's features in order."""
-    groups = matrix.schema[FEATURES].metadata["ml_attr"]["attrs"].values()
-    attributes = sorted((entry["idx"], entry["name"]) for group in groups for entry in group)
-    return [name for _, name in attributes]
+def matrix_width(matrix: DataFrame) -> int:
+    """Return the number of a matrix's features."""
+    return matrix.schema[FEATURES].metadata["ml_attr"]["num_attrs"]
+
+
+def feature_table(matrix: DataFrame) -> DataFrame:
+    """Return one row (`position`, `feature`) for each of a matrix's features."""
+    spark, metadata = matrix.sparkSession, matrix.schema[FEATURES].metadata
+    columns = "position int, feature string"
+    if _NAMES in metadata:
+        return small_table(spark, enumerate(metadata[_NAMES]), columns)
+    return spark.read.schema(columns).parquet(metadata[_NAMES_TABLE])
+
+
+def has_names_table(frame: DataFrame) -> bool:
+    """Tell whether `frame` is a matrix whose names are kept in a table of their own."""
+    return FEATURES in frame.columns and _NAMES_TABLE in frame.schema[FEATURES].metadata
+
+
+def with_names_table(matrix: DataFrame, path: str) -> DataFrame:
+    """Point a matrix to the copy of its `feature_table` that is saved at `path`."""
+    return matrix.withMetadata(FEATURES, matrix.schema[FEATURES].metadata | {_NAMES_TABLE: path})
 
 
 def vector_schema(schema: StructType) -> StructType:
@@ -252,7 +279,8 @@ def store_matrix(matrix: DataFrame) -> DataFrame:
 
 def to_dense(stored: DataFrame) -> DataFrame:
     """Return a stored matrix with dense vectors."""
-    dense = _named(array_to_vector(vector_to_array(F.col(FEATURES))), feature_names(stored))
+    dense = array_to_vector(vector_to_array(F.col(FEATURES)))
+    dense = dense.alias(FEATURES, metadata=stored.schema[FEATURES].metadata)
     return stored.select(*(dense if column == FEATURES else column for column in stored.columns))
 
 
@@ -263,8 +291,7 @@ def matrix_cells(matrix: DataFrame, key: str = "id") -> DataFrame:
         vector = F.unwrap_udt(vector)
     parts = matrix.select(key, vector.alias("vector"))
     entries = parts.select(key, "vector.indices", F.posexplode("vector.values").alias("at", VALUE))
-    position = F.coalesce(F.get("indices", "at"), "at")
-    names = F.from_json(F.lit(json.dumps(feature_names(matrix))), "array<string>")
-    return entries.where(F.col(VALUE) != 0).select(
-        key, position.alias("position"), F.get(names, position).alias("feature"), VALUE
-    )
+    position = F.coalesce(F.get("indices", "at"), "at").alias("position")
+    nonzero = entries.where(F.col(VALUE) != 0).select(key, position, VALUE)
+    named = lookup_roles(nonzero, [Role("feature", "position", feature_table(matrix))], row_id=key)
+    return named.select(key, "position", "feature", VALUE)

@@ -7,7 +7,7 @@ from quotecast.functions.dates import calendar_fields
 from quotecast.functions.geometry import VOLUMES, volumes
 from quotecast.operators.encoding import fit_counts
 from quotecast.operators.joins import lookup
-from quotecast.operators.matrix import Prefix, choose_names, fit_layout, matrix_cells
+from quotecast.operators.matrix import Prefix, fit_layout, matrix_cells
 from quotecast.operators.reshaping import cells
 from quotecast.operators.target_encoding import fit_spreads
 from quotecast.plans.features import views
@@ -100,6 +100,20 @@ def quote_features_per_slot(spark: SparkSession, input_dir: str) -> DataFrame:
     return matrix_cells(views.per_slot_view(all_quotes(tables), tables)).drop("position")
 
 
+@job()
+def quote_features_pruned(
+    spark: SparkSession, input_dir: str, *, threshold: float = 0.75
+) -> DataFrame:
+    """Build a sparse design matrix without the columns that are mostly empty.
+
+    It has an intercept, calendar fields, the tube's volume, all kept numbers, and an indicator for
+    each value of a kept text column but its first. The dropped columns are reported.
+    """
+    tables = InputTables(spark, input_dir)
+    view, _ = views.pruned_view(all_quotes(tables), tables, threshold)
+    return matrix_cells(view).drop("position")
+
+
 @job()
 def quote_features_cost_stats(spark: SparkSession, input_dir: str) -> DataFrame:
     """Build a narrow table with the mean cost, spread and count of every category and slot."""
@@ -119,11 +133,11 @@ def feature_matrix_by_prefix(
 def chosen_matrix(tables: InputTables, rules: tuple[str | Prefix, ...]) -> DataFrame:
     """Return the chosen features as a sparse matrix.
 
-    `feature_names` lists them, and `to_dense(store_matrix(...))` gives the dense form.
+    `feature_table` lists them, and `to_dense(store_matrix(...))` gives the dense form.
     """
-    star = Star.of(all_quotes(tables), tables["tube"]).drop(QUOTE_COUNT).stored()
+    star = Star.of(all_quotes(tables), tables["tube"]).stored().drop(QUOTE_COUNT)
     offered = fit_layout(star.sides, numeric=["intercept", *star.numbers], one_hot=star.categories)
-    layout = offered.select(choose_names(offered.names, rules))
+    layout = offered.select(rules)
     return layout.pack(star.each(layout.index).joined().withColumn("intercept", F.lit(1)))
 
 

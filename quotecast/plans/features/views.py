@@ -5,6 +5,7 @@ returns a packed sparse matrix at once. All views pass on the `CARRIED` columns
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,8 +17,16 @@ from quotecast.functions.geometry import VOLUMES, ratios, volumes
 from quotecast.operators.cleaning import BLANK, fill_by_type, sparse_columns
 from quotecast.operators.encoding import Encoder, fit_codes, fit_counts
 from quotecast.operators.joins import lookup
-from quotecast.operators.matrix import MultiHot, fit_layout, pack_dense, store_matrix
-from quotecast.operators.reshaping import cells, numeric_columns, stack
+from quotecast.operators.matrix import (
+    FEATURES,
+    Layout,
+    MultiHot,
+    dense_vector,
+    fit_layout,
+    pack_dense,
+    store_matrix,
+)
+from quotecast.operators.reshaping import cells, numeric_columns, stack, text_columns
 from quotecast.operators.slots import last_quantity, presence, total_quantity
 from quotecast.plans.components import weighed_bills
 from quotecast.plans.quotes import (
@@ -41,8 +50,11 @@ BASIC_FEATURES = ("quantity", "min_order_quantity", "diameter", "length", "num_b
 
 MONTH_FIELDS = ("year", "month", "cum_month")
 DAY_FIELDS = ("year", "month", "day", "dayofyear", "dayofweek")
+DESIGN_CALENDAR = ("year", "quarter", "month", "week", "day", "dayofyear", "dayofweek")
 FULL_CALENDAR = ("year", "quarter", "month", "cum_month", "week", "day", "dayofyear", "dayofweek")
 
+_LABEL_VIEW = "label_view"
+
 # The ratio features of a view, and the features that they replace.
 _VIEW_RATIOS = ("dsq", "wtqty", "length_quant")
 _REPLACED_BY_RATIOS = ("month", "volume_full")
@@ -70,15 +82,19 @@ def one_hot_view(star: Star, *, with_ratios: bool = False) -> DataFrame:
     numbers = star.numbers
     if with_ratios:
         numbers = [name for name in numbers if name not in _REPLACED_BY_RATIOS] + [*_VIEW_RATIOS]
-    layout = fit_layout(
+    layout = _one_hot_layout(star, numbers)
+    rows = star.each(layout.index).joined()
+    return layout.pack(_swap_in_ratios(rows) if with_ratios else rows)
+
+
+def _one_hot_layout(star: Star, numbers: Sequence[str]) -> Layout:
+    return fit_layout(
         star.sides,
         numeric=numbers,
         one_hot=[column for column in star.categories if column not in COMPONENT_SLOTS.items],
         multi_hot=[MultiHot("comp_", COMPONENT_SLOTS, total_quantity, skip=[BLANK])],
         drop_first=True,
     )
-    rows = star.each(layout.index).joined()
-    return layout.pack(_swap_in_ratios(rows) if with_ratios else rows)
 
 
 def label_matrix(quotes: DataFrame, tables: InputTables) -> DataFrame:
@@ -91,15 +107,31 @@ def one_hot_matrix(quotes: DataFrame, tables: InputTables) -> DataFrame:
     return store_matrix(one_hot_view(main_star(quotes, tables)))
 
 
-def main_matrices(quotes: DataFrame, tables: InputTables) -> list[DataFrame]:
-    """Return the one-hot and the label view as stored matrices, built from one star."""
+def main_matrix(quotes: DataFrame, tables: InputTables) -> DataFrame:
+    """Return the one-hot view as a stored matrix that also holds the label view.
+
+    The quotes meet their assemblies once for both. `as_label_view` switches to the second.
+    """
     star = main_star(quotes, tables)
-    return together(
+    layout, codes = together(
         tables.spark,
-        lambda: store_matrix(one_hot_view(star)),
-        lambda: store_matrix(dense_matrix(label_view(star))),
+        lambda: _one_hot_layout(star, star.numbers),
+        lambda: fit_codes(star.category_cells(), "int"),
     )
 
+    def encode(side: DataFrame, key: str) -> DataFrame:
+        return layout.index(codes.apply(side, text_columns(side, CARRIED), row_id=key), key)
+
+    features = (name for side in star.sides for name in side.columns if name not in CARRIED)
+    sources = {name: f"code_{name}" if name in star.categories else name for name in features}
+    rows = star.each(encode).joined().select("*", dense_vector(sources, _LABEL_VIEW))
+    return store_matrix(layout.pack(rows.drop(*(f"code_{name}" for name in star.categories))))
+
+
+def as_label_view(matrix: DataFrame) -> DataFrame:
+    """Make the label view the `features` of a `main_matrix`, keeping any columns added since."""
+    return matrix.drop(FEATURES).withColumnRenamed(_LABEL_VIEW, FEATURES)
+
 
 def _swap_in_ratios(rows: DataFrame) -> DataFrame:
     return rows.withColumns(ratios(_VIEW_RATIOS)).fillna(0, _VIEW_RATIOS).drop(*_REPLACED_BY_RATIOS)
@@ -194,8 +226,8 @@ def tube_only_view(quotes: DataFrame, tables: InputTables) -> DataFrame:
 
 def per_slot_view(quotes: DataFrame, tables: InputTables) -> DataFrame:
     """Return a wide view with an indicator for every value of every text column and slot."""
-    star = Star.of(quotes, *(tables[name] for name in ASSEMBLY_TABLES)).drop(QUOTE_COUNT)
-    star = star.cleaned(("year", "month", "iso_week"), ())
+    star = Star.of(quotes, *(tables[name] for name in ASSEMBLY_TABLES))
+    star = star.cleaned(("year", "month", "iso_week"), ()).drop(QUOTE_COUNT)
     layout = fit_layout(star.sides, numeric=star.numbers, one_hot=star.categories)
     return layout.pack(star.each(layout.index).joined())
 
@@ -220,8 +252,13 @@ def pruned_view(
 def _design_matrix(
     star: Star, *, without: Sequence[str] = (), more_levels: Sequence[DataFrame] = ()
 ) -> DataFrame:
-    """Pack an intercept, all numbers, and indicators for all but each category's first level."""
-    star = star.cleaned(FULL_CALENDAR, ["volume"]).drop(QUOTE_COUNT, *without)
+    """Pack an intercept, all numbers, and indicators for all but each category's first level.
+
+    A size that is left out counts as 0 in the volume.
+    """
+    zeros = {size: F.lit(0.0) for size in ("diameter", "wall", "length") if size in without}
+    star = replace(star, assemblies=star.assemblies.withColumns(zeros))
+    star = star.cleaned(DESIGN_CALENDAR, ["volume"]).drop(QUOTE_COUNT, *without)
     layout = fit_layout(
         [*star.sides, *more_levels],
         numeric=["intercept", *star.numbers],

@@ -44,6 +44,7 @@ FEATURE_SETS = {
 def _holdout_prices(rows: DataFrame, model: Model, scale: LabelTransform = LOG) -> DataFrame:
     """Return `row_no`, `prediction` and `cost` of the held-out rows, and their common `rmsle`."""
     priced = with_prices(rows.where("held_out"), model, scale)
+    priced = materialize(priced.select("id", PREDICTION, "cost", "truth"))
     [error] = priced.agg(rmse(LOG.forward(F.col("cost")), F.col("truth"))).first()
     return priced.select(row_no(), PREDICTION, "cost", F.lit(error).cast("double").alias("rmsle"))
 
@@ -155,8 +156,8 @@ def boosted_learning_curves(
 ) -> DataFrame:
     """Give both errors after every round on each main view, to choose the number of rounds."""
     tables = InputTables(spark, input_dir)
-    wide, narrow = views.main_matrices(assembly_holdout(tables, seed), tables)
-    setups = {"one_hot": (wide, one_hot), "label": (narrow, label)}
+    wide = views.main_matrix(assembly_holdout(tables, seed), tables)
+    setups = {"one_hot": (wide, one_hot), "label": (views.as_label_view(wide), label)}
 
     def curve(view: str) -> DataFrame:
         rows, trees = setups[view]

@@ -1,6 +1,5 @@
 """Looking inside fitted models."""
 
-from collections import Counter
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +9,8 @@ from quotecast.functions.labels import LOG
 from quotecast.learning.base import fit_each, reseeded, with_prices
 from quotecast.learning.linear import LinearBoosting
 from quotecast.learning.trees import MAX_DEPTH, BoostedTrees, RandomForest
-from quotecast.operators.matrix import feature_names, store_matrix
+from quotecast.operators.matrix import feature_table, store_matrix
+from quotecast.operators.reshaping import stack
 from quotecast.operators.target_encoding import fit_means
 from quotecast.plans.features import views
 from quotecast.plans.modelling import presets
@@ -44,10 +44,10 @@ def forest_importance(
     tables = InputTables(spark, input_dir)
     view, _ = views.pruned_view(with_label(all_quotes(tables)), tables, threshold)
     rows = store_matrix(labelled(view))
-    totals = Counter(dict.fromkeys(feature_names(rows), 0.0))
-    for model in fit_each(rows, reseeded(forest, seeds, seed)):
-        totals.update(model.importances())
-    best = sorted(totals.items(), key=lambda item: (-item[1], item[0]))[:top]
+    shares = (model.importances() for model in fit_each(rows, reseeded(forest, seeds, seed)))
+    unused = feature_table(rows).select("feature", F.lit(0.0).alias("importance"))
+    totals = stack([unused, *shares]).groupBy("feature").agg(F.sum("importance").alias("importance"))
+    best = totals.orderBy(F.desc("importance"), "feature").take(top)
     ranking = small_table(
         spark,
         [(rank, *item) for rank, item in enumerate(best, 1)],

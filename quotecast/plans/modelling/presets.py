@@ -1,18 +1,21 @@
 """Learner settings that several jobs share."""
 
+from collections.abc import Mapping
 from dataclasses import replace
+from typing import Any
 
+from quotecast.learning.base import Learner
 from quotecast.learning.neural import NeuralNetwork
+from quotecast.learning.search import Between
 from quotecast.learning.trees import MAX_DEPTH, BoostedTrees, ExtraTrees, RandomForest
 
 # Small models. Spark makes one pass over the rows for every level of every boosted tree, so a few
 # trees with a high rate give most of the accuracy for a thousandth of the passes.
-_COARSE = {"min_leaf_share": 0.01, "bins": 32}
 QUICK_BOOSTED = BoostedTrees(
-    rounds=5, rate=0.8, depth=4, min_leaf=8, row_share=0.8, feature_share=0.8, **_COARSE
+    rounds=5, rate=0.8, depth=4, min_leaf=8, row_share=0.8, feature_share=0.8, bins=32
 )
-QUICK_FOREST = RandomForest(trees=4, depth=7, **_COARSE)
-QUICK_EXTRA_TREES = ExtraTrees(trees=4, depth=7, min_leaf=2, **_COARSE)
+QUICK_FOREST = RandomForest(trees=4, depth=7, bins=32)
+QUICK_EXTRA_TREES = ExtraTrees(trees=4, depth=7, min_leaf=2, bins=32)
 QUICK_NETWORK = NeuralNetwork(hidden=(32, 32), epochs=3, batch_size=128, rate=0.005)
 
 # Tuned settings. The two main views each have their own booster.
@@ -31,3 +34,36 @@ TUNED_DEEP = BoostedTrees(rounds=200, rate=0.5, depth=15, row_share=0.9, feature
 # Shallow trees over first-level predictions.
 TUNED_STACKER = BoostedTrees(rounds=100, rate=0.1, depth=3)
 TUNED_EXTRA_TREES = ExtraTrees(trees=500, depth=MAX_DEPTH, min_leaf=2)
+
+# The most that a medium-sized run takes of each tuned setting.
+_MEDIUM_LIMITS = {
+    **dict.fromkeys(("seeds", "boosted_seeds", "forest_seeds", "splits"), 2),
+    **{"folds": 3, "draws": 8, "rounds": 200, "trees": 40, "depth": 12, "epochs": 10},
+}
+_MEDIUM_BOOSTED_DEPTH = 4
+_MEDIUM_RATE = 0.15
+_MEDIUM_LAYER = 128
+
+
+def medium_sized(tuned: Mapping[str, Any]) -> dict[str, Any]:
+    """Scale a job's tuned settings down to ones that give most of the accuracy in minutes."""
+    return {name: _medium(name, value) for name, value in tuned.items()}
+
+
+def _medium(name: str, value: Any) -> Any:
+    if isinstance(value, Mapping):
+        return medium_sized(value)
+    if isinstance(value, BoostedTrees) and value.rounds > _MEDIUM_LIMITS["rounds"]:
+        value = replace(value, rate=max(value.rate, _MEDIUM_RATE))
+    if isinstance(value, BoostedTrees):
+        value = replace(value, depth=min(value.depth, _MEDIUM_BOOSTED_DEPTH))
+    if isinstance(value, NeuralNetwork):
+        value = replace(value, hidden=tuple(min(units, _MEDIUM_LAYER) for units in value.hidden))
+    if isinstance(value, Learner):
+        return replace(value, **medium_sized(vars(value)))
+    if name not in _MEDIUM_LIMITS:
+        return value
+    most = _MEDIUM_LIMITS[name]
+    if isinstance(value, Between):
+        return Between(min(value.low, most // 2), min(value.high, most))
+    return min(value, most)

@@ -19,10 +19,12 @@ from quotecast.operators.matrix import store_matrix
 from quotecast.plans.features import views
 from quotecast.plans.modelling.presets import QUICK_BOOSTED, QUICK_NETWORK
 from quotecast.plans.modelling.steps import fold_holdouts, labelled, watch_epochs, write_submission
+from quotecast.plans.preparation.deliveries import extend_quote_tables
 from quotecast.plans.quotes import all_quotes, labelled_quotes, row_no, with_label
 from quotecast.registry import job
 from quotecast.reporting import report
 from quotecast.sources.feature_tables import checkpointed_features
+from quotecast.sources.schemas import ASSEMBLY
 from quotecast.sources.tables import InputTables
 from quotecast.workspace import output_folder
 
@@ -30,9 +32,11 @@ from quotecast.workspace import output_folder
 _WATCHED_SHARE = 0.1
 
 _LEAST_SQUARES = LeastSquares(views.BASIC_FEATURES)
+_STARTER = BoostedTrees(rounds=120, rate=0.1, depth=7, min_leaf=5)
+_QUICK_STARTER = replace(QUICK_BOOSTED, min_leaf=_STARTER.min_leaf)
 _QUICK_RIDGE = Ridge(rounds=20)
 _QUICK_SHALLOW = BoostedTrees(rounds=5, rate=0.1, depth=3, bins=32)
-_QUICK_DEEP_FOREST = RandomForest(trees=4, depth=8, min_leaf=5, min_leaf_share=0.003, bins=32)
+_QUICK_DEEP_FOREST = RandomForest(trees=4, depth=8, bins=32)
 _QUICK_DROPOUT_NETWORK = replace(QUICK_NETWORK, dropout=0.2)
 _RATE_GRID = MappingProxyType({"rate": (0.1, 0.3)})
 
@@ -53,13 +57,13 @@ def least_squares_scoring(
     return priced.select("id", PREDICTION, "cost")
 
 
-@job(trees=BoostedTrees(rounds=120, rate=0.1, depth=7, min_leaf=5))
+@job(trees=_STARTER)
 def starter_boosted_submission(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
     *,
-    trees: BoostedTrees = QUICK_BOOSTED,
+    trees: BoostedTrees = _QUICK_STARTER,
     seed: int = 0,
 ) -> DataFrame:
     """Price all quotes from their own columns alone, as a baseline for the other jobs."""
@@ -71,6 +75,27 @@ def starter_boosted_submission(
     return prices
 
 
+@job(trees=_STARTER)
+def ingested_quotes_submission(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    deliveries: str | None = None,
+    trees: BoostedTrees = _QUICK_STARTER,
+    seed: int = 0,
+) -> DataFrame:
+    """Add delivered CSV lines to the quote tables, then train and price on the enlarged tables.
+
+    This is `extend_quote_tables` followed by `starter_boosted_submission` on its output.
+    """
+    folder = output_folder(spark, output_dir)
+    quotes = extend_quote_tables(spark, input_dir, folder, deliveries=deliveries)
+    prices = starter_boosted_submission(spark, folder, folder, trees=trees, seed=seed)
+    origins = quotes.selectExpr("id", "file_name", "line_no", ASSEMBLY, "cost AS quoted_cost")
+    return origins.join(prices, "id")
+
+
 @job(linear=Ridge(rounds=300), trees=BoostedTrees(rounds=300, rate=0.3, depth=10))
 def linear_submission(
     spark: SparkSession,
@@ -162,8 +187,7 @@ def unit_cost_forest_submission(
     unit_label = F.when(F.col("quantity") > 0, scale.label(F.col("cost")))
     rows = store_matrix(views.tube_only_view(quotes.withColumn(LABEL, unit_label), tables))
     model = replace(forest, seed=seed).fit(labelled(rows))
-    used = {name: share for name, share in model.importances().items() if share}
-    report("importances", shares=used)
+    report("importances", shares=dict(model.importances().collect()))
 
     unit_costs = model.predict(rows, "unit_cost").select("id", "unit_cost")
     filled = quotes.select("id", "quantity").join(unit_costs, "id", "left")

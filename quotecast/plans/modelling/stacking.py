@@ -1,22 +1,21 @@
-"""Two-level models, whose second level learns from the predictions of the first."""
+"""Two-level models, whose second level learns from the predictions of the first.
 
-from collections.abc import Callable, Mapping, Sequence
+A first level saves its predictions, folds and member names in the store `members` of its output
+folder. A job that takes `stores` reads any such folders.
+"""
+
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotecast.concurrency import in_parallel, together
+from quotecast.concurrency import together
 from quotecast.functions import blends
 from quotecast.functions.labels import LOG
-from quotecast.learning.base import LABEL, Learner, reseeded, with_prices
-from quotecast.learning.ensembles import (
-    MEMBERS,
-    bagged_predictions,
-    out_of_fold_predictions,
-    side_by_side,
-)
+from quotecast.learning.base import LABEL, Learner, fit_each, reseeded, with_prices
+from quotecast.learning.ensembles import MEMBERS, out_of_fold_predictions, with_members
 from quotecast.learning.kernel import KernelRegression
 from quotecast.learning.trees import BoostedTrees, ExtraTrees, RandomForest
 from quotecast.learning.validation import run_trials
@@ -27,16 +26,18 @@ from quotecast.plans.features import views
 from quotecast.plans.modelling import presets
 from quotecast.plans.modelling.steps import fold_holdouts, labelled, write_submission
 from quotecast.plans.quotes import all_quotes, labelled_quotes, with_label
-from quotecast.plans.stored_members import stored_members
+from quotecast.plans.stored_members import Members, side_by_side, stored_members
 from quotecast.registry import job
 from quotecast.reporting import report
-from quotecast.sources.schemas import ASSEMBLY, FOREST_MEMBERS
+from quotecast.sources.schemas import ASSEMBLY
 from quotecast.sources.stores import MemberStore
 from quotecast.sources.tables import InputTables
 from quotecast.workspace import output_folder
 
 _KERNEL = KernelRegression()
 _QUICK_STACKER = BoostedTrees(rounds=4, rate=0.8, depth=3, row_share=0.8, bins=64)
+_TUNED_BOOSTERS = {"one_hot": presets.TUNED_ONE_HOT_FOLDS, "label": presets.TUNED_LABEL}
+_TUNED_FORESTS = {"forest": RandomForest(trees=650, depth=25), "extra": presets.TUNED_EXTRA_TREES}
 
 # Quotes that get a first-level prediction: those to price, and those to learn from.
 _STACKED = "id > 0 OR label IS NOT NULL"
@@ -53,20 +54,44 @@ def _members(families: Mapping[str, Learner], seeds: int, seed: int) -> list[dic
     ]
 
 
-def _first_level(
-    matrices: Sequence[DataFrame],
-    members: Sequence[Mapping[str, Learner]],
+def _save_boosted_level(
+    tables: InputTables,
+    store: MemberStore,
+    learners: tuple[BoostedTrees, BoostedTrees],
     holdouts: Sequence[Column],
-) -> DataFrame:
-    """Predict out of fold on every matrix, each with its own members."""
+    seeds: int,
+    seed: int,
+) -> None:
+    """Save out-of-fold predictions of one booster on the one-hot view and one on the label view."""
+    wide, narrow = _members(dict(zip(("onehot", "label"), learners, strict=True)), seeds, seed)
+    rows = views.main_matrix(with_label(all_quotes(tables)), tables).where(_STACKED)
+    predictions = together(
+        tables.spark,
+        lambda: out_of_fold_predictions(rows, wide, holdouts),
+        lambda: out_of_fold_predictions(views.as_label_view(rows), narrow, holdouts),
+    )
+    store.write_run(stack(predictions), [*wide, *narrow])
 
-    def predict(index: int) -> DataFrame:
-        return out_of_fold_predictions(matrices[index].where(_STACKED), members[index], holdouts)
 
-    return stack(in_parallel(matrices[0].sparkSession, predict, range(len(matrices))))
+def _save_forest_level(
+    tables: InputTables,
+    store: MemberStore,
+    learners: tuple[RandomForest, ExtraTrees],
+    holdouts: Sequence[Column],
+    seeds: int,
+    seed: int,
+) -> None:
+    """Save out-of-fold predictions of random forests and extra trees on the one-hot view."""
+    forests, extras = _members(dict(zip(("forest", "extra"), learners, strict=True)), seeds, seed)
+    rows = views.one_hot_matrix(with_label(all_quotes(tables)), tables).where(_STACKED)
+    store.write_run(out_of_fold_predictions(rows, forests | extras, holdouts), [*forests, *extras])
+
 
+def _assembly_folds(folds: int, seed: int) -> list[Column]:
+    return splits.each_fold(splits.group_folds(ASSEMBLY, folds, seed=seed), folds)
 
-@job(one_hot=presets.TUNED_ONE_HOT_FOLDS, label=presets.TUNED_LABEL, seeds=10, folds=10)
+
+@job(**_TUNED_BOOSTERS, seeds=10, folds=10)
 def oof_meta_features(
     spark: SparkSession,
     input_dir: str,
@@ -86,22 +111,17 @@ def oof_meta_features(
     the last draw that holds a quote wins, and a quote in none gets nulls.
     """
     tables = InputTables(spark, input_dir)
-    priced = labelled_quotes(tables)
+    store = MemberStore(spark, f"{output_folder(spark, output_dir)}/members")
     if overlapping:
-        share = Fraction(1, folds)
+        priced, share = labelled_quotes(tables), Fraction(1, folds)
         holdouts = splits.group_holdouts(priced, ASSEMBLY, share, draws=folds, seed=seed)
     else:
-        holdouts = fold_holdouts(priced, folds, "assemblies", seed)
-    predictions = _first_level(
-        views.main_matrices(with_label(all_quotes(tables)), tables),
-        _members({"onehot": one_hot, "label": label}, seeds, seed),
-        holdouts,
-    )
-    MemberStore(spark, f"{output_folder(spark, output_dir)}/members").write(predictions)
-    return predictions
+        holdouts = _assembly_folds(folds, seed)
+    _save_boosted_level(tables, store, (one_hot, label), holdouts, seeds, seed)
+    return store.rows(store.last_run()).select("id", "member", "fold", "prediction")
 
 
-@job(one_hot=presets.TUNED_ONE_HOT_FOLDS, label=presets.TUNED_LABEL, seeds=10, folds=10)
+@job(**_TUNED_BOOSTERS, seeds=10, folds=10)
 def boosted_stack_submission(
     spark: SparkSession,
     input_dir: str,
@@ -117,22 +137,18 @@ def boosted_stack_submission(
 ) -> DataFrame:
     """Stack out-of-fold boosted predictions on both main views by kernel regression.
 
-    The first level is saved in the store `members`; with `resume`, the job starts from there.
+    The first level is saved in the store `members`; with `resume`, the job starts from there, with
+    the saved members and folds whatever its own settings.
     """
-    tables = InputTables(spark, input_dir)
-    return _stack(
-        tables,
-        output_folder(spark, output_dir),
-        _members({"onehot": one_hot, "label": label}, seeds, seed),
-        lambda quotes: views.main_matrices(quotes, tables),
-        kernel=kernel,
-        folds=folds,
-        resume=resume,
-        seed=seed,
-    )
+    tables, folder = InputTables(spark, input_dir), output_folder(spark, output_dir)
+    store = MemberStore(spark, f"{folder}/members")
+    if not resume:
+        holdouts = _assembly_folds(folds, seed)
+        _save_boosted_level(tables, store, (one_hot, label), holdouts, seeds, seed)
+    return _kernel_level(tables, store, replace(kernel, seed=seed), folder)
 
 
-@job(forest=RandomForest(trees=650, depth=25), extra=presets.TUNED_EXTRA_TREES, seeds=5, folds=10)
+@job(**_TUNED_FORESTS, seeds=5, folds=10)
 def forest_stack_submission(
     spark: SparkSession,
     input_dir: str,
@@ -148,67 +164,50 @@ def forest_stack_submission(
 ) -> DataFrame:
     """Stack out-of-fold predictions of random forests and extra trees by kernel regression.
 
-    The first level is saved in the store `members`; with `resume`, the job starts from there.
+    The first level is saved in the store `members`; with `resume`, the job starts from there, with
+    the saved members and folds whatever its own settings.
     """
-    tables = InputTables(spark, input_dir)
-    forests, extras = _members({"forest": forest, "extra": extra}, seeds, seed)
-    return _stack(
-        tables,
-        output_folder(spark, output_dir),
-        [forests | extras],
-        lambda quotes: [views.one_hot_matrix(quotes, tables)],
-        kernel=kernel,
-        folds=folds,
-        resume=resume,
-        seed=seed,
-    )
+    tables, folder = InputTables(spark, input_dir), output_folder(spark, output_dir)
+    store = MemberStore(spark, f"{folder}/members")
+    if not resume:
+        holdouts = _assembly_folds(folds, seed)
+        _save_forest_level(tables, store, (forest, extra), holdouts, seeds, seed)
+    return _kernel_level(tables, store, replace(kernel, seed=seed), folder)
 
 
-def _stack(
-    tables: InputTables,
-    folder: str,
-    members: Sequence[Mapping[str, Learner]],
-    matrices: Callable[[DataFrame], Sequence[DataFrame]],
-    *,
-    kernel: KernelRegression,
-    folds: int,
-    resume: bool,
-    seed: int,
+def _kernel_level(
+    tables: InputTables, store: MemberStore, kernel: KernelRegression, folder: str
 ) -> DataFrame:
-    """Run both levels. `matrices` builds one stored matrix for each group of `members`."""
-    quotes = with_label(all_quotes(tables))
-    store = MemberStore(tables.spark, f"{folder}/members")
-    if not resume:
-        holdouts = fold_holdouts(quotes, folds, "assemblies", seed)
-        store.write(_first_level(matrices(quotes), members, holdouts))
-
-    names = [name for group in members for name in group]
-    fold = F.when(F.isnotnull(LABEL), splits.group_folds(ASSEMBLY, folds, seed=seed))
-    stacked = quotes.where(_STACKED).select("id", LABEL, fold.alias("fold"))
-    inputs = stacked.join(side_by_side(store.read(names), names), "id")
-    rows = store_matrix(pack_dense(inputs, names, keep=names))
-    model = replace(kernel, seed=seed).fit(labelled(rows))
-    prices = with_prices(rows, model, LOG)
+    """Price quotes from the members of the store's latest run, and write the price list."""
+    stored = side_by_side({store: store.last_run()})
+    rows = complete_members(stored, tables)
+    prices = with_prices(rows, kernel.fit(labelled(rows)), LOG)
     write_submission(prices, folder)
-    return prices.select("id", "fold", F.array(*names).alias(MEMBERS), "cost")
+    return prices.select("id", "fold", F.array(*stored.columns).alias(MEMBERS), "cost")
 
 
-def complete_members(stored: DataFrame, tables: InputTables) -> DataFrame:
+def complete_members(stored: Members, tables: InputTables) -> DataFrame:
     """Return a stored matrix of the quotes that have every member, with their labels if any."""
-    names = stored.columns[1:]
     labels = with_label(labelled_quotes(tables)).select("id", LABEL)
-    return store_matrix(pack_dense(stored.dropna().join(labels, "id", "left"), names, keep=names))
+    complete = stored.rows.dropna(subset=stored.columns).join(labels, "id", "left")
+    return store_matrix(pack_dense(complete, stored.columns, keep=stored.columns))
 
 
 @job()
 def kernel_meta_regression(
-    spark: SparkSession, input_dir: str, *, kernel: KernelRegression = _KERNEL, seed: int = 0
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    kernel: KernelRegression = _KERNEL,
+    stores: Sequence[str] = (),
+    seed: int = 0,
 ) -> DataFrame:
     """Stack the stored forest predictions by kernel regression, beside their plain mean."""
     tables = InputTables(spark, input_dir)
-    rows = complete_members(stored_members(tables, ["meta_forest"]), tables)
+    stored = stored_members(tables, ["meta_forest"], stores)
+    rows = complete_members(stored, tables)
     priced = with_prices(rows, replace(kernel, seed=seed).fit(labelled(rows)), LOG)
-    return priced.select("id", blends.mean(FOREST_MEMBERS).alias("member_mean"), "cost")
+    return priced.select("id", blends.mean(stored.columns).alias("member_mean"), "cost")
 
 
 @job(trees=presets.TUNED_STACKER, validated=replace(presets.TUNED_STACKER, rounds=500), folds=10)
@@ -221,6 +220,7 @@ def stored_stack_submission(
     validated: BoostedTrees = _QUICK_STACKER,
     seeds: int = 2,
     folds: int = 2,
+    stores: Sequence[str] = (),
     seed: int = 0,
 ) -> DataFrame:
     """Price quotes with boosted trees over all stored predictions, refitting no first level.
@@ -229,23 +229,87 @@ def stored_stack_submission(
     of the `validated` settings over consecutive folds.
     """
     tables = InputTables(spark, input_dir)
-    stored = stored_members(tables)
-    rows, n_stored = together(spark, lambda: complete_members(stored, tables), stored.count)
-    report("stored quotes", incomplete=n_stored - rows.count())
-
-    holdouts = fold_holdouts(labelled(rows), folds)
-    predictions, [trial] = together(
-        spark,
-        lambda: bagged_predictions(rows, reseeded(trees, seeds, seed)),
-        lambda: run_trials(labelled(rows), [replace(validated, seed=seed)], holdouts),
+    rows = _reported_complete(stored_members(tables, stores=stores), tables)
+    stackers, holdouts = reseeded(trees, seeds, seed), fold_holdouts(labelled(rows), folds)
+    prices = _boosted_level(rows, stackers, replace(validated, seed=seed), holdouts)
+    write_submission(prices, output_folder(spark, output_dir))
+    return prices.select("id", "predictions", "cost", "cv_rmsle")
+
+
+@job(
+    **_TUNED_BOOSTERS,
+    **_TUNED_FORESTS,
+    trees=presets.TUNED_STACKER,
+    boosted_seeds=10,
+    forest_seeds=5,
+    folds=10,
+)
+def chained_stack_submission(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    one_hot: BoostedTrees = presets.QUICK_BOOSTED,
+    label: BoostedTrees = presets.QUICK_BOOSTED,
+    forest: RandomForest = presets.QUICK_FOREST,
+    extra: ExtraTrees = presets.QUICK_EXTRA_TREES,
+    trees: BoostedTrees = _QUICK_STACKER,
+    boosted_seeds: int = 1,
+    forest_seeds: int = 1,
+    seeds: int = 2,
+    folds: int = 2,
+    resume: bool = False,
+    stores: Sequence[str] = (),
+    seed: int = 0,
+) -> DataFrame:
+    """Save boosted and forest predictions in two stores, then stack both by boosted trees.
+
+    The stores are `boosted/members` and `forest/members`, made on the same folds of assemblies.
+    With `resume` only the last step runs, on those stores; with `stores`, on any others. It keeps
+    the saved members and folds, and reports the stacker's error on each of those folds.
+    """
+    tables, folder = InputTables(spark, input_dir), output_folder(spark, output_dir)
+    boosted, forests = (MemberStore(spark, f"{folder}/{it}/members") for it in ("boosted", "forest"))
+    if not (resume or stores):
+        holdouts = _assembly_folds(folds, seed)
+        _save_boosted_level(tables, boosted, (one_hot, label), holdouts, boosted_seeds, seed)
+        _save_forest_level(tables, forests, (forest, extra), holdouts, forest_seeds, seed)
+
+    if stores:
+        stored = stored_members(tables, stores=stores)
+    else:
+        stored = side_by_side({store: store.last_run() for store in (boosted, forests)})
+    rows, stackers = _reported_complete(stored, tables), reseeded(trees, seeds, seed)
+    saved_folds = sorted(rows.agg(F.collect_set("fold")).first()[0])
+    if len(saved_folds) > 1:
+        holdouts = [F.col("fold").eqNullSafe(fold) for fold in saved_folds]
+    else:
+        holdouts = fold_holdouts(labelled(rows), folds)
+    prices = _boosted_level(rows, stackers, stackers[0], holdouts)
+    write_submission(prices, folder)
+
+    names, columns = zip(*sorted(zip(stored.names, stored.columns, strict=True)), strict=True)
+    members = F.lit(list(names)).alias("member_names"), F.array(*columns).alias(MEMBERS)
+    return prices.select("id", "fold", *members, "predictions", "cost")
+
+
+def _reported_complete(stored: Members, tables: InputTables) -> DataFrame:
+    rows, total = together(tables.spark, lambda: complete_members(stored, tables), stored.rows.count)
+    report("stored quotes", incomplete=total - rows.count())
+    return rows
+
+
+def _boosted_level(
+    rows: DataFrame, stackers: Sequence[Learner], validated: Learner, holdouts: Sequence[Column]
+) -> DataFrame:
+    """Add the stackers' `predictions`, their mean `cost`, and the `cv_rmsle` of `validated`."""
+    models, [trial] = together(
+        rows.sparkSession,
+        lambda: fit_each(labelled(rows), stackers),
+        lambda: run_trials(labelled(rows), [validated], holdouts),
     )
     for fold, score in enumerate(trial.scores):
         report("fold", fold=fold, rmsle=score.rmse)
-    prices = predictions.select(
-        "id",
-        F.col(MEMBERS).alias("predictions"),
-        blends.bag_in_price_space(blends.elements(MEMBERS, seeds)).alias("cost"),
-        F.lit(trial.mean).alias("cv_rmsle"),
-    )
-    write_submission(prices, output_folder(spark, output_dir))
-    return prices
+    cost = blends.bag_in_price_space(blends.elements("predictions", len(models)))
+    predicted = with_members(rows, models, "predictions")
+    return predicted.withColumns({"cost": cost, "cv_rmsle": F.lit(trial.mean)})

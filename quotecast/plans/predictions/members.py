@@ -1,4 +1,10 @@
-"""Storing, scoring and averaging first-level predictions, which are all of ln(1 + cost)."""
+"""Storing, scoring and averaging first-level predictions, which are all of ln(1 + cost).
+
+A job that takes `stores` reads the member stores in those folders, with whatever members they hold,
+in place of the delivered tables `meta_boosted` and `meta_forest`.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +20,7 @@ from quotecast.operators.reshaping import cells
 from quotecast.plans.components import weighed_bills
 from quotecast.plans.quotes import all_quotes, labelled_quotes, with_label
 from quotecast.plans.star import CARRIED
-from quotecast.plans.stored_members import ALL_MEMBERS, stored_members
+from quotecast.plans.stored_members import ALL_MEMBERS, merge_members, stored_members
 from quotecast.registry import job
 from quotecast.sources.schemas import ASSEMBLY, BOOSTED_MEMBERS
 from quotecast.sources.stores import MemberStore
@@ -44,7 +50,7 @@ def meta_feature_store(
     tables = InputTables(spark, input_dir)
     store = MemberStore(spark, f"{output_folder(spark, output_dir)}/members")
     for name in deliveries:
-        store.write(stored_members(tables, [name]).unpivot("id", None, "member", "prediction"))
+        store.write(merge_members([tables[name]]).unpivot("id", None, "member", "prediction"))
     return store.read(members)
 
 
@@ -59,48 +65,49 @@ def merge_meta_features(spark: SparkSession, input_dir: str) -> DataFrame:
     raw = suppliers.apply(raw, ["supplier"], name="{column}").withColumns(volumes(["volume"]))
 
     complete = F.expr(" AND ".join(f"{member} IS NOT NULL" for member in ALL_MEMBERS))
-    merged = raw.join(stored_members(tables), "id", "left")
+    merged = raw.join(stored_members(tables).rows, "id", "left")
     return merged.select("id", "label", *ALL_MEMBERS, complete.alias("complete"), *STACKER_FEATURES)
 
 
 @job()
-def bag_members(spark: SparkSession, input_dir: str) -> DataFrame:
+def bag_members(spark: SparkSession, input_dir: str, *, stores: Sequence[str] = ()) -> DataFrame:
     """Average each quote's stored boosted predictions into a price in three ways.
 
     `cost_log` averages in log space, `cost_price` in price space, and `cost_late_clamp` in log
     space with negative members left as they are.
     """
-    stored = stored_members(InputTables(spark, input_dir), ["meta_boosted"])
-    return stored.select(
+    stored = stored_members(InputTables(spark, input_dir), ["meta_boosted"], stores)
+    return stored.rows.select(
         "id",
-        blends.member_count(BOOSTED_MEMBERS).alias("n_members"),
-        blends.bag_in_log_space(BOOSTED_MEMBERS).alias("cost_log"),
-        blends.bag_in_price_space(BOOSTED_MEMBERS).alias("cost_price"),
-        blends.bag_with_late_clamp(BOOSTED_MEMBERS).alias("cost_late_clamp"),
+        blends.member_count(stored.columns).alias("n_members"),
+        blends.bag_in_log_space(stored.columns).alias("cost_log"),
+        blends.bag_in_price_space(stored.columns).alias("cost_price"),
+        blends.bag_with_late_clamp(stored.columns).alias("cost_late_clamp"),
     )
 
 
 @job()
-def blend_means(spark: SparkSession, input_dir: str) -> DataFrame:
+def blend_means(spark: SparkSession, input_dir: str, *, stores: Sequence[str] = ()) -> DataFrame:
     """Blend each quote's predictions by median and by arithmetic, geometric and harmonic mean."""
-    stored = stored_members(InputTables(spark, input_dir))
-    blended = {"n_members": blends.member_count(ALL_MEMBERS), **blends.blended_prices(ALL_MEMBERS)}
-    return stored.withColumns(blended).select("id", *blended)
+    stored = stored_members(InputTables(spark, input_dir), stores=stores)
+    members = stored.columns
+    blended = {"n_members": blends.member_count(members), **blends.blended_prices(members)}
+    return stored.rows.withColumns(blended).select("id", *blended)
 
 
 @job()
-def member_rmsle(spark: SparkSession, input_dir: str) -> DataFrame:
+def member_rmsle(spark: SparkSession, input_dir: str, *, stores: Sequence[str] = ()) -> DataFrame:
     """Score every stored member, and their `mean`, against the labelled quotes."""
     tables = InputTables(spark, input_dir)
+    stored = stored_members(tables, stores=stores)
     labels = with_label(labelled_quotes(tables)).select("id", "label")
-    rows = stored_members(tables).join(labels, "id")
-    rows = rows.withColumn("mean", blends.mean(ALL_MEMBERS))
+    rows = stored.rows.join(labels, "id").withColumn("mean", blends.mean(stored.columns))
     scores = [
         F.struct(
-            F.lit(member).alias("member"),
-            F.count(member).alias("n_quotes"),
-            rmse(F.col(member), F.col("label")).alias("rmsle"),
+            F.lit(name).alias("member"),
+            F.count(column).alias("n_quotes"),
+            rmse(F.col(column), F.col("label")).alias("rmsle"),
         )
-        for member in (*ALL_MEMBERS, "mean")
+        for name, column in [*zip(stored.names, stored.columns, strict=True), ("mean", "mean")]
     ]
     return rows.select(F.inline(F.array(*scores)))

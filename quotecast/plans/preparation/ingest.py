@@ -71,9 +71,10 @@ def csv_quote_ingest(
     """Load delivered quote files into typed rows, setting bad lines aside.
 
     The lines come from the table `csv_inbox`, or else from the input folder's CSV files. Each is
-    returned with the first status that applies: `bad_width`, `bad_date`, `bad_number`, `no_key`
-    or `ok`. The accepted rows are written to `train_quotes` and `test_quotes`, and the others with
-    their text to `rejected_lines`. A rerun replaces all three, so no row is added twice.
+    returned with the first status that applies: `bad_width` (broken quoting too), `bad_date`,
+    `bad_number`, `no_key` or `ok`. The accepted rows are written to `train_quotes` and
+    `test_quotes`, and the others with their text to `rejected_lines`. A rerun replaces all three,
+    so no row is added twice. `extend_quote_tables` makes input tables of the accepted rows.
     """
     folder = output_folder(spark, output_dir)
     counts = Observation()

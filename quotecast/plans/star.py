@@ -1,7 +1,7 @@
 """Quotes and their assemblies, prepared apart and joined last."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,11 +28,13 @@ class Star:
     """`quotes`, and `assemblies` with exactly one row for every assembly among them.
 
     Most features describe the assembly. Deriving them once per assembly is several times less
-    work than once per quote, and no key is hot there. Only `joined` meets the skew.
+    work than once per quote, and no key is hot there. Only `joined` meets the skew, and it finds
+    the hot assemblies in `counts`, their numbers of quotes, if those are stored.
     """
 
     quotes: DataFrame
     assemblies: DataFrame
+    counts: DataFrame | None = None
 
     @classmethod
     def of(cls, quotes: DataFrame, *dimensions: DataFrame) -> "Star":
@@ -57,7 +59,7 @@ class Star:
 
     def each(self, step: Callable[[DataFrame, str], DataFrame]) -> "Star":
         """Apply `step(side, name of its unique key)` to both sides."""
-        return Star(step(self.quotes, "id"), step(self.assemblies, ASSEMBLY))
+        return Star(step(self.quotes, "id"), step(self.assemblies, ASSEMBLY), self.counts)
 
     def drop(self, *columns: str) -> "Star":
         """Drop the columns from whichever side has them."""
@@ -71,11 +73,13 @@ class Star:
 
     def stored(self) -> "Star":
         """Compute the assemblies once, as fitting an encoder and applying it both read them."""
-        return Star(self.quotes, materialize(self.assemblies))
+        assemblies = materialize(self.assemblies)
+        return Star(self.quotes, assemblies, assemblies.select(ASSEMBLY, QUOTE_COUNT))
 
     def with_assembly_code(self) -> "Star":
         """Add the assembly's rank in sorted order; close ids often mean similar tubes."""
-        return Star(self.quotes, number_rows(self.assemblies, [ASSEMBLY], into=f"code_{ASSEMBLY}"))
+        coded = number_rows(self.assemblies, [ASSEMBLY], into=f"code_{ASSEMBLY}")
+        return replace(self, assemblies=coded)
 
     def category_cells(self) -> DataFrame:
         """Return the values of all text features, for encoders that need no quote counts."""
@@ -99,4 +103,4 @@ class Star:
 
     def joined(self) -> DataFrame:
         """Return one row per quote with the columns of its assembly."""
-        return lookup(self.quotes, self.assemblies, on=ASSEMBLY, spread=True)
+        return lookup(*self.sides, on=ASSEMBLY, spread=True, key_counts=self.counts)

@@ -1,12 +1,14 @@
-"""First-level predictions that outside models delivered as wide tables."""
+"""First-level predictions side by side, from delivered wide tables or from member stores."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotecast.operators.reshaping import stack
 from quotecast.sources.schemas import BOOSTED_MEMBERS, FOREST_MEMBERS
+from quotecast.sources.stores import IncompleteTableError, MemberStore
 from quotecast.sources.tables import InputTables
 
 MEMBER_TABLES = ("meta_forest", "meta_boosted")
@@ -25,6 +27,42 @@ def merge_members(deliveries: Sequence[DataFrame]) -> DataFrame:
     return rows.groupBy(quote).agg(*(F.max(member).alias(member) for member in members))
 
 
-def stored_members(tables: InputTables, names: Sequence[str] = MEMBER_TABLES) -> DataFrame:
-    """Merge the named tables of stored predictions."""
-    return merge_members([tables[name] for name in names])
+@dataclass(frozen=True)
+class Members:
+    """One row per quote `id`, in which `columns` hold the members `names`, and `fold` its fold."""
+
+    rows: DataFrame
+    names: Sequence[str]
+    columns: Sequence[str]
+
+
+def stored_members(
+    tables: InputTables, delivered: Sequence[str] = MEMBER_TABLES, stores: Sequence[str] = ()
+) -> Members:
+    """Merge the member stores in the folders `stores` or, without any, the `delivered` tables."""
+    if stores:
+        folders = [stores] if isinstance(stores, str) else stores
+        opened = (MemberStore(tables.spark, folder) for folder in folders)
+        return side_by_side({store: store.members() for store in opened})
+    rows = merge_members([tables[name] for name in delivered])
+    names = rows.columns[1:]
+    return Members(rows.withColumn("fold", F.lit(None).cast("int")), names, names)
+
+
+def side_by_side(members: Mapping[MemberStore, Sequence[str]]) -> Members:
+    """Merge the given members of each store in one aggregate.
+
+    A name that an earlier store has too gets `@` and its store's number added. A quote's fold is
+    the one saved with the first member that has any.
+    """
+    names, parts = [], []
+    for number, (store, own) in enumerate(members.items(), 1):
+        if not own:
+            raise IncompleteTableError(f"no predictions are saved at {store.path}")
+        place = F.array_position(F.lit(list(own)), F.col("member")) + len(names) - 1
+        parts.append(store.rows(own).withColumn("place", place))
+        names += [f"{name}@{number}" if name in names else name for name in own]
+    columns = [f"member_{place}" for place in range(len(names))]
+    values = (f"max(if(place = {at}, prediction, null)) AS {it}" for at, it in enumerate(columns))
+    fold = "min_by(fold, nvl2(fold, place, null)) AS fold"
+    return Members(stack(parts).groupBy("id").agg(*map(F.expr, [*values, fold])), names, columns)

@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotecast import filesystem
-from quotecast.operators.matrix import vector_schema
+from quotecast.operators.matrix import (
+    feature_table,
+    has_names_table,
+    vector_schema,
+    with_names_table,
+)
 from quotecast.sources.stores import load_table, save_table
 
 _SET = "set_name"
@@ -18,8 +23,10 @@ def checkpointed_features(
     """Return the features saved at `path`; with `rebuild`, first replace them by `build()`.
 
     Train rows (negative `id`) and test rows are two partitions of one write, so they are complete
-    together or not at all. Without `rebuild`, `build` is not called and no source is read.
+    together or not at all. Without `rebuild`, `build` is not called and no source is read. The
+    names of a wide matrix are saved last, in the same folder.
     """
+    names = f"{path}/_meta/feature_names"
     if rebuild:
         features, set_name = build(), F.when(F.col("id") < 0, "train").otherwise("test")
         save_table(features.withColumn(_SET, set_name), path, [_SET])
@@ -27,5 +34,11 @@ def checkpointed_features(
         if not filesystem.exists(spark, train):
             # Without rows a partitioned write leaves no file, and so no schema to reload.
             features.limit(0).write.parquet(train)
+        if has_names_table(features):
+            save_table(feature_table(features), names)
     schema = vector_schema(load_table(spark, path).schema)
-    return spark.read.schema(schema).parquet(path).drop(_SET)
+    saved = spark.read.schema(schema).parquet(path).drop(_SET)
+    if not has_names_table(saved):
+        return saved
+    load_table(spark, names)
+    return with_names_table(saved, names)

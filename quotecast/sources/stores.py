@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from quotecast import filesystem
+from quotecast.workspace import small_table
 
 
 class IncompleteTableError(FileNotFoundError):
@@ -39,7 +41,10 @@ def load_table(spark: SparkSession, path: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class MemberStore:
-    """First-level predictions (`id`, `member`, `prediction`), one folder per ensemble member."""
+    """First-level predictions, in one folder per ensemble member.
+
+    A row is (`id`, `member`, `prediction`) and, if the prediction was made out of fold, its `fold`.
+    """
 
     spark: SparkSession
     path: str
@@ -49,16 +54,39 @@ class MemberStore:
 
         Nulls are stored too, so that a member without any prediction still replaces its old rows.
         """
-        writer = predictions.select("id", "prediction", "member").write.partitionBy("member")
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        fold = F.col("fold") if "fold" in predictions.columns else F.lit(None)
+        rows = predictions.select("id", "prediction", fold.cast("int").alias("fold"), "member")
+        writer = rows.write.partitionBy("member").mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
+
+    def write_run(self, predictions: DataFrame, members: Sequence[str]) -> None:
+        """Write the predictions of a first level, and then the list of its members."""
+        self.write(predictions)
+        roster = small_table(self.spark, [(list(members),)], "members array<string>")
+        save_table(roster, self._roster)
+
+    def last_run(self) -> list[str]:
+        """Return the members, in their order, that the latest `write_run` saved."""
+        return load_table(self.spark, self._roster).first().members
+
+    def members(self) -> list[str]:
+        """Return the names of all members, sorted by code point."""
+        folders = filesystem.matching_names(self.spark, f"{self.path}/member=*")
+        return sorted(unquote(folder.removeprefix("member=")) for folder in folders)
 
     def read(self, members: Sequence[str] | None = None) -> DataFrame:
         """Return the non-null predictions of `members`, or of all. Other folders are not read."""
-        for member in members or ():
-            if not filesystem.exists(self.spark, f"{self.path}/member={member}"):
-                raise IncompleteTableError(f"the store at {self.path} has no member {member}")
-        schema = "id bigint, prediction double, member string"
+        known = self.rows(members).where(F.isnotnull("prediction"))
+        return known.select("id", "member", "prediction")
+
+    def rows(self, members: Sequence[str] | None = None) -> DataFrame:
+        """Return all that is stored of `members`, or of all, with folds and null predictions."""
+        if missing := set(members or ()) - set(self.members()):
+            raise IncompleteTableError(f"the store at {self.path} has no member {min(missing)}")
+        schema = "id bigint, prediction double, fold int, member string"
         stored = self.spark.read.schema(schema).parquet(self.path)
-        if members is not None:
-            stored = stored.where(F.col("member").isin(*members))
-        return stored.where(F.isnotnull("prediction")).select("id", "member", "prediction")
+        return stored if members is None else stored.where(F.col("member").isin(*members))
+
+    @property
+    def _roster(self) -> str:
+        return f"{self.path}/_meta/last_run"

@@ -7,7 +7,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from quotecast.learning import neural, search
+from quotecast.concurrency import in_parallel
+from quotecast.learning import base, neural, search
 from quotecast.learning.base import Learner
 from quotecast.learning.category_mean import CategoryMean
 from quotecast.learning.ensembles import out_of_fold_predictions
@@ -17,9 +18,12 @@ from quotecast.learning.partition_sums import sum_over_partitions
 from quotecast.learning.trees import BoostedTrees, ExtraTrees, RandomForest
 from quotecast.learning.validation import learning_curve, measure, run_trials
 from quotecast.operators.matrix import pack_dense, store_matrix
-from quotecast.plans.modelling import evaluation, inspection, single_models, tuning
+from quotecast.plans.modelling import evaluation, inspection, presets, single_models, tuning
+from quotecast.plans.modelling.steps import assembly_holdout
+from quotecast.sources.schemas import TABLES
+from quotecast.sources.tables import InputTables
 from quotecast.statements import statements
-from tests.helpers import as_pandas, duck, read_rows, write_tables
+from tests.helpers import as_pandas, assert_same_rows, duck, read_rows, write_tables
 
 BASIC = ["quantity", "min_order_quantity", "diameter", "length", "num_bends"]
 BOOSTED = BoostedTrees(rounds=4, rate=0.8, depth=4, row_share=0.7, feature_share=0.8)
@@ -84,12 +88,48 @@ def test_impossible_tree_settings_are_refused():
 
 def test_importances_keep_their_names_when_rare_features_are_left_out(curved):
     model = replace(BOOSTED, min_leaf=5).fit(curved)
-    shares, splits = model.importances(), dict(model.split_counts().collect())
+    shares, splits = dict(model.importances().collect()), dict(model.split_counts().collect())
+    assert model.offered.positions == [1, 2, 3]
+    shares.setdefault("noise", 0)
     assert sorted(shares, key=shares.get) == ["noise", "b", "a"]
     assert min(splits["a"], splits["b"]) > splits.get("noise", 0)
     assert 2 * sum(splits.values()) + BOOSTED.rounds == model.ensemble.totalNumNodes
 
 
+@pytest.mark.parametrize(
+    "learner", [presets.QUICK_BOOSTED, presets.QUICK_FOREST, presets.QUICK_EXTRA_TREES], ids=type
+)
+def test_trees_split_on_a_decisive_category_of_one_row_in_two_hundred(spark, learner):
+    rows = spark.range(6000).selectExpr(
+        "id", "int(id % 200 = 0) AS rare", "id % 7 AS usual", "30d * rare + usual / 10 AS label"
+    )
+    model = learner.fit(store_matrix(pack_dense(rows, ["usual", "rare"])))
+    assert dict(model.importances().collect())["rare"] > 0.5
+
+
+@pytest.mark.parametrize(("rule", "share"), [("all", 1), ("sqrt", 0.1), ("log2", 0.07), (0.3, 0.3)])
+def test_the_leaf_minimum_and_feature_rule_are_used_as_stated(spark, rule, share):
+    names = [f"x{number}" for number in range(100)]
+    values = (f"{'id' if number < 50 else 0} AS {name}" for number, name in enumerate(names))
+    rows = store_matrix(pack_dense(spark.range(900).selectExpr("id", "1d AS label", *values), names))
+    fitted = replace(presets.QUICK_FOREST, min_leaf=3, feature_share=rule).fit(rows).ensemble
+    assert fitted.getMinInstancesPerNode() == 3
+    assert float(fitted.getFeatureSubsetStrategy()) == share
+
+
+def test_trees_are_as_good_on_eight_partitions_as_on_one(curved, monkeypatch):
+    [alone] = run_trials(curved, [BOOSTED], [F.expr("id % 4 = 0")])
+    monkeypatch.setattr(base, "_MIN_TASK_ROWS", 100)
+    [apart] = run_trials(curved, [BOOSTED], [F.expr("id % 4 = 0")])
+    assert apart.mean != alone.mean and apart.mean < 1.25 * alone.mean
+
+
+def test_averaged_networks_come_close_to_one_trained_alone(curved):
+    learners = [NETWORK, replace(NETWORK, copies=1, legs=1)]
+    averaged, alone = run_trials(curved, learners, [F.expr("id % 4 = 0")])
+    assert NETWORK.copies == 4 and averaged.mean < 1.25 * alone.mean
+
+
 def test_a_rate_of_one_takes_the_whole_step(spark):
     rows = spark.range(400).selectExpr(
         "id", "id % 2 AS a", "id DIV 200 AS b", "4d * a + b AS label"
@@ -261,14 +301,49 @@ def test_smoothing_grid_search(spark, folder):
         )
 
 
-def test_held_out_costs_never_reach_the_model(spark, sample_dir, tmp_path):
-    before = as_pandas(evaluation.boosted_trees_holdout(spark, sample_dir)).set_index("row_no")
-    names = ("train_set", "tube", "bill_of_materials", "tube_end_form", "comp_families")
-    tables = {name: read_rows(sample_dir, name) for name in names}
-    for row in tables["train_set"]:
-        if row["row_no"] in before.index:
-            row["cost"] = 1000.0
-    changed = write_tables(tmp_path, **tables)
-    after = as_pandas(evaluation.boosted_trees_holdout(spark, changed)).set_index("row_no")
-    assert after.cost.sort_index().equals(before.cost.sort_index())
-    assert after.rmsle.min() > 3
+def with_other_costs(sample_dir, folder, row_numbers):
+    """Copy the sample tables, with a cost of 1000 for the given priced quotes."""
+    for name in TABLES.keys() - {"train_set"}:
+        (folder / f"{name}.parquet").symlink_to(f"{sample_dir}/{name}.parquet")
+    quotes = read_rows(sample_dir, "train_set")
+    changed = [row | {"cost": 1000.0} if row["row_no"] in row_numbers else row for row in quotes]
+    return write_tables(folder, train_set=changed)
+
+
+@pytest.fixture(scope="module")
+def other_holdout_costs(spark, sample_dir, tmp_path_factory):
+    held_out = assembly_holdout(InputTables(spark, sample_dir), seed=0).where("held_out")
+    row_numbers = {-row.id for row in held_out.collect()}
+    return with_other_costs(sample_dir, tmp_path_factory.mktemp("changed"), row_numbers)
+
+
+TWO_ROUNDS = replace(BOOSTED, rounds=2, depth=3)
+
+
+@pytest.mark.parametrize(
+    ("job", "error", "settings"),
+    [
+        (evaluation.boosted_trees_holdout, "rmsle", {}),
+        (evaluation.power_label_holdout, "rmsle", {"trees": TWO_ROUNDS}),
+        (evaluation.random_forest_holdout, "rmsle", {}),
+        (evaluation.extra_trees_holdout, "rmsle", {}),
+        (evaluation.feature_set_comparison, "rmsle", {"one_hot": TWO_ROUNDS, "label": TWO_ROUNDS}),
+        (evaluation.mean_encoded_learning_curve, "holdout_rmsle", {"trees": TWO_ROUNDS}),
+        (evaluation.neural_learning_curve, "holdout_loss", {}),
+    ],
+)
+def test_held_out_costs_never_reach_the_model(
+    spark, sample_dir, other_holdout_costs, job, error, settings
+):
+    before, after = in_parallel(
+        spark, lambda it: job(spark, it, **settings).toArrow(), [sample_dir, other_holdout_costs]
+    )
+    assert_same_rows(after.drop_columns(error), before.drop_columns(error))
+    assert min(after[error].to_pylist()) > 3
+
+
+def test_held_out_costs_never_reach_the_linear_model(spark, sample_dir, tmp_path):
+    before = single_models.linear_submission(spark, sample_dir).toArrow()
+    row_numbers = {-row["id"] for row in before.to_pylist() if row["held_out"]}
+    changed = with_other_costs(sample_dir, tmp_path, row_numbers)
+    assert_same_rows(single_models.linear_submission(spark, changed).toArrow(), before)

@@ -1,17 +1,22 @@
 """Packing feature matrices, and the features that each view offers."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from quotecast.operators import matrix
 from quotecast.operators.slots import Slots, total_quantity
+from quotecast.plans.features import tables as feature_jobs
 from quotecast.plans.features import views
-from quotecast.plans.features.tables import quote_features_cost_stats
 from quotecast.plans.quotes import all_quotes, with_label
+from quotecast.sources.feature_tables import checkpointed_features
+from quotecast.sources.schemas import TABLES
 from quotecast.sources.tables import InputTables
 from quotecast.statements import statements
 from quotecast.workspace import small_table
 from tests.helpers import as_pandas, assert_same_rows, duck
 
+MANY_LEVELS = 200_001
+
 
 @pytest.fixture(scope="module")
 def rows(spark):
@@ -28,6 +33,12 @@ def layout(rows):
     return matrix.fit_layout([rows], numeric=["size"], one_hot=["kind"], multi_hot=[parts])
 
 
+def names_of(frame):
+    positions, names = zip(*sorted(matrix.feature_table(frame).collect()), strict=True)
+    assert positions == tuple(range(matrix.matrix_width(frame)))
+    return list(names)
+
+
 def vectors(frame):
     return [row.features.toArray().tolist() for row in frame.orderBy("id").collect()]
 
@@ -36,7 +47,7 @@ def test_sparse_and_dense_forms_agree(rows, layout):
     stored = matrix.store_matrix(layout.pack(layout.index(rows)))
     dense = matrix.to_dense(stored)
     assert vectors(stored) == vectors(dense) == [[2.5, 0, 1, 4, 1], [0, 1, 0, 3, 0], [0] * 5]
-    assert matrix.feature_names(stored) == ["size", "kind_a", "kind_b", "part_x", "part_y"]
+    assert names_of(stored) == ["size", "kind_a", "kind_b", "part_x", "part_y"]
     assert sorted(matrix.matrix_cells(dense).collect()) == sorted(
         matrix.matrix_cells(stored).collect()
     )
@@ -48,25 +59,60 @@ def test_features_can_be_chosen_in_any_order(rows, layout):
     assert vectors(matrix.to_dense(stored)) == [[1, 1, 2.5, 4], [0, 0, 0, 3], [0] * 4]
 
 
+def test_saved_features_take_their_names_along(spark, rows, layout, tmp_path):
+    path = str(tmp_path / "features")
+    checkpointed_features(spark, path, lambda: layout.pack(layout.index(rows)), rebuild=True)
+    reloaded = checkpointed_features(spark, path, None, rebuild=False)
+    assert names_of(reloaded) == ["size", "kind_a", "kind_b", "part_x", "part_y"]
+    assert all(path in file for file in matrix.feature_table(reloaded).inputFiles())
+
+
 def test_unseen_levels_are_all_zeros(rows, layout):
     unseen = rows.replace({"a": "new", "x": "new"})
     assert vectors(matrix.store_matrix(layout.pack(layout.index(unseen))))[1] == [0] * 5
 
 
-def test_too_many_levels_are_refused(spark, monkeypatch):
-    monkeypatch.setattr(matrix, "MAX_LEVELS", 10)
-    with pytest.raises(ValueError, match="ordinal codes"):
-        matrix.fit_layout(
-            [spark.range(11).selectExpr("string(id) AS x")], numeric=[], one_hot=["x"]
+def test_names_are_chosen_by_rule(spark):
+    rows = small_table(
+        spark, [(1, 1, "b", "Y"), (2, 2, "B", "Y")], "id int, wall int, end string, end_1 string"
+    )
+    offered = matrix.fit_layout([rows], numeric=["wall"], one_hot=["end", "end_1"])
+    chosen = offered.select(["wall", matrix.Prefix("end", ("end_1",)), matrix.Prefix("end")])
+    assert names_of(chosen.pack(chosen.index(rows))) == ["wall", "end_B", "end_b", "end_1_Y"]
+    with pytest.raises(ValueError, match="no feature"):
+        offered.select(["length"])
+
+
+@pytest.fixture(scope="module")
+def many_levels_dir(sample_dir, tmp_path_factory):
+    """The sample tables, and a test set in which each of MANY_LEVELS quotes has its own supplier."""
+    folder = tmp_path_factory.mktemp("levels")
+    for name in TABLES.keys() - {"test_set"}:
+        (folder / f"{name}.parquet").symlink_to(f"{sample_dir}/{name}.parquet")
+    quotes = f"""
+        SELECT n AS id, 'N' || n AS supplier, tube_assembly_id
+        FROM range(1, {MANY_LEVELS} + 1) AS numbers(n), (
+            SELECT min(tube_assembly_id) AS tube_assembly_id FROM test_set
+            WHERE id IN (SELECT id FROM ({statements()["join_star_inner"]}))
         )
+    """
+    pq.write_table(duck(sample_dir, quotes), folder / "test_set.parquet")
+    return str(folder)
 
 
-def test_names_are_chosen_by_rule():
-    names = ["end_b", "end_1_Y", "wall", "end_B"]
-    rules = ["wall", matrix.Prefix("end", excluding=("end_1",)), matrix.Prefix("end")]
-    assert matrix.choose_names(names, rules) == ["wall", "end_B", "end_b", "end_1_Y"]
-    with pytest.raises(ValueError, match="no feature"):
-        matrix.choose_names(names, ["length"])
+@pytest.mark.parametrize(
+    "job",
+    [
+        feature_jobs.quote_features_one_hot,
+        feature_jobs.quote_features_master_list,
+        feature_jobs.quote_features_per_slot,
+        feature_jobs.feature_matrix_by_prefix,
+    ],
+)
+def test_a_matrix_may_have_any_number_of_levels(spark, many_levels_dir, job):
+    found = job(spark, many_levels_dir).where("id > 0 AND startswith(feature, 'supplier_')")
+    counts = found.selectExpr("count(*)", "count_if(feature = 'supplier_N' || id)").first()
+    assert tuple(counts) == (MANY_LEVELS, MANY_LEVELS)
 
 
 @pytest.fixture(scope="module")
@@ -81,7 +127,7 @@ def assert_indicators(view, joined, *, drop_first):
     levels = {
         f"{name}_{level}" for name in texts for level in sorted(set(texts[name]))[drop_first:]
     }
-    names = set(matrix.feature_names(view))
+    names = set(names_of(view))
     assert {name for name in names if name.startswith(tuple(texts))} == levels
     assert not names & {"id", "cost", "label", "count_tube_assembly_id"}
 
@@ -115,7 +161,7 @@ def test_pruned_view(tables):
 
 def test_cost_statistics_view(tables):
     expected = duck(tables.folder, statements()["target_stats_encode"])
-    view = quote_features_cost_stats(tables.spark, tables.folder)
+    view = feature_jobs.quote_features_cost_stats(tables.spark, tables.folder)
     assert sum(column.startswith("sdev_") for column in view.columns) == 29
     assert_same_rows(view.select(expected.column_names).toArrow(), expected)
 
@@ -130,5 +176,5 @@ def test_ratios_replace_month_and_full_volume(tables):
     ratios = narrow.select("id", "dsq", "wtqty", "length_quant")
     assert_same_rows(ratios.toArrow(), duck(tables.folder, expected))
     for view in (views.dense_matrix(narrow), views.one_hot_view(star, with_ratios=True)):
-        names = set(matrix.feature_names(view))
+        names = set(names_of(view))
         assert "wtqty" in names and not names & {"month", "volume_full"}

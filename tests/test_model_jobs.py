@@ -10,8 +10,12 @@ import pandas as pd
 import pytest
 
 from quotecast.cli import all_jobs
+from quotecast.learning.trees import BoostedTrees
+from quotecast.plans.modelling import bagging
+from quotecast.sources.schemas import QUOTE_COLUMNS
 from quotecast.statements import statements
-from tests.helpers import as_pandas, duck
+from quotecast.workspace import materialize
+from tests.helpers import as_pandas, duck, read_rows, write_tables
 
 JOBS = all_jobs()
 
@@ -47,10 +51,13 @@ def relative_error(costs, quotes):
     return error(costs, quotes) / quotes.label.reindex(costs.index).std(ddof=0)
 
 
-def assert_prices(costs, quotes, bound, folder, ids=None):
-    """Check that the right quotes are priced well, and that the test quotes were written."""
+def assert_prices(costs, quotes, bound, folder, ids=None, *, by_features=True):
+    """Check that the right quotes are priced well and repeats alike, and what was written."""
     assert list(costs.index) == list(quotes.index if ids is None else ids)
     assert np.isfinite(costs).all()
+    if by_features:
+        repeats = costs.groupby([quotes[name] for name in QUOTE_COLUMNS], dropna=False)
+        assert repeats.size().max() > 1 and (repeats.max() - repeats.min()).max() < 1e-9
     assert relative_error(costs, quotes) <= bound
     assert_written(costs, folder)
 
@@ -86,8 +93,13 @@ def assert_assembly_holdout(rows, quotes, bound):
     assert relative_error(costs, quotes) <= bound
 
 
-def test_boosted_blend(run, quotes, tmp_path, reports):
+def test_boosted_blend(run, quotes, tmp_path, reports, monkeypatch):
+    scored = []
+    monkeypatch.setattr(bagging, "materialize", lambda it: scored.append(it) or materialize(it))
     rows = run("boosted_blend_submission", writes=True)
+    plan = scored[0]._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Exchange" not in plan
+
     members = members_of(rows)
     assert members.shape[1] == 4 and (members >= 0).all()
     with np.errstate(divide="ignore"):
@@ -218,15 +230,82 @@ def test_out_of_fold_members_from_overlapping_holdouts(run):
 def test_kernel_stacks_and_their_restart(run, quotes, tmp_path, name):
     rows = run(name, writes=True)
     stacked = quotes[quotes.label.notna() | (quotes.index > 0)]
-    assert_prices(rows.cost, quotes, 0.75, tmp_path / "prices", stacked.index)
+    assert_prices(rows.cost, quotes, 0.75, tmp_path / "prices", stacked.index, by_features=False)
     assert (members_of(rows) >= 0).all()
     assert set(rows.fold.dropna()) == {0, 1} and list(rows.fold.isna()) == list(rows.index > 0)
 
     saved = sorted((tmp_path / "members").rglob("*.parquet"))
     np.testing.assert_allclose(run(name, writes=True, resume=True).cost, rows.cost, rtol=1e-4)
+    resumed = run(name, writes=True, resume=True, seed=3, folds=5, seeds=2)
+    assert resumed.fold.equals(rows.fold) and (members_of(resumed) == members_of(rows)).all()
     assert sorted((tmp_path / "members").rglob("*.parquet")) == saved
 
 
+def test_chained_stack_and_its_last_step_alone(run, quotes, tmp_path, reports):
+    rows = run("chained_stack_submission", writes=True, seed=3)
+    stacked = quotes[quotes.label.notna() | (quotes.index > 0)]
+    assert_prices(rows.cost, quotes, 0.75, tmp_path / "prices", stacked.index, by_features=False)
+    assert set(rows.member_names.map(tuple)) == {("extra_1", "forest_1", "label_1", "onehot_1")}
+    np.testing.assert_allclose(rows.cost, np.expm1(members_of(rows, "predictions")).mean(axis=1))
+    assert [figures["fold"] for figures in reports("fold")] == [0, 1]
+    assert reports("stored quotes") == [{"incomplete": 0}]
+    for place, (store, member) in {0: ("forest", "extra_1"), 3: ("boosted", "onehot_1")}.items():
+        saved = pd.read_parquet(tmp_path / store / "members" / f"member={member}").sort_values("id")
+        np.testing.assert_array_equal(saved.prediction, members_of(rows)[:, place])
+        np.testing.assert_array_equal(saved.fold, rows.fold)
+
+    resumed = run("chained_stack_submission", writes=True, resume=True, folds=4, boosted_seeds=3)
+    assert resumed.fold.equals(rows.fold) and (members_of(resumed) == members_of(rows)).all()
+
+
+def test_stores_of_first_level_jobs_feed_all_later_jobs(run, spark, sample_dir, quotes, tmp_path):
+    stores = []
+    for name in ("oof_meta_features", "forest_stack_submission"):
+        JOBS[name].run(spark, sample_dir, str(tmp_path / name))
+        stores.append(str(tmp_path / name / "members"))
+    ids = quotes.index[quotes.label.notna() | (quotes.index > 0)]
+    rows = run("stored_stack_submission", writes=True, stores=stores)
+    assert_prices(rows.cost, quotes, 0.75, tmp_path / "prices", ids, by_features=False)
+    assert set(run("blend_means", stores=stores).n_members) == {4}
+    scores = run("member_rmsle", "member", stores=[stores[0], f"{stores[0]}/"])
+    assert list(scores.index) == ["label_1", "label_1@2", "mean", "onehot_1", "onehot_1@2"]
+
+
+def test_a_saved_model_prices_each_quote_on_its_own(run, spark, sample_dir, quotes, tmp_path, reports):
+    trees = BoostedTrees(rounds=8, rate=0.6, depth=5, min_leaf=8)
+    rows = run("saved_model_submission", writes=True, trees=trees)
+    assert_prices(rows.cost, quotes, 0.4, tmp_path / "prices")
+    assert set(zip(rows["rounds"], rows.depth, strict=True)) == {(8, 5)}
+    assert reports("trained")[0]["rmsle"] == pytest.approx(error(rows.cost, quotes))
+
+    names = ("tube", "bill_of_materials", "tube_end_form", "comp_families")
+    asked = [*read_rows(sample_dir, "test_set")[::7], {"id": 10**9, "tube_assembly_id": "new"}]
+    later = write_tables(
+        tmp_path / "later", test_set=asked, **{name: read_rows(sample_dir, name) for name in names}
+    )
+    priced = JOBS["price_with_saved_model"].run(spark, later, str(tmp_path))
+    costs = as_pandas(priced).set_index("id").cost.sort_index()
+    assert_written(costs, tmp_path / "prices")
+    assert costs.pop(10**9) >= 0 and costs.equals(rows.cost[costs.index])
+
+
+def test_ingested_quotes_are_priced_with_the_old_ones(run, sample_dir, quotes, tmp_path):
+    rows = run("ingested_quotes_submission", writes=True)
+    assert rows.index[rows.file_name.isna()].equals(quotes.index)
+    lines = duck(sample_dir, statements()["csv_quote_ingest"]).to_pandas().query("status == 'ok'")
+    lines = lines.sort_values(["file_name", "line_no"])
+    is_train = lines.file_name.str.startswith("train_set")
+    train = lines[is_train].assign(id=quotes.index.min() - 1 - np.arange(is_train.sum()))
+    test = lines[~is_train & (lines.id > 0) & ~lines.id.isin(quotes.index)].drop_duplicates("id")
+    expected = pd.concat([train, test]).sort_values("id")[["id", "file_name", "line_no"]]
+    added = rows.dropna(subset="file_name").reset_index()[expected.columns]
+    assert added.to_numpy().tolist() == expected.to_numpy().tolist()
+
+    rows["label"] = np.log1p(rows.quoted_cost.where(rows.quoted_cost >= 0))
+    assert relative_error(rows.cost, rows) <= 0.75 and rows.quoted_cost[rows.index > 0].isna().all()
+    assert_written(rows.cost, tmp_path / "prices")
+
+
 def test_kernel_regression_beats_the_mean_of_its_members(run, sample_dir, quotes):
     rows = run("kernel_meta_regression")
     stored = duck(sample_dir, "SELECT DISTINCT * FROM meta_forest").to_pandas().dropna()
@@ -238,7 +317,8 @@ def test_kernel_regression_beats_the_mean_of_its_members(run, sample_dir, quotes
 def test_stored_stack(run, sample_dir, quotes, tmp_path, reports):
     rows = run("stored_stack_submission", writes=True)
     counts = duck(sample_dir, statements()["blend_means"]).to_pandas().set_index("id").n_members
-    assert_prices(rows.cost, quotes, 0.55, tmp_path / "prices", sorted(counts.index[counts == 10]))
+    complete = sorted(counts.index[counts == 10])
+    assert_prices(rows.cost, quotes, 0.55, tmp_path / "prices", complete, by_features=False)
     prices = np.expm1(members_of(rows, "predictions")).clip(0)
     np.testing.assert_allclose(rows.cost, prices.mean(axis=1))
     np.testing.assert_allclose(rows.cv_rmsle, np.mean([fold["rmsle"] for fold in reports("fold")]))

@@ -16,12 +16,22 @@ JOBS = cli.all_jobs()
 
 @pytest.mark.parametrize("name", JOBS)
 def test_every_job_has_help_and_valid_full_size_settings(name, capsys):
-    inspect.signature(JOBS[name].run).bind(None, "input", **cli.job_settings(JOBS[name], "full"))
+    for size in ("medium", "full"):
+        settings = cli.job_settings(JOBS[name], size)
+        inspect.signature(JOBS[name].run).bind_partial(None, "input", **settings)
     with pytest.raises(SystemExit, match="0"):
         cli.main([name, "--help"])
     assert JOBS[name].run.__doc__.splitlines()[0] in capsys.readouterr().out
 
 
+def test_the_medium_size_lies_between_the_others():
+    quick, medium, full = (
+        cli.job_settings(JOBS["boosted_blend_submission"], size) for size in ("quick", "medium", "full")
+    )
+    assert quick["label"].rounds < medium["label"].rounds == 200 < full["label"].rounds
+    assert medium["label"].rate > full["label"].rate and medium["seeds"] == 2
+
+
 def test_settings_are_changed_by_path():
     changes = ["trees.depth=2", "grid.rate=(0.2, 0.4)", "rebuild=false"]
     settings = cli.job_settings(JOBS["grid_search_submission"], "full", changes)

@@ -9,8 +9,9 @@ import pytest
 
 from quotecast.plans.encodings.targets import saved_encoders_apply
 from quotecast.plans.features.tables import feature_checkpoint, quote_features_label
+from quotecast.plans.modelling.single_models import starter_boosted_submission
 from quotecast.plans.predictions import members, price_lists
-from quotecast.plans.preparation import enrichment, ingest
+from quotecast.plans.preparation import deliveries, enrichment, ingest
 from quotecast.sources.csv_files import HeadedFiles
 from quotecast.sources.csv_lines import read_lines
 from quotecast.sources.schemas import TABLES
@@ -128,6 +129,32 @@ def test_quote_files_are_ingested_once_however_often_the_job_runs(
     )
 
 
+def test_dirty_files_become_tables_that_a_model_trains_on(spark, tmp_path):
+    # Made up for the test: the last three priced lines have broken quoting.
+    priced = ["tube_assembly_id,supplier,cost", 'TA-2,5" pipe,2', 'TA-3,"S-1","3"']
+    files = {
+        "train_set.csv": ["row_no,tube_assembly_id,cost", "40,TA-1,1"],
+        "train_set-1.csv": [*priced, 'TA-4,S-1,"125', 'TA-4,"S-0066,1', 'TA-4,"S"-1,1'],
+        "test_set.csv": ["id,tube_assembly_id", "1,TA-1"],
+        "test_set-1.csv": ["id,tube_assembly_id", "1,TA-2", "0,TA-2", "2,TA-2", "2,TA-3", "x,TA-3"],
+    }
+    inbox, tables = write_files(tmp_path / "in", files), tmp_path / "tables"
+    for _ in range(2):
+        quotes = deliveries.extend_quote_tables(spark, inbox, str(tables))
+        assert sorted(quotes.select("id", "tube_assembly_id", "supplier", "cost").collect()) == [
+            (-42, "TA-3", "S-1", 3),
+            (-41, "TA-2", '5" pipe', 2),
+            (-40, "TA-1", None, 1),
+            (1, "TA-1", None, None),
+            (2, "TA-2", None, None),
+        ]
+    rejected = pd.read_parquet(tables / "rejected_lines").sort_values(["file_name", "line_no"])
+    assert list(rejected.status) == ["taken_id", "bad_id", "taken_id", "bad_number", *["bad_width"] * 3]
+    assert starter_boosted_submission(spark, str(tables)).where("cost > 0").count() == 5
+    with pytest.raises(ValueError, match="apart from the input"):
+        deliveries.extend_quote_tables(spark, inbox, f"{inbox}/")
+
+
 @pytest.mark.parametrize(("infer", "quantity_type"), [(False, "bigint"), (True, "int")])
 def test_clean_quote_files_are_read_directly(spark, tmp_path, infer, quantity_type):
     files = {
