@@ -103,7 +103,8 @@ def drop_contaminated(
 
 
 def _plain_words(texts: pa.Array) -> Words:
-    return Words.of(pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_MARKS, " "), LETTERS_ONLY)
+    spaced = pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_MARKS, " ")
+    return Words.of(spaced, LETTERS_ONLY)
 
 
 def _item_words(
@@ -137,7 +138,8 @@ def _postings(items: DataFrame, chunk_words: int) -> tuple[DataFrame, int]:
     """
     size = F.size("words")
     chunks = F.ceil(size / chunk_words)
-    total_chunks, total_words = (value or 0 for value in items.agg(F.sum(chunks), F.sum(size)).first())
+    totals = items.agg(F.sum(chunks), F.sum(size)).first()
+    total_chunks, total_words = (total or 0 for total in totals)
     placed = items.select("item", F.ceil(size / chunks).alias("span"), F.posexplode("words"))
     terms = placed.selectExpr("item", "pos DIV span AS chunk", "col AS term")
     counted = stored(terms.groupBy(*terms.columns).count())
@@ -176,7 +178,8 @@ class _Searcher:
         self.bounds = batches.bounds_of(pc.list_value_length(items["words"]).to_numpy())
 
         item = pd.Index(items["item"].to_numpy()).get_indexer(postings["item"].to_numpy())
-        chunks, entries = np.unique((item << 32) | postings["chunk"].to_numpy(), return_inverse=True)
+        chunk = (item << 32) | postings["chunk"].to_numpy()
+        chunks, entries = np.unique(chunk, return_inverse=True)
         self.item_of_entry = chunks >> 32
         terms = postings["term"].to_numpy().view(np.uint64)
         self.index = InvertedIndex(terms, entries, postings["impact"].to_numpy())

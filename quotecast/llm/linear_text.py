@@ -119,7 +119,7 @@ class Sample:
 
 
 def _least_draws(marks: DataFrame, count: int) -> DataFrame:
-    """Return the `count` least of evenly spread draws, after a cut that few more than those pass."""
+    """Return the `count` least of evenly spread draws, after a cut that few others pass."""
     share = (count + 10 * count**0.5 + 100) / max(marks.count(), 1)
     likely = marks.where(F.col("draw") <= min(int(share * 2**64) - 2**63, 2**63 - 1))
     return likely.orderBy("draw").limit(count)

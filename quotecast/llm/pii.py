@@ -117,7 +117,12 @@ RECOGNIZERS = (
     ),
     Recognizer("card", _DIGIT_RUN, 0.8, _is_card(16, 19), _CARD_WORDS, _PRODUCT_WORDS),
     Recognizer(
-        "phone", r"\+[0-9][\x20().0-9-]+[0-9]", 0.7, _has_digits(8, 15), _PHONE_WORDS, _PRODUCT_WORDS
+        "phone",
+        r"\+[0-9][\x20().0-9-]+[0-9]",
+        0.7,
+        _has_digits(8, 15),
+        support=_PHONE_WORDS,
+        doubt=_PRODUCT_WORDS,
     ),
     Recognizer(
         "iban",
@@ -171,7 +176,7 @@ def find_pii(
 
 
 def redacted(text: Column, spans: Column) -> Column:
-    """Replace the spans of a text by `<KIND>`. Overlapping ones merge under the first one's kind."""
+    """Replace the spans of a text by `<KIND>`. Overlapping ones merge under the first kind."""
 
     def masked(wide: Column, ordered: Column, covered: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
@@ -247,4 +252,5 @@ def _running(numbers: Column, merge: Callable[[Column, Column], Column]) -> Colu
         )
         return F.when(reach < F.size(so_far), merged).otherwise(so_far)
 
-    return F.aggregate(F.expr("transform(sequence(0, 30), bit -> shiftleft(1, bit))"), numbers, widen)
+    reaches = F.expr("transform(sequence(0, 30), bit -> shiftleft(1, bit))")
+    return F.aggregate(reaches, numbers, widen)

@@ -118,7 +118,8 @@ def _allocate(starts: np.ndarray, ends: np.ndarray, edges: np.ndarray, rule: str
     first = np.searchsorted(edges, starts, side="right") - 1
     reach = np.searchsorted(edges, ends) - first
     token, section = batches.owners_of(reach), batches.ranges(first, reach)
-    overlap = np.minimum(ends[token], edges[section + 1]) - np.maximum(starts[token], edges[section])
+    low = np.maximum(starts[token], edges[section])
+    overlap = np.minimum(ends[token], edges[section + 1]) - low
     if rule == "proportional":
         shares = overlap / (ends - starts)[token]
     else:

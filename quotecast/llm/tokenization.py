@@ -26,7 +26,7 @@ BYTE_BPE_PATTERN = (
 _REMEMBERED_WORDS = 3_000_000
 _REMEMBERED_IDS = 16_000_000
 _WORDS_PER_CALL = 2_000
-_PROBE = " One two\nthree\t\t4 \r\nfive,\v's \f́six  "
+_PROBE = " One two\nthree\t\t4 \r\nfive,\v's \f\u0301six  "
 
 
 def vocabulary_path(name: str) -> Path:

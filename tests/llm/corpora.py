@@ -41,7 +41,7 @@ ODD_ROWS = [
     (7, sentence("other", 80)),
     (None, sentence("nameless", 80)),
     (None, None),
-    (-8, "Ünïcode 😀 text here"),
+    (-8, "Ünïcode 😀 text\u00a0here"),
 ]
 
 # Names that the operators use for their own columns, and one that needs quoting.

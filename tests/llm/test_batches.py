@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from quotecast.llm import batches
 from quotecast.llm.words import Words
 
-TEXTS = st.lists(st.none() | st.text("ab \t\n\r\v\f\x00\x1cé😀 ", max_size=90), min_size=1)
+TEXTS = st.lists(st.none() | st.text("ab \t\n\r\v\f\x00\x1cé😀\u00a0", max_size=90), min_size=1)
 
 
 @settings(database=None, deadline=None)

@@ -23,7 +23,8 @@ def found_items(result):
 def test_block_max_wand_equals_scoring_everything(threshold):
     draw = np.random.default_rng(0)
     commonness = 0.9 / np.arange(1, 301) ** 0.8
-    impacts = draw.random((700, 300)) ** 3 * (draw.random((700, 300)) < commonness) / commonness**0.3
+    holds = draw.random((700, 300)) < commonness
+    impacts = draw.random((700, 300)) ** 3 * holds / commonness**0.3
     impacts /= impacts.sum(axis=1, keepdims=True)
     asked = draw.random((150, 300)) < 2 * commonness
     entries, terms = np.nonzero(impacts)
@@ -42,7 +43,7 @@ def test_block_max_wand_equals_scoring_everything(threshold):
 @pytest.mark.parametrize("shard_words", [10**6, 700])
 def test_items_are_found_at_every_offset_and_length(spark, shard_words):
     items = [sentence(f"item {number}", 5 + number * 7) for number in range(20)]
-    texts = [f"{sentence(at, at)} {items[at % 20]} {sentence(-at - 1, at % 3)}" for at in range(200)]
+    texts = [f"{sentence(at, at)} {items[at % 20]} {sentence('end', at % 3)}" for at in range(200)]
     docs = documents(spark, [*texts, sentence("clean", 900), f"{items[3]}\n{items[17]}"])
     result = find_leaks(docs, items_of(spark, items), shard_words=shard_words)
     assert found_items(result) == {**{at: [at % 20] for at in range(200)}, 200: [], 201: [3, 17]}

@@ -55,7 +55,7 @@ def test_a_bucket_grows_from_its_keys_and_tells_colliding_digests_apart():
 @pytest.mark.usefixtures("either_plan")
 @pytest.mark.parametrize("keep_text", [True, False])
 def test_only_white_space_runs_are_normalised(spark, keep_text):
-    texts = ["a  b", "a\t\r\nb", "a b", " a b", "A b", "a b", "a\vb\f", "a b "] + ["hot"] * 500
+    texts = ["a  b", "a\t\r\nb", "a b", " a b", "A b", "a\u00a0b", "a\vb\f", "a b "] + ["hot"] * 500
     result = exact_duplicates(documents(spark, texts), keep_text=keep_text)
     keepers = [0, 0, 0, 3, 4, 5, 6, 6] + [8] * 500
     expected = [(own, keep, keepers.count(keep), own == keep) for own, keep in enumerate(keepers)]

@@ -46,7 +46,8 @@ def brute_force(texts, size, percent=80):
         return common and 100 * common >= percent * (len(one) + len(other) - common)
 
     ids = range(len(texts))
-    roots = least_reachable(ids, (p for p in combinations(ids, 2) if similar(*(sets[i] for i in p))))
+    links = ((one, other) for one, other in combinations(ids, 2) if similar(sets[one], sets[other]))
+    roots = least_reachable(ids, links)
     return in_order((each, len(sets[each]), roots[each], each == roots[each]) for each in ids)
 
 
@@ -76,7 +77,8 @@ def test_chains_case_and_short_texts(spark, percent):
     book = prose("book", 500)
     texts = [" ".join(book[start : start + 100]) for start in range(0, 400, 8)]
     random.Random(0).shuffle(texts)
-    texts += ["Hello World", "hello\n\nworld", "hello", "É a b", "é a b", "", " ", "a " * 9, "a " * 5]
+    texts += ["Hello World", "hello\n\nworld", "hello", "É a b", "é a b"]
+    texts += ["", " ", "a " * 9, "a " * 5]
     assert_matches(spark, texts, percent=percent)
 
 

@@ -26,7 +26,7 @@ def plain_ids(texts, vocabulary=WORD_BPE):
 def fills(packed):
     """Return the tokens in each sequence, after checking that its pieces follow one another."""
     used = defaultdict(int)
-    for sequence, offset, length in sorted(packed.select("sequence_id", "offset", "length").collect()):
+    for sequence, offset, length in sorted(rows_of(packed, "sequence_id", "offset", "length")):
         assert offset == used[sequence]
         used[sequence] += length
     assert list(used) == list(range(len(used)))
@@ -37,11 +37,12 @@ def fills(packed):
 def test_remembering_words_changes_no_id(vocabulary, monkeypatch):
     monkeypatch.setattr(tokenization, "_REMEMBERED_WORDS", 2_000)
     encoder, draw = TextEncoder(vocabulary_path(vocabulary).read_text()), random.Random(0)
-    marks = [*"aAΣİé😀1.'s \t\n\v\x1c\x85 ́ ", " ", "<|endoftext|>", "'ll", "the"]
+    marks = [*"aAΣİé😀1.'s \t\n\v\x1c\x85\u00a0\u0301\u2028", " ", "<|endoftext|>", "'ll", "the"]
     for _ in range(12):
         texts = ["".join(draw.choices(marks, k=draw.randrange(60))) for _ in range(100)]
         ids, bounds = encoder.encode(pa.array(texts))
-        assert [each.tolist() for each in np.split(ids, bounds[1:-1])] == plain_ids(texts, vocabulary)
+        by_text = [each.tolist() for each in np.split(ids, bounds[1:-1])]
+        assert by_text == plain_ids(texts, vocabulary)
 
 
 def test_two_pieces_replace_the_smallest_where_greedy_filling_needs_a_third_bin():

@@ -88,12 +88,12 @@ def test_context_words_adjust_the_score(spark):
 
 
 def test_redaction_merges_overlaps_and_keeps_all_else(spark):
-    texts = ["﻿😀 a@b.org, é 1.2.3.4!", "x1.2.3.4y@b.org z", "nothing", "", None]
+    texts = ["\ufeff😀 a@b.org, é 1.2.3.4!", "x1.2.3.4y@b.org z", "nothing", "", None]
     masked = find_pii(documents(spark, texts)).select(
         "doc_id", redacted(F.col("text"), F.col("spans"))
     )
     assert [text for _, text in sorted(masked.collect())] == [
-        "﻿😀 <EMAIL>, é <IP>!", "<EMAIL> z", "nothing", "", None
+        "\ufeff😀 <EMAIL>, é <IP>!", "<EMAIL> z", "nothing", "", None
     ]
 
 

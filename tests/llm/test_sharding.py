@@ -12,14 +12,15 @@ from tests.llm.corpora import ODD_ROWS, in_order, odd_documents, rows_of
 
 @pytest.fixture(scope="module")
 def mixture(spark):
-    source = "CASE WHEN id < 2500 THEN 'web' WHEN id < 3600 THEN 'books' WHEN id < 3640 THEN 'law' END"
-    return spark.range(4003).selectExpr("id AS doc_id", f"{source} AS source")
+    cases = "WHEN id < 2500 THEN 'web' WHEN id < 3600 THEN 'books' WHEN id < 3640 THEN 'law'"
+    return spark.range(4003).selectExpr("id AS doc_id", f"CASE {cases} END AS source")
 
 
 def assert_evenly_filled(placed, shards):
     sizes = placed.shard.value_counts().reindex(range(shards), fill_value=0)
     assert sizes.sum() == len(placed) and sizes.max() - sizes.min() <= 1
-    assert all(sorted(slots) == list(range(len(slots))) for _, slots in placed.groupby("shard").slot)
+    for _, slots in placed.groupby("shard").slot:
+        assert sorted(slots) == list(range(len(slots)))
 
 
 @pytest.mark.usefixtures("either_plan")

@@ -28,7 +28,7 @@ def brute_force(rows, window):
 
 
 def assert_matches(result, rows, window):
-    found = [(*row[:3], [tuple(span) for span in row.repeats], row.text) for row in result.collect()]
+    found = [(*row[:3], list(map(tuple, row.repeats)), row.text) for row in result.collect()]
     assert in_order(found) == in_order(brute_force(rows, window))
 
 

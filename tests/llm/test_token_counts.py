@@ -37,7 +37,8 @@ def brute_force(tokenizer, parts, rule):
 @pytest.mark.parametrize("rule", RULES)
 def test_texts_cut_at_random_places(spark, tokenizer, rule):
     draw, cut = random.Random(0), []
-    marks = [" the", " international", "é", "😀", "日本語", "\n\n", "  ", "it's", "2024", "...", " ça"]
+    marks = [" the", " international", "é", "😀", "日本語", "\n\n"]
+    marks += ["  ", "it's", "2024", "...", " ça"]
     for _ in range(300):
         text = "".join(draw.choices(marks, k=draw.randrange(12)))
         edges = sorted(draw.choices(range(len(text) + 1), k=draw.randrange(12)))
@@ -54,7 +55,8 @@ def test_texts_cut_at_random_places(spark, tokenizer, rule):
 
 def test_sections_spell_their_document(spark):
     docs = spark.createDataFrame([("One. Two!\n\nThree\n", None)], "text string, note string")
-    assert tuple(docs.select(lines(), sentences(), fields("note", "text", separator=":")).first()) == (
+    cut = docs.select(lines(), sentences(), fields("note", "text", separator=":"))
+    assert tuple(cut.first()) == (
         ["One. Two!\n", "\n", "Three\n"],
         ["One. ", "Two!\n", "\n", "Three\n"],
         [":", "One. Two!\n\nThree\n"],
