@@ -51,7 +51,7 @@ _OUTPUT = "_tree_output"
 
 @dataclass(frozen=True)
 class OfferedFeatures:
-    """The `positions` that trees may split on, in a matrix of `width` features and their `names`."""
+    """The `positions` that trees may split on, among `width` features with their `names`."""
 
     positions: Sequence[int]
     width: int
@@ -59,7 +59,8 @@ class OfferedFeatures:
 
     def named(self, rows: DataFrame) -> DataFrame:
         """Replace `index`, a place among the offered features, by the name as `feature`."""
-        places = small_table(rows.sparkSession, enumerate(self.positions), "index int, position int")
+        columns = "index int, position int"
+        places = small_table(rows.sparkSession, enumerate(self.positions), columns)
         found = rows.join(places, "index").join(self.names, "position")
         return found.select("feature", *rows.drop("index").columns)
 

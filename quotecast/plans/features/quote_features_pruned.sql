@@ -64,6 +64,7 @@ cells AS (
     UNION ALL
     SELECT id, 'volume', (4 * wall * diameter - 4 * wall ** 2) * length FROM sizes
     UNION ALL
-    SELECT id, name || '_' || level, 1 FROM texts QUALIFY level > min(level) OVER (PARTITION BY name)
+    SELECT id, name || '_' || level, 1 FROM texts
+    QUALIFY level > min(level) OVER (PARTITION BY name)
 )
 SELECT * FROM cells WHERE value <> 0

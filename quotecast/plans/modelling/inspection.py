@@ -46,8 +46,8 @@ def forest_importance(
     rows = store_matrix(labelled(view))
     shares = (model.importances() for model in fit_each(rows, reseeded(forest, seeds, seed)))
     unused = feature_table(rows).select("feature", F.lit(0.0).alias("importance"))
-    totals = stack([unused, *shares]).groupBy("feature").agg(F.sum("importance").alias("importance"))
-    best = totals.orderBy(F.desc("importance"), "feature").take(top)
+    totals = stack([unused, *shares]).groupBy("feature").agg(F.sum("importance").alias("total"))
+    best = totals.orderBy(F.desc("total"), "feature").take(top)
     ranking = small_table(
         spark,
         [(rank, *item) for rank, item in enumerate(best, 1)],

@@ -269,7 +269,8 @@ def chained_stack_submission(
     the saved members and folds, and reports the stacker's error on each of those folds.
     """
     tables, folder = InputTables(spark, input_dir), output_folder(spark, output_dir)
-    boosted, forests = (MemberStore(spark, f"{folder}/{it}/members") for it in ("boosted", "forest"))
+    boosted = MemberStore(spark, f"{folder}/boosted/members")
+    forests = MemberStore(spark, f"{folder}/forest/members")
     if not (resume or stores):
         holdouts = _assembly_folds(folds, seed)
         _save_boosted_level(tables, boosted, (one_hot, label), holdouts, boosted_seeds, seed)
@@ -294,7 +295,9 @@ def chained_stack_submission(
 
 
 def _reported_complete(stored: Members, tables: InputTables) -> DataFrame:
-    rows, total = together(tables.spark, lambda: complete_members(stored, tables), stored.rows.count)
+    rows, total = together(
+        tables.spark, lambda: complete_members(stored, tables), stored.rows.count
+    )
     report("stored quotes", incomplete=total - rows.count())
     return rows
 

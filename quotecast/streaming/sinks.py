@@ -1,8 +1,8 @@
 """Parquet tables that take every micro-batch exactly once.
 
 Each batch is the partition `batch=<number>`. A batch that comes again after a stop replaces its
-own partition, so nothing is lost or written twice. Every `snapshot_every`-th batch also takes in the
-batches since the last such one. Readers skip those from then on, and they may be deleted.
+own partition, so nothing is lost or written twice. Every `snapshot_every`-th batch also takes in
+the batches since the last such one. Readers skip those from then on, and they may be deleted.
 """
 
 from collections.abc import Sequence

@@ -111,7 +111,8 @@ def test_trees_split_on_a_decisive_category_of_one_row_in_two_hundred(spark, lea
 def test_the_leaf_minimum_and_feature_rule_are_used_as_stated(spark, rule, share):
     names = [f"x{number}" for number in range(100)]
     values = (f"{'id' if number < 50 else 0} AS {name}" for number, name in enumerate(names))
-    rows = store_matrix(pack_dense(spark.range(900).selectExpr("id", "1d AS label", *values), names))
+    columns = spark.range(900).selectExpr("id", "1d AS label", *values)
+    rows = store_matrix(pack_dense(columns, names))
     fitted = replace(presets.QUICK_FOREST, min_leaf=3, feature_share=rule).fit(rows).ensemble
     assert fitted.getMinInstancesPerNode() == 3
     assert float(fitted.getFeatureSubsetStrategy()) == share

@@ -85,7 +85,7 @@ def test_names_are_chosen_by_rule(spark):
 
 @pytest.fixture(scope="module")
 def many_levels_dir(sample_dir, tmp_path_factory):
-    """The sample tables, and a test set in which each of MANY_LEVELS quotes has its own supplier."""
+    """The sample tables, and a test set of MANY_LEVELS quotes from as many suppliers."""
     folder = tmp_path_factory.mktemp("levels")
     for name in TABLES.keys() - {"test_set"}:
         (folder / f"{name}.parquet").symlink_to(f"{sample_dir}/{name}.parquet")

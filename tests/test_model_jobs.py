@@ -271,7 +271,9 @@ def test_stores_of_first_level_jobs_feed_all_later_jobs(run, spark, sample_dir,
     assert list(scores.index) == ["label_1", "label_1@2", "mean", "onehot_1", "onehot_1@2"]
 
 
-def test_a_saved_model_prices_each_quote_on_its_own(run, spark, sample_dir, quotes, tmp_path, reports):
+def test_a_saved_model_prices_each_quote_on_its_own(
+    run, spark, sample_dir, quotes, tmp_path, reports
+):
     trees = BoostedTrees(rounds=8, rate=0.6, depth=5, min_leaf=8)
     rows = run("saved_model_submission", writes=True, trees=trees)
     assert_prices(rows.cost, quotes, 0.4, tmp_path / "prices")

@@ -25,9 +25,8 @@ def test_every_job_has_help_and_valid_full_size_settings(name, capsys):
 
 
 def test_the_medium_size_lies_between_the_others():
-    quick, medium, full = (
-        cli.job_settings(JOBS["boosted_blend_submission"], size) for size in ("quick", "medium", "full")
-    )
+    main_job = JOBS["boosted_blend_submission"]
+    quick, medium, full = (cli.job_settings(main_job, size) for size in ("quick", "medium", "full"))
     assert quick["label"].rounds < medium["label"].rounds == 200 < full["label"].rounds
     assert medium["label"].rate > full["label"].rate and medium["seeds"] == 2
 

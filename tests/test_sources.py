@@ -149,7 +149,8 @@ def test_dirty_files_become_tables_that_a_model_trains_on(spark, tmp_path):
             (2, "TA-2", None, None),
         ]
     rejected = pd.read_parquet(tables / "rejected_lines").sort_values(["file_name", "line_no"])
-    assert list(rejected.status) == ["taken_id", "bad_id", "taken_id", "bad_number", *["bad_width"] * 3]
+    unusable_ids = ["taken_id", "bad_id", "taken_id", "bad_number"]
+    assert list(rejected.status) == unusable_ids + ["bad_width"] * 3
     assert starter_boosted_submission(spark, str(tables)).where("cost > 0").count() == 5
     with pytest.raises(ValueError, match="apart from the input"):
         deliveries.extend_quote_tables(spark, inbox, f"{inbox}/")
