@@ -23,6 +23,7 @@ from pyspark.sql.types import DataType
 
 from quotecast.llm import batches
 from quotecast.llm.corpus import boxed, stored, text_of, unboxed
+from quotecast.llm.shipping import ship_library
 from quotecast.llm.wand import InvertedIndex
 from quotecast.llm.words import LETTERS_ONLY, Words, gram_hashes
 from quotecast.operators.joins import lookup
@@ -79,6 +80,7 @@ def find_leaks(
     """
     if not 0 < matching.min_score <= 1:
         raise ValueError("min_score must lie in (0, 1]")
+    ship_library(docs.sparkSession)
     items = _item_words(items, item_id_col, question_col, answer_col)
     items = stored(items.where(F.size("words") >= max(matching.min_words, 1)))
     postings, total_words = _postings(items, matching.chunk_words)

@@ -20,6 +20,7 @@ from quotecast import sizing
 from quotecast.llm import batches
 from quotecast.llm.corpus import boxed, id_and_text, stored, text_of, unboxed
 from quotecast.llm.cuckoo import CuckooFilter
+from quotecast.llm.shipping import ship_library
 from quotecast.operators.joins import lookup
 from quotecast.workspace import small_table
 
@@ -124,6 +125,7 @@ class DigestIndex:
         )
 
     def _updated(self, texts: DataFrame, kind: int) -> "DigestIndex":
+        ship_library(texts.sparkSession)
         content = F.col("text").cast("binary") if self.keep_text else F.lit(b"")
         sizes = texts.select(content.alias("content")).union(self.rows.select("content"))
         index = self._with_room(sizes.select(F.sum(F.length("content") + _ENTRY_BYTES)).first()[0])

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quotecast.llm import batches
 from quotecast.llm.corpus import boxed, stored, text_of, unboxed
+from quotecast.llm.shipping import ship_library
 from quotecast.workspace import small_table
 
 FEATURE_BITS = 22
@@ -153,6 +154,7 @@ class LinearTextModel:
         has no features and gets the score of the bias. Nothing is shuffled; the broadcast weights
         are bounded by the number of hash buckets.
         """
+        ship_library(docs.sparkSession)
         shared = docs.sparkSession.sparkContext.broadcast(self)
 
         @F.arrow_udf("double")

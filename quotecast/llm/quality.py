@@ -16,6 +16,7 @@ from quotecast.llm.linear_text import (
     featurized,
     sigmoid,
 )
+from quotecast.llm.shipping import ship_library
 from quotecast.llm.words import LETTERS_AND_MARKS, Words, gram_hashes
 from quotecast.reporting import report
 
@@ -92,6 +93,7 @@ def fit_quality(
     `Sample.draw` says how null and repeated rows count. Without any labelled document, every text
     scores 0.5.
     """
+    ship_library(docs.sparkSession)
     drawn = sample.draw(docs, labels, label_col, id_col, text_col)
     vectors = drawn.withColumn("vector", featurized(F.col("text"), quality_features))
     table = vectors.select("draw", "label", "vector.*").toArrow().sort_by("draw")

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from quotecast.llm import batches
 from quotecast.llm.corpus import id_and_text, stored
+from quotecast.llm.shipping import ship_library
 from quotecast.llm.words import Words, combined, gram_hashes, mixed
 from quotecast.operators.joins import lookup
 
@@ -54,6 +55,7 @@ def remove_repeats(
     """
     if min(window, anchor_words) < 1:
         raise ValueError("a window and an anchor need at least one word")
+    ship_library(docs.sparkSession)
     steps = _Steps(window, min(anchor_words, window))
     texts = id_and_text(docs, id_col, text_col).withColumns(
         {"row_id": F.coalesce("doc_id", F.xxhash64("text")), "variant": F.hash("text")}

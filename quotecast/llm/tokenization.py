@@ -15,6 +15,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from quotecast.llm.batches import bounds_of, ranges
+from quotecast.llm.shipping import ship_library
 from quotecast.llm.words import Words
 
 # How byte-level BPE splits a text before merging. White space is taken at most 65,536 characters
@@ -37,6 +38,7 @@ def vocabulary_path(name: str) -> Path:
 
 def broadcast_vocabulary(spark: SparkSession, name: str) -> Broadcast:
     """Send a vocabulary file, a few megabytes whatever the corpus, to all executors."""
+    ship_library(spark)
     return spark.sparkContext.broadcast(vocabulary_path(name).read_text(encoding="utf-8"))
 
 

@@ -27,6 +27,7 @@ from quotecast.llm.linear_text import (
     featurized,
     sigmoid,
 )
+from quotecast.llm.shipping import ship_library
 from quotecast.llm.words import LETTERS_ONLY, Words, mixed
 from quotecast.reporting import report
 
@@ -132,6 +133,7 @@ def fit_toxicity(
     `identity_terms` lists lower-case words that may stand in for one another. `Sample.draw` says
     how null and repeated rows count. Without any toxic example, every text scores 0.01 or less.
     """
+    ship_library(docs.sparkSession)
     drawn = sample.draw(docs, labels, label_col, id_col, text_col)
     vectors = drawn.withColumn("vector", featurized(F.col("text"), toxicity_features))
     table = vectors.select("draw", "label", "vector.*").toArrow().sort_by("draw")
