@@ -1,8 +1,9 @@
 """A feed-forward regressor trained by model averaging (McMahan and others, 2017).
 
 An epoch has several legs. In each, every partition runs RMSprop over a slice of its own rows,
-starting from the shared weights, and Spark averages the results by row count. That holds for any
-number of rows. They stay sparse until a mini-batch needs them.
+starting from the shared weights, and Spark averages the results by row count. Averaging damps each
+partition's progress, which momentum on the averaged step restores (Chen and Huo, 2016). The method
+is the same for any number of rows, and rows stay sparse until a mini-batch needs them.
 """
 
 import sys
@@ -190,8 +191,9 @@ class NeuralModel:
 class NeuralNetwork(Learner):
     """Rectified `hidden` layers and a linear output, trained on the squared error.
 
-    At least `copies` partitions train side by side, each taking that share of `batch_size` rows a
-    step. They are averaged `legs` times an epoch.
+    At least `copies` partitions train side by side, and are averaged `legs` times an epoch with
+    `momentum`. As averaging cancels noise, each takes smaller batches and larger steps than
+    `batch_size` and `rate`, by the root of `copies`.
     """
 
     hidden: tuple[int, ...]
@@ -201,6 +203,7 @@ class NeuralNetwork(Learner):
     rate: float = 0.001
     copies: int = 4
     legs: int = 3
+    momentum: float = 0.7
     seed: int = 0
 
     def fit(self, rows: DataFrame) -> NeuralModel:
@@ -217,20 +220,23 @@ class NeuralNetwork(Learner):
         with arranged_for_training(plain, count, self.copies) as training:
             network = self._untrained(training, matrix_width(rows), count, mean_label)
             shared = context.broadcast(tuple(network))
+            velocity, gain = np.zeros_like(network.weights), self.copies**0.5
             for leg in range(self.epochs * self.legs):
                 train = partial(
                     _train_partition,
                     shared=shared,
-                    batch_size=max(self.batch_size // self.copies, 1),
-                    rate=self.rate * (1 - leg / (self.epochs * self.legs)),
+                    batch_size=max(round(self.batch_size / gain), 1),
+                    rate=self.rate * gain * (1 - leg / (self.epochs * self.legs)),
                     dropout=self.dropout,
                     seed=(self.seed, leg),
                 )
                 sums = sum_over_partitions(training.where(F.col("leg") == leg % self.legs), train)
                 if trained_rows := sums[-1]:
-                    weights = (sums[:-1] / trained_rows).astype(np.float32)
+                    average = (sums[:-1] / trained_rows).astype(np.float32)
+                    velocity = self.momentum * velocity + average - network.weights
+                    network = network._replace(weights=average + self.momentum * velocity)
                     shared.destroy()
-                    shared = context.broadcast(tuple(network._replace(weights=weights)))
+                    shared = context.broadcast(tuple(network))
                 if (leg + 1) % self.legs == 0:
                     yield NeuralModel(shared)
 

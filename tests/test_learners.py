@@ -126,7 +126,7 @@ def test_trees_are_as_good_on_eight_partitions_as_on_one(curved, monkeypatch):
 
 
 def test_averaged_networks_come_close_to_one_trained_alone(curved):
-    learners = [NETWORK, replace(NETWORK, copies=1, legs=1)]
+    learners = [NETWORK, replace(NETWORK, copies=1, legs=1, momentum=0)]
     averaged, alone = run_trials(curved, learners, [F.expr("id % 4 = 0")])
     assert NETWORK.copies == 4 and averaged.mean < 1.25 * alone.mean
 
