@@ -44,7 +44,8 @@ class HeadedFiles:
 
         The paths are those of Spark's own listing, and only one line of each file is read.
         """
-        paths = sorted(map(unquote, spark.read.text(pattern).inputFiles()))
+        listed = spark.read.text(pattern).inputFiles()
+        paths = sorted(filesystem.qualified(spark, unquote(address)) for address in listed)
         headers = in_parallel(spark, lambda path: filesystem.first_line(spark, path), paths)
         paths_by_header = defaultdict(list)
         for path, header in zip(paths, headers, strict=True):
