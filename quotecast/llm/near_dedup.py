@@ -15,7 +15,6 @@ largest group, and only those are compared with the rest, so such a group costs
 """
 
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -26,6 +25,7 @@ from quotecast.llm.components import connected_components
 from quotecast.llm.corpus import boxed, id_and_text, stored, unboxed
 from quotecast.llm.shingles import MINHASHES, Similarity, agreement_odds
 from quotecast.operators.joins import extend, lookup
+from quotecast.operators.reshaping import stack
 
 # A block holds about this many shingles, and a document weighs at least 1/400 of that.
 _BLOCK_SHINGLES = 400_000
@@ -34,6 +34,7 @@ _LEAST_WEIGHT = 1_000
 _VISITOR_EVERY = 16
 _TILE_ROWS = 256
 _MOST_TREES = 1_000
+_MEMBER = "node", "doc_id", "group"
 
 
 @dataclass(frozen=True)
@@ -133,25 +134,24 @@ class _Join:
         trees = F.explode(F.sequence(F.lit(1), F.lit(self.forest.trees(self.similarity.threshold))))
         roots = self.signed.select("doc_id", "tokens", trees.alias("tree"))
         roots = roots.withColumn("node", F.xxhash64(F.lit(self.forest.seed), "tree"))
-        members = self._descend(roots.withColumn("group", F.col("doc_id")))
-        members = _census(members, members.withColumn("count", F.lit(1)))
+        roots = roots.withColumn("group", F.col("doc_id"))
+        members = _census(self._descend(roots), grouped=False)
 
         is_crowded = F.col("strays") > self.forest.leaf_size
-        leaves, groups = [], None
+        crowd = members.where(is_crowded)
+        if crowd.isEmpty():
+            return connected_components(self._confirm(self._leaf_cells(members)))
+
+        groups = connected_components(self._confirm(self._crowd_cells(crowd)))
+        leaves = [_regrouped(members.where(~is_crowded), groups)]
+        members = _census(_regrouped(crowd, groups).select(*_MEMBER))
         for _ in range(1, self.forest.strides):
             crowd = members.where(is_crowded)
             if crowd.isEmpty():
                 break
             leaves.append(members.where(~is_crowded))
-            groups = groups or connected_components(self._confirm(self._crowd_cells(crowd)))
-            crowd = _regrouped(crowd, groups).select("node", "doc_id", "group")
-            members = self._descend(crowd.join(self.signed.select("doc_id", "tokens"), "doc_id"))
-            members = _census(members, members.groupBy("node", "group").count())
-
-        members = reduce(DataFrame.unionByName, leaves, members)
-        if groups is None:
-            return connected_components(self._confirm(self._leaf_cells(members)))
-        links = self._confirm(self._leaf_cells(_regrouped(members, groups)))
+            members = _census(self._descend(crowd.join(self.signed, "doc_id")))
+        links = self._confirm(self._leaf_cells(stack([*leaves, members])))
         return connected_components(links.union(groups))
 
     def _descend(self, members: DataFrame) -> DataFrame:
@@ -164,7 +164,7 @@ class _Join:
             members = members.withColumn(
                 "node", F.xxhash64("node", "branch", F.get("tokens", position))
             )
-        return members.select("node", "doc_id", "group")
+        return members.select(*_MEMBER)
 
     def _blocks(self, members: DataFrame) -> DataFrame:
         """Gather documents by `home`, the least id they share a node with, and cut into blocks."""
@@ -220,11 +220,13 @@ class _Join:
         return ordered.mapInArrow(self.similarity.links, "doc_id bigint, partner bigint")
 
 
-def _census(members: DataFrame, tallies: DataFrame) -> DataFrame:
+def _census(members: DataFrame, *, grouped: bool = True) -> DataFrame:
     """Keep the members of nodes with several groups, and add what is known of their node.
 
-    `tallies` counts the members by node and group.
+    Until they are `grouped`, every member is a group of one, which saves an aggregate.
     """
+    ones = members.withColumn("count", F.lit(1))
+    tallies = members.groupBy("node", "group").count() if grouped else ones
     nodes = tallies.groupBy("node").agg(
         F.sum("count").alias("size"),
         (F.sum("count") - F.max("count")).alias("strays"),
