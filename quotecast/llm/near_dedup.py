@@ -20,7 +20,6 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotecast import sizing
 from quotecast.llm.components import connected_components
 from quotecast.llm.corpus import boxed, id_and_text, stored, unboxed
 from quotecast.llm.shingles import MINHASHES, Similarity, agreement_odds
@@ -34,6 +33,8 @@ _LEAST_WEIGHT = 1_000
 _VISITOR_EVERY = 16
 _TILE_ROWS = 256
 _MOST_TREES = 1_000
+# Eight megabytes of ids cost less to broadcast than the texts of all documents to shuffle.
+_BROADCAST_IDS = 1_000_000
 _MEMBER = "node", "doc_id", "group"
 
 
@@ -213,8 +214,7 @@ class _Join:
     def _confirm(self, cells: DataFrame) -> DataFrame:
         """Fetch the texts of (`cell`, `doc_id`) and return links proven on their full sets."""
         cells = stored(cells.distinct())
-        wanted = stored(cells.select("doc_id").distinct())
-        texts = _one_per_document(_filter_by_id(self.texts, wanted, "left_semi"))
+        texts = _one_per_document(_filter_by_id(self.texts, cells.select("doc_id"), "left_semi"))
         placed = texts.join(cells, "doc_id").repartition("cell")
         ordered = placed.sortWithinPartitions("cell", "doc_id")
         return ordered.mapInArrow(self.similarity.links, "doc_id bigint, partner bigint")
@@ -258,4 +258,5 @@ def _one_per_document(rows: DataFrame) -> DataFrame:
 
 
 def _filter_by_id(rows: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    return rows.join(F.broadcast(ids) if sizing.is_small(ids) else ids, "doc_id", how)
+    """Semi- or anti-join wide rows to stored ids. If those are few, the rows are not shuffled."""
+    return rows.join(F.broadcast(ids) if ids.count() <= _BROADCAST_IDS else ids, "doc_id", how)
