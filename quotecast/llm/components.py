@@ -18,7 +18,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = ends.selectExpr("greatest(one, other) AS child", "least(one, other) AS parent")
     edges = stored(edges.distinct())
     while not _are_stars(edges):
-        least = stored(edges.groupBy("child").agg(F.min("parent").alias("least")))
+        least = edges.groupBy("child").agg(F.min("parent").alias("least"))
         moved = lookup(edges, least, on="child", row_id="parent")
         moved = lookup(
             moved,

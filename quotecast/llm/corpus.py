@@ -7,6 +7,8 @@ from quotecast import sizing
 from quotecast.workspace import materialize
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FILE_BYTES = 8 * 1024 * 1024
+_PARTITIONS_PER_FILE = 16
 
 
 def text_of(text_col: str) -> Column:
@@ -35,9 +37,14 @@ def unboxed(frame: DataFrame, *added: str) -> DataFrame:
 def stored(frame: DataFrame) -> DataFrame:
     """Write `frame` to the shared folder, and have Spark release the shuffles behind it.
 
-    Nothing reads those shuffles again, and each may be as large as the corpus.
+    Nothing reads those shuffles again, and each may be as large as the corpus. A table whose inputs
+    are far too small for the session's shuffle partitions is gathered into fewer files.
     """
-    settings = frame.sparkSession.conf
+    spark = frame.sparkSession
+    files = max(sizing.input_bytes(frame) // _FILE_BYTES, spark.sparkContext.defaultParallelism)
+    if sizing.shuffle_partitions(spark) > _PARTITIONS_PER_FILE * files:
+        frame = frame.repartition(files)
+    settings = spark.conf
     before = settings.get(_SHUFFLE_CLEANUP)
     settings.set(_SHUFFLE_CLEANUP, "true")
     try:
