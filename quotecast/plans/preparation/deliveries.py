@@ -9,6 +9,7 @@ from quotecast.operators.joins import lookup
 from quotecast.operators.numbering import number_rows
 from quotecast.operators.reshaping import stack
 from quotecast.plans.preparation.ingest import judge_quote_lines
+from quotecast.plans.quotes import ASSEMBLY_TABLES
 from quotecast.registry import job
 from quotecast.reporting import report
 from quotecast.sources.csv_lines import read_lines
@@ -19,6 +20,7 @@ from quotecast.workspace import materialize, output_folder, small_table
 
 _LINE = ["file_name", "line_no"]
 _QUOTE_TABLES = ("train_set", "test_set")
+_DIMENSIONS = (*ASSEMBLY_TABLES, "tube_end_form", "components", "comp_families")
 
 
 @job()
@@ -36,8 +38,9 @@ def extend_quote_tables(
     the largest `row_no`. A quote to price keeps its id, unless that is not positive (`bad_id`) or
     an older quote has it (`taken_id`). Those lines join the unreadable ones in `rejected_lines`.
 
-    The input is never changed, and may lack either table; so a rerun gives the same rows. Returns
-    all quotes under signed ids, the new ones with their `file_name` and `line_no`.
+    The input may lack either table. It is never changed, so a rerun gives the same rows. Its
+    dimension tables are copied along, which makes the output a whole input folder. Returns all
+    quotes under signed ids, the new ones with their `file_name` and `line_no`.
     """
     tables, folder = InputTables(spark, input_dir), output_folder(spark, output_dir)
     if filesystem.qualified(spark, folder) == filesystem.qualified(spark, input_dir):
@@ -58,6 +61,7 @@ def extend_quote_tables(
             [old_test, new_test.where("status = 'ok'").select(*old_test.columns, *_LINE)]
         ),
         "rejected_lines": rejected.select(*_LINE, "status", "line_text"),
+        **{f"{name}.parquet": tables[name] for name in _DIMENSIONS if name in tables},
     }
     in_parallel(spark, lambda name: save_table(outputs[name], f"{folder}/{name}"), outputs)
     report("rejected lines", **dict(rejected.groupBy("status").count().collect()))
@@ -67,9 +71,7 @@ def extend_quote_tables(
 
 
 def _table_or_empty(tables: InputTables, name: str) -> DataFrame:
-    if tables.has(name, "parquet") or tables.has(name, "csv"):
-        return tables[name]
-    return small_table(tables.spark, [], ddl(TABLES[name]))
+    return tables[name] if name in tables else small_table(tables.spark, [], ddl(TABLES[name]))
 
 
 def _delivered_lines(tables: InputTables, deliveries: str | None) -> DataFrame:

@@ -35,6 +35,9 @@ class InputTables:
             self._opened[name] = self._open(name)
         return self._opened[name]
 
+    def __contains__(self, name: str) -> bool:
+        return self.has(name, "parquet") or self.has(name, "csv")
+
     def path(self, name: str, file_format: str) -> str:
         """Return where the table `name` is kept in the given format."""
         return f"{self.folder}/{name}.{file_format}"

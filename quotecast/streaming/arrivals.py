@@ -15,11 +15,14 @@ class Pace:
     """How a stream takes in files.
 
     Without `poll_seconds` it handles what has arrived and stops, to be started again later;
-    with it, it keeps running. `files_per_batch` bounds the size of a micro-batch.
+    with it, it keeps running. `files_per_batch` bounds the size of a micro-batch. `remember_days`
+    bounds the list of seen files that a long run keeps in memory; a file dated that much before the
+    newest one is then skipped, so by default all are remembered.
     """
 
     files_per_batch: int | None = None
     poll_seconds: float | None = None
+    remember_days: int = 36_500
 
 
 def read_arrivals(tables: InputTables, name: str, pace: Pace) -> DataFrame:
@@ -35,8 +38,7 @@ def read_arrivals(tables: InputTables, name: str, pace: Pace) -> DataFrame:
         reader = reader.options(enforceSchema=False, **CSV_OPTIONS)
     if pace.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
-    # By default Spark skips a file that is dated a week before the newest one it has seen.
-    reader = reader.option("maxFileAge", "36500d")
+    reader = reader.option("maxFileAge", f"{pace.remember_days}d")
     # A plain path must be a folder, while a pattern may also match a single file.
     return reader.load(tables.path(name, f"{{{file_format}}}"))
 

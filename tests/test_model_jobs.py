@@ -302,6 +302,7 @@ def test_ingested_quotes_are_priced_with_the_old_ones(run, sample_dir, quotes, t
     expected = pd.concat([train, test]).sort_values("id")[["id", "file_name", "line_no"]]
     added = rows.dropna(subset="file_name").reset_index()[expected.columns]
     assert added.to_numpy().tolist() == expected.to_numpy().tolist()
+    assert len(duck(tmp_path, statements()["quote_features_label"])) == len(rows)
 
     rows["label"] = np.log1p(rows.quoted_cost.where(rows.quoted_cost >= 0))
     assert relative_error(rows.cost, rows) <= 0.75 and rows.quoted_cost[rows.index > 0].isna().all()
