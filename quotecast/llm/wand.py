@@ -5,7 +5,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 
-from quotecast.llm.batches import bounds_of, ranges, run_starts
+from quotecast.llm.batches import bounds_of, owners_of, ranges, run_starts
 
 BLOCK_POSTINGS = 16
 
@@ -14,30 +14,35 @@ _SLACK = 1e-7
 
 
 class InvertedIndex:
-    """Posting lists of (entry, impact), with the greatest impact of each list and of each block.
+    """Posting lists of (entry, impact), with bounds on the impacts of lists and of their blocks.
 
-    Entries are numbered from 0. All lists lie in one array, ordered by `term * stride + entry`,
-    and each ends in a sentinel posting for the entry `end`.
+    Entries are numbered from 0, and impacts lie between 0 and 1. Inside, entries are ranked by
+    falling mean impact, so that the bound on what is left of a list drops as its cursor moves on.
+    All lists lie in one array, ordered by `term * stride + rank`, and each ends in a sentinel
+    posting with the rank `end`.
     """
 
     def __init__(self, terms: np.ndarray, entries: np.ndarray, impacts: np.ndarray):
         numbers, vocabulary = pd.factorize(terms)
         self.vocabulary = pd.Index(vocabulary)
-        self.end = int(entries.max(initial=-1)) + 1
+        mean_impacts = np.bincount(entries, impacts) / np.maximum(np.bincount(entries), 1)
+        self.entry_of_rank = np.argsort(-mean_impacts)
+        self.end = len(mean_impacts)
         self.stride = self.end + 1
-        sentinels = np.arange(len(vocabulary)) * self.stride + self.end
-        keys = np.concatenate([numbers * self.stride + entries, sentinels])
+        postings = numbers * self.stride + np.argsort(self.entry_of_rank)[entries]
+        keys = np.concatenate([postings, np.arange(len(vocabulary)) * self.stride + self.end])
         order = np.argsort(keys)
         self.keys = keys[order]
         self.impacts = np.concatenate([impacts, np.zeros(len(vocabulary))])[order]
-        self.entries = self.keys % self.stride
+        lists, self.ranks = np.divmod(self.keys, self.stride)
 
         lengths = np.bincount(numbers) + 1
         self.heads = bounds_of(lengths)[:-1]
-        self.list_max = np.repeat(np.maximum.reduceat(self.impacts, self.heads), lengths)
-        blocks = np.flatnonzero(ranges(0, lengths) % BLOCK_POSTINGS == 0)
-        self.block_max = np.maximum.reduceat(self.impacts, blocks)
-        self.block_last_key = np.maximum.reduceat(self.keys, blocks)
+        self.rest_max = np.maximum.accumulate((self.impacts - lists)[::-1])[::-1] + lists
+        opens_block = ranges(0, lengths) % BLOCK_POSTINGS == 0
+        blocks, block_of = np.flatnonzero(opens_block), np.cumsum(opens_block) - 1
+        self.block_max = np.maximum.reduceat(self.impacts, blocks)[block_of]
+        self.block_end = np.maximum.reduceat(self.ranks, blocks)[block_of] + 1
 
     def term_numbers(self, terms: np.ndarray) -> np.ndarray:
         """Return the number of each term's list, or -1 for a term that no entry has."""
@@ -56,38 +61,40 @@ class InvertedIndex:
         cursors = cursors[run_starts(cursors)]
         query, at = cursors >> 32, cursors & 0xFFFFFFFF
         while len(query):
-            order = np.argsort(query * self.stride + self.entries[at], kind="stable")
+            order = np.argsort(query * self.stride + self.ranks[at], kind="stable")
             query, at = query[order], at[order]
             firsts = np.flatnonzero(run_starts(query))
-            ends = np.append(firsts[1:], len(query))
+            ends, rank = np.append(firsts[1:], len(query)), np.append(self.ranks[at], self.end)
 
             # No entry before the pivot is in enough lists to reach the threshold.
-            reach = np.concatenate([[0], np.cumsum(self.list_max[at])])
+            reach = np.concatenate([[0], np.cumsum(self.rest_max[at])])
             deciding = np.searchsorted(reach, reach[firsts] + threshold - _SLACK) - 1
             alive = deciding < ends
-            entry = np.append(self.entries[at], self.end)
-            pivot = np.where(alive, entry[deciding], -1)
-            owner = np.repeat(np.arange(len(firsts)), ends - firsts)
-            moving = np.flatnonzero(entry[:-1] <= pivot[owner])
-            mover, base = owner[moving], self.keys[at[moving]] - entry[moving]
+            pivot = np.where(alive, rank[deciding], -1)
+            owner = owners_of(ends - firsts)
+            moving = np.flatnonzero(rank[:-1] <= pivot[owner])
+            mover = owner[moving]
+            moved = self._seek(at[moving], pivot[mover])
 
             # The blocks around the pivot give a tighter bound, which holds until the first ends.
-            block = np.searchsorted(self.block_last_key, base + pivot[mover])
-            bound = np.bincount(mover, self.block_max[block], len(firsts))
-            promising = bound >= threshold - _SLACK
+            promising = np.bincount(mover, self.block_max[moved], len(firsts)) >= threshold - _SLACK
             waiting = firsts + np.bincount(mover, minlength=len(firsts))
-            target = np.where(waiting < ends, entry[waiting], self.end)
-            np.minimum.at(target, mover, self.block_last_key[block] - base + 1)
+            target = np.where(waiting < ends, rank[waiting], self.end)
+            np.minimum.at(target, mover, self.block_end[moved])
             target[promising] = pivot[promising] + 1
 
-            scored = promising[mover]
-            wanted = base[scored] + pivot[mover[scored]]
-            found = np.searchsorted(self.keys, wanted)
-            gains = self.impacts[found] * (self.keys[found] == wanted)
-            score = np.bincount(mover[scored], gains, len(firsts))
+            scored = np.flatnonzero(promising[mover] & (self.ranks[moved] == pivot[mover]))
+            score = np.bincount(mover[scored], self.impacts[moved[scored]], len(firsts))
             hits = np.flatnonzero(score >= threshold - _SLACK)
-            yield query[firsts[hits]], pivot[hits], score[hits]
+            yield query[firsts[hits]], self.entry_of_rank[pivot[hits]], score[hits]
 
-            at[moving] = np.searchsorted(self.keys, base + target[mover])
-            going = alive[owner] & (self.entries[at] != self.end)
+            at[moving] = self._seek(moved, target[mover])
+            going = alive[owner] & (self.ranks[at] != self.end)
             query, at = query[going], at[going]
+
+    def _seek(self, at: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+        """Move cursors on to the given ranks or beyond. For most, one step is enough."""
+        at = at + (self.ranks[at] < ranks)
+        far = np.flatnonzero(self.ranks[at] < ranks)
+        at[far] = np.searchsorted(self.keys, self.keys[at[far]] - self.ranks[at[far]] + ranks[far])
+        return at
