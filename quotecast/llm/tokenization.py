@@ -2,6 +2,7 @@
 
 import base64
 import os
+from collections.abc import Iterable
 from functools import lru_cache
 from itertools import chain
 from pathlib import Path
@@ -26,7 +27,9 @@ BYTE_BPE_PATTERN = (
 
 _REMEMBERED_WORDS = 3_000_000
 _REMEMBERED_IDS = 16_000_000
-_WORDS_PER_CALL = 2_000
+_WORDS_PER_CALL = 200
+# New words are encoded as one text, with this one-token word after each to tell their ids apart.
+_DIVIDER = "~"
 _PROBE = " One two\nthree\t\t4 \r\nfive,\v's \f\u0301six  "
 
 
@@ -67,19 +70,21 @@ class TextEncoder:
     """
 
     def __init__(self, definition: str):
+        # A task has one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         by_words = chain.from_iterable(map(self._ids, _PROBE.split()))
-        self._wordwise = self._ids(_PROBE) == list(by_words)
+        self._divider = self._ids(_DIVIDER)
+        self._wordwise = self._ids(_PROBE) == list(by_words) and len(self._divider) == 1
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of all texts in a row, and the bounds of each text in them."""
         if not self._wordwise:
-            encoded = [self._ids(text) for text in texts.to_pylist()]
-            ids = np.fromiter(chain.from_iterable(encoded), np.uint32)
-            return ids, bounds_of([len(each) for each in encoded])
+            ids, counts = self._each(texts.to_pylist())
+            return ids, bounds_of(counts)
         if len(self._hashes) > _REMEMBERED_WORDS or len(self._pool) > _REMEMBERED_IDS:
             self._forget()
         words = Words.of(texts)
@@ -87,12 +92,12 @@ class TextEncoder:
         new = np.flatnonzero(self._hashes[self._places(hashes)] != hashes)
         examples = np.empty(len(hashes), np.int64)
         examples[kinds] = np.arange(len(kinds))
-        self._learn(hashes[new], words, examples[new])
+        self._learn(hashes[new], words.spelt(examples[new]).to_numpy(zero_copy_only=False))
         starts, counts = (field[self._places(hashes)][kinds] for field in self._spans)
         return self._pool[ranges(starts, counts)], bounds_of(counts)[words.bounds]
 
     def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _forget(self) -> None:
         self._hashes = np.array([2**64 - 1], np.uint64)
@@ -102,17 +107,26 @@ class TextEncoder:
     def _places(self, hashes: np.ndarray) -> np.ndarray:
         return np.searchsorted(self._hashes, hashes)
 
-    def _learn(self, hashes: np.ndarray, words: Words, examples: np.ndarray) -> None:
-        """Encode the words at `examples`, and file their ids under the sorted `hashes`."""
-        spans = map(slice, words.starts[examples].tolist(), words.ends[examples].tolist())
-        spelt = [words.data[span].decode(errors="replace") for span in spans]
-        pool, counts = [self._pool], np.zeros(len(spelt), np.int32)
-        for low in range(0, len(spelt), _WORDS_PER_CALL):
-            part = spelt[low : low + _WORDS_PER_CALL]
-            encoded = self._tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
-            pool.append(np.array(encoded.ids, np.uint32))
-            owners = np.array(encoded.word_ids, np.int64)
-            counts[low : low + len(part)] = np.bincount(owners, minlength=len(part))
+    def _word_ids(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Return the ids of all words in a row, and how many each word has."""
+        ids = np.array(self._ids(f" {_DIVIDER} ".join([*words, ""])), np.uint32)
+        dividers = np.flatnonzero(ids == self._divider[0])
+        if len(dividers) == len(words):
+            return np.delete(ids, dividers), np.diff(dividers, prepend=-1) - 1
+        return self._each(words)
+
+    def _each(self, texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+        encoded = [self._ids(text) for text in texts]
+        counts = np.array([len(ids) for ids in encoded])
+        return np.fromiter(chain.from_iterable(encoded), np.uint32), counts
+
+    def _learn(self, hashes: np.ndarray, words: np.ndarray) -> None:
+        """Encode new words, and file their ids under their sorted `hashes`."""
+        pool, counts = [self._pool], np.zeros(len(words), np.int32)
+        for low in range(0, len(words), _WORDS_PER_CALL):
+            part = slice(low, low + _WORDS_PER_CALL)
+            ids, counts[part] = self._word_ids(words[part])
+            pool.append(ids)
         places, added = self._places(hashes), (len(self._pool) + bounds_of(counts)[:-1], counts)
         self._hashes = np.insert(self._hashes, places, hashes)
         self._spans = [np.insert(old, places, new) for old, new in zip(self._spans, added)]

@@ -111,13 +111,17 @@ class Words:
             hashes[word] = xxhash.xxh3_64_intdigest(self.data[self.starts[word] : self.ends[word]])
         return hashes
 
-    def joined(self, keep: np.ndarray) -> pa.Array:
-        """Return, for each text, the words marked in `keep` joined by single spaces."""
+    def spelt(self, numbers: np.ndarray) -> pa.Array:
+        """Return the words with the given numbers as strings."""
         edges = np.append(np.column_stack([self.starts, self.ends]), len(self.data))
         words_and_gaps = pa.StringArray.from_buffers(
             len(edges) - 1, pa.py_buffer(edges.astype(np.int32)), pa.py_buffer(self.data)
         )
-        kept = words_and_gaps.take(2 * np.flatnonzero(keep))
+        return words_and_gaps.take(2 * numbers)
+
+    def joined(self, keep: np.ndarray) -> pa.Array:
+        """Return, for each text, the words marked in `keep` joined by single spaces."""
+        kept = self.spelt(np.flatnonzero(keep))
         return pc.binary_join(as_lists(bounds_of(keep)[self.bounds], kept), " ")
 
     def _octets(self) -> np.ndarray:
