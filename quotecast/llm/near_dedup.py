@@ -46,7 +46,7 @@ class Forest:
     Nodes are counted after every `stride` levels, and stop branching at `leaf_size` strays or
     after `strides` strides. `recall` is the chance to find a pair exactly at the threshold in the
     worst case, that it has to go all the way down. Nearly all pairs stop after one stride, where
-    the defaults miss about one such pair in 100,000, and far fewer of the more similar ones.
+    the defaults miss about one such pair in 200,000, and far fewer of the more similar ones.
     """
 
     recall: float = 0.995
@@ -170,13 +170,18 @@ class _Join:
         return members.select(*_MEMBER)
 
     def _blocks(self, members: DataFrame) -> DataFrame:
-        """Gather documents by `home`, the least id they share a node with, and cut into blocks."""
-        homes = members.groupBy("doc_id").agg(F.min("hub").alias("home"))
+        """Gather documents by `home`, the least id they share a node with, and cut into blocks.
+
+        Documents that are linked already get an `area` of their own. Were the others scattered
+        among them, every block of a large group would have to meet every other.
+        """
+        area = F.xxhash64(F.min("hub"), F.max(F.col("group") != F.col("doc_id")))
+        homes = members.groupBy("doc_id").agg(F.min("hub").alias("home"), area.alias("area"))
         homes = stored(homes.join(self.signed.drop("tokens"), "doc_id"))
         weight = F.sum(F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)))
-        sizes = homes.groupBy("home").agg(F.ceil(weight / _BLOCK_SHINGLES).alias("parts"))
-        parted = lookup(homes, stored(sizes), on="home", row_id="doc_id")
-        return parted.withColumn("block", F.xxhash64("home", F.pmod(F.xxhash64("doc_id"), "parts")))
+        sizes = homes.groupBy("area").agg(F.ceil(weight / _BLOCK_SHINGLES).alias("parts"))
+        parted = lookup(homes, stored(sizes), on="area", row_id="doc_id")
+        return parted.withColumn("block", F.xxhash64("area", F.pmod(F.xxhash64("doc_id"), "parts")))
 
     def _crowd_cells(self, crowd: DataFrame) -> DataFrame:
         """Make each block of crowded documents a cell, with its home and a few visitors."""
@@ -186,7 +191,7 @@ class _Join:
         return (
             blocks.selectExpr("block AS cell", "doc_id")
             .union(blocks.select("block", "home"))
-            .union(visitors.select(F.xxhash64("home", F.pmod(draw, "parts")), "doc_id"))
+            .union(visitors.select(F.xxhash64("area", F.pmod(draw, "parts")), "doc_id"))
         )
 
     def _leaf_cells(self, members: DataFrame) -> DataFrame:
