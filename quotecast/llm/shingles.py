@@ -85,7 +85,7 @@ class Similarity:
             )
             sketches = np.frombuffer(b"".join(batch["sketch"].to_pylist()), np.uint8)
             sketches = sketches.reshape(len(batch), MINHASHES)
-            sent, last_cell = [np.zeros((2, 0), np.int64)], np.zeros(len(batch), np.int64)
+            sent, last_cell = [np.zeros((2, 0), np.int64)], np.zeros((2, len(batch)), np.int64)
             rows = np.flatnonzero(batch["stray"].to_numpy(zero_copy_only=False))
             tile_ends, shift = np.searchsorted(tile, tile, side="right"), 1
             while len(rows := rows[rows + shift < tile_ends[rows]]):
@@ -95,12 +95,13 @@ class Similarity:
                 agreed = (sketches[pairs[0]] == sketches[pairs[1]]).sum(axis=1, dtype=np.uint8)
                 pairs = pairs[:, agreed >= needed]
                 cells = combined(block[pairs].min(axis=0), block[pairs].max(axis=0)).view(np.int64)
-                for side in pairs:
-                    sent.append(np.stack([cells, side])[:, last_cell[side] != cells])
-                    last_cell[side] = cells
+                for side, last in zip(pairs, last_cell, strict=True):
+                    sent.append(np.stack([cells, side])[:, last[side] != cells])
+                    last[side] = cells
                 shift += 1
             cells, rows = np.concatenate(sent, axis=1)
-            yield pa.record_batch({"cell": cells, "doc_id": batch["doc_id"].take(rows)})
+            named = pa.table({"cell": cells, "doc_id": batch["doc_id"].take(rows)})
+            yield from named.group_by(named.column_names, False).aggregate([]).to_batches()
 
     def links(self, texts: Batches) -> Batches:
         """Compare all full sets within each `cell`, and link documents to the least they reach."""
