@@ -17,7 +17,7 @@ largest group, and only those are compared with the rest, so such a group costs
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotecast.llm.components import connected_components
@@ -134,11 +134,10 @@ class _Join:
 
     def components(self) -> DataFrame:
         """Return (`doc_id`, `component_id`) for the documents linked to a smaller one."""
-        trees = F.explode(F.sequence(F.lit(1), F.lit(self.forest.trees(self.similarity.threshold))))
-        roots = self.signed.select("doc_id", "tokens", trees.alias("tree"))
-        roots = roots.withColumn("node", F.xxhash64(F.lit(self.forest.seed), "tree"))
-        roots = roots.withColumn("group", F.col("doc_id"))
-        members = _census(self._descend(roots), grouped=False)
+        trees = F.sequence(F.lit(1), F.lit(self.forest.trees(self.similarity.threshold)))
+        roots = F.transform(trees, lambda tree: F.xxhash64(F.lit(self.forest.seed), tree))
+        planted = self.signed.withColumns({"nodes": roots, "group": F.col("doc_id")})
+        members = _census(self._descend(planted), grouped=False)
 
         is_crowded = F.col("strays") > self.forest.leaf_size
         crowd = members.where(is_crowded)
@@ -153,21 +152,30 @@ class _Join:
             if crowd.isEmpty():
                 break
             leaves.append(members.where(~is_crowded))
-            members = _census(self._descend(crowd.join(self.signed, "doc_id")))
+            paths = crowd.groupBy("doc_id", "group").agg(F.collect_list("node").alias("nodes"))
+            members = _census(self._descend(paths.join(self.signed, "doc_id")))
         links = self._confirm(self._leaf_cells(stack([*leaves, members])))
         return connected_components(links.union(groups))
 
-    def _descend(self, members: DataFrame) -> DataFrame:
-        """Go down one stride. A node's own hash decides how many and which tokens it selects."""
-        chance = F.pmod("node", F.lit(2**20)) / 2**20
-        branches = F.floor(chance + 1 / self.similarity.threshold).cast("int")
-        position = F.pmod(F.xxhash64("node", "branch"), F.lit(MINHASHES)).cast("int")
+    def _descend(self, documents: DataFrame) -> DataFrame:
+        """Return the members one stride below each document's `nodes`.
+
+        A node's own hash decides how many tokens it selects, and which.
+        """
+
+        def children(node: Column) -> Column:
+            def child(branch: Column) -> Column:
+                position = F.pmod(F.xxhash64(node, branch), F.lit(MINHASHES)).cast("int")
+                return F.xxhash64(node, branch, F.get("tokens", position))
+
+            chance = F.pmod(node, F.lit(2**20)) / 2**20
+            branches = F.floor(chance + 1 / self.similarity.threshold).cast("int")
+            return F.transform(F.sequence(F.lit(1), branches), child)
+
+        nodes = F.col("nodes")
         for _ in range(self.forest.stride):
-            members = members.withColumn("branch", F.explode(F.sequence(F.lit(1), branches)))
-            members = members.withColumn(
-                "node", F.xxhash64("node", "branch", F.get("tokens", position))
-            )
-        return members.select(*_MEMBER)
+            nodes = F.flatten(F.transform(nodes, children))
+        return documents.withColumn("node", F.explode(nodes)).select(*_MEMBER)
 
     def _blocks(self, members: DataFrame) -> DataFrame:
         """Gather documents by `home`, the least id they share a node with, and cut into blocks.
