@@ -11,7 +11,8 @@ partner; and each cell compares full shingle sets and returns only a spanning fo
 
 Branching would never shrink a large group of copies. Crowded nodes are therefore first linked
 block by block. From then on a node is small if few of its members (*strays*) lie outside its
-largest group, and only those are compared with the rest, so such a group costs linear work.
+largest group, and only those are compared with the rest, so such a group costs linear work. The
+documents of one group in one block (a *party*) are called to a cell together, by a single row.
 """
 
 from dataclasses import dataclass
@@ -184,7 +185,9 @@ class _Join:
         among them, every block of a large group would have to meet every other.
         """
         area = F.xxhash64(F.min("hub"), F.max(F.col("group") != F.col("doc_id")))
-        homes = members.groupBy("doc_id").agg(F.min("hub").alias("home"), area.alias("area"))
+        homes = members.groupBy("doc_id").agg(
+            F.min("hub").alias("home"), F.min("group").alias("group"), area.alias("area")
+        )
         homes = stored(homes.join(self.signed.drop("tokens"), "doc_id"))
         weight = F.sum(F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)))
         sizes = homes.groupBy("area").agg(F.ceil(weight / _BLOCK_SHINGLES).alias("parts"))
@@ -200,18 +203,21 @@ class _Join:
             blocks.selectExpr("block AS cell", "doc_id")
             .union(blocks.select("block", "home"))
             .union(visitors.select(F.xxhash64("area", F.pmod(draw, "parts")), "doc_id"))
+            .distinct()
         )
 
     def _leaf_cells(self, members: DataFrame) -> DataFrame:
         """Compare every stray of a leaf with all its other members, by their sketches.
 
         A large leaf is cut into bands of strays and bands of the rest. Each band of strays meets
-        every band in a tile of its own, so no task grows with the leaf.
+        every band in a tile of its own, so no task grows with the leaf. A party, which is never
+        larger than a block, stays in one band, so a stray meets it once per leaf.
         """
-        details = self._blocks(members).select("doc_id", "block", "n_shingles", "sketch")
+        blocks = self._blocks(members).withColumn("party", F.xxhash64("block", "group"))
+        details = stored(blocks.select("doc_id", "block", "party", "n_shingles", "sketch"))
         stray_bands = F.ceil(F.col("strays") / _TILE_ROWS)
         other_bands = F.ceil((F.col("size") - F.col("strays")) / _TILE_ROWS)
-        draw, stray = F.xxhash64("node", "doc_id"), F.col("stray")
+        draw, stray = F.xxhash64("node", "party"), F.col("stray")
         band = F.when(stray, F.pmod(draw, stray_bands))
         band = band.otherwise(stray_bands + F.pmod(draw, other_bands))
         whole = F.col("size") <= 2 * _TILE_ROWS
@@ -221,14 +227,15 @@ class _Join:
             members.join(details, "doc_id")
             .withColumn("partner", F.explode(F.sequence(F.lit(0).cast("bigint"), partners - 1)))
             .withColumn("tile", F.when(whole, F.col("node")).otherwise(tile))
-            .select("tile", "stray", "group", *details.columns)
+            .select("tile", "stray", "group", "block", "party", "n_shingles", "sketch")
         )
         ordered = tiles.repartition("tile").sortWithinPartitions("tile", stray.desc(), "block")
-        return ordered.mapInArrow(self.similarity.screen, "cell bigint, doc_id bigint")
+        called = ordered.mapInArrow(self.similarity.screen, "cell bigint, party bigint")
+        return called.distinct().join(details, "party").select("cell", "doc_id")
 
     def _confirm(self, cells: DataFrame) -> DataFrame:
-        """Fetch the texts of (`cell`, `doc_id`) and return links proven on their full sets."""
-        cells = stored(cells.distinct())
+        """Fetch the texts of distinct (`cell`, `doc_id`), and return links proven on full sets."""
+        cells = stored(cells)
         texts = _one_per_document(_filter_by_id(self.texts, cells.select("doc_id"), "left_semi"))
         placed = texts.join(cells, "doc_id").repartition("cell")
         ordered = placed.sortWithinPartitions("cell", "doc_id")

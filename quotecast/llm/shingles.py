@@ -75,8 +75,8 @@ class Similarity:
         """Compare the signatures within each `tile`, and say which blocks should meet in full.
 
         Rows come sorted by tile, with the `stray` ones first; the rest belong to one `group`
-        already. For a pair of different groups that may be similar, both documents are sent to the
-        `cell` of their two blocks. A document is named once per cell, not once per partner.
+        already. For a pair of different groups that may be similar, the `party` of each document
+        is called to the `cell` of their two blocks: once per cell, not once per member or partner.
         """
         needed = np.searchsorted(np.cumsum(agreement_odds(self.threshold)), _SCREEN_LOSS)
         for batch in batches.whole_groups(batches.sliced(members, "sketch"), "tile"):
@@ -100,7 +100,7 @@ class Similarity:
                     last[side] = cells
                 shift += 1
             cells, rows = np.concatenate(sent, axis=1)
-            named = pa.table({"cell": cells, "doc_id": batch["doc_id"].take(rows)})
+            named = pa.table({"cell": cells, "party": batch["party"].take(rows)})
             yield from named.group_by(named.column_names, False).aggregate([]).to_batches()
 
     def links(self, texts: Batches) -> Batches:

@@ -4,11 +4,13 @@ import random
 import re
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 
 from quotecast.llm import near_dedup
 from quotecast.llm.components import connected_components
 from quotecast.llm.near_dedup import Forest, drop_near_duplicates, near_duplicates
+from quotecast.llm.shingles import MINHASHES, Similarity
 from tests.llm.corpora import (
     LONG_WORDS,
     ODD_ROWS,
@@ -94,6 +96,17 @@ def test_crowds_of_copies_near_misses_and_shared_passages(spark, monkeypatch):
     assert_matches(spark, texts, forest=Forest(leaf_size=8))
 
 
+def test_a_stray_calls_each_party_of_a_large_group_once():
+    members = [{"stray": True, "group": 1, "block": 1, "party": 10}]
+    for block in (2, 3):
+        members += [{"stray": False, "group": 2, "block": block, "party": 10 * block}] * 100
+    alike = {"tile": 0, "n_shingles": 50, "sketch": bytes(MINHASHES)}
+    tile = pa.RecordBatch.from_pylist([member | alike for member in members])
+    called = pa.Table.from_batches(Similarity(5, 0.8).screen(iter([tile])))
+    cells = called.group_by("cell").aggregate([("party", "list")])["party_list"].to_pylist()
+    assert sorted(map(sorted, cells)) == [[10, 20], [10, 30]]
+
+
 def test_more_recall_takes_more_trees():
     assert Forest(recall=0.9).trees(0.8) < Forest().trees(0.8) < Forest(recall=0.9999).trees(0.8)
     assert Forest().trees(1.0) == 1
