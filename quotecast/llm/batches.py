@@ -1,5 +1,7 @@
 """Arrow batches cut to a bounded size, and lists of uneven length kept as flat NumPy arrays."""
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
@@ -26,9 +28,20 @@ def text_runs(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
 def sliced(
     batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches into ones that hold about `limit` bytes of the text `column`."""
+    """Cut batches into ones that hold about `limit` bytes of the text `column`.
+
+    After the last one, the memory that the work on them has freed is released.
+    """
     for batch in batches:
         yield from (batch[rows] for rows in text_runs(batch[column], limit))
+    release_memory()
+
+
+def release_memory() -> None:
+    """Return freed memory to the system; an idle Python worker would otherwise keep its peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:

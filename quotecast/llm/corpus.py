@@ -6,7 +6,11 @@ from pyspark.sql import functions as F
 from quotecast import sizing
 from quotecast.workspace import materialize
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WRITE_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch on its way to Python is held several times over, all outside the executor's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 _FILE_BYTES = 8 * 1024 * 1024
 _PARTITIONS_PER_FILE = 16
 
@@ -44,10 +48,11 @@ def stored(frame: DataFrame) -> DataFrame:
     files = max(sizing.input_bytes(frame) // _FILE_BYTES, spark.sparkContext.defaultParallelism)
     if sizing.shuffle_partitions(spark) > _PARTITIONS_PER_FILE * files:
         frame = frame.repartition(files)
-    settings = spark.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+    before = {name: spark.conf.get(name) for name in _WRITE_SETTINGS}
     try:
+        for name, value in _WRITE_SETTINGS.items():
+            spark.conf.set(name, value)
         return materialize(frame)
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
