@@ -20,6 +20,11 @@ def text_of(text_col: str) -> Column:
     return F.coalesce(F.col(text_col).cast("string"), F.lit(""))
 
 
+def words_of(text: Column) -> Column:
+    """Return the array of a text's words, which lie between ASCII white space."""
+    return F.regexp_extract_all(text, F.lit(r"[^\x20\x09-\x0D]+"), 0)
+
+
 def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Return only (`doc_id`, `text`), with no null text and with work for every core."""
     narrow = docs.select(F.col(id_col).cast("bigint"), text_of(text_col)).toDF("doc_id", "text")

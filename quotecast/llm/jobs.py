@@ -15,7 +15,10 @@ from quotecast.llm import packing, token_counts
 from quotecast.llm.corpus import text_of
 from quotecast.llm.decontamination import Matching, find_leaks
 from quotecast.llm.exact_dedup import exact_duplicates
+from quotecast.llm.fill_in_middle import fill_in_middle, restored
+from quotecast.llm.filter_audit import Heuristics, audit_heuristics
 from quotecast.llm.linear_text import LinearTextModel, Sample, held_out
+from quotecast.llm.mixing import Weights, mix_sources
 from quotecast.llm.near_dedup import Forest, near_duplicates
 from quotecast.llm.pii import find_pii
 from quotecast.llm.quality import fit_quality
@@ -161,6 +164,44 @@ def exact_dedup(spark: SparkSession, input_dir: str, *, keep_text: bool = True)
     return exact_duplicates(read_table(spark, input_dir, "documents"), keep_text=keep_text)
 
 
+def source_mixture(
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    weights: Weights = (5, 2, 1),
+    share: float = 1.0,
+    max_epochs: int = 3,
+    seed: int = 0,
+) -> DataFrame:
+    """Mix the sources to their weights, and count the words that each document gives."""
+    docs = read_table(spark, input_dir, "documents")
+    return mix_sources(docs, weights, share=share, max_epochs=max_epochs, seed=seed).usage()
+
+
+def infilling_examples(
+    spark: SparkSession, input_dir: str, *, percent: int = 50, spm_percent: int = 80, seed: int = 42
+) -> DataFrame:
+    """Move a middle part of some documents to their end, and prove that this can be undone."""
+    docs = _texts(spark, input_dir)
+    return fill_in_middle(docs, percent=percent, spm_percent=spm_percent, seed=seed).select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def filter_interactions(
+    spark: SparkSession, input_dir: str, *, heuristics: Heuristics = Heuristics()
+) -> DataFrame:
+    """Count, for each source, what five common filters remove at every step of every order."""
+    docs, labels = (read_table(spark, input_dir, name) for name in ("documents", "labels"))
+    return audit_heuristics(docs, labels, heuristics)
+
+
 def _texts(spark: SparkSession, input_dir: str) -> DataFrame:
     docs = read_table(spark, input_dir, "documents")
     return sizing.spread(docs.select("doc_id", "text"), "doc_id")
@@ -191,4 +232,7 @@ JOBS = (
     personal_data,
     quality_scores,
     exact_dedup,
+    source_mixture,
+    infilling_examples,
+    filter_interactions,
 )

@@ -1,4 +1,4 @@
-"""What the three deduplication jobs return, stated by brute force in DuckDB's SQL.
+"""What the jobs with an exact result return, stated by brute force in DuckDB's SQL.
 
 The library never runs these; the tests compare the jobs with them.
 """
@@ -83,3 +83,92 @@ SELECT doc_id, n_shingles, min(reached) AS component_id, doc_id = min(reached) A
 FROM sizes JOIN reach USING (doc_id)
 GROUP BY doc_id, n_shingles
 """
+
+INFILLING_EXAMPLES = r"""
+WITH split AS (
+    SELECT
+        doc_id,
+        coalesce(text, '') AS whole,
+        regexp_extract_all(whole, '[\x20\x09-\x0D]*[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+') AS tokens,
+        len(tokens) AS n,
+        sha256('42:' || doc_id) AS digest
+    FROM documents
+), drawn AS (
+    SELECT *, [('0x' || substr(digest, 8 * word + 1, 8))::BIGINT FOR word IN range(4)] AS h
+    FROM split
+), cut AS (
+    SELECT
+        *,
+        least(h[1] % (n + 1), h[2] % (n + 1)) AS low,
+        greatest(h[1] % (n + 1), h[2] % (n + 1)) AS high,
+        coalesce(array_to_string(tokens[1:low], ''), '') AS head,
+        coalesce(array_to_string(tokens[low + 1:high], ''), '') AS middle,
+        coalesce(array_to_string(tokens[high + 1:n], ''), '') AS tail,
+        CASE
+            WHEN whole = '' OR regexp_matches(whole, '<[PSM]>') OR h[3] % 100 >= 50 THEN 'plain'
+            WHEN h[4] % 100 < 80 THEN 'spm'
+            ELSE 'psm'
+        END AS form
+    FROM drawn
+)
+SELECT
+    doc_id,
+    n,
+    form,
+    if(form = 'plain', NULL, length(head)) AS prefix_chars,
+    if(form = 'plain', NULL, length(middle)) AS middle_chars,
+    sha256(CASE form
+        WHEN 'psm' THEN '<P>' || head || '<S>' || tail || '<M>' || middle
+        WHEN 'spm' THEN '<S>' || tail || '<P>' || head || '<M>' || middle
+        ELSE whole
+    END) AS output_sha256,
+    sha256(whole) AS restored_sha256
+FROM cut
+"""
+
+FILTER_INTERACTIONS = r"""
+WITH RECURSIVE letters AS (
+    SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS letter
+), orders(filter_order) AS (
+    SELECT ''
+    UNION ALL
+    SELECT filter_order || letter FROM orders JOIN letters ON NOT contains(filter_order, letter)
+), split AS (
+    SELECT
+        doc_id,
+        coalesce(source, '') AS part,
+        coalesce(text, '') AS whole,
+        regexp_extract_all(whole, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), judged AS (
+    SELECT doc_id, part, concat(
+        if(len(words) < 200, 'A', ''),
+        if(100 * len(list_distinct(words)) < 50 * len(words), 'B', ''),
+        if(100 * len(regexp_extract_all(whole, '[A-Z]')) > 2 * length(whole), 'C', ''),
+        if(regexp_matches(whole, '[#$%&*|]'), 'D', ''),
+        if(doc_id > min(doc_id) OVER (PARTITION BY whole), 'E', '')
+    ) AS failed
+    FROM split
+), walked AS (
+    SELECT
+        *,
+        strpos(filter_order, letter)::INT AS step,
+        contains(failed, letter) AS fails,
+        translate(failed, left(filter_order, step - 1), '') = failed AS alive
+    FROM judged LEFT JOIN labels USING (doc_id), orders, letters
+    WHERE length(filter_order) = 5
+)
+SELECT
+    part,
+    filter_order,
+    step,
+    count(*) FILTER (alive AND NOT fails) AS kept,
+    count(*) FILTER (alive AND fails) AS removed,
+    count(*) FILTER (fails AND NOT alive) AS redundant,
+    count(*) FILTER (failed = letter) AS unique_fails,
+    count(*) FILTER (alive AND fails AND quality = 1) AS good_lost,
+    count(*) FILTER (alive AND fails AND toxic = 1) AS toxic_lost,
+    (sum(removed) OVER (PARTITION BY part, letter))::BIGINT AS shapley
+FROM walked
+GROUP BY part, filter_order, step, letter
+"""

@@ -48,6 +48,7 @@ ODD_ROWS = [
 CLASHING = (
     "row", "key", "score", "spans", "leaks", "contaminated", "variant", "kept", "component_id",
     "shard", "slot", "draw", "count", "size", "sections", "n_tokens", "_range", "_salt", "a.b",
+    "content", "target", "form", "index", "output", "part", "mask", "words", "digest", "first",
 )
 
 

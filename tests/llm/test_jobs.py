@@ -13,6 +13,7 @@ from quotecast.llm import jobs, statements
 from quotecast.llm.corpus import stored
 from tests.helpers import as_pandas, assert_same_rows
 from tests.llm.corpora import odd_documents, rows_of
+from tests.llm.test_mixing import assert_on_target
 from tests.llm.test_near_dedup import brute_force
 from tests.llm.test_packing import fills, plain_ids
 from tests.llm.test_pii import plain_spans
@@ -46,11 +47,14 @@ def leaking(texts, folder):
         pytest.param(jobs.exact_dedup, statements.EXACT_DEDUP, id="exact"),
         pytest.param(jobs.near_dedup, statements.NEAR_DEDUP, id="near"),
         pytest.param(jobs.substring_dedup, statements.SUBSTRING_DEDUP, id="substring"),
+        pytest.param(jobs.infilling_examples, statements.INFILLING_EXAMPLES, id="infilling"),
+        pytest.param(jobs.filter_interactions, statements.FILTER_INTERACTIONS, id="filters"),
     ],
 )
-def test_deduplication_equals_its_statement(spark, corpus_dir, job, statement):
+def test_a_job_equals_its_statement(spark, corpus_dir, job, statement):
     with duckdb.connect() as connection:
-        connection.read_parquet(f"{corpus_dir}/documents.parquet").create_view("documents")
+        for table in ("documents", "labels"):
+            connection.read_parquet(f"{corpus_dir}/{table}.parquet").create_view(table)
         expected = connection.sql(statement).to_arrow_table()
     assert_same_rows(job(spark, corpus_dir).toArrow(), expected)
 
@@ -87,6 +91,12 @@ def test_shards_carry_sizes_and_checksums(spark, corpus_dir, texts):
     assert placed.text_crc32.equals(encoded.map(zlib.crc32))
 
 
+def test_the_mixture_gives_every_source_its_target(spark, corpus_dir, texts):
+    used = by_id(jobs.source_mixture(spark, corpus_dir))
+    assert list(used["size"]) == [len(text.encode().split()) for text in texts]
+    assert_on_target(used, (5, 2, 1))
+
+
 def test_personal_data_is_listed_and_digested(spark, corpus_dir, texts):
     found = by_id(jobs.personal_data(spark, corpus_dir))
     listed = [",".join("{}:{}:{}".format(*span) for span in plain_spans(text)) for text in texts]
