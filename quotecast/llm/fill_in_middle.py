@@ -76,11 +76,11 @@ def fill_in_middle(
     count = token_count(index)
     ranks = one % (count + 1), other % (count + 1)
     unfit = reduce(or_, map(text.contains, astuple(sentinels)), count == 0)
-    chosen = F.when((rewrite % 100 >= percent) | unfit, PLAIN).when(order % 100 < spm_percent, "spm")
+    chosen = F.when((rewrite % 100 >= percent) | unfit, PLAIN)
     rows = rows.withColumns(
         {
             "n": count,
-            "form": chosen.otherwise("psm"),
+            "form": chosen.when(order % 100 < spm_percent, "spm").otherwise("psm"),
             "low": exact_offset(index, F.least(*ranks)),
             "high": exact_offset(index, F.greatest(*ranks)),
         }

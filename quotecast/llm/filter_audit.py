@@ -78,15 +78,14 @@ def audit_heuristics(
     marks = {"digest": F.unhex(F.sha2("text", 256)), "row": F.monotonically_increasing_id()}
     judged = stored(texts.withColumns(failures | marks).drop("text", "words"))
 
-    groups = judged.groupBy("digest").agg(F.count("*").alias("size"), F.min("doc_id").alias("first"))
-    copied = stored(groups.where("size > 1"))
+    figures = F.count("*").alias("size"), F.min("doc_id").alias("first")
+    copied = stored(judged.groupBy("digest").agg(*figures).where("size > 1"))
     rows = lookup(judged, copied, on="digest", row_id="row", key_counts=copied.drop("first"))
     known = labels.groupBy(F.col(id_col).cast("bigint").alias("doc_id")).agg(
         *(F.max(F.col(label).cast("double") == 1).alias(label) for label in ("quality", "toxic"))
     )
-    rows = lookup(rows, known, on="doc_id", row_id="row", key_counts=judged.groupBy("doc_id").count())
     return audit_filters(
-        rows,
+        lookup(rows, known, on="doc_id", row_id="row", key_counts=judged.groupBy("doc_id").count()),
         {name: F.col(name) for name in failures} | {"E": F.col("doc_id") > F.col("first")},
         part=F.col("part"),
         losses={"good_lost": F.col("quality"), "toxic_lost": F.col("toxic")},

@@ -59,11 +59,12 @@ class Mixture:
         Words are joined by a space, and the pieces of different documents by a line break.
         """
         text = text_of(text_col)
-        known = docs.select(_content(id_col, text).alias("content"), text.alias("text"))
+        keyed = docs.select(_content(id_col, text).alias("content"), text.alias("text"))
+        known = keyed.dropDuplicates(["content"])
         wanted = self.spans.groupBy("row", "content", "source").agg(
             F.collect_list(F.struct("slot", "offset", "start", "length")).alias("pieces")
         )
-        found = lookup(stored(wanted), known.dropDuplicates(["content"]), on="content", row_id="row")
+        found = lookup(stored(wanted), known, on="content", row_id="row")
 
         def spelt(piece: Column, words: Column) -> Column:
             text = F.array_join(F.slice(words, piece.start + 1, piece.length), " ")
@@ -174,8 +175,8 @@ def _with_targets(sources: DataFrame, share: float, max_epochs: int) -> DataFram
     level, known_full = 0.0, -1
     while True:
         is_full = weight * level > limit
-        figures = F.count_if(is_full), F.sum(F.when(is_full, limit)), F.sum(F.when(~is_full, weight))
-        full, held, open_weight = sources.agg(*figures).first()
+        sums = F.sum(F.when(is_full, limit)), F.sum(F.when(~is_full, weight))
+        full, held, open_weight = sources.agg(F.count_if(is_full), *sums).first()
         if full <= known_full or not open_weight:
             return sources.withColumn("target", F.least(weight * level, limit.cast("double")))
         level, known_full = (budget - (held or 0)) / open_weight, full

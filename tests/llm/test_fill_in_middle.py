@@ -37,7 +37,7 @@ def plain_rewrite(doc_id, text, percent=50, seed=42):
 
 def ragged_texts(count):
     draw = random.Random(0)
-    marks = ["a", "word", "é", "😀", "日本", " ", "\0", " ", " ", "\t\r\n", "<", "P>", "<M", ">"]
+    marks = ["a", "word", "é", "😀", "日本", "\u00a0", "\0", " ", " ", "\t\r\n", "<", "P>", "<M", ">"]
     marks += ["x" * 400, " " * 300]
     return ["".join(draw.choices(marks, k=draw.randrange(80))) for _ in range(count)]
 
@@ -69,8 +69,8 @@ def test_every_boundary_is_predicted_closely_and_corrected_exactly(spark, max_er
     ranks = F.explode(F.sequence(F.lit(0), rank_index.token_count(index)))
     cuts = documents(spark, texts).withColumn("index", fitted).withColumn("rank", ranks)
     guess, offset = rank_index.predicted_offset(index, rank), rank_index.exact_offset(index, rank)
-    found = sorted(cuts.select("doc_id", rank, offset, F.abs(guess - offset) <= max_error).collect())
-    assert found == [
+    found = cuts.select("doc_id", rank, offset, F.abs(guess - offset) <= max_error)
+    assert sorted(found.collect()) == [
         (doc_id, at, end, True)
         for doc_id, text in enumerate(texts)
         for at, end in enumerate(accumulate(map(len, TOKEN.findall(text)), initial=0))

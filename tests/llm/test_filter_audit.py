@@ -79,14 +79,15 @@ def test_texts_at_the_limits_pass(spark):
     distinct = [f"w{number:03}" for number in range(200)]
     texts = {
         "": [distinct, distinct[:100] * 2, [*["WWWW"] * 5, *distinct[5:], ""]],
-        "A": [distinct[:199], [*distinct[:198], "no break"]],
+        "A": [distinct[:199], [*distinct[:198], "no\u00a0break"]],
         "B": [distinct[:100] * 2 + ["w000"]],
         "C": [[*["WWWW"] * 5, "😀😀😀😀", *distinct[6:]]],
     }
     named = [(name, " ".join(words)) for name, own in texts.items() for words in own]
     result = audited(spark, [(at, *row) for at, row in enumerate(named)])
-    failing = result.where("step = 1 AND removed > 0").withColumn("by", F.left("filter_order", F.lit(1)))
-    assert set(rows_of(failing, "part", "by", "removed")) == {("A", "A", 2), ("B", "B", 1), ("C", "C", 1)}
+    failing = result.where("step = 1 AND removed > 0")
+    found = rows_of(failing, "part", F.expr("left(filter_order, 1)"), "removed")
+    assert set(found) == {("A", "A", 2), ("B", "B", 1), ("C", "C", 1)}
 
 
 def test_any_filters_and_losses(spark):

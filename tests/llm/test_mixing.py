@@ -51,7 +51,8 @@ def assert_on_target(used, weights, share=1, max_epochs=3):
 def docs(spark):
     """Documents whose words spell their own id and place."""
     draw = random.Random(0)
-    sources = draw.choices(["web", "Zines", "books", "émail", "code", None], [40, 2, 9, 5, 4, 3], k=600)
+    names = "web", "Zines", "books", "émail", "code", None
+    sources = draw.choices(names, [40, 2, 9, 5, 4, 3], k=600)
     rows = [
         (doc_id, source, " ".join(f"{doc_id}:{at}" for at in range(draw.randrange(60))))
         for doc_id, source in enumerate(sources)
@@ -134,13 +135,14 @@ def test_odd_rows(spark):
     assert len(used) == len(ODD_ROWS) and used["size"].max() == LONG_WORDS
     assert used.taken.equals(2 * used["size"])
     words = [word for row in mixed.texts(docs).collect() for word in row.text.encode().split()]
-    assert sorted(words) == sorted(2 * " ".join(text or "" for _, text in ODD_ROWS).encode().split())
+    given = " ".join(text or "" for _, text in ODD_ROWS).encode().split()
+    assert sorted(words) == sorted(2 * given)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, "", None), (2, None, " ")]], ids=["no rows", "no words"])
 def test_nothing_to_mix(spark, rows):
     mixed = mix_sources(small_table(spark, rows, COLUMNS), (5, 2, 1))
-    assert rows_of(mixed.usage(), "*") == [(doc_id, 0, 0, 0, 0, source) for doc_id, source, _ in rows]
+    assert rows_of(mixed.usage(), "*") == [(at, 0, 0, 0, 0, source) for at, source, _ in rows]
 
 
 def test_impossible_settings_are_refused(docs):
