@@ -11,6 +11,7 @@ from collections.abc import Mapping, Sequence
 from typing import Any
 
 from quotecast import plans, streaming
+from quotecast.learning.ledger import UnfinishedError
 from quotecast.plans.modelling.presets import medium_sized
 from quotecast.registry import JOBS, Job
 from quotecast.reporting import LOGGER, report
@@ -18,6 +19,9 @@ from quotecast.session import build_session
 from quotecast.sources.stores import save_table
 from quotecast.workspace import clear_scratch
 
+# The exit status of a job that stopped at `max_fits`; by convention, "temporary failure".
+RUN_AGAIN = 75
+
 
 def all_jobs() -> dict[str, Job]:
     """Import every module that defines jobs, and return the jobs by name."""
@@ -106,5 +110,7 @@ def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None
     spark = build_session()
     try:
         save_table(job.run(spark, options.input, **settings), f"{options.output}/result")
+    except UnfinishedError as stop:
+        parser.exit(RUN_AGAIN, f"{stop}\n")
     finally:
         clear_scratch(spark)

@@ -1,4 +1,4 @@
-"""Path checks through Hadoop, so that they work on every file system Spark can read."""
+"""Paths and small files through Hadoop, which works on every file system Spark can read."""
 
 from contextlib import closing
 
@@ -23,6 +23,14 @@ def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.globStatus(located) or ()]
 
 
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """Return the names of all that lies directly in a folder; none if there is no such folder."""
+    file_system, located = hadoop_path(spark, folder)
+    if not file_system.exists(located):
+        return []
+    return [status.getPath().getName() for status in file_system.listStatus(located)]
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """Return `path` as an absolute address with its scheme, the way Spark reports file paths."""
     file_system, located = hadoop_path(spark, path)
@@ -49,3 +57,15 @@ def first_line(spark: SparkSession, path: str) -> str | None:
         with closing(java.io.BufferedReader(java.io.InputStreamReader(stream, "UTF-8"))) as lines:
             line = lines.readLine()
     return line and line.removeprefix("\ufeff")
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file, which gets its name only once it is whole."""
+    file_system, located = hadoop_path(spark, path)
+    if file_system.exists(located):
+        raise FileExistsError(f"{path} exists already")
+    draft = located.suffix(".draft")
+    with closing(file_system.create(draft, False)) as target:
+        target.write(bytearray(text.encode()))
+    if not file_system.rename(draft, located):
+        raise OSError(f"could not publish {path}")

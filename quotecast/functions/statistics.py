@@ -12,6 +12,16 @@ def rmse(prediction: Column, truth: Column) -> Column:
     return F.sqrt(F.avg(F.pow(prediction - truth, 2)))
 
 
+def mean_absolute_error(prediction: Column, truth: Column) -> Column:
+    """Return the mean distance between prediction and truth over rows that have both."""
+    return F.avg(F.abs(prediction - truth))
+
+
+def r_squared(prediction: Column, truth: Column) -> Column:
+    """Return the share of the truth's variance that is explained; null if it has none."""
+    return 1 - F.try_divide(F.avg(F.pow(prediction - truth, 2)), F.var_pop(truth))
+
+
 def sample_deviation(column: str) -> Column:
     """Return the sample standard deviation: null below two values, exactly 0 for equal ones.
 

@@ -9,7 +9,7 @@ import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from itertools import product
 from typing import NamedTuple, Protocol, Self
 
@@ -27,6 +27,9 @@ PREDICTION = "prediction"
 # Fewer rows than this do not pay for a task's start; more do not fit comfortably in its memory.
 _MIN_TASK_ROWS = 25_000
 _MAX_TASK_ROWS = 250_000
+# The same limits in rows times features. Spark ML's trees hold four bytes for each, zeros included.
+_MIN_TASK_CELLS = 5_000_000
+_MAX_TASK_CELLS = 40_000_000
 # Task counts grow in steps that fill common numbers of cores evenly.
 _TASK_STEP = 8
 
@@ -38,12 +41,31 @@ class Model(Protocol):
         """Add each row's prediction, on the label's scale, as the column `into`."""
 
 
+@dataclass(frozen=True)
+class Metric:
+    """A way to score predictions: `aggregate(prediction, truth)` is any aggregate expression."""
+
+    name: str
+    aggregate: Callable[[Column, Column], Column]
+    higher_is_better: bool = False
+
+    def loss(self, value: float) -> float:
+        """Turn a score into a number to minimize. NaN is the worst of all."""
+        if math.isnan(value):
+            return math.inf
+        return -value if self.higher_is_better else value
+
+
+# The logarithmic error, for labels that are ln(1 + cost) already.
+RMSLE = Metric("rmsle", rmse)
+
+
 class Score(NamedTuple):
-    """The error on one holdout, which is None if it is empty, and the sizes of both sides."""
+    """The sizes of both sides of a holdout, and a metric's value on it; None if it is empty."""
 
     n_fit: int
     n_test: int
-    rmse: float | None
+    value: float | None
 
 
 class Learner(ABC):
@@ -127,16 +149,24 @@ def require_rows(count: int) -> None:
         raise ValueError("there are no labelled rows to fit a model to")
 
 
+def training_tasks(count: int, width: int = 1) -> int:
+    """Return how many tasks share `count` training rows, each held as `width` numbers."""
+    needed = max(count / _MAX_TASK_ROWS, count * width / _MAX_TASK_CELLS)
+    useful = max(count / _MIN_TASK_ROWS, count * width / _MIN_TASK_CELLS)
+    return min(math.ceil(useful), _TASK_STEP * math.ceil(needed / _TASK_STEP))
+
+
 @contextmanager
-def arranged_for_training(rows: DataFrame, count: int, least_tasks: int = 1) -> Iterator[DataFrame]:
+def arranged_for_training(
+    rows: DataFrame, count: int, least_tasks: int = 1, *, width: int = 1
+) -> Iterator[DataFrame]:
     """Cache `count` rows for fitting, dealt out evenly in an order that only their ids determine.
 
     Randomized learners seed their draws per partition. This makes a fit depend on its rows and
     seed alone, not on storage or cluster size, and lets a lost partition be recomputed exactly.
     """
     require_rows(count)
-    enough = _TASK_STEP * math.ceil(count / (_TASK_STEP * _MAX_TASK_ROWS))
-    tasks = max(min(math.ceil(count / _MIN_TASK_ROWS), enough), least_tasks)
+    tasks = max(training_tasks(count, width), least_tasks)
     arranged = rows.repartition(tasks, ID).sortWithinPartitions(F.xxhash64(ID))
     # Spark keeps one cache for equal plans. The tag stops a fit from dropping that of another.
     cached = arranged.withColumn("_fit", F.lit(uuid.uuid4().hex)).persist()

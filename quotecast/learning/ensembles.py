@@ -5,11 +5,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotecast.concurrency import in_parallel
-from quotecast.functions import blends
-from quotecast.learning.base import ID, LABEL, PREDICTION, Learner, Model, common_kind, fit_each
+from quotecast.functions.labels import clamp_nonnegative
+from quotecast.learning.base import ID, LABEL, PREDICTION, Learner, Model, fit_each
+from quotecast.learning.ledger import Contender, Fits, Ledger
 from quotecast.operators.reshaping import stack
-from quotecast.workspace import materialize
+from quotecast.workspace import scratch_path
 
 MEMBERS = "members"
 
@@ -32,34 +32,34 @@ def bagged_predictions(rows: DataFrame, learners: Sequence[Learner]) -> DataFram
 
 
 def out_of_fold_predictions(
-    rows: DataFrame, members: Mapping[str, Learner], holdouts: Sequence[Column]
+    rows: DataFrame,
+    members: Mapping[str, Learner],
+    holdouts: Sequence[Column],
+    ledger: Ledger | None = None,
 ) -> DataFrame:
     """Return `id`, `member`, `fold` and a `prediction` that has never seen the row's label.
 
     Each named learner is fitted once per holdout, on the labelled rows outside it. A labelled row
     takes the prediction and number of the last holdout that contains it, or nulls if none does; an
     unlabelled row takes the mean over all holdouts. Negative predictions become 0 first.
+    With a `ledger`, finished fits are kept there, and none is made twice.
     """
-    marked = rows.withColumn("labelled", F.isnotnull(LABEL))
-    spark, labelled, learners = rows.sparkSession, F.col("labelled"), list(members.values())
-    outside, each = [~held_out for held_out in holdouts], blends.elements(MEMBERS, len(members))
+    ledger = ledger or Ledger(rows.sparkSession, scratch_path(rows.sparkSession))
+    fits = ledger.fits([Contender(rows, learner) for learner in members.values()], holdouts)
+    return merge_folds(fits, list(members), rows, holdouts)
 
-    with common_kind(learners).prepared(marked.where(labelled), learners, outside) as fit:
 
-        def predict_unseen(fold: int) -> DataFrame:
-            models = in_parallel(spark, lambda learner: fit(learner, fold), learners)
-            unseen = with_members(marked.where(~labelled | holdouts[fold]), models)
-            clamped = blends.clamped_array(each).alias(MEMBERS)
-            return materialize(unseen.select(ID, labelled, F.lit(fold).alias("fold"), clamped))
-
-        parts = in_parallel(spark, predict_unseen, range(len(holdouts)), jobs_each=len(learners))
-
-    uncovered = marked.where(labelled & F.array_min(F.array(*outside))).select(ID, labelled)
-    means = F.array(*(F.avg(F.expr(member)) for member in each))
-    grouped = stack([uncovered, *parts]).groupBy(ID, labelled)
-    chosen = grouped.agg(
-        F.when(labelled, F.max("fold")).alias("fold"),
-        F.when(labelled, F.max_by(MEMBERS, "fold")).otherwise(means).alias(MEMBERS),
+def merge_folds(
+    fits: Fits, names: Sequence[str], rows: DataFrame, holdouts: Sequence[Column]
+) -> DataFrame:
+    """Make the result of `out_of_fold_predictions` from the finished fits of the named members."""
+    labelled, prediction = F.isnotnull(LABEL), clamp_nonnegative(F.col(PREDICTION))
+    uncovered = rows.where(labelled & ~F.array_max(F.array(*holdouts)))
+    places = F.explode(F.sequence(F.lit(0), F.lit(len(names) - 1))).alias("place")
+    parts = stack([fits.predictions(), uncovered.select(ID, LABEL, places)])
+    is_known = F.max(labelled)
+    chosen = F.when(is_known, F.max_by(prediction, "fold")).otherwise(F.avg(prediction))
+    merged = parts.groupBy(ID, "place").agg(
+        F.when(is_known, F.max("fold")).alias("fold"), chosen.alias(PREDICTION)
     )
-    named = chosen.select("*", F.posexplode(F.lit(list(members))).alias("place", "member"))
-    return named.select(ID, "member", "fold", F.get(MEMBERS, "place").alias(PREDICTION))
+    return merged.select(ID, F.get(F.lit(list(names)), "place").alias("member"), "fold", PREDICTION)

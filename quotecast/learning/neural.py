@@ -19,7 +19,14 @@ from pyspark import Broadcast, TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotecast.learning.base import ID, LABEL, PREDICTION, Learner, arranged_for_training
+from quotecast.learning.base import (
+    ID,
+    LABEL,
+    PREDICTION,
+    Learner,
+    arranged_for_training,
+    training_tasks,
+)
 from quotecast.learning.partition_sums import sum_over_partitions
 from quotecast.operators.matrix import FEATURES, matrix_width
 
@@ -33,6 +40,8 @@ _MIN_INPUT_SCALE = 0.5
 # Inputs with a smaller mean are not centred, which keeps them sparse.
 _MIN_CENTRE = 0.02
 _PREDICTION_ROWS = 256
+# Averaging cancels the noise of larger steps, but not their overshoot, so steps grow only so far.
+_MAX_GAIN = 6.0
 
 
 class _Network(NamedTuple):
@@ -193,7 +202,7 @@ class NeuralNetwork(Learner):
 
     At least `copies` partitions train side by side, and are averaged `legs` times an epoch with
     `momentum`. As averaging cancels noise, each takes smaller batches and larger steps than
-    `batch_size` and `rate`, by the root of `copies`.
+    `batch_size` and `rate`, by the root of the number of partitions that really train.
     """
 
     hidden: tuple[int, ...]
@@ -217,10 +226,11 @@ class NeuralNetwork(Learner):
         count, mean_label = rows.agg(F.count("*"), F.avg(LABEL)).first()
         leg_of_row = F.pmod(F.xxhash64(ID, F.lit(self.seed)), F.lit(self.legs)).alias("leg")
         plain = rows.select(ID, LABEL, leg_of_row, F.unwrap_udt(FEATURES).alias(FEATURES))
-        with arranged_for_training(plain, count, self.copies) as training:
+        copies = max(training_tasks(count), self.copies)
+        with arranged_for_training(plain, count, copies) as training:
             network = self._untrained(training, matrix_width(rows), count, mean_label)
             shared = context.broadcast(tuple(network))
-            velocity, gain = np.zeros_like(network.weights), self.copies**0.5
+            velocity, gain = np.zeros_like(network.weights), min(copies**0.5, _MAX_GAIN)
             for leg in range(self.epochs * self.legs):
                 train = partial(
                     _train_partition,

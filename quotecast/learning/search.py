@@ -46,19 +46,17 @@ def random_candidates(
 
 
 def best_first(trials: Sequence[Trial], decimals: int | None = None) -> list[Trial]:
-    """Sort trials by rising mean error, compared at `decimals` if given. Ties keep their order."""
-    if decimals is None:
-        return sorted(trials, key=lambda trial: trial.mean)
-    return sorted(trials, key=lambda trial: round(trial.mean, decimals))
+    """Sort trials by their mean score, compared at `decimals` if given. Ties keep their order."""
+
+    def loss(trial: Trial) -> float:
+        return trial.metric.loss(trial.mean if decimals is None else round(trial.mean, decimals))
+
+    return sorted(trials, key=loss)
 
 
 def report_best(ranked: Sequence[Trial], count: int) -> None:
-    """Report the settings and errors of the first `count` ranked trials."""
+    """Report the settings and scores of the first `count` ranked trials."""
     for rank, trial in enumerate(ranked[:count], 1):
-        report(
-            "candidate",
-            rank=rank,
-            mean_rmsle=trial.mean,
-            std_rmsle=trial.deviation,
-            settings=trial.learner,
-        )
+        name = trial.metric.name
+        figures = {f"mean_{name}": trial.mean, f"std_{name}": trial.deviation}
+        report("candidate", rank=rank, **figures, settings=trial.learner)

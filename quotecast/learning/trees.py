@@ -1,6 +1,7 @@
 """Boosted trees, random forests and extra trees, trained by Spark ML."""
 
 import math
+import uuid
 from abc import abstractmethod
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -10,9 +11,11 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml import Estimator
 from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import (
+    DecisionTreeRegressionModel,
     GBTRegressionModel,
     GBTRegressor,
     RandomForestRegressionModel,
@@ -32,6 +35,7 @@ from quotecast.learning.base import (
 )
 from quotecast.operators.matrix import FEATURES, feature_table, matrix_width
 from quotecast.reporting import report
+from quotecast.sources.stores import is_saved, save_table
 from quotecast.workspace import scratch_path, shared_folder, small_table
 
 # The deepest tree that Spark ML can grow.
@@ -45,8 +49,8 @@ _SEED_SPACING = 100_000_007
 # Summaries as wide as the matrix are merged by this many tasks.
 _SUMMARY_TASKS = 16
 
-_INPUT = "_tree_input"
-_OUTPUT = "_tree_output"
+TREE_INPUT = "_tree_input"
+TREE_OUTPUT = "_tree_output"
 
 
 @dataclass(frozen=True)
@@ -58,17 +62,17 @@ class OfferedFeatures:
     names: DataFrame
 
     def named(self, rows: DataFrame) -> DataFrame:
-        """Replace `index`, a place among the offered features, by the name as `feature`."""
+        """Replace `index`, a place among the offered features or none, by the name `feature`."""
         columns = "index int, position int"
         places = small_table(rows.sparkSession, enumerate(self.positions), columns)
-        found = rows.join(places, "index").join(self.names, "position")
+        found = rows.join(places.join(self.names, "position"), "index", "left")
         return found.select("feature", *rows.drop("index").columns)
 
     def added_to(self, rows: DataFrame) -> DataFrame:
         """Add the vector of just these features."""
         if len(self.positions) == self.width:
-            return rows.withColumn(_INPUT, F.col(FEATURES))
-        slicer = VectorSlicer(inputCol=FEATURES, outputCol=_INPUT, indices=self.positions)
+            return rows.withColumn(TREE_INPUT, F.col(FEATURES))
+        slicer = VectorSlicer(inputCol=FEATURES, outputCol=TREE_INPUT, indices=self.positions)
         return slicer.transform(rows)
 
 
@@ -83,13 +87,13 @@ class TreeModel:
     def predict(self, rows: DataFrame, into: str = PREDICTION) -> DataFrame:
         """Add each row's prediction as the column `into`."""
         predicted = self.ensemble.transform(self.offered.added_to(rows))
-        return predicted.withColumnRenamed(_OUTPUT, into).drop(_INPUT)
+        return predicted.withColumnRenamed(TREE_OUTPUT, into).drop(TREE_INPUT)
 
     def with_leaves(self, rows: DataFrame, into: str) -> DataFrame:
         """Add an array with the leaf that the row reaches in each tree, numbered from the left."""
         marked = self.ensemble.transform(self.offered.added_to(rows), {self.ensemble.leafCol: into})
         leaves = vector_to_array(F.col(into)).cast("array<int>")
-        return marked.withColumn(into, leaves).drop(_INPUT, _OUTPUT)
+        return marked.withColumn(into, leaves).drop(TREE_INPUT, TREE_OUTPUT)
 
     def with_stages(self, rows: DataFrame, into: str) -> DataFrame:
         """Add an array with the prediction after each round of boosting."""
@@ -117,6 +121,33 @@ class TreeModel:
         by_feature = inner.groupBy(F.col("split.featureIndex").alias("index"))
         return self.offered.named(by_feature.agg(F.count("*").alias("splits")))
 
+    def node_table(self) -> DataFrame:
+        """Return `tree`, `path`, `feature`, `threshold`, `n_rows` and `value` of every node.
+
+        A path spells the turns from the root: L if the feature is at most the threshold, else R.
+        Leaves have neither, and a split of unordered codes has no threshold. `value` is the mean
+        target of the `n_rows` training rows that reach the node.
+        """
+
+        def with_paths(nodes: pa.Table) -> pa.Table:
+            nodes, paths = nodes.sort_by("id"), {0: ""}
+            for node in nodes.select(["id", "leftChild", "rightChild"]).to_pylist():
+                paths[node["leftChild"]] = paths[node["id"]] + "L"
+                paths[node["rightChild"]] = paths[node["id"]] + "R"
+            return nodes.append_column("path", pa.array(paths[at] for at in range(len(nodes))))
+
+        nodes = self._nodes.selectExpr(
+            "treeID AS tree",
+            "split.featureIndex AS index",
+            "if(split.numCategories < 0, get(split.leftCategoriesOrThreshold, 0), NULL) threshold",
+            "rawCount AS n_rows",
+            "prediction AS value",
+            *("id", "leftChild", "rightChild"),
+        )
+        schema = nodes.withColumn("path", F.lit(None).cast("string")).schema
+        named = self.offered.named(nodes.groupBy("tree").applyInArrow(with_paths, schema))
+        return named.select("tree", "path", "feature", "threshold", "n_rows", "value")
+
     def save(self, path: str) -> None:
         """Write the trees and their features into a new folder."""
         self.ensemble.save(f"{path}/ensemble")
@@ -124,7 +155,12 @@ class TreeModel:
         is_boosted = isinstance(self.ensemble, GBTRegressionModel)
         about = [(is_boosted, self.offered.positions, self.offered.width)]
         columns = "is_boosted boolean, positions array<int>, width int"
-        small_table(self.spark, about, columns).write.parquet(f"{path}/about")
+        save_table(small_table(self.spark, about, columns), f"{path}/about")
+
+    @staticmethod
+    def is_saved(spark: SparkSession, path: str) -> bool:
+        """Tell whether `save` got to its end at `path`."""
+        return is_saved(spark, f"{path}/about")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
@@ -152,6 +188,22 @@ class TreeModel:
         return table
 
 
+def weighted_sum(
+    spark: SparkSession, trees: Sequence[DecisionTreeRegressionModel], weight: float
+) -> GBTRegressionModel:
+    """Return one model that predicts `weight` times the sum of trees that were grown apart.
+
+    Spark ML's constructor for this is public, but has no counterpart in Python.
+    """
+    gateway, regression = spark.sparkContext._gateway, spark._jvm.org.apache.spark.ml.regression
+    parts = gateway.new_array(regression.DecisionTreeRegressionModel, len(trees))
+    weights = gateway.new_array(gateway.jvm.double, len(trees))
+    for place, tree in enumerate(trees):
+        parts[place], weights[place] = tree._java_obj, float(weight)
+    summed = regression.GBTRegressionModel(f"trees_{uuid.uuid4().hex}", parts, weights)
+    return GBTRegressionModel(summed).setFeaturesCol(TREE_INPUT).setPredictionCol(TREE_OUTPUT)
+
+
 def _tally(rows: DataFrame, subsets: Sequence[Column]) -> tuple[int, np.ndarray]:
     """Count all rows and those in which each feature is nonzero. No subset may be empty."""
     nonzero = Summarizer.numNonZeros(F.col(FEATURES))
@@ -207,13 +259,13 @@ class TreeLearner(Learner):
         offered = OfferedFeatures(positions, matrix_width(rows), feature_table(rows))
 
         membership = F.array(*subsets).alias("subsets")
-        inputs = offered.added_to(rows).select(ID, LABEL, _INPUT, membership)
-        with arranged_for_training(inputs, count) as training:
+        inputs = offered.added_to(rows).select(ID, LABEL, TREE_INPUT, membership)
+        with arranged_for_training(inputs, count, width=len(positions)) as training:
 
             def fit(learner: TreeLearner, index: int) -> TreeModel:
                 report("fit", learner=learner, features=offered.width)
-                estimator = learner._estimator(**learner._shared_parameters(offered.width))
-                return TreeModel(spark, estimator.fit(training.where(f"subsets[{index}]")), offered)
+                grown = learner._grow(training.where(f"subsets[{index}]"), offered.width)
+                return TreeModel(spark, grown, offered)
 
             yield fit
 
@@ -226,9 +278,9 @@ class TreeLearner(Learner):
 
     def _shared_parameters(self, width: int) -> dict:
         return {
-            "featuresCol": _INPUT,
+            "featuresCol": TREE_INPUT,
             "labelCol": LABEL,
-            "predictionCol": _OUTPUT,
+            "predictionCol": TREE_OUTPUT,
             "maxDepth": self.depth,
             "maxBins": self.bins,
             "minInstancesPerNode": self.min_leaf,
@@ -237,8 +289,14 @@ class TreeLearner(Learner):
             "seed": self.seed * _SEED_SPACING,
         }
 
+    def _grow(
+        self, training: DataFrame, width: int
+    ) -> GBTRegressionModel | RandomForestRegressionModel:
+        """Grow the ensemble on cached rows of a matrix that had `width` features."""
+        return self._estimator(**self._shared_parameters(width)).fit(training)
+
     @abstractmethod
-    def _estimator(self, **shared) -> GBTRegressor | RandomForestRegressor:
+    def _estimator(self, **shared) -> Estimator:
         """Return the Spark ML estimator with the `shared` parameters and this learner's own."""
 
 
@@ -276,7 +334,8 @@ class ExtraTrees(TreeLearner):
     """The mean of `trees` randomized trees that each see every row once.
 
     This approximates extremely randomized trees (Geurts, Ernst and Wehenkel, 2006): every node
-    draws a subset of the features, but not their thresholds.
+    draws a subset of the features, and all trees share their passes over the rows.
+    `random_cuts.RandomCutTrees` draws the thresholds instead.
     """
 
     trees: int
@@ -285,7 +344,7 @@ class ExtraTrees(TreeLearner):
     def __post_init__(self) -> None:
         super().__post_init__()
         if self.feature_share in (1, "all"):
-            raise ValueError("with all features open to every split, all extra trees are equal")
+            raise ValueError("with all features open these trees are equal; use RandomCutTrees")
 
     def _estimator(self, **shared) -> RandomForestRegressor:
         return RandomForestRegressor(numTrees=self.trees, bootstrap=False, **shared)

@@ -7,6 +7,7 @@ from statistics import fmean, pstdev
 from typing import NamedTuple
 
 import numpy as np
+from pyspark.ml import Estimator
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
@@ -14,8 +15,11 @@ from pyspark.sql import functions as F
 
 from quotecast.functions.labels import LOG, LabelTransform
 from quotecast.functions.statistics import rmse
-from quotecast.learning.base import PREDICTION, Learner, Model, Score, common_kind
+from quotecast.learning.base import PREDICTION, RMSLE, Learner, Metric, Model, Score, common_kind
+from quotecast.learning.ledger import Contender, Ledger
+from quotecast.learning.stock import as_learner
 from quotecast.learning.trees import TreeModel
+from quotecast.workspace import scratch_path
 
 
 @dataclass(frozen=True)
@@ -25,11 +29,12 @@ class Trial:
     number: int
     learner: Learner
     scores: Sequence[Score]
+    metric: Metric = RMSLE
 
     @property
     def errors(self) -> list[float]:
-        """The errors on the holdouts that have any rows."""
-        return [score.rmse for score in self.scores if score.rmse is not None]
+        """The metric's values on the holdouts that have any rows."""
+        return [score.value for score in self.scores if score.value is not None]
 
     @property
     def mean(self) -> float:
@@ -43,14 +48,25 @@ class Trial:
 
 
 def run_trials(
-    rows: DataFrame, learners: Sequence[Learner], holdouts: Sequence[Column]
+    rows: DataFrame,
+    learners: Sequence[Learner | Estimator],
+    holdouts: Sequence[Column],
+    *,
+    metric: Metric = RMSLE,
+    ledger: Ledger | None = None,
 ) -> list[Trial]:
-    """Cross-validate every learner on labelled `rows`.
+    """Cross-validate every learner, or Spark ML regressor, on labelled `rows`.
 
     `holdouts` are conditions on the rows: disjoint folds, overlapping draws or a single holdout.
+    With a `ledger`, finished fits are kept there, and none is made twice.
     """
-    scores = common_kind(learners).score_holdouts(rows, learners, holdouts)
-    return [Trial(number, learner, scores[number]) for number, learner in enumerate(learners)]
+    spark, learners = rows.sparkSession, [as_learner(learner) for learner in learners]
+    if ledger is None and metric is RMSLE:
+        scores = common_kind(learners).score_holdouts(rows, learners, holdouts)
+    else:
+        ledger = ledger or Ledger(spark, scratch_path(spark))
+        scores = ledger.fits([Contender(rows, it) for it in learners], holdouts).scores(metric)
+    return [Trial(number, it, scores[number], metric) for number, it in enumerate(learners)]
 
 
 class Errors(NamedTuple):

@@ -5,6 +5,7 @@ positions are a table, so a matrix may have any number of levels. The vector col
 holds the width and says where that table is; a narrow matrix lists its few names there instead.
 """
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from quotecast import filesystem
 from quotecast.operators.encoding import Encoder, fit_codes
 from quotecast.operators.joins import Role, lookup_roles
 from quotecast.operators.numbering import number_rows
@@ -31,6 +33,9 @@ _NAMES_TABLE = "names_table"
 # A feature is a number taken from a column, or one value of it.
 _LAYOUT_DDL = f"position int, feature string, {COLUMN} string, {VALUE} string"
 
+# Stands beyond all real values for a missing one. The mean of two of these is still finite.
+_FAR = 1e300
+
 
 @dataclass(frozen=True)
 class Prefix:
@@ -84,6 +89,19 @@ class Layout:
         """One row per feature: `position`, `feature`, `column_name` and `value`."""
         return self.spark.read.schema(_LAYOUT_DDL).parquet(self.path)
 
+    def save(self, folder: str) -> None:
+        """Write the ordered features into a new folder."""
+        self.table.write.parquet(f"{folder}/features")
+        plain = ("width", "numbers", "numeric", "one_hot", "reordered")
+        settings = json.dumps({name: getattr(self, name) for name in plain})
+        filesystem.publish_text(self.spark, f"{folder}/settings.json", settings)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, multi_hot: Sequence[MultiHot] = ()) -> "Layout":
+        """Open a saved layout that was fitted with the repeating groups `multi_hot`."""
+        settings = json.loads(filesystem.first_line(spark, f"{folder}/settings.json"))
+        return cls(spark, f"{folder}/features", multi_hot=multi_hot, **settings)
+
     def select(self, rules: Sequence[str | Prefix]) -> "Layout":
         """Keep the features that names and prefixes pick, in that order and then by code point."""
         name = F.col("feature")
@@ -137,12 +155,7 @@ class Layout:
         if self.reordered:
             pairs = F.sort_array(F.arrays_zip(positions.alias("position"), values.alias("value")))
             positions, values = pairs["position"], pairs["value"]
-        vector = F.struct(
-            F.expr("0Y AS type"),
-            F.expr(f"{self.width} AS size"),
-            positions.alias("indices"),
-            values.alias("values"),
-        )
+        vector = _sparse(positions, values, self.width)
         consumed = {*self.numeric, *self.one_hot, *groups}
         others = [column for column in indexed.columns if column not in consumed]
         ones = F.expr(f"array_remove(cast(array({indicators}) AS array<int>), -1)")
@@ -210,16 +223,51 @@ def _written(table: DataFrame) -> str:
     return path
 
 
-def dense_vector(columns: Mapping[str, str], into: str = FEATURES) -> Column:
-    """Return a dense vector, with 0 for null. `columns` maps feature names to numeric columns."""
-    vector = array_to_vector(_numbers(columns.values()))
-    return _described(vector, len(columns), {_NAMES: list(columns)}, into)
-
+def dense_vector(
+    columns: Mapping[str, str], into: str = FEATURES, routed: Sequence[str] = ()
+) -> Column:
+    """Return a dense vector, with 0 for null. `columns` maps feature names to numeric columns.
 
-def pack_dense(frame: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """Replace numeric `columns` by one dense vector, with 0 for null. Those in `keep` also stay."""
+    The features `routed` keep null and NaN apart from every number, for trees. Each comes three
+    times: with missing below all values, above them, and as a flag of its own. So whatever the
+    threshold, a split can send the missing rows to either side, or set them apart from all others.
+    """
+    terms = {name: f"coalesce(double(`{column}`), 0d)" for name, column in columns.items()}
+    for name in routed:
+        value = f"nanvl(double(`{columns[name]}`), NULL)"
+        terms[name] = f"coalesce({value}, {-_FAR})"
+        terms[f"{name} (missing high)"] = f"coalesce({value}, {_FAR})"
+        terms[f"{name} (is missing)"] = f"double({value} IS NULL)"
+    vector = array_to_vector(F.expr(f"array({', '.join(terms.values())})"))
+    return _described(vector, len(terms), {_NAMES: list(terms)}, into)
+
+
+def pack_dense(
+    frame: DataFrame, columns: Sequence[str], keep: Sequence[str] = (), routed: Sequence[str] = ()
+) -> DataFrame:
+    """Replace numeric `columns` by one `dense_vector`. Those in `keep` also stay."""
     others = [column for column in frame.columns if column not in columns or column in keep]
-    return frame.select(*others, dense_vector({column: column for column in columns}))
+    return frame.select(*others, dense_vector({it: it for it in columns}, routed=routed))
+
+
+def sparse_vector(
+    positions: Column, values: Column, names: Sequence[str], levels: Mapping[int, int]
+) -> Column:
+    """Return `features` for `store_matrix`, from arrays of rising positions and of their values.
+
+    `levels` gives the number of categories at each position that trees must treat as unordered.
+    """
+    nominal = [{"idx": position, "num_vals": count} for position, count in levels.items()]
+    numeric = [{"idx": position} for position in range(len(names)) if position not in levels]
+    kinds = {kind: own for kind, own in (("nominal", nominal), ("numeric", numeric)) if own}
+    metadata = {"ml_attr": {"num_attrs": len(names), "attrs": kinds}, _NAMES: list(names)}
+    vector = _sparse(positions.cast("array<int>"), values, len(names))
+    return vector.alias(FEATURES, metadata=metadata)
+
+
+def _sparse(positions: Column, values: Column, width: int) -> Column:
+    shape = F.expr("0Y AS type"), F.expr(f"{width} AS size")
+    return F.struct(*shape, positions.alias("indices"), values.alias("values"))
 
 
 def _numbers(columns: Iterable[str]) -> Column:
@@ -232,6 +280,11 @@ def _described(vector: Column, width: int, names: Mapping, into: str = FEATURES)
     return vector.alias(into, metadata={"ml_attr": {"num_attrs": width}, **names})
 
 
+def is_matrix(frame: DataFrame) -> bool:
+    """Tell whether `frame` has a `features` vector whose width is known."""
+    return FEATURES in frame.columns and "ml_attr" in frame.schema[FEATURES].metadata
+
+
 def matrix_width(matrix: DataFrame) -> int:
     """Return the number of a matrix's features."""
     return matrix.schema[FEATURES].metadata["ml_attr"]["num_attrs"]
@@ -284,14 +337,29 @@ def to_dense(stored: DataFrame) -> DataFrame:
     return stored.select(*(dense if column == FEATURES else column for column in stored.columns))
 
 
+def nonzero_cells(matrix: DataFrame, keep: Sequence[str] = (), vector: str = FEATURES) -> DataFrame:
+    """Return one row (`position`, `value`) per nonzero cell, with the columns `keep`."""
+    parts = matrix.select(*keep, _parts(matrix, vector).alias("vector"))
+    values = F.posexplode("vector.values").alias("at", VALUE)
+    entries = parts.select(*keep, "vector.indices", values).where(F.col(VALUE) != 0)
+    return entries.select(*keep, F.coalesce(F.get("indices", "at"), "at").alias("position"), VALUE)
+
+
+def nonzero_entries(matrix: DataFrame) -> Column:
+    """Return the array of a row's nonzero (`position`, `value`), by rising position."""
+    parts = _parts(matrix, FEATURES)
+    positions = F.coalesce(parts["indices"], F.sequence(F.lit(0), F.size(parts["values"]) - 1))
+    entries = F.arrays_zip(positions.alias("position"), parts["values"].alias(VALUE))
+    return F.filter(entries, lambda entry: entry[VALUE] != 0)
+
+
 def matrix_cells(matrix: DataFrame, key: str = "id") -> DataFrame:
     """Return one row (`key`, `position`, `feature`, `value`) per nonzero cell."""
-    vector = F.col(FEATURES)
-    if isinstance(matrix.schema[FEATURES].dataType, VectorUDT):
-        vector = F.unwrap_udt(vector)
-    parts = matrix.select(key, vector.alias("vector"))
-    entries = parts.select(key, "vector.indices", F.posexplode("vector.values").alias("at", VALUE))
-    position = F.coalesce(F.get("indices", "at"), "at").alias("position")
-    nonzero = entries.where(F.col(VALUE) != 0).select(key, position, VALUE)
-    named = lookup_roles(nonzero, [Role("feature", "position", feature_table(matrix))], row_id=key)
+    names = Role("feature", "position", feature_table(matrix))
+    named = lookup_roles(nonzero_cells(matrix, [key]), [names], row_id=key)
     return named.select(key, "position", "feature", VALUE)
+
+
+def _parts(matrix: DataFrame, vector: str) -> Column:
+    is_stored = isinstance(matrix.schema[vector].dataType, VectorUDT)
+    return F.unwrap_udt(vector) if is_stored else F.col(vector)

@@ -5,7 +5,7 @@ returns a packed sparse matrix at once. All views pass on the `CARRIED` columns
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import replace
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +28,7 @@ from quotecast.operators.matrix import (
 )
 from quotecast.operators.reshaping import cells, numeric_columns, stack, text_columns
 from quotecast.operators.slots import last_quantity, presence, total_quantity
+from quotecast.operators.target_encoding import fit_spreads
 from quotecast.plans.components import weighed_bills
 from quotecast.plans.quotes import (
     ASSEMBLY_TABLES,
@@ -53,7 +54,8 @@ DAY_FIELDS = ("year", "month", "day", "dayofyear", "dayofweek")
 DESIGN_CALENDAR = ("year", "quarter", "month", "week", "day", "dayofyear", "dayofweek")
 FULL_CALENDAR = ("year", "quarter", "month", "cum_month", "week", "day", "dayofyear", "dayofweek")
 
-_LABEL_VIEW = "label_view"
+LABEL_VIEW = "label_view"
+COMPONENT_AMOUNTS = MultiHot("comp_", COMPONENT_SLOTS, total_quantity, skip=[BLANK])
 
 # The ratio features of a view, and the features that they replace.
 _VIEW_RATIOS = ("dsq", "wtqty", "length_quant")
@@ -92,7 +94,7 @@ def _one_hot_layout(star: Star, numbers: Sequence[str]) -> Layout:
         star.sides,
         numeric=numbers,
         one_hot=[column for column in star.categories if column not in COMPONENT_SLOTS.items],
-        multi_hot=[MultiHot("comp_", COMPONENT_SLOTS, total_quantity, skip=[BLANK])],
+        multi_hot=[COMPONENT_AMOUNTS],
         drop_first=True,
     )
 
@@ -107,30 +109,51 @@ def one_hot_matrix(quotes: DataFrame, tables: InputTables) -> DataFrame:
     return store_matrix(one_hot_view(main_star(quotes, tables)))
 
 
+@dataclass(frozen=True)
+class MainViews:
+    """The one-hot view's `layout`, and the label view's `codes` and ordered feature `names`."""
+
+    layout: Layout
+    codes: Encoder
+    names: Sequence[str]
+
+    @classmethod
+    def fit(cls, star: Star) -> "MainViews":
+        """Learn both views from a `main_star`."""
+        layout, codes = together(
+            star.quotes.sparkSession,
+            lambda: _one_hot_layout(star, star.numbers),
+            lambda: fit_codes(star.category_cells(), "int"),
+        )
+        features = {*star.numbers, *star.categories}
+        names = [name for side in star.sides for name in side.columns if name in features]
+        return cls(layout, codes, names)
+
+    def matrix(self, star: Star) -> DataFrame:
+        """Return both views of a `main_star`, whose quotes meet their assemblies only once."""
+
+        def encode(side: DataFrame, key: str) -> DataFrame:
+            coded = self.codes.apply(side, text_columns(side, CARRIED), row_id=key)
+            return self.layout.index(coded, key)
+
+        codes = {name: f"code_{name}" for name in star.categories}
+        narrow = dense_vector({name: codes.get(name, name) for name in self.names}, LABEL_VIEW)
+        rows = star.each(encode).joined().select("*", narrow)
+        return store_matrix(self.layout.pack(rows.drop(*codes.values())))
+
+
 def main_matrix(quotes: DataFrame, tables: InputTables) -> DataFrame:
     """Return the one-hot view as a stored matrix that also holds the label view.
 
-    The quotes meet their assemblies once for both. `as_label_view` switches to the second.
+    `as_label_view` switches to the second.
     """
     star = main_star(quotes, tables)
-    layout, codes = together(
-        tables.spark,
-        lambda: _one_hot_layout(star, star.numbers),
-        lambda: fit_codes(star.category_cells(), "int"),
-    )
-
-    def encode(side: DataFrame, key: str) -> DataFrame:
-        return layout.index(codes.apply(side, text_columns(side, CARRIED), row_id=key), key)
-
-    features = (name for side in star.sides for name in side.columns if name not in CARRIED)
-    sources = {name: f"code_{name}" if name in star.categories else name for name in features}
-    rows = star.each(encode).joined().select("*", dense_vector(sources, _LABEL_VIEW))
-    return store_matrix(layout.pack(rows.drop(*(f"code_{name}" for name in star.categories))))
+    return MainViews.fit(star).matrix(star)
 
 
 def as_label_view(matrix: DataFrame) -> DataFrame:
     """Make the label view the `features` of a `main_matrix`, keeping any columns added since."""
-    return matrix.drop(FEATURES).withColumnRenamed(_LABEL_VIEW, FEATURES)
+    return matrix.drop(FEATURES).withColumnRenamed(LABEL_VIEW, FEATURES)
 
 
 def _swap_in_ratios(rows: DataFrame) -> DataFrame:
@@ -281,3 +304,15 @@ def cost_statistics_view(
     star = Star.of(quotes, tubes_with_forming(tables), weighed_bills(tables), tables["specs"])
     star = star.cleaned(FULL_CALENDAR, VOLUMES)
     return star.encoded(fit(star.joined(), star.categories, "cost"), name).joined()
+
+
+def unfilled_view(quotes: DataFrame, tables: InputTables) -> DataFrame:
+    """Return a narrow view with cost statistics for all categories, in which no number is filled.
+
+    Null and unmatched inputs stay null, and so does the deviation of a category with a single cost.
+    """
+    dated = quotes.withColumns(calendar_fields("quote_date", ("year", "month"))).drop("quote_date")
+    star = Star.of(dated, *dimensions(tables))
+    star = star.each(lambda side, _: side.fillna(BLANK, text_columns(side, CARRIED))).stored()
+    spreads = fit_spreads(star.joined(), star.categories, "cost")
+    return star.drop(QUOTE_COUNT).encoded(spreads, "{field}_{column}").joined()

@@ -14,6 +14,7 @@ from quotecast.functions.labels import LOG, ROOT, LabelTransform
 from quotecast.functions.statistics import rmse
 from quotecast.learning.base import PREDICTION, Learner, Model, with_prices
 from quotecast.learning.neural import NeuralNetwork
+from quotecast.learning.random_cuts import RandomCutTrees
 from quotecast.learning.trees import MAX_DEPTH, BoostedTrees, ExtraTrees, RandomForest, TreeModel
 from quotecast.learning.validation import Errors, learning_curve
 from quotecast.operators.matrix import store_matrix
@@ -41,7 +42,7 @@ FEATURE_SETS = {
 }
 
 
-def _holdout_prices(rows: DataFrame, model: Model, scale: LabelTransform = LOG) -> DataFrame:
+def holdout_prices(rows: DataFrame, model: Model, scale: LabelTransform = LOG) -> DataFrame:
     """Return `row_no`, `prediction` and `cost` of the held-out rows, and their common `rmsle`."""
     priced = with_prices(rows.where("held_out"), model, scale)
     priced = materialize(priced.select("id", PREDICTION, "cost", "truth"))
@@ -71,7 +72,7 @@ def boosted_trees_holdout(
     rows = views.label_matrix(assembly_holdout(tables, seed), tables)
     model = replace(trees, seed=seed).fit(labelled(rows))
     _watch_rounds(rows, model)
-    return _holdout_prices(rows, model).drop(PREDICTION)
+    return holdout_prices(rows, model).drop(PREDICTION)
 
 
 @job(trees=presets.TUNED_ROOT)
@@ -87,7 +88,7 @@ def power_label_holdout(
     rows = views.label_matrix(assembly_holdout(tables, seed, ROOT), tables)
     model = replace(trees, seed=seed).fit(labelled(rows))
     _watch_rounds(rows, model, ROOT)
-    return _holdout_prices(rows, model, ROOT).withColumnRenamed(PREDICTION, "root")
+    return holdout_prices(rows, model, ROOT).withColumnRenamed(PREDICTION, "root")
 
 
 @job(forest=RandomForest(trees=500, depth=MAX_DEPTH))
@@ -108,15 +109,20 @@ def extra_trees_holdout(
     input_dir: str,
     *,
     forest: ExtraTrees = presets.QUICK_EXTRA_TREES,
+    random_thresholds: bool = False,
     seed: int = 0,
 ) -> DataFrame:
-    """Measure a forest of randomized trees without bootstrap on the one-hot view."""
-    return _one_hot_holdout(InputTables(spark, input_dir), forest, seed)
+    """Measure a forest of randomized trees without bootstrap on the one-hot view.
+
+    The trees draw feature subsets or, with `random_thresholds`, their thresholds.
+    """
+    learner = RandomCutTrees.like(forest) if random_thresholds else forest
+    return _one_hot_holdout(InputTables(spark, input_dir), learner, seed)
 
 
 def _one_hot_holdout(tables: InputTables, learner: Learner, seed: int) -> DataFrame:
     rows = views.one_hot_matrix(assembly_holdout(tables, seed), tables)
-    return _holdout_prices(rows, replace(learner, seed=seed).fit(labelled(rows))).drop(PREDICTION)
+    return holdout_prices(rows, replace(learner, seed=seed).fit(labelled(rows))).drop(PREDICTION)
 
 
 @job(
@@ -139,7 +145,7 @@ def feature_set_comparison(
     def evaluate(name: str) -> DataFrame:
         rows = store_matrix(FEATURE_SETS[name](star))
         trees = one_hot if name.startswith("one_hot") else label
-        prices = _holdout_prices(rows, replace(trees, seed=seed).fit(labelled(rows)))
+        prices = holdout_prices(rows, replace(trees, seed=seed).fit(labelled(rows)))
         return prices.select(F.lit(name).alias("feature_set"), "row_no", "cost", "rmsle")
 
     return stack(in_parallel(spark, evaluate, feature_sets))

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from quotecast.functions.labels import LOG
 from quotecast.learning.base import fit_each, reseeded, with_prices
 from quotecast.learning.linear import LinearBoosting
+from quotecast.learning.random_cuts import RandomCutTrees
 from quotecast.learning.trees import MAX_DEPTH, BoostedTrees, RandomForest
 from quotecast.operators.matrix import feature_table, store_matrix
 from quotecast.operators.reshaping import stack
 from quotecast.operators.target_encoding import fit_means
 from quotecast.plans.features import views
 from quotecast.plans.modelling import presets
-from quotecast.plans.modelling.steps import labelled
+from quotecast.plans.modelling.steps import labelled, write_submission
 from quotecast.plans.quotes import all_quotes, labelled_quotes, with_label
 from quotecast.registry import job
 from quotecast.sources.stores import load_table, save_table
@@ -22,6 +23,7 @@ from quotecast.sources.tables import InputTables
 from quotecast.workspace import output_folder, small_table
 
 _QUICK_LEAFY_FOREST = replace(presets.QUICK_FOREST, min_leaf=11)
+_QUICK_RANDOM_CUTS = RandomCutTrees(trees=5, depth=6, min_leaf=2, bins=16)
 _LINEAR_BOOSTING = LinearBoosting(views.BASIC_FEATURES)
 
 
@@ -111,3 +113,25 @@ def linear_boosting_rounds(
         ],
         f"round int, intercept double, {weights}, rmsle double",
     )
+
+
+@job(forest=RandomCutTrees.like(presets.TUNED_EXTRA_TREES))
+def random_threshold_trees(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    forest: RandomCutTrees = _QUICK_RANDOM_CUTS,
+    seed: int = 0,
+) -> DataFrame:
+    """Fit trees that differ only in their random thresholds, and list all their nodes.
+
+    `path` spells the turns from the root, L where the feature is at most the threshold. `value` is
+    the mean ln(1 + cost) of the `n_rows` labelled quotes that reach the node. The forest also
+    prices the test quotes, as the list `prices`.
+    """
+    tables = InputTables(spark, input_dir)
+    rows = views.one_hot_matrix(with_label(all_quotes(tables)), tables)
+    model = replace(forest, seed=seed).fit(labelled(rows))
+    write_submission(with_prices(rows, model, LOG), output_folder(spark, output_dir))
+    return model.node_table()

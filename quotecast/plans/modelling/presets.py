@@ -1,10 +1,9 @@
 """Learner settings that several jobs share."""
 
 from collections.abc import Mapping
-from dataclasses import replace
+from dataclasses import is_dataclass, replace
 from typing import Any
 
-from quotecast.learning.base import Learner
 from quotecast.learning.neural import NeuralNetwork
 from quotecast.learning.search import Between
 from quotecast.learning.trees import MAX_DEPTH, BoostedTrees, ExtraTrees, RandomForest
@@ -59,7 +58,7 @@ def _medium(name: str, value: Any) -> Any:
         value = replace(value, depth=min(value.depth, _MEDIUM_BOOSTED_DEPTH))
     if isinstance(value, NeuralNetwork):
         value = replace(value, hidden=tuple(min(units, _MEDIUM_LAYER) for units in value.hidden))
-    if isinstance(value, Learner):
+    if is_dataclass(value) and not isinstance(value, Between):
         return replace(value, **medium_sized(vars(value)))
     if name not in _MEDIUM_LIMITS:
         return value

@@ -18,7 +18,13 @@ from quotecast.operators import splits
 from quotecast.operators.matrix import store_matrix
 from quotecast.plans.features import views
 from quotecast.plans.modelling.presets import QUICK_BOOSTED, QUICK_NETWORK
-from quotecast.plans.modelling.steps import fold_holdouts, labelled, watch_epochs, write_submission
+from quotecast.plans.modelling.steps import (
+    fold_holdouts,
+    job_ledger,
+    labelled,
+    watch_epochs,
+    write_submission,
+)
 from quotecast.plans.preparation.deliveries import extend_quote_tables
 from quotecast.plans.quotes import all_quotes, labelled_quotes, row_no, with_label
 from quotecast.registry import job
@@ -142,13 +148,16 @@ def grid_search_submission(
     trees: BoostedTrees = _QUICK_SHALLOW,
     grid: Mapping[str, Sequence] = _RATE_GRID,
     folds: int = 3,
+    state_dir: str | None = None,
+    max_fits: int | None = None,
     rebuild: bool = True,
     seed: int = 0,
 ) -> DataFrame:
     """Choose boosted-tree settings by grid search on the frequency view, refit, and price quotes.
 
     `cv_rmsle` lists each grid point's mean error over consecutive folds. Without `rebuild`, the
-    saved features are reloaded.
+    saved features are reloaded. Finished fits are kept in `state_dir`, or else in `fits` of the
+    output folder; a rerun makes only the missing ones, and at most `max_fits` of them.
     """
     tables, folder = InputTables(spark, input_dir), output_folder(spark, output_dir)
     rows = checkpointed_features(
@@ -158,7 +167,9 @@ def grid_search_submission(
         rebuild=rebuild,
     )
     holdouts = fold_holdouts(labelled(rows), folds)
-    trials = run_trials(labelled(rows), grid_candidates(replace(trees, seed=seed), grid), holdouts)
+    candidates = grid_candidates(replace(trees, seed=seed), grid)
+    ledger = job_ledger(spark, folder, state_dir, max_fits)
+    trials = run_trials(labelled(rows), candidates, holdouts, ledger=ledger)
     ranked = best_first(trials)
     report_best(ranked, 1)
 

@@ -1,11 +1,15 @@
 """Two-level models, whose second level learns from the predictions of the first.
 
-A first level saves its predictions, folds and member names in the store `members` of its output
-folder. A job that takes `stores` reads any such folders.
+A first level publishes its predictions, folds and member names, all at once, in the store `members`
+of its output folder. A job that takes `stores` reads any such folders.
+
+Every fit of a first level is kept as soon as it ends, in `state_dir` or else in `fits` of the
+output folder. A job that is run again makes only the missing fits, at most `max_fits` per level.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
+from contextlib import suppress
+from dataclasses import dataclass, replace
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,16 +19,24 @@ from quotecast.concurrency import together
 from quotecast.functions import blends
 from quotecast.functions.labels import LOG
 from quotecast.learning.base import LABEL, Learner, fit_each, reseeded, with_prices
-from quotecast.learning.ensembles import MEMBERS, out_of_fold_predictions, with_members
+from quotecast.learning.ensembles import MEMBERS, merge_folds, with_members
 from quotecast.learning.kernel import KernelRegression
+from quotecast.learning.ledger import Contender, Fits, Ledger, UnfinishedError
+from quotecast.learning.random_cuts import RandomCutTrees
 from quotecast.learning.trees import BoostedTrees, ExtraTrees, RandomForest
 from quotecast.learning.validation import run_trials
 from quotecast.operators import splits
 from quotecast.operators.matrix import pack_dense, store_matrix
-from quotecast.operators.reshaping import stack
 from quotecast.plans.features import views
 from quotecast.plans.modelling import presets
-from quotecast.plans.modelling.steps import fold_holdouts, labelled, write_submission
+from quotecast.plans.modelling.steps import (
+    assembly_folds,
+    fold_holdouts,
+    job_ledger,
+    labelled,
+    labelled_or_asked,
+    write_submission,
+)
 from quotecast.plans.quotes import all_quotes, labelled_quotes, with_label
 from quotecast.plans.stored_members import Members, side_by_side, stored_members
 from quotecast.registry import job
@@ -39,56 +51,38 @@ _QUICK_STACKER = BoostedTrees(rounds=4, rate=0.8, depth=3, row_share=0.8, bins=6
 _TUNED_BOOSTERS = {"one_hot": presets.TUNED_ONE_HOT_FOLDS, "label": presets.TUNED_LABEL}
 _TUNED_FORESTS = {"forest": RandomForest(trees=650, depth=25), "extra": presets.TUNED_EXTRA_TREES}
 
-# Quotes that get a first-level prediction: those to price, and those to learn from.
-_STACKED = "id > 0 OR label IS NOT NULL"
-
-
-def _members(families: Mapping[str, Learner], seeds: int, seed: int) -> list[dict[str, Learner]]:
-    """Expand each named learner into `seeds` members, `<name>_1` and so on, all seeded apart."""
-    return [
-        {
-            f"{name}_{number}": copy
-            for number, copy in enumerate(reseeded(learner, seeds, seed + index * seeds), 1)
-        }
-        for index, (name, learner) in enumerate(families.items())
-    ]
-
-
-def _save_boosted_level(
-    tables: InputTables,
-    store: MemberStore,
-    learners: tuple[BoostedTrees, BoostedTrees],
-    holdouts: Sequence[Column],
-    seeds: int,
-    seed: int,
-) -> None:
-    """Save out-of-fold predictions of one booster on the one-hot view and one on the label view."""
-    wide, narrow = _members(dict(zip(("onehot", "label"), learners, strict=True)), seeds, seed)
-    rows = views.main_matrix(with_label(all_quotes(tables)), tables).where(_STACKED)
-    predictions = together(
-        tables.spark,
-        lambda: out_of_fold_predictions(rows, wide, holdouts),
-        lambda: out_of_fold_predictions(views.as_label_view(rows), narrow, holdouts),
-    )
-    store.write_run(stack(predictions), [*wide, *narrow])
 
+@dataclass(frozen=True)
+class _FirstLevel:
+    """Out-of-fold predictions of `seeds` members per learner, named `<learner>_1` and so on."""
 
-def _save_forest_level(
-    tables: InputTables,
-    store: MemberStore,
-    learners: tuple[RandomForest, ExtraTrees],
-    holdouts: Sequence[Column],
-    seeds: int,
-    seed: int,
-) -> None:
-    """Save out-of-fold predictions of random forests and extra trees on the one-hot view."""
-    forests, extras = _members(dict(zip(("forest", "extra"), learners, strict=True)), seeds, seed)
-    rows = views.one_hot_matrix(with_label(all_quotes(tables)), tables).where(_STACKED)
-    store.write_run(out_of_fold_predictions(rows, forests | extras, holdouts), [*forests, *extras])
+    tables: InputTables
+    ledger: Ledger
+    holdouts: Sequence[Column]
+    seeds: int
+    seed: int
 
+    def save_boosted(self, store: MemberStore, one_hot: Learner, label: Learner) -> Fits:
+        """Publish the members of one learner on the one-hot view and one on the label view."""
+        rows = views.main_matrix(with_label(all_quotes(self.tables)), self.tables)
+        wide = labelled_or_asked(rows.drop(views.LABEL_VIEW))
+        narrow = labelled_or_asked(views.as_label_view(rows))
+        return self._save(store, {"onehot": (wide, one_hot), "label": (narrow, label)})
 
-def _assembly_folds(folds: int, seed: int) -> list[Column]:
-    return splits.each_fold(splits.group_folds(ASSEMBLY, folds, seed=seed), folds)
+    def save_forests(self, store: MemberStore, forest: Learner, extra: Learner) -> Fits:
+        """Publish the members of random forests and extra trees on the one-hot view."""
+        quotes = with_label(all_quotes(self.tables))
+        rows = labelled_or_asked(views.one_hot_matrix(quotes, self.tables))
+        return self._save(store, {"forest": (rows, forest), "extra": (rows, extra)})
+
+    def _save(self, store: MemberStore, families: Mapping[str, tuple[DataFrame, Learner]]) -> Fits:
+        members = {}
+        for name, (rows, learner) in families.items():
+            for number, it in enumerate(reseeded(learner, self.seeds, self.seed + len(members)), 1):
+                members[f"{name}_{number}"] = Contender(rows, it)
+        fits = self.ledger.fits(list(members.values()), self.holdouts)
+        store.write_run(merge_folds(fits, list(members), rows, self.holdouts), list(members))
+        return fits
 
 
 @job(**_TUNED_BOOSTERS, seeds=10, folds=10)
@@ -102,6 +96,8 @@ def oof_meta_features(
     seeds: int = 1,
     folds: int = 2,
     overlapping: bool = False,
+    state_dir: str | None = None,
+    max_fits: int | None = None,
     seed: int = 0,
 ) -> DataFrame:
     """Make leak-free boosted predictions for stacking, and save them in the store `members`.
@@ -110,15 +106,16 @@ def oof_meta_features(
     over all folds. With `overlapping`, the folds are independent draws of 1/`folds` of the quotes:
     the last draw that holds a quote wins, and a quote in none gets nulls.
     """
-    tables = InputTables(spark, input_dir)
-    store = MemberStore(spark, f"{output_folder(spark, output_dir)}/members")
+    tables, folder = InputTables(spark, input_dir), output_folder(spark, output_dir)
+    store = MemberStore(spark, f"{folder}/members")
     if overlapping:
         priced, share = labelled_quotes(tables), Fraction(1, folds)
         holdouts = splits.group_holdouts(priced, ASSEMBLY, share, draws=folds, seed=seed)
     else:
-        holdouts = _assembly_folds(folds, seed)
-    _save_boosted_level(tables, store, (one_hot, label), holdouts, seeds, seed)
-    return store.rows(store.last_run()).select("id", "member", "fold", "prediction")
+        holdouts = assembly_folds(folds, seed)
+    ledger = job_ledger(spark, folder, state_dir, max_fits)
+    _FirstLevel(tables, ledger, holdouts, seeds, seed).save_boosted(store, one_hot, label)
+    return store.snapshot().rows().select("id", "member", "fold", "prediction")
 
 
 @job(**_TUNED_BOOSTERS, seeds=10, folds=10)
@@ -132,6 +129,8 @@ def boosted_stack_submission(
     kernel: KernelRegression = _KERNEL,
     seeds: int = 1,
     folds: int = 2,
+    state_dir: str | None = None,
+    max_fits: int | None = None,
     resume: bool = False,
     seed: int = 0,
 ) -> DataFrame:
@@ -143,9 +142,49 @@ def boosted_stack_submission(
     tables, folder = InputTables(spark, input_dir), output_folder(spark, output_dir)
     store = MemberStore(spark, f"{folder}/members")
     if not resume:
-        holdouts = _assembly_folds(folds, seed)
-        _save_boosted_level(tables, store, (one_hot, label), holdouts, seeds, seed)
-    return _kernel_level(tables, store, replace(kernel, seed=seed), folder)
+        ledger = job_ledger(spark, folder, state_dir, max_fits)
+        level = _FirstLevel(tables, ledger, assembly_folds(folds, seed), seeds, seed)
+        level.save_boosted(store, one_hot, label)
+    prices, stored = _kernel_level(tables, store, replace(kernel, seed=seed), folder)
+    return prices.select("id", "fold", F.array(*stored.columns).alias(MEMBERS), "cost")
+
+
+@job(**_TUNED_BOOSTERS, seeds=10, folds=10)
+def resumed_stack_submission(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    one_hot: BoostedTrees = presets.QUICK_BOOSTED,
+    label: BoostedTrees = presets.QUICK_BOOSTED,
+    kernel: KernelRegression = _KERNEL,
+    seeds: int = 1,
+    folds: int = 3,
+    state_dir: str | None = None,
+    seed: int = 0,
+) -> DataFrame:
+    """Do `boosted_stack_submission` in two runs, of which the first stops after half the fits.
+
+    The second run shares nothing with the first but the saved files. `reused` counts, for each of
+    `member_names`, the fits behind a quote's prediction that the second run found finished.
+    """
+    folder = output_folder(spark, output_dir)
+    store, holdouts = MemberStore(spark, f"{folder}/members"), assembly_folds(folds, seed)
+
+    def first_level(max_fits: int | None) -> Fits:
+        ledger = job_ledger(spark, folder, state_dir, max_fits)
+        level = _FirstLevel(InputTables(spark, input_dir), ledger, holdouts, seeds, seed)
+        return level.save_boosted(store, one_hot, label)
+
+    with suppress(UnfinishedError):
+        first_level(max_fits=seeds * folds)
+    reused = [[int(fit.reused) for fit in own] for own in first_level(max_fits=None).table]
+    tables = InputTables(spark, input_dir)
+    prices, stored = _kernel_level(tables, store, replace(kernel, seed=seed), folder)
+
+    by_name = (own for _, own in sorted(zip(stored.names, reused, strict=True)))
+    counts = (F.coalesce(F.get(F.lit(own), "fold"), F.lit(sum(own))) for own in by_name)
+    return prices.select("id", "fold", *_by_name(stored), F.array(*counts).alias("reused"), "cost")
 
 
 @job(**_TUNED_FORESTS, seeds=5, folds=10)
@@ -156,34 +195,47 @@ def forest_stack_submission(
     *,
     forest: RandomForest = presets.QUICK_FOREST,
     extra: ExtraTrees = presets.QUICK_EXTRA_TREES,
+    random_thresholds: bool = False,
     kernel: KernelRegression = _KERNEL,
     seeds: int = 1,
     folds: int = 2,
+    state_dir: str | None = None,
+    max_fits: int | None = None,
     resume: bool = False,
     seed: int = 0,
 ) -> DataFrame:
     """Stack out-of-fold predictions of random forests and extra trees by kernel regression.
 
+    The extra trees draw feature subsets or, with `random_thresholds`, their thresholds.
     The first level is saved in the store `members`; with `resume`, the job starts from there, with
     the saved members and folds whatever its own settings.
     """
     tables, folder = InputTables(spark, input_dir), output_folder(spark, output_dir)
     store = MemberStore(spark, f"{folder}/members")
     if not resume:
-        holdouts = _assembly_folds(folds, seed)
-        _save_forest_level(tables, store, (forest, extra), holdouts, seeds, seed)
-    return _kernel_level(tables, store, replace(kernel, seed=seed), folder)
+        ledger = job_ledger(spark, folder, state_dir, max_fits)
+        randomized = RandomCutTrees.like(extra) if random_thresholds else extra
+        level = _FirstLevel(tables, ledger, assembly_folds(folds, seed), seeds, seed)
+        level.save_forests(store, forest, randomized)
+    prices, stored = _kernel_level(tables, store, replace(kernel, seed=seed), folder)
+    return prices.select("id", "fold", F.array(*stored.columns).alias(MEMBERS), "cost")
 
 
 def _kernel_level(
     tables: InputTables, store: MemberStore, kernel: KernelRegression, folder: str
-) -> DataFrame:
+) -> tuple[DataFrame, Members]:
     """Price quotes from the members of the store's latest run, and write the price list."""
-    stored = side_by_side({store: store.last_run()})
+    stored = side_by_side([store])
     rows = complete_members(stored, tables)
     prices = with_prices(rows, kernel.fit(labelled(rows)), LOG)
     write_submission(prices, folder)
-    return prices.select("id", "fold", F.array(*stored.columns).alias(MEMBERS), "cost")
+    return prices, stored
+
+
+def _by_name(stored: Members) -> tuple[Column, Column]:
+    """Return `member_names`, sorted by code point, and `members` in that order."""
+    names, columns = zip(*sorted(zip(stored.names, stored.columns, strict=True)), strict=True)
+    return F.lit(list(names)).alias("member_names"), F.array(*columns).alias(MEMBERS)
 
 
 def complete_members(stored: Members, tables: InputTables) -> DataFrame:
@@ -258,6 +310,8 @@ def chained_stack_submission(
     forest_seeds: int = 1,
     seeds: int = 2,
     folds: int = 2,
+    state_dir: str | None = None,
+    max_fits: int | None = None,
     resume: bool = False,
     stores: Sequence[str] = (),
     seed: int = 0,
@@ -272,14 +326,15 @@ def chained_stack_submission(
     boosted = MemberStore(spark, f"{folder}/boosted/members")
     forests = MemberStore(spark, f"{folder}/forest/members")
     if not (resume or stores):
-        holdouts = _assembly_folds(folds, seed)
-        _save_boosted_level(tables, boosted, (one_hot, label), holdouts, boosted_seeds, seed)
-        _save_forest_level(tables, forests, (forest, extra), holdouts, forest_seeds, seed)
+        ledger = job_ledger(spark, folder, state_dir, max_fits)
+        level = _FirstLevel(tables, ledger, assembly_folds(folds, seed), boosted_seeds, seed)
+        level.save_boosted(boosted, one_hot, label)
+        replace(level, seeds=forest_seeds).save_forests(forests, forest, extra)
 
     if stores:
         stored = stored_members(tables, stores=stores)
     else:
-        stored = side_by_side({store: store.last_run() for store in (boosted, forests)})
+        stored = side_by_side([boosted, forests])
     rows, stackers = _reported_complete(stored, tables), reseeded(trees, seeds, seed)
     saved_folds = sorted(rows.agg(F.collect_set("fold")).first()[0])
     if len(saved_folds) > 1:
@@ -288,10 +343,7 @@ def chained_stack_submission(
         holdouts = fold_holdouts(labelled(rows), folds)
     prices = _boosted_level(rows, stackers, stackers[0], holdouts)
     write_submission(prices, folder)
-
-    names, columns = zip(*sorted(zip(stored.names, stored.columns, strict=True)), strict=True)
-    members = F.lit(list(names)).alias("member_names"), F.array(*columns).alias(MEMBERS)
-    return prices.select("id", "fold", *members, "predictions", "cost")
+    return prices.select("id", "fold", *_by_name(stored), "predictions", "cost")
 
 
 def _reported_complete(stored: Members, tables: InputTables) -> DataFrame:
@@ -312,7 +364,7 @@ def _boosted_level(
         lambda: run_trials(labelled(rows), [validated], holdouts),
     )
     for fold, score in enumerate(trial.scores):
-        report("fold", fold=fold, rmsle=score.rmse)
+        report("fold", fold=fold, rmsle=score.value)
     cost = blends.bag_in_price_space(blends.elements("predictions", len(models)))
     predicted = with_members(rows, models, "predictions")
     return predicted.withColumns({"cost": cost, "cv_rmsle": F.lit(trial.mean)})

@@ -2,11 +2,14 @@
 
 from statistics import fmean
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotecast.concurrency import in_parallel
+from quotecast.functions.blends import BLENDS
 from quotecast.functions.labels import LOG, LabelTransform
 from quotecast.learning.base import LABEL, Learner, reseeded
+from quotecast.learning.ledger import Ledger
 from quotecast.learning.neural import NeuralModel, NeuralNetwork
 from quotecast.learning.validation import Errors, Trial, measure, run_trials
 from quotecast.operators import splits
@@ -15,6 +18,7 @@ from quotecast.reporting import report
 from quotecast.sources.price_files import write_prices
 from quotecast.sources.schemas import ASSEMBLY
 from quotecast.sources.tables import InputTables
+from quotecast.workspace import output_folder
 
 HOLDOUT_SHARE = 0.3
 SPLIT_SHARE = 0.2
@@ -25,6 +29,23 @@ def labelled(rows: DataFrame) -> DataFrame:
     return rows.where(F.isnotnull(LABEL))
 
 
+def labelled_or_asked(rows: DataFrame) -> DataFrame:
+    """Keep the quotes to learn from and the quotes to price."""
+    return rows.where(F.isnotnull(LABEL) | (F.col("id") > 0))
+
+
+def job_ledger(
+    spark: SparkSession, output_dir: str | None, state_dir: str | None, max_fits: int | None
+) -> Ledger:
+    """Return where a job keeps its finished fits: `state_dir`, or else its output's `fits`."""
+    return Ledger(spark, state_dir or f"{output_folder(spark, output_dir)}/fits", max_fits)
+
+
+def assembly_folds(folds: int, seed: int) -> list[Column]:
+    """Return disjoint random folds of whole assemblies."""
+    return splits.each_fold(splits.group_folds(ASSEMBLY, folds, seed=seed), folds)
+
+
 def assembly_holdout(tables: InputTables, seed: int, scale: LabelTransform = LOG) -> DataFrame:
     """Return the labelled quotes; just over 30% are held out by assembly, with hidden costs."""
     quotes = labelled_quotes(tables)
@@ -88,3 +109,12 @@ def write_submission(
     """Write the prices of the test quotes as the list `name` in the job's output folder."""
     _, test = split_by_sign(prices)
     write_prices(test.select("id", F.col(cost).alias("cost")), f"{folder}/{name}")
+
+
+def write_blends(prices: DataFrame, folder: str) -> None:
+    """Write each `cost_<blend>` of the test quotes as the list `prices_<blend>`."""
+    in_parallel(
+        prices.sparkSession,
+        lambda blend: write_submission(prices, folder, f"prices_{blend}", f"cost_{blend}"),
+        BLENDS,
+    )

@@ -1,4 +1,7 @@
-"""Checking, averaging and completing price files."""
+"""Checking, averaging and completing price files.
+
+Given a saved `manifest` of the input folder, a job looks for its files there and lists no folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +19,7 @@ RESULT_FILES = "results/*.csv"
 
 @job()
 def prediction_files_audit(
-    spark: SparkSession, input_dir: str, *, pattern: str = RESULT_FILES
+    spark: SparkSession, input_dir: str, *, pattern: str = RESULT_FILES, manifest: str | None = None
 ) -> DataFrame:
     """Check every price file that matches `pattern` against the quotes to price.
 
@@ -24,7 +27,7 @@ def prediction_files_audit(
     or negative cost.
     """
     tables = InputTables(spark, input_dir)
-    files = find_price_files(tables, pattern)
+    files = find_price_files(tables, pattern, manifest)
     per_id = files.rows.groupBy("file_name", "id").agg(
         F.count("*").alias("n_rows"),
         F.count("cost").alias("n_costs"),
@@ -67,6 +70,7 @@ def average_prediction_files(
     output_dir: str | None = None,
     *,
     pattern: str = RESULT_FILES,
+    manifest: str | None = None,
     single_file: bool = False,
 ) -> DataFrame:
     """Average all price files that match `pattern`, and write the result to `prices` in id order.
@@ -74,7 +78,7 @@ def average_prediction_files(
     Each id's costs are divided by the number of files, so a file that lacks the id counts as 0.
     `prediction_files_audit` finds such files beforehand.
     """
-    files = find_price_files(InputTables(spark, input_dir), pattern)
+    files = find_price_files(InputTables(spark, input_dir), pattern, manifest)
     cost = F.try_divide(F.zeroifnull(F.sum("cost")), F.lit(files.names.count()))
     averages = materialize(
         files.rows.groupBy("id").agg(F.count("cost").alias("n_values"), cost.alias("cost"))
@@ -91,6 +95,7 @@ def template_fill(
     output_dir: str | None = None,
     *,
     file_name: str = "results/run_d.csv",
+    manifest: str | None = None,
     single_file: bool = False,
 ) -> DataFrame:
     """Fill the list of all quotes to price from one price file, and write it to `prices`.
@@ -99,7 +104,7 @@ def template_fill(
     keeps an empty cost, and is counted in the report. Returns the list as it was written.
     """
     tables = InputTables(spark, input_dir)
-    predictions = find_price_files(tables, file_name).rows
+    predictions = find_price_files(tables, file_name, manifest).rows
     prices = predictions.groupBy("id").agg(F.avg(clamp_nonnegative(F.col("cost"))).alias("cost"))
     filled = extend(tables["test_set"].select("id"), prices, on="id")
     path = f"{output_folder(spark, output_dir)}/prices"

@@ -10,8 +10,8 @@ from quotecast.registry import job
 from quotecast.reporting import report
 from quotecast.sources.csv_files import HeadedFiles
 from quotecast.sources.csv_lines import named_fields
-from quotecast.sources.schemas import ASSEMBLY, QUOTE_COLUMNS, TABLES
-from quotecast.sources.stores import save_table
+from quotecast.sources.schemas import ASSEMBLY, DELIVERED_FAMILY, QUOTE_COLUMNS, TABLES
+from quotecast.sources.stores import load_table, save_table
 from quotecast.sources.tables import InputTables
 from quotecast.workspace import materialize, output_folder
 
@@ -20,7 +20,6 @@ STATUSES = ("ok", "bad_width", "bad_date", "bad_number", "no_key")
 
 _LINE = ("file_name", "line_no")
 _PARSERS = {"bigint": parse_integer, "double": parse_decimal, "date": parse_date}
-_DELIVERED_FAMILY = r"\Acomp_(.+)-[0-9]+\.csv\z"
 
 
 def judge_quote_lines(lines: DataFrame) -> DataFrame:
@@ -50,15 +49,19 @@ def judge_quote_lines(lines: DataFrame) -> DataFrame:
 
 
 def read_quote_files(
-    spark: SparkSession, folder: str, *, infer_schema: bool = False
+    spark: SparkSession, folder: str, *, infer_schema: bool = False, manifest: str | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Read a folder's train and test files directly, with the declared or with inferred types.
 
-    This is the short way for files known to be clean: one bad value stops the read.
+    This is the short way for files known to be clean: one bad value stops the read. A saved
+    `manifest` names the files and their headers in place of a search of the folder.
     """
 
     def read(name: str) -> DataFrame:
-        files = HeadedFiles.find(spark, f"{folder}/{name}*.csv")
+        if manifest:
+            files = HeadedFiles.listed_in(load_table(spark, manifest).where(F.col("kind") == name))
+        else:
+            files = HeadedFiles.find(spark, f"{folder}/{name}*.csv")
         return files.read(None if infer_schema else TABLES[name])
 
     return read("train_set"), read("test_set")
@@ -66,7 +69,11 @@ def read_quote_files(
 
 @job()
 def csv_quote_ingest(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    manifest: str | None = None,
 ) -> DataFrame:
     """Load delivered quote files into typed rows, setting bad lines aside.
 
@@ -75,10 +82,12 @@ def csv_quote_ingest(
     `bad_number`, `no_key` or `ok`. The accepted rows are written to `train_quotes` and
     `test_quotes`, and the others with their text to `rejected_lines`. A rerun replaces all three,
     so no row is added twice. `extend_quote_tables` makes input tables of the accepted rows.
+    With a saved `manifest`, only the files that it lists are read.
     """
     folder = output_folder(spark, output_dir)
     counts = Observation()
-    judged = judge_quote_lines(InputTables(spark, input_dir)["csv_inbox"])
+    lines = InputTables(spark, input_dir).delivered_lines(manifest, "train_set", "test_set")
+    judged = judge_quote_lines(lines)
     tallies = (F.count_if(F.col("status") == status).alias(status) for status in STATUSES)
     judged = materialize(judged.observe(counts, *tallies))
     report("quote lines", **counts.get)
@@ -94,21 +103,24 @@ def csv_quote_ingest(
 
 
 @job()
-def csv_component_scan(spark: SparkSession, input_dir: str) -> DataFrame:
+def csv_component_scan(
+    spark: SparkSession, input_dir: str, *, manifest: str | None = None
+) -> DataFrame:
     """Read id, type and weight from component family files whose layouts all differ.
 
     Lines with the wrong number of fields are left out, and counted in the report together with
     the weights that are missing or no number. A file without a type column gives CPT-9999.
+    With a saved `manifest`, only the files that it lists are read.
     """
-    lines = InputTables(spark, input_dir)["csv_inbox"]
+    lines = InputTables(spark, input_dir).delivered_lines(manifest, "component")
     fields = named_fields(
-        lines.where(F.col("file_name").rlike(_DELIVERED_FAMILY)),
+        lines.where(F.col("file_name").rlike(DELIVERED_FAMILY)),
         ["component_id", "component_type_id", "weight"],
     )
     untyped = F.array_contains("absent", "component_type_id")
     rows = fields.select(
         *_LINE,
-        F.regexp_extract("file_name", _DELIVERED_FAMILY, 1).alias("family"),
+        F.regexp_extract("file_name", DELIVERED_FAMILY, 1).alias("family"),
         "component_id",
         F.when(untyped, UNTYPED).otherwise(F.col("component_type_id")).alias("component_type_id"),
         parse_decimal(F.col("weight")).alias("weight"),

@@ -1,6 +1,6 @@
 """First-level predictions side by side, from delivered wide tables or from member stores."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -15,6 +15,10 @@ MEMBER_TABLES = ("meta_forest", "meta_boosted")
 ALL_MEMBERS = (*FOREST_MEMBERS, *BOOSTED_MEMBERS)
 
 
+class FoldMismatchError(ValueError):
+    """Predictions made on different folds were to be merged. No fold would be unseen by all."""
+
+
 def merge_members(deliveries: Sequence[DataFrame]) -> DataFrame:
     """Return one row per quote `id` with the member columns of all deliveries; null if absent.
 
@@ -42,27 +46,33 @@ def stored_members(
     """Merge the member stores in the folders `stores` or, without any, the `delivered` tables."""
     if stores:
         folders = [stores] if isinstance(stores, str) else stores
-        opened = (MemberStore(tables.spark, folder) for folder in folders)
-        return side_by_side({store: store.members() for store in opened})
+        return side_by_side([MemberStore(tables.spark, folder) for folder in folders])
     rows = merge_members([tables[name] for name in delivered])
     names = rows.columns[1:]
     return Members(rows.withColumn("fold", F.lit(None).cast("int")), names, names)
 
 
-def side_by_side(members: Mapping[MemberStore, Sequence[str]]) -> Members:
-    """Merge the given members of each store in one aggregate.
+def side_by_side(stores: Sequence[MemberStore]) -> Members:
+    """Merge the current members of all stores in one aggregate.
 
-    A name that an earlier store has too gets `@` and its store's number added. A quote's fold is
-    the one saved with the first member that has any.
+    A name that an earlier store has too gets `@` and its store's number added. Members may lack
+    quotes or folds, but those that put one quote into different folds are refused.
     """
-    names, parts = [], []
-    for number, (store, own) in enumerate(members.items(), 1):
-        if not own:
+    names, parts, fingerprints = [], [], set()
+    for number, store in enumerate(stores, 1):
+        snapshot = store.snapshot()
+        if not snapshot.members:
             raise IncompleteTableError(f"no predictions are saved at {store.path}")
-        place = F.array_position(F.lit(list(own)), F.col("member")) + len(names) - 1
-        parts.append(store.rows(own).withColumn("place", place))
-        names += [f"{name}@{number}" if name in names else name for name in own]
+        place = F.array_position(F.lit(list(snapshot.members)), F.col("member")) + len(names) - 1
+        parts.append(snapshot.rows().withColumn("place", place))
+        names += [f"{name}@{number}" if name in names else name for name in snapshot.members]
+        fingerprints |= {member.folds for member in snapshot.members.values() if member.folds}
+
+    quotes = stack(parts).groupBy("id")
+    if len(fingerprints) > 1:
+        torn = quotes.agg(F.expr("min(fold) != max(fold) AS torn")).where("torn").count()
+        if torn:
+            raise FoldMismatchError(f"the stored members disagree on the folds of {torn} quotes")
     columns = [f"member_{place}" for place in range(len(names))]
     values = (f"max(if(place = {at}, prediction, null)) AS {it}" for at, it in enumerate(columns))
-    fold = "min_by(fold, nvl2(fold, place, null)) AS fold"
-    return Members(stack(parts).groupBy("id").agg(*map(F.expr, [*values, fold])), names, columns)
+    return Members(quotes.agg(*map(F.expr, [*values, "max(fold) AS fold"])), names, columns)

@@ -3,16 +3,19 @@
 import csv
 import re
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from urllib.parse import unquote
+from urllib import parse
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotecast import filesystem
 from quotecast.concurrency import in_parallel
+from quotecast.functions.parsing import split_fields, unquote
+from quotecast.operators.joins import lookup
 from quotecast.operators.reshaping import stack
+from quotecast.sources.csv_manifest import file_headers, place_in_file, plain_path
 from quotecast.sources.schemas import ddl
 from quotecast.workspace import small_table
 
@@ -26,31 +29,55 @@ CSV_OPTIONS = {
     "mode": "FAILFAST",
 }
 
+# Opening this many files for a line each is quicker than a Spark job, however large they are.
+_FEW_FILES = 16
+# A plan with more scans than this takes longer to build than a slower parser takes to run.
+_FEW_LAYOUTS = 32
+
+Header = tuple[str, ...]
+
 
 @dataclass(frozen=True)
 class HeadedFiles:
-    """CSV files grouped by their header line.
+    """CSV files grouped by the column names in their first line.
 
     Spark binds a schema to CSV columns by position, which would swap the columns of a file that
-    orders them differently. Each layout therefore gets a scan of its own.
+    orders them differently. So each of a few layouts gets a scan of its own, and very many share
+    one scan that looks up where each file keeps its columns.
     """
 
     spark: SparkSession
-    paths_by_header: Mapping[str, Sequence[str]]
+    paths_by_header: Mapping[Header, Sequence[str]]
 
     @classmethod
     def find(cls, spark: SparkSession, pattern: str) -> "HeadedFiles":
         """Look up the non-empty files in a folder or matching a glob pattern.
 
-        The paths are those of Spark's own listing, and only one line of each file is read.
+        The headers of more than a few files are read by Spark tasks. That takes a pass over their
+        text, which `listed_in` saves.
         """
-        listed = spark.read.text(pattern).inputFiles()
-        paths = sorted(filesystem.qualified(spark, unquote(address)) for address in listed)
-        headers = in_parallel(spark, lambda path: filesystem.first_line(spark, path), paths)
+        text = spark.read.text(pattern)
+        addresses = text.inputFiles()
+        if len(addresses) > _FEW_FILES:
+            return cls.listed_in(file_headers(text))
+        paths = [filesystem.qualified(spark, parse.unquote(address)) for address in addresses]
+        lines = in_parallel(spark, lambda path: filesystem.first_line(spark, path), paths)
+        found = ((path, line) for path, line in zip(paths, lines, strict=True) if line is not None)
+        return cls._grouped(spark, ((path, next(csv.reader([line]))) for path, line in found))
+
+    @classmethod
+    def listed_in(cls, manifest: DataFrame) -> "HeadedFiles":
+        """Take the files and their headers from a manifest, without opening any of them."""
+        files = manifest.where(F.size("header") > 0).select("path", "header").collect()
+        if any(path is None for path, _ in files):
+            raise ValueError("this manifest lists the files of an inbox table, which have no path")
+        return cls._grouped(manifest.sparkSession, files)
+
+    @classmethod
+    def _grouped(cls, spark: SparkSession, files: Iterable[tuple]) -> "HeadedFiles":
         paths_by_header = defaultdict(list)
-        for path, header in zip(paths, headers, strict=True):
-            if header is not None:
-                paths_by_header[header].append(path)
+        for path, header in sorted(files):
+            paths_by_header[tuple(header)].append(path)
         return cls(spark, paths_by_header)
 
     @property
@@ -60,7 +87,7 @@ class HeadedFiles:
 
     def all_have(self, column: str) -> bool:
         """Tell whether every file's header names `column`."""
-        return all(column in _names(header) for header in self.paths_by_header)
+        return all(column in header for header in self.paths_by_header)
 
     def read(self, columns: Mapping[str, str] | None = None) -> DataFrame:
         """Return the typed `columns` of all rows, null where a file lacks one.
@@ -68,6 +95,8 @@ class HeadedFiles:
         Without `columns`, all columns are returned and their types are inferred. Every row also
         gets its `file_name`, and a `place` that sorts the rows of a file as they were written.
         """
+        if columns and len(self.paths_by_header) > _FEW_LAYOUTS:
+            return self._scan_all(columns)
         declared = {"file_name": "string", "place": "array<bigint>", **(columns or {})}
         scans = [
             self._scan(header, paths, columns) for header, paths in self.paths_by_header.items()
@@ -76,23 +105,44 @@ class HeadedFiles:
         return rows if columns is None else rows.select(*declared)
 
     def _scan(
-        self, header: str, paths: Sequence[str], columns: Mapping[str, str] | None
+        self, header: Header, paths: Sequence[str], columns: Mapping[str, str] | None
     ) -> DataFrame:
         reader = self.spark.read.options(**CSV_OPTIONS)
         if columns is None:
             reader = reader.option("inferSchema", True)
         else:
-            layout = {name: columns.get(name, "string") for name in _names(header)}
-            reader = reader.schema(ddl(layout))
-        literal_paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for path in paths]
-        place = F.array("_metadata.file_block_start", F.monotonically_increasing_id())
-        return reader.csv(literal_paths).withColumns({"file_name": _file_path(), "place": place})
-
-
-def _names(header: str) -> list[str]:
-    return next(csv.reader([header]))
-
-
-def _file_path() -> Column:
-    """Return the path of the file that a scanned row comes from, without URL escapes."""
-    return F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+            reader = reader.schema(ddl({name: columns.get(name, "string") for name in header}))
+        origin = {"file_name": plain_path(), "place": place_in_file()}
+        return reader.csv(literal_paths(paths)).withColumns(origin)
+
+    def _scan_all(self, columns: Mapping[str, str]) -> DataFrame:
+        """Put the fields of every line into the order of `columns`, and only then parse them."""
+        layouts = [
+            (path, header, [header.index(name) if name in header else -1 for name in columns])
+            for header, paths in self.paths_by_header.items()
+            for path in paths
+        ]
+        layouts = small_table(
+            self.spark, layouts, "file_name string, header array<string>, places array<int>"
+        )
+        text = self.spark.read.text(literal_paths(self.paths)).where(F.trim("value") != "")
+        lines = text.select(
+            plain_path().alias("file_name"),
+            place_in_file().alias("place"),
+            split_fields(F.col("value")).alias("fields"),
+        )
+        placed = lookup(lines, layouts, on="file_name", row_id="place")
+        body = placed.where(F.transform("fields", unquote) != F.col("header"))
+
+        # The leading field keeps a line of missing values from being taken for an empty one.
+        picked = F.expr("array_join(array('') || transform(places, i -> get(fields, i)), ',', '')")
+        torn = F.raise_error(F.concat(F.lit("a line does not fit the header of "), "file_name"))
+        line = F.when(F.size("fields") == F.size("header"), picked).otherwise(torn)
+        options = CSV_OPTIONS | {"header": "false"}
+        row = F.from_csv(line, ddl({"_lead": "string", **columns}), options)
+        return body.withColumn("row", row).select("file_name", "place", "row.*").drop("_lead")
+
+
+def literal_paths(paths: Iterable[str]) -> list[str]:
+    """Escape paths so that Spark's readers take none of their characters for a wildcard."""
+    return [re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for path in paths]

@@ -15,8 +15,8 @@ from quotecast.operators.joins import lookup
 from quotecast.workspace import materialize
 
 
-def read_lines(spark: SparkSession, pattern: str) -> DataFrame:
-    """Read the text files in a folder or matching a pattern, numbering each one's lines from 1.
+def read_lines(spark: SparkSession, pattern: str | list[str]) -> DataFrame:
+    """Read the text files in a folder or matching patterns, numbering each one's lines from 1.
 
     Large files are read in parallel blocks; a line's number is its place in its block plus the
     sizes of the file's earlier blocks.

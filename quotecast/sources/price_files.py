@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from quotecast import filesystem
 from quotecast.sources.csv_files import HeadedFiles
 from quotecast.sources.schemas import ddl
-from quotecast.sources.stores import replacing_writer
+from quotecast.sources.stores import load_table, replacing_writer
 from quotecast.sources.tables import InputTables
 from quotecast.workspace import small_table
 
@@ -25,19 +25,24 @@ class PriceFiles(NamedTuple):
     names: DataFrame
 
 
-def find_price_files(tables: InputTables, pattern: str) -> PriceFiles:
+def find_price_files(tables: InputTables, pattern: str, manifest: str | None = None) -> PriceFiles:
     """Return the price files whose path inside the input folder matches `pattern`.
 
-    They come from the table `prediction_files` if the folder has it, and otherwise from the CSV
-    files themselves, in either column order. `*` and `?` never match a slash.
+    They are among those that a saved `manifest` lists. Without one, they come from the table
+    `prediction_files` if the folder has it, and otherwise from the CSV files themselves. Files may
+    have either column order. `*` and `?` never match a slash.
     """
     spark = tables.spark
-    if tables.has("prediction_files", "parquet") or tables.has("prediction_files", "csv"):
-        regex = "".join(_WILDCARDS.get(letter) or re.escape(letter) for letter in pattern)
+    regex = "".join(_WILDCARDS.get(letter) or re.escape(letter) for letter in pattern)
+    if manifest:
+        listed = load_table(spark, manifest).where(F.col("file_name").rlike(rf"\A{regex}(/|\z)"))
+        files = HeadedFiles.listed_in(listed)
+    elif "prediction_files" in tables:
         rows = tables["prediction_files"].where(F.col("file_name").rlike(rf"\A{regex}\z"))
         return PriceFiles(rows, rows.select("file_name").distinct())
+    else:
+        files = HeadedFiles.find(spark, f"{tables.folder}/{pattern}")
 
-    files = HeadedFiles.find(spark, f"{tables.folder}/{pattern}")
     root = f"{filesystem.qualified(spark, tables.folder)}/"
     relative = F.substr("file_name", F.lit(len(root) + 1))
     # A list that Spark wrote is a folder of parts; cutting the path makes the parts one file.

@@ -12,6 +12,9 @@ SHORT_END_FLAGS = ("end_a_1x", "end_a_2x", "end_x_1x", "end_x_2x")
 BOOSTED_MEMBERS = ("onehot_1", "onehot_2", "onehot_3", "label_1", "label_2", "label_3")
 FOREST_MEMBERS = ("forest_1", "forest_2", "extra_1", "extra_2")
 
+# The name of a delivered file of one component family.
+DELIVERED_FAMILY = r"\Acomp_(.+)-[0-9]+\.csv\z"
+
 QUOTE_COLUMNS = {
     ASSEMBLY: "string",
     "supplier": "string",

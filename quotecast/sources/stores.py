@@ -1,15 +1,21 @@
 """Tables that one run saves for later runs."""
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from urllib.parse import unquote
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from quotecast import filesystem
+from quotecast.fingerprints import set_print
+from quotecast.operators.reshaping import stack
+from quotecast.sources.commits import CommitLog
 from quotecast.workspace import small_table
 
+_MEMBER_DDL = "id bigint, prediction double, fold int, member string"
+
 
 class IncompleteTableError(FileNotFoundError):
     """A saved table is missing, or the run that wrote it stopped before it was whole."""
@@ -39,11 +45,43 @@ def load_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+class StoredMember(NamedTuple):
+    """The `version` folder that holds a member, and a fingerprint of its `folds` if it has any."""
+
+    version: str
+    folds: str | None
+
+
+@dataclass(frozen=True)
+class Snapshot:
+    """The `members` of a store, in order, at one moment. Later writes do not change it."""
+
+    spark: SparkSession
+    path: str
+    members: Mapping[str, StoredMember]
+
+    def rows(self, members: Sequence[str] | None = None) -> DataFrame:
+        """Return all that is stored of `members`, or of all. Other folders are not read."""
+        by_version = defaultdict(list)
+        for name in self.members if members is None else members:
+            if name not in self.members:
+                raise IncompleteTableError(f"the store at {self.path} has no member {name}")
+            by_version[self.members[name].version].append(name)
+        reader = self.spark.read.schema(_MEMBER_DDL)
+        parts = [
+            reader.parquet(f"{self.path}/{version}").where(F.col("member").isin(names))
+            for version, names in by_version.items()
+        ]
+        return stack(parts or [small_table(self.spark, [], _MEMBER_DDL)])
+
+
 @dataclass(frozen=True)
 class MemberStore:
-    """First-level predictions, in one folder per ensemble member.
+    """First-level predictions, in one folder per version and ensemble member.
 
     A row is (`id`, `member`, `prediction`) and, if the prediction was made out of fold, its `fold`.
+    All members of a write appear at once: after a crash, readers see the store as it was before.
+    Versions that no longer hold a current member are left in place for readers still at work.
     """
 
     spark: SparkSession
@@ -54,39 +92,38 @@ class MemberStore:
 
         Nulls are stored too, so that a member without any prediction still replaces its old rows.
         """
-        fold = F.col("fold") if "fold" in predictions.columns else F.lit(None)
-        rows = predictions.select("id", "prediction", fold.cast("int").alias("fold"), "member")
-        writer = rows.write.partitionBy("member").mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        written = self._written(predictions)
+        self._log.publish(dict(sorted({**self.snapshot().members, **written}.items())))
 
     def write_run(self, predictions: DataFrame, members: Sequence[str]) -> None:
-        """Write the predictions of a first level, and then the list of its members."""
-        self.write(predictions)
-        roster = small_table(self.spark, [(list(members),)], "members array<string>")
-        save_table(roster, self._roster)
-
-    def last_run(self) -> list[str]:
-        """Return the members, in their order, that the latest `write_run` saved."""
-        return load_table(self.spark, self._roster).first().members
+        """Make `members`, in this order, all that the store holds."""
+        written = self._written(predictions)
+        if set(written) != set(members):
+            raise ValueError(f"the run has the members {sorted(written)}, not {sorted(members)}")
+        self._log.publish({name: written[name] for name in members})
 
-    def members(self) -> list[str]:
-        """Return the names of all members, sorted by code point."""
-        folders = filesystem.matching_names(self.spark, f"{self.path}/member=*")
-        return sorted(unquote(folder.removeprefix("member=")) for folder in folders)
+    def snapshot(self) -> Snapshot:
+        """Return what the latest whole write left in the store."""
+        listed = (self._log.latest() or {}).items()
+        return Snapshot(self.spark, self.path, {name: StoredMember(*it) for name, it in listed})
 
     def read(self, members: Sequence[str] | None = None) -> DataFrame:
-        """Return the non-null predictions of `members`, or of all. Other folders are not read."""
-        known = self.rows(members).where(F.isnotnull("prediction"))
+        """Return the non-null predictions of `members`, or of all."""
+        known = self.snapshot().rows(members).where(F.isnotnull("prediction"))
         return known.select("id", "member", "prediction")
 
-    def rows(self, members: Sequence[str] | None = None) -> DataFrame:
-        """Return all that is stored of `members`, or of all, with folds and null predictions."""
-        if missing := set(members or ()) - set(self.members()):
-            raise IncompleteTableError(f"the store at {self.path} has no member {min(missing)}")
-        schema = "id bigint, prediction double, fold int, member string"
-        stored = self.spark.read.schema(schema).parquet(self.path)
-        return stored if members is None else stored.where(F.col("member").isin(*members))
+    def _written(self, predictions: DataFrame) -> dict[str, StoredMember]:
+        """Write a new version, which no reader knows of yet, and describe its members."""
+        version = self._log.new_version()
+        fold = F.col("fold") if "fold" in predictions.columns else F.lit(None)
+        rows = predictions.select("id", "prediction", fold.cast("int").alias("fold"), "member")
+        rows.write.partitionBy("member").parquet(f"{self.path}/{version}")
+
+        saved = self.spark.read.schema(_MEMBER_DDL).parquet(f"{self.path}/{version}")
+        folds = set_print(F.when(F.isnotnull("fold"), F.xxhash64("id", "fold")))
+        found = saved.groupBy("member").agg(F.when(F.count("fold") > 0, folds)).collect()
+        return {name: StoredMember(version, fingerprint) for name, fingerprint in found}
 
     @property
-    def _roster(self) -> str:
-        return f"{self.path}/_meta/last_run"
+    def _log(self) -> CommitLog:
+        return CommitLog(self.spark, self.path)

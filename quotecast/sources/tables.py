@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotecast import filesystem
+from quotecast.operators.joins import lookup
 from quotecast.operators.numbering import number_rows
-from quotecast.sources.csv_files import HeadedFiles
+from quotecast.sources.csv_files import HeadedFiles, literal_paths
 from quotecast.sources.csv_lines import read_lines
 from quotecast.sources.schemas import TABLES, ddl
+from quotecast.sources.stores import load_table
 from quotecast.workspace import materialize
 
 # The file name of a component family, with or without a delivery number.
@@ -46,6 +48,19 @@ class InputTables:
         """Tell whether the folder holds the table `name` in the given format."""
         return filesystem.exists(self.spark, self.path(name, file_format))
 
+    def delivered_lines(self, manifest: str | None, *kinds: str) -> DataFrame:
+        """Return `csv_inbox`, or only the files of some `kinds` that a saved `manifest` lists."""
+        if manifest is None:
+            return self["csv_inbox"]
+        listed = load_table(self.spark, manifest).where(F.col("kind").isin(*kinds))
+        if "csv_inbox" in self and listed.where(F.isnotnull("path")).isEmpty():
+            inbox, names = self["csv_inbox"], listed.select("file_name")
+            return lookup(inbox, names, on="file_name", how="left_semi", row_id="line_no")
+        paths = HeadedFiles.listed_in(listed).paths
+        if len({path.rpartition("/")[2] for path in paths}) < len(paths):
+            raise ValueError("delivered lines are told apart by file name, but two files share one")
+        return read_lines(self.spark, literal_paths(paths))
+
     def _open(self, name: str) -> DataFrame:
         columns = TABLES[name]
         if self.has(name, "parquet"):

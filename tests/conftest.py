@@ -3,12 +3,17 @@
 import logging
 import os
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from quotecast import sizing
+from quotecast.cli import all_jobs
+from quotecast.operators.matrix import pack_dense, store_matrix
 from quotecast.session import build_session
+from quotecast.statements import statements
 from tests.awkward_tables import write_awkward_tables
-from tests.helpers import session_settings
+from tests.helpers import as_pandas, duck, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -42,6 +47,37 @@ def awkward_dir(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def quotes(sample_dir):
+    rows = duck(sample_dir, statements()["join_star_left"]).to_pandas().set_index("id")
+    return rows.assign(label=np.log1p(rows.cost.where(rows.cost >= 0))).sort_index()
+
+
+@pytest.fixture
+def run(spark, sample_dir, tmp_path):
+    """Run a job and return its rows, indexed and sorted by their unique `key`."""
+
+    def run_job(name, key="id", *, writes=False, **settings):
+        folders = (sample_dir, str(tmp_path)) if writes else (sample_dir,)
+        rows = as_pandas(all_jobs()[name].run(spark, *folders, **settings))
+        return rows.set_index(key, verify_integrity=True).sort_index()
+
+    return run_job
+
+
+@pytest.fixture(scope="module")
+def curved(spark):
+    """Rows whose label is a curved function of `a` and `b`; `noise` and `rare` play no part."""
+    draw = np.random.default_rng(3)
+    rows = pd.DataFrame(draw.uniform(-2, 2, (3000, 3)), columns=["a", "b", "noise"])
+    rows = rows.assign(
+        id=rows.index, rare=(rows.index == 1) * 1.0, kind=(rows.a // 0.01).astype(str)
+    )
+    rows["label"] = rows.a**2 + np.sin(2 * rows.b) / 2 + draw.normal(0, 0.05, len(rows))
+    names = ["rare", "a", "b", "noise"]
+    return store_matrix(pack_dense(spark.createDataFrame(rows), names, keep=names))
+
+
 @pytest.fixture
 def large_dimensions(spark):
     """Take the plans meant for dimensions that are too large to broadcast."""

@@ -1,5 +1,8 @@
 """Building small inputs, and comparing results."""
 
+import os
+import subprocess
+import sys
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -81,6 +84,20 @@ def _assert_same_values(actual, expected, name):
         assert actual.equals(expected), f"values differ in {name}"
 
 
+def run_in_another_process(job, input_dir, output_dir, *changes):
+    """Run a job from the command line, in a Spark session of its own."""
+    command = [sys.executable, "-m", "quotecast", job, "--input", input_dir, "--output", output_dir]
+    session = "--master local[2] --conf spark.sql.shuffle.partitions=3 pyspark-shell"
+    subprocess.run(
+        [*command, *(f"--set={change}" for change in changes)],
+        cwd=Path(__file__).parents[1],
+        env=os.environ | {"PYSPARK_SUBMIT_ARGS": session},
+        check=True,
+        timeout=900,
+    )
+    return pq.read_table(f"{output_dir}/result").to_pandas().set_index("id").sort_index()
+
+
 def final_plan(frame):
     """Run `frame` and return the text of the plan that was executed."""
     frame.collect()

@@ -3,7 +3,6 @@
 from dataclasses import replace
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -30,19 +29,6 @@ BOOSTED = BoostedTrees(rounds=4, rate=0.8, depth=4, row_share=0.7, feature_share
 NETWORK = neural.NeuralNetwork(hidden=(24, 24), epochs=4, batch_size=16, rate=0.01, dropout=0.1)
 
 
-@pytest.fixture(scope="module")
-def curved(spark):
-    """Rows whose label is a curved function of `a` and `b`; `noise` and `rare` play no part."""
-    draw = np.random.default_rng(3)
-    rows = pd.DataFrame(draw.uniform(-2, 2, (3000, 3)), columns=["a", "b", "noise"])
-    rows = rows.assign(
-        id=rows.index, rare=(rows.index == 1) * 1.0, kind=(rows.a // 0.01).astype(str)
-    )
-    rows["label"] = rows.a**2 + np.sin(2 * rows.b) / 2 + draw.normal(0, 0.05, len(rows))
-    names = ["rare", "a", "b", "noise"]
-    return store_matrix(pack_dense(spark.createDataFrame(rows), names, keep=names))
-
-
 def predictions(model, rows):
     return as_pandas(model.predict(rows).select("id", "prediction").orderBy("id")).prediction
 
@@ -131,6 +117,38 @@ def test_averaged_networks_come_close_to_one_trained_alone(curved):
     assert NETWORK.copies == 4 and averaged.mean < 1.25 * alone.mean
 
 
+def test_a_network_on_many_partitions_comes_close_to_one_on_four(curved, monkeypatch):
+    monkeypatch.setattr(base, "_MIN_TASK_ROWS", 563)
+    monkeypatch.setattr(base, "_MAX_TASK_ROWS", 563)
+    larger = curved.withColumn("id", F.explode(F.expr("sequence(id, id + 7 * 3000, 3000)")))
+    steps, average = [], neural.sum_over_partitions
+    monkeypatch.setattr(
+        neural, "sum_over_partitions", lambda *it: steps.append(it[1].keywords) or average(*it)
+    )
+    [few], [many] = (run_trials(it, [NETWORK], [F.expr("id % 4 = 0")]) for it in (curved, larger))
+    assert [base.training_tasks(trial.scores[0].n_fit) for trial in (few, many)] == [4, 32]
+    assert {step.get("batch_size") for step in steps} == {None, 16 / 4**0.5, round(16 / 32**0.5)}
+    assert many.mean < 1.25 * few.mean
+
+
+@pytest.mark.parametrize("count", [1, 140_000, 10**7, 10**11])
+@pytest.mark.parametrize("width", [1, 40, 1200, 200_000])
+def test_a_training_task_holds_a_bounded_number_of_cells(count, width):
+    rows_per_task = count / base.training_tasks(count, width)
+    assert rows_per_task <= 250_000 and rows_per_task * width <= 40_000_000
+
+
+def test_tree_tasks_follow_the_offered_features(curved, monkeypatch):
+    tasks = []
+    monkeypatch.setattr(base, "_MIN_TASK_CELLS", 1500)
+    monkeypatch.setattr(
+        RandomForest, "_grow", lambda _, training, __: tasks.append(training.rdd.getNumPartitions())
+    )
+    for min_leaf in (1, 5):
+        RandomForest(trees=1, depth=1, min_leaf=min_leaf).fit(curved)
+    assert tasks == [3000 * 4 / 1500, 3000 * 3 / 1500]
+
+
 def test_a_rate_of_one_takes_the_whole_step(spark):
     rows = spark.range(400).selectExpr(
         "id", "id % 2 AS a", "id DIV 200 AS b", "4d * a + b AS label"

@@ -12,6 +12,7 @@ import pytest
 from quotecast.cli import all_jobs
 from quotecast.learning.trees import BoostedTrees
 from quotecast.plans.modelling import bagging
+from quotecast.plans.modelling.saved_model import PriceModel
 from quotecast.sources.schemas import QUOTE_COLUMNS
 from quotecast.statements import statements
 from quotecast.workspace import materialize
@@ -20,29 +21,11 @@ from tests.helpers import as_pandas, duck, read_rows, write_tables
 JOBS = all_jobs()
 
 
-@pytest.fixture(scope="module")
-def quotes(sample_dir):
-    rows = duck(sample_dir, statements()["join_star_left"]).to_pandas().set_index("id")
-    return rows.assign(label=np.log1p(rows.cost.where(rows.cost >= 0))).sort_index()
-
-
 @pytest.fixture(scope="module")
 def complete_ids(sample_dir):
     return sorted(duck(sample_dir, statements()["join_star_inner"])["id"].to_pylist())
 
 
-@pytest.fixture
-def run(spark, sample_dir, tmp_path):
-    """Run a job and return its rows, indexed and sorted by their unique `key`."""
-
-    def run_job(name, key="id", *, writes=False, **settings):
-        folders = (sample_dir, str(tmp_path)) if writes else (sample_dir,)
-        rows = as_pandas(JOBS[name].run(spark, *folders, **settings))
-        return rows.set_index(key, verify_integrity=True).sort_index()
-
-    return run_job
-
-
 def error(costs, quotes):
     return np.sqrt(((np.log1p(costs) - quotes.label).dropna() ** 2).mean())
 
@@ -250,7 +233,8 @@ def test_chained_stack_and_its_last_step_alone(run, quotes, tmp_path, reports):
     assert [figures["fold"] for figures in reports("fold")] == [0, 1]
     assert reports("stored quotes") == [{"incomplete": 0}]
     for place, (store, member) in {0: ("forest", "extra_1"), 3: ("boosted", "onehot_1")}.items():
-        saved = pd.read_parquet(tmp_path / store / "members" / f"member={member}").sort_values("id")
+        [folder] = (tmp_path / store / "members").glob(f"*/member={member}")
+        saved = pd.read_parquet(folder).sort_values("id")
         np.testing.assert_array_equal(saved.prediction, members_of(rows)[:, place])
         np.testing.assert_array_equal(saved.fold, rows.fold)
 
@@ -291,6 +275,13 @@ def test_a_saved_model_prices_each_quote_on_its_own(
     assert costs.pop(10**9) >= 0 and costs.equals(rows.cost[costs.index])
 
 
+def test_the_saved_model_has_a_useful_size_by_default(run, spark, quotes, tmp_path):
+    rows = run("saved_model_submission", writes=True)
+    saved = PriceModel.load(spark, str(tmp_path / "model"))
+    assert set(rows["rounds"]) == {saved.trees.ensemble.getNumTrees} == {200}
+    assert relative_error(rows.cost, quotes) <= 0.4
+
+
 def test_ingested_quotes_are_priced_with_the_old_ones(run, sample_dir, quotes, tmp_path):
     rows = run("ingested_quotes_submission", writes=True)
     assert rows.index[rows.file_name.isna()].equals(quotes.index)

@@ -22,7 +22,7 @@ from quotecast.workspace import small_table
 from tests.awkward_tables import CSV_FILES
 from tests.helpers import assert_same_rows, duck, read_rows, session_settings, write_tables
 
-SMALL_BLOCKS = {"spark.sql.files.maxPartitionBytes": "4096", "spark.sql.files.openCostInBytes": "0"}
+SMALL_BLOCKS = {"spark.sql.files.maxPartitionBytes": "4096", "spark.sql.files.openCostInBytes": "8"}
 
 
 def write_files(folder, files):
