@@ -73,6 +73,8 @@ def bundled_forest_holdout(
 
     `rmsle` and `width` stand beside `plain_rmsle` and `plain_width`, which the same forest has on
     the one-hot view. Without `with_plain`, that wider forest is not fitted and its error is null.
+
+    A split may pick any set of codes, which overfits if there are only a few quotes per feature.
     """
     tables, forest = InputTables(spark, input_dir), replace(forest, seed=seed)
     plain = views.one_hot_matrix(assembly_holdout(tables, seed), tables)

@@ -11,9 +11,8 @@ from quotecast import sizing
 from quotecast.cli import all_jobs
 from quotecast.operators.matrix import pack_dense, store_matrix
 from quotecast.session import build_session
-from quotecast.statements import statements
 from tests.awkward_tables import write_awkward_tables
-from tests.helpers import as_pandas, duck, session_settings
+from tests.helpers import as_pandas, enriched_quotes, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -49,8 +48,7 @@ def awkward_dir(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def quotes(sample_dir):
-    rows = duck(sample_dir, statements()["join_star_left"]).to_pandas().set_index("id")
-    return rows.assign(label=np.log1p(rows.cost.where(rows.cost >= 0))).sort_index()
+    return enriched_quotes(sample_dir)
 
 
 @pytest.fixture

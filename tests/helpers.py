@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from quotecast.sources.schemas import TABLES
+from quotecast.statements import statements
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -54,6 +55,12 @@ def duck(folder, statement):
         return connection.sql(statement).to_arrow_table()
 
 
+def enriched_quotes(folder):
+    """Return all quotes by id, with their dimension columns and their label."""
+    rows = duck(folder, statements()["join_star_left"]).to_pandas().set_index("id")
+    return rows.assign(label=np.log1p(rows.cost.where(rows.cost >= 0))).sort_index()
+
+
 def assert_same_rows(actual, expected):
     """Compare Arrow tables in any row order, doubles to nine digits."""
     assert actual.column_names == expected.column_names

@@ -1,5 +1,7 @@
 """Bundles have no conflict, lose nothing, and give forests the same facts in fewer columns."""
 
+from pathlib import Path
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -8,9 +10,9 @@ from quotecast.learning.trees import ExtraTrees
 from quotecast.operators import bundles
 from quotecast.operators.bundles import fit_bundles, unpack
 from quotecast.operators.matrix import fit_layout, matrix_cells, pack_dense, store_matrix
-from quotecast.plans.modelling import bundled
+from quotecast.plans.modelling import bundled, evaluation
 from quotecast.statements import statements
-from tests.helpers import as_pandas, assert_same_rows, duck, final_plan
+from tests.helpers import as_pandas, assert_same_rows, duck, enriched_quotes, final_plan
 from tests.test_model_jobs import assert_assembly_holdout
 
 
@@ -86,11 +88,16 @@ def test_the_saved_matrix_unpacks_to_the_one_hot_view(spark, request, tmp_path,
     assert tables == "awkward_dir" or names.bundle.nunique() <= len(names) / 4
 
 
-def test_a_bundled_forest_matches_the_plain_one_at_a_part_of_its_width(run, quotes, reports):
-    rows, plain = run("bundled_forest_holdout", "row_no"), run("random_forest_holdout", "row_no")
-    assert_assembly_holdout(rows, quotes, 0.75)
+def test_a_bundled_forest_matches_the_plain_one_at_a_part_of_its_width(spark, sample_dir, reports):
+    # The smallest sample has three quotes per feature, too few to learn sets of codes from.
+    folder = str(Path(sample_dir).with_name("sf0.01"))
+    rows, plain = (
+        as_pandas(job(spark, folder)).set_index("row_no").sort_index()
+        for job in (bundled.bundled_forest_holdout, evaluation.random_forest_holdout)
+    )
+    assert_assembly_holdout(rows, enriched_quotes(folder), 0.75)
     [figures] = reports("bundled forest")
     assert rows.index.equals(plain.index) and rows.iloc[0].drop("cost").to_dict() == figures
-    assert figures["plain_rmsle"] == pytest.approx(plain.rmsle.iloc[0])
-    assert figures["rmsle"] < 1.1 * figures["plain_rmsle"]
-    assert figures["width"] < figures["plain_width"] / 4
+    assert figures["plain_rmsle"] == pytest.approx(plain.rmsle.iloc[0], rel=1e-3)
+    assert figures["rmsle"] < 1.05 * figures["plain_rmsle"]
+    assert figures["width"] < figures["plain_width"] / 8
