@@ -58,7 +58,8 @@ def count_tokens(
     the sections add up to `n_tokens`.
 
     Null and empty sections have no tokens, and a null array has no sections. Rows are counted one
-    by one, so ids play no part and repeated rows agree.
+    by one, so ids play no part and repeated rows agree. A long text is encoded whole. Input columns
+    named like the added ones are replaced, and an empty table stays empty.
     """
     if rule not in RULES:
         raise ValueError(f"rule must be one of {RULES}")

@@ -19,10 +19,12 @@ from quotecast.llm.batches import bounds_of, ranges
 from quotecast.llm.shipping import ship_library
 from quotecast.llm.words import Words
 
-# How byte-level BPE splits a text before merging. White space is taken at most 65,536 characters
-# at a time, as longer runs overflow the pattern matcher's stack.
+# How byte-level BPE splits a text before merging. The second line matches what `\s+(?!\S)` does.
+# It takes a run in strides, because one step per character would overflow the matcher's stack.
 BYTE_BPE_PATTERN = (
-    r"(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s{1,65536}(?!\S)|\s+"
+    r"(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)"
+    r"|(?:\s{4096})*\s{1,4096}(?!\S)"
+    r"|\s+"
 )
 
 _REMEMBERED_WORDS = 3_000_000

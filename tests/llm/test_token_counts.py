@@ -81,5 +81,12 @@ def test_null_sections_and_endless_white_space(spark):
     ]
 
 
+def test_a_long_run_of_line_breaks_is_merged_as_one_piece(spark, tokenizer):
+    runs = 4095, 4096, 4097, 8192, 65_537, 70_001
+    texts = [lead + "\n" * run + end for run in runs for lead in ("", " ") for end in ("", "x")]
+    for row in count_tokens(documents(spark, texts), F.array("text"), RANKS).collect():
+        assert row.n_tokens == len(tokenizer.encode(row.text, add_special_tokens=False))
+
+
 def test_an_empty_table(spark):
     assert count_tokens(documents(spark, []), lines(), RANKS).collect() == []
