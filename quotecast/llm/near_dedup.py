@@ -13,12 +13,16 @@ Branching would never shrink a large group of copies. Crowded nodes are therefor
 block by block. From then on a node is small if few of its members (*strays*) lie outside its
 largest group, and only those are compared with the rest, so such a group costs linear work. The
 documents of one group in one block (a *party*) are called to a cell together, by a single row.
+
+Nor does branching part the pages of one template, which are alike without being similar. Nodes
+that are still crowded at the bottom of the trees are therefore pruned exactly, by prefix and
+position filters (Xiao, Wang, Lin and Yu, 2008): their documents branch by their rarest shingles.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotecast.llm.components import connected_components
@@ -38,6 +42,8 @@ _MOST_TREES = 1_000
 # Eight megabytes of ids cost less to broadcast than the texts of all documents to shuffle.
 _BROADCAST_IDS = 1_000_000
 _MEMBER = "node", "doc_id", "group"
+# The exact filters are loosened by this much, so that rounding drops no pair at the threshold.
+_SLACK = 1e-6
 
 
 @dataclass(frozen=True)
@@ -88,7 +94,8 @@ def near_duplicates(
     Returns one row per document: `doc_id`, `n_shingles`, `component_id` (the smallest id reachable
     by links) and `kept` (it is that smallest one). Rows that repeat an id are one document, judged
     by the text with the least hash. A text without id is never linked: its component is null and
-    it is kept. Other columns are ignored.
+    it is kept. A long text is shingled whole, and a pair exactly at the threshold is linked. Other
+    columns are ignored, and an empty table gives no rows.
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingles need a word, and the threshold must lie in (0, 1]")
@@ -155,9 +162,59 @@ class _Join:
             leaves.append(members.where(~is_crowded))
             paths = crowd.groupBy("doc_id", "group").agg(F.collect_list("node").alias("nodes"))
             members = _census(self._descend(paths.join(self.signed, "doc_id")))
-        links = self._confirm(self._leaf_cells(stack([*leaves, members])))
+        crowd = members.where(is_crowded)
+        leaves.append(members.where(~is_crowded))
+        if not crowd.isEmpty():
+            groups, pruned = self._prune(crowd, groups)
+            leaves += pruned
+        links = self._confirm(self._leaf_cells(stack(leaves)))
         return connected_components(links.union(groups))
 
+    def _prune(self, crowd: DataFrame, groups: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+        """Return the groups known after pruning, and leaves with every similar pair of `crowd`.
+
+        The members of a crowded shingle are first linked with its lead. Only documents whose
+        shingles are crowded even then stay in their tree's node.
+        """
+        is_crowded = F.col("strays") > self.forest.leaf_size
+        rare = _census(self._rare_nodes(crowd))
+        if rare.where(is_crowded).isEmpty():
+            return groups, [rare.drop("lead")]
+        cells = self._crowd_cells(rare.where(is_crowded).withColumn("hub", F.col("lead")))
+        groups = connected_components(self._confirm(cells).union(groups))
+        rare = _census(_regrouped(rare, groups).select(*_MEMBER))
+        staying = crowd.join(rare.where(is_crowded).select("doc_id"), "doc_id", "left_semi")
+        staying = _census(_regrouped(staying, groups).select(*_MEMBER))
+        return groups, [rare.where(~is_crowded), staying]
+
+    def _rare_nodes(self, crowd: DataFrame) -> DataFrame:
+        """Return members whose nodes are shingles, each with its node's smallest document `lead`.
+
+        Shingles are ordered by how many of the crowd hold them. Two documents cannot share more
+        than the *rest* that either has from their rarest common shingle on. So a document joins a
+        shingle only if its rest there is enough for a pair with the lead, and a lead's rest must be
+        enough for a partner of its own size.
+        """
+        crowded = stored(crowd.select("doc_id", "group").distinct())
+        columns = "doc_id bigint, n_shingles bigint, node bigint"
+        listed = stored(self._texts_of(crowded).mapInArrow(self.similarity.listed, columns))
+        counts = stored(listed.groupBy("node").count().where("count > 1"))
+        shared = lookup(listed, counts, on="node", how="inner", row_id="doc_id", key_counts=counts)
+
+        least, size, rest = self.similarity.threshold - _SLACK, F.col("n_shingles"), F.col("rest")
+        commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("count"), "node")
+        ranked = shared.withColumn("rest", F.row_number().over(commonest_first))
+        prefixes = stored(ranked.where(rest >= least * size).drop("count"))
+
+        def suffices(partner_size: Column) -> Column:
+            return rest >= (size + partner_size) * least / (1 + least)
+
+        smallest = F.min(F.struct("n_shingles", "doc_id")).alias("lead")
+        leads = stored(prefixes.where(suffices(size)).groupBy("node").agg(smallest))
+        led = lookup(prefixes, leads, on="node", how="inner", row_id="doc_id")
+        joined = led.where(suffices(F.col("lead.n_shingles"))).join(crowded, "doc_id")
+        return stored(joined.select(*_MEMBER, F.col("lead.doc_id").alias("lead")))
+
     def _descend(self, documents: DataFrame) -> DataFrame:
         """Return the members one stride below each document's `nodes`.
 
@@ -236,11 +293,14 @@ class _Join:
     def _confirm(self, cells: DataFrame) -> DataFrame:
         """Fetch the texts of distinct (`cell`, `doc_id`), and return links proven on full sets."""
         cells = stored(cells)
-        texts = _one_per_document(_filter_by_id(self.texts, cells.select("doc_id"), "left_semi"))
-        placed = texts.join(cells, "doc_id").repartition("cell")
+        placed = self._texts_of(cells).join(cells, "doc_id").repartition("cell")
         ordered = placed.sortWithinPartitions("cell", "doc_id")
         return ordered.mapInArrow(self.similarity.links, "doc_id bigint, partner bigint")
 
+    def _texts_of(self, rows: DataFrame) -> DataFrame:
+        """Return the text of each document that the stored `rows` name, once."""
+        return _one_per_document(_filter_by_id(self.texts, rows.select("doc_id"), "left_semi"))
+
 
 def _census(members: DataFrame, *, grouped: bool = True) -> DataFrame:
     """Keep the members of nodes with several groups, and add what is known of their node.

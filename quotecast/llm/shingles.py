@@ -49,6 +49,16 @@ class Similarity:
             for low, high in pairwise(split.bounds.tolist())
         ]
 
+    def listed(self, texts: Batches) -> Batches:
+        """Return a row (`doc_id`, `n_shingles`, `node`) for each distinct shingle of each text."""
+        for batch in batches.sliced(texts):
+            sets = self.sets(batch["text"])
+            sizes = np.array([len(each) for each in sets])
+            rows, shingles = batches.owners_of(sizes), np.concatenate(sets).view(np.int64)
+            yield pa.record_batch(
+                {"doc_id": batch["doc_id"].take(rows), "n_shingles": sizes[rows], "node": shingles}
+            )
+
     def signatures(self, texts: Batches) -> Batches:
         """Replace `text` by `n_shingles`, its minwise `tokens` and their low bytes as `sketch`."""
         draws = combined(np.full(MINHASHES, self.seed), np.arange(1, MINHASHES + 1))

@@ -96,6 +96,38 @@ def test_crowds_of_copies_near_misses_and_shared_passages(spark, monkeypatch):
     assert_matches(spark, texts, forest=Forest(leaf_size=8))
 
 
+def test_pages_of_one_template_cost_linear_work_and_lose_no_pair(spark, monkeypatch):
+    work, confirm, leaf_cells = [], near_dedup._Join._confirm, near_dedup._Join._leaf_cells
+
+    def count_texts(join, cells):
+        work[-1][0] += cells.count()
+        return confirm(join, cells)
+
+    def count_comparisons(join, members):
+        work[-1][1] += members.groupBy().sum("strays").first()[0]
+        return leaf_cells(join, members)
+
+    monkeypatch.setattr(near_dedup._Join, "_confirm", count_texts)
+    monkeypatch.setattr(near_dedup._Join, "_leaf_cells", count_comparisons)
+    for count in (4_000, 16_000):
+        pages = [prose("template", 100) + prose(own, 20) for own in range(count)]
+        # With 13 words changed, 104 of 130 shingles are common: exactly 0.8. With 14 it is less.
+        pages += [pages[at][: 107 - at % 2] + prose(f"end {at}", 13 + at % 2) for at in range(200)]
+        work.append([0, 0])
+        result = near_duplicates(documents(spark, map(" ".join, pages)), shingle_words=4)
+        linked = rows_of(result.where("NOT kept"), "doc_id", "component_id")
+        assert linked == in_order((count + at, at) for at in range(0, 200, 2))
+        assert work[-1][0] < 3 * count
+    assert work[1][0] <= 4.4 * work[0][0] and work[1][1] <= 4.4 * work[0][1]
+
+
+def test_pages_that_are_similar_only_to_their_bare_template(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "_BLOCK_SHINGLES", 30_000)
+    template = prose("template", 100)
+    texts = [" ".join(template + prose(own, 14 + own % 15)) for own in range(500)]
+    assert_matches(spark, [*texts, " ".join(template)], forest=Forest(leaf_size=8, strides=1))
+
+
 def test_a_stray_calls_each_party_of_a_large_group_once():
     members = [{"stray": True, "group": 1, "block": 1, "party": 10}]
     for block in (2, 3):
