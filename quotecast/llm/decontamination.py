@@ -2,20 +2,22 @@
 
 The items are indexed. Every passage of every document queries the index and retrieves all items
 above a score threshold. BM25 ignores word order, so each retrieved item is then verified: how many
-of its question's word n-grams, and of its answer's, does the document contain?
+of its question's word n-grams, and of its answer's, lie in and around that passage?
 
-The corpus is never shuffled. The index is broadcast in shards of bounded size, one pass each.
+The index is broadcast in shards of bounded size, and the corpus is read once for each. With a
+single shard nothing is shuffled. Of any others only the hits are kept, and joined back once.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
 from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -27,14 +29,20 @@ from quotecast.llm.shipping import ship_library
 from quotecast.llm.wand import InvertedIndex
 from quotecast.llm.words import LETTERS_ONLY, Words, gram_hashes
 from quotecast.operators.joins import lookup
+from quotecast.operators.reshaping import stack
 
 # The usual BM25 constants: how fast repeats of a term saturate, and how much length counts.
 _K1, _B = 1.2, 0.75
 # Spaces and punctuation outside ASCII, which would otherwise stick to their words.
-_WIDE_MARKS = r"[\x{80}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{3003}]"
-_LEAKS_DDL = (
+_WIDE_MARKS = (
+    r"[\x{80}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{3003}\x{3008}-\x{3011}"
+    r"\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF20}]"
+)
+# Scripts that are written without spaces. Each of their characters counts as a word.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
+_HITS_DDL = (
     "array<struct<item_id: bigint, score: double, "
-    "question_overlap: double, answer_overlap: double>>"
+    "answered: boolean, question_overlap: double, answer_overlap: double>>"
 )
 
 
@@ -45,16 +53,24 @@ class Matching:
     Items are indexed in chunks of at most `chunk_words`. Passages are twice that long and overlap
     by half, so a copied chunk lies whole in one of them. A chunk is retrieved if the passage earns
     `min_score` of the BM25 score that the chunk's own text would. The item has leaked if the
-    document holds `min_overlap` of the question's n-grams of `gram_words` and, with `need_answer`,
-    of the answer's as well. Items under `min_words` cannot be told from ordinary text.
+    passage, widened by the item's length on both sides, holds `min_overlap` of the question's
+    n-grams of `gram_words`, and of the answer's too. Parts of an item under `phrase_words` occur by
+    chance, so such an item must be there whole, word for word.
     """
 
     min_score: float = 0.5
     min_overlap: float = 0.5
-    need_answer: bool = False
     gram_words: int = 3
     chunk_words: int = 64
-    min_words: int = 5
+    phrase_words: int = 5
+
+
+class _Finding(NamedTuple):
+    """How much of an item lies around one passage that holds enough of its question."""
+
+    answered: bool
+    question_overlap: float | None
+    answer_overlap: float | None
 
 
 def find_leaks(
@@ -68,32 +84,55 @@ def find_leaks(
     question_col: str = "text",
     answer_col: str | None = None,
 ) -> DataFrame:
-    """Add `leaks`, the items found in each row with their score and overlaps, and `contaminated`.
+    """Add `contaminated`, `leaks` and `questions` to each row.
 
-    Case, punctuation and spacing are ignored. Without `answer_col` an item is a completion task,
-    and the last quarter of its words is the answer. An absent question or answer has a null
-    overlap and is not required. `shard_words` bounds what is collected and broadcast at once, and
-    does not change the result.
+    `leaks` lists the items whose question and answer are both there, with their best score and
+    overlaps. `questions` lists those whose question is there alone, which contaminates nothing.
+
+    Case, punctuation and spacing are ignored. Every item that has a word is searched for. Without
+    `answer_col` an item is a completion task, and the last quarter of its words is the answer. An
+    absent question or answer has a null overlap and is not required. `shard_words` bounds what is
+    collected and broadcast at once, and does not change the result.
 
     Rows are judged one by one, so ids play no part and repeated rows agree. Null and empty texts
-    are clean, as is everything if there are no items. A repeated item counts once.
+    are clean, as is everything if there are no items, and a long text is searched to its end. A
+    repeated item counts once. Input columns named like the added ones are replaced, and an empty
+    table stays empty.
     """
     if not 0 < matching.min_score <= 1:
         raise ValueError("min_score must lie in (0, 1]")
     ship_library(docs.sparkSession)
     items = _item_words(items, item_id_col, question_col, answer_col)
-    items = stored(items.where(F.size("words") >= max(matching.min_words, 1)))
+    items = stored(items.where(F.size("words") > 0))
     postings, total_words = _postings(items, matching.chunk_words)
-
-    rows = boxed(docs, text=text_of(text_col), leaks=F.array().cast(_LEAKS_DDL))
     shards = ceil(total_words / shard_words)
-    for shard in range(shards):
+
+    def indexed(shard: int) -> Broadcast:
         own = F.pmod("item", F.lit(shards)) == shard
         searcher = _Searcher(items.where(own).toArrow(), postings.where(own).toArrow(), matching)
-        found = _leaks_in(F.col("text"), docs.sparkSession.sparkContext.broadcast(searcher))
-        rows = (stored(rows) if shard else rows).withColumn("leaks", F.concat("leaks", found))
-    rows = rows.withColumns({"leaks": F.sort_array("leaks"), "contaminated": F.size("leaks") > 0})
-    return unboxed(rows, "contaminated", "leaks")
+        return docs.sparkSession.sparkContext.broadcast(searcher)
+
+    rows, digest, earlier = boxed(docs, text=text_of(text_col)), F.sha2("text", 256), []
+    for searcher in map(indexed, range(1, shards)):
+        found = rows.select(digest.alias("digest"), _hits_in(F.col("text"), searcher).alias("hits"))
+        earlier.append(stored(found.select("digest", F.explode("hits").alias("hit")).distinct()))
+        searcher.destroy()
+
+    nothing = F.array().cast(_HITS_DDL)
+    rows = rows.withColumn("hits", _hits_in(F.col("text"), indexed(0)) if shards else nothing)
+    if earlier:
+        others = stored(stack(earlier).groupBy("digest").agg(F.collect_list("hit").alias("more")))
+        keys = {"digest": digest, "serial": F.monotonically_increasing_id()}
+        copies = docs.groupBy(F.sha2(text_of(text_col), 256)).count()
+        keyed = rows.withColumns(keys).drop("text")
+        rows = lookup(keyed, others, on="digest", row_id="serial", key_counts=copies)
+        rows = rows.withColumn("hits", F.concat("hits", F.coalesce("more", nothing)))
+    added = {
+        "contaminated": F.exists("hits", lambda hit: hit.answered),
+        "leaks": F.sort_array(F.filter("hits", lambda hit: hit.answered)),
+        "questions": F.sort_array(F.filter("hits", lambda hit: ~hit.answered)),
+    }
+    return unboxed(rows.withColumns(added), *added)
 
 
 def drop_contaminated(
@@ -106,7 +145,7 @@ def drop_contaminated(
 
 def _plain_words(texts: pa.Array) -> Words:
     spaced = pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_MARKS, " ")
-    return Words.of(spaced, LETTERS_ONLY)
+    return Words.of(pc.replace_substring_regex(spaced, _UNSPACED, r" \0 "), LETTERS_ONLY)
 
 
 def _item_words(
@@ -157,16 +196,16 @@ def _postings(items: DataFrame, chunk_words: int) -> tuple[DataFrame, int]:
     return scored.select("term", "item", "chunk", impact.alias("impact")), total_words
 
 
-def _leaks_in(text: Column, searcher) -> Column:
-    arrow_type = to_arrow_type(DataType.fromDDL(_LEAKS_DDL))
+def _hits_in(text: Column, searcher: Broadcast) -> Column:
+    arrow_type = to_arrow_type(DataType.fromDDL(_HITS_DDL))
 
-    @F.arrow_udf(_LEAKS_DDL)
-    def leaks(texts: pa.Array) -> pa.Array:
-        parts = (searcher.value.leaks(texts[rows]) for rows in batches.text_runs(texts))
+    @F.arrow_udf(_HITS_DDL)
+    def hits(texts: pa.Array) -> pa.Array:
+        parts = (searcher.value.hits(texts[rows]) for rows in batches.text_runs(texts))
         return pa.array([found for part in parts for found in part], arrow_type)
 
     # Otherwise Spark would run the search a second time for a filter on its result.
-    return leaks.asNondeterministic()(text)
+    return hits.asNondeterministic()(text)
 
 
 class _Searcher:
@@ -186,22 +225,30 @@ class _Searcher:
         terms = postings["term"].to_numpy().view(np.uint64)
         self.index = InvertedIndex(terms, entries, postings["impact"].to_numpy())
 
-    def leaks(self, texts: pa.Array) -> list[list[tuple]]:
-        """Return the verified items of each text."""
+    def hits(self, texts: pa.Array) -> list[list[tuple]]:
+        """Return, for each text, the best score and finding of the items that it asks."""
         words = _plain_words(texts)
-        hashes = words.hashes()
-        retrieved: list[dict[int, float]] = [{} for _ in range(len(texts))]
-        for row, item, score in self._retrieve(words, hashes):
-            retrieved[row][item] = max(score, retrieved[row].get(item, 0))
-        return [
-            list(self._verify(hashes[words.bounds[row] : words.bounds[row + 1]], scores))
-            if scores
-            else []
-            for row, scores in enumerate(retrieved)
-        ]
-
-    def _retrieve(self, words: Words, hashes: np.ndarray) -> Iterator[tuple[int, int, float]]:
-        """Query every passage. Passage `p` is the half `p` of a text and the half after it."""
+        hashes, scores, findings = words.hashes(), {}, {}
+        for row, start, item, score in self._retrieve(words, hashes):
+            scores[row, item] = max(score, scores.get((row, item), 0))
+            best = findings.get((row, item))
+            if best and set(best) <= {1, None}:
+                continue
+            reach = self.bounds[item + 1] - self.bounds[item]
+            end = min(start + 2 * self.matching.chunk_words + reach, words.bounds[row + 1])
+            if finding := self._verify(hashes[max(start - reach, words.bounds[row]) : end], item):
+                findings[row, item] = max(finding, best or finding)
+
+        hits: list[list[tuple]] = [[] for _ in range(len(texts))]
+        for (row, item), finding in findings.items():
+            hits[row].append((self.item_ids[item], round(scores[row, item], 9), *finding))
+        return hits
+
+    def _retrieve(self, words: Words, hashes: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
+        """Query every passage, and yield its row and first word with each item and score.
+
+        Passage `p` is the half `p` of a text and the half after it.
+        """
         step = self.matching.chunk_words
         halves = -(-words.counts // step)
         row_of_half = batches.owners_of(halves)
@@ -216,21 +263,23 @@ class _Searcher:
             for query, entry, score in self.index.search(
                 queries, terms[terms >= 0], self.matching.min_score
             ):
-                yield from zip(row_of_half[query], self.item_of_entry[entry], score, strict=True)
+                items = self.item_of_entry[entry]
+                yield from zip(row_of_half[query], starts[query], items, score, strict=True)
 
-    def _verify(self, text: np.ndarray, scores: dict[int, float]) -> Iterator[tuple]:
-        grams = cache(lambda length: np.sort(gram_hashes(text, length)))
+    def _verify(self, text: np.ndarray, item: int) -> _Finding | None:
+        """Compare a stretch of words with an item; None if it does not even ask the question."""
 
-        def overlap(part: np.ndarray) -> float | None:
+        def overlap(part: np.ndarray, length: int) -> float | None:
             if not len(part):
                 return None
-            length = min(len(part), self.matching.gram_words)
-            wanted, present = batches.distinct(gram_hashes(part, length)), grams(length)
+            wanted = batches.distinct(gram_hashes(part, min(len(part), length)))
+            present = np.sort(gram_hashes(text, min(len(part), length)))
             return np.mean(present.searchsorted(wanted, "right") > present.searchsorted(wanted))
 
-        for item, score in scores.items():
-            words = self.words[self.bounds[item] : self.bounds[item + 1]]
-            overlaps = [overlap(part) for part in np.split(words, [self.asked[item]])]
-            known = [share for share in overlaps if share is not None]
-            if min(known if self.matching.need_answer else known[:1]) >= self.matching.min_overlap:
-                yield self.item_ids[item], round(score, 9), *overlaps
+        words = self.words[self.bounds[item] : self.bounds[item + 1]]
+        if len(words) < self.matching.phrase_words and not overlap(words, len(words)):
+            return None
+        parts = np.split(words, [self.asked[item]])
+        overlaps = [overlap(part, self.matching.gram_words) for part in parts]
+        enough = [share >= self.matching.min_overlap for share in overlaps if share is not None]
+        return _Finding(all(enough), *overlaps) if enough[0] else None

@@ -1,15 +1,21 @@
 """Pruned retrieval loses nothing, and verification tells leaks from mere shared words."""
 
+import math
 import random
+from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from quotecast.llm.decontamination import Matching, drop_contaminated, find_leaks
 from quotecast.llm.wand import InvertedIndex
 from tests.helpers import final_plan
 from tests.llm.corpora import ODD_ROWS, documents, in_order, odd_documents, prose, rows_of, sentence
 
+OVERLAPS = "question_overlap", "answer_overlap"
+
 
 def items_of(spark, rows):
     return documents(spark, rows).withColumnRenamed("doc_id", "item_id")
@@ -61,14 +67,82 @@ def test_questions_and_answers_are_verified_apart(spark):
         " ".join(question),
         " ".join(answer),
         " ".join(random.Random(0).sample(question + answer, 36)),
+        " ".join(question + prose("between", 400) + answer),
+    ]
+    result = find_leaks(documents(spark, texts), items, answer_col="answer")
+    leaks, questions = (
+        rows_of(result.select("doc_id", F.inline(it)), "doc_id", *OVERLAPS)
+        for it in ("leaks", "questions")
+    )
+    assert leaks == [(0, 1, 1), (1, 1, 1), (2, 25 / 28, 1)] and questions == [(3, 1, 0), (6, 1, 0)]
+    assert rows_of(result.where("contaminated"), "doc_id") == [(0,), (1,), (2,)]
+
+
+def test_short_and_unspaced_items_are_found_and_a_common_opening_is_no_leak(spark):
+    items = [
+        "Capital of Burkina? Ouagadougou",
+        "世界上最高的山峰叫什么名字，它位于哪两个国家之间？珠穆朗玛峰",
+        "Which of the following is true? Enzymes catalyse",
     ]
-    docs = documents(spark, texts)
-    loose = find_leaks(docs, items, answer_col="answer").selectExpr("doc_id", "inline(leaks)")
-    assert rows_of(loose, "doc_id", "question_overlap", "answer_overlap") == [
-        (0, 1, 1), (1, 1, 1), (2, 25 / 28, 1), (3, 1, 0)
+    texts = [
+        "So: capital of Burkina - OUAGADOUGOU!",
+        f"今天的问题是{items[1].replace('？', ' ')}谢谢",
+        "Ouagadougou is the capital of Burkina Faso",
+        "Tax quiz. Which of the following is deductible for you",
     ]
-    strict = find_leaks(docs, items, answer_col="answer", matching=Matching(need_answer=True))
-    assert rows_of(strict.where("contaminated"), "doc_id") == [(0,), (1,), (2,)]
+    kept = drop_contaminated(documents(spark, texts), items_of(spark, items))
+    assert rows_of(kept, "doc_id") == [(2,), (3,)]
+
+
+def brute_force(texts, items, size):
+    """Score every passage against every chunk, and compare sets of n-grams around it."""
+    chunks = []
+    for number, words in enumerate(items):
+        span = math.ceil(len(words) / math.ceil(len(words) / size))
+        chunks += [(number, Counter(words[at : at + span])) for at in range(0, len(words), span)]
+    holders = Counter(word for _, counts in chunks for word in counts)
+    usual = sum(map(len, items)) / len(chunks)
+
+    def bm25(counts, words):
+        damping = 1.2 * (0.25 + 0.75 * counts.total() / usual)
+        rarity = {it: math.log((len(chunks) + 1) / (holders[it] + 0.5)) for it in counts}
+        return sum(rarity[it] * counts[it] / (counts[it] + damping) for it in counts if it in words)
+
+    def overlap(part, words, length):
+        wanted, present = (set(zip(*(it[at:] for at in range(length)))) for it in (part, words))
+        return len(wanted & present) / len(wanted) if part else None
+
+    found = {}
+    for (doc_id, words), (number, counts) in product(enumerate(texts), chunks):
+        item = items[number]
+        asked = math.ceil(0.75 * len(item))
+        for start in range(0, max(len(words) - size, 1), size):
+            if bm25(counts, words[start : start + 2 * size]) < 0.5 * bm25(counts, counts) - 1e-9:
+                continue
+            near = words[max(start - len(item), 0) : start + 2 * size + len(item)]
+            shares = [overlap(it, near, min(len(it), 3)) for it in (item[:asked], item[asked:])]
+            if shares[0] >= 0.5 and (len(item) >= 5 or overlap(item, near, len(item))):
+                finding = shares[1] is None or shares[1] >= 0.5, *shares
+                found[doc_id, number] = max(finding, found.get((doc_id, number), finding))
+    return in_order((*pair, *finding) for pair, finding in found.items())
+
+
+@pytest.mark.usefixtures("large_dimensions")
+@pytest.mark.parametrize("shard_words", [10**6, 500])
+def test_edited_partial_and_short_items_equal_brute_force(spark, shard_words):
+    draw, items = random.Random(0), [prose(f"item {n}", 1 + 2 * n, 400) for n in range(30)]
+    texts = []
+    for seed in range(300):
+        item, edits = draw.choice(items), draw.choice([0, 0.1, 0.3])
+        part = item[draw.choice([0, 0, 3]) : math.ceil(len(item) * draw.choice([1, 1, 0.85, 0.6]))]
+        edited = ["other" if draw.random() < edits else word for word in part]
+        texts.append(prose(seed, seed % 70, 400) + edited + prose(-seed, seed % 23, 400))
+    docs, listed = documents(spark, map(" ".join, texts)), items_of(spark, map(" ".join, items))
+    result = find_leaks(docs, listed, matching=Matching(chunk_words=16), shard_words=shard_words)
+    hits = result.select("doc_id", F.inline(F.concat("leaks", "questions")))
+    expected = brute_force(texts, items, 16)
+    assert rows_of(hits, "doc_id", "item_id", "answered", *OVERLAPS) == expected
+    assert min(Counter(row[2] for row in expected).values()) > 50
 
 
 def test_scores_are_shares_of_the_bm25_score(spark):
@@ -91,11 +165,11 @@ def test_odd_rows_and_odd_items(spark):
     result = find_leaks(docs, items_of(spark, items))
     assert result.count() == len(ODD_ROWS)
     leaks = rows_of(result.where("contaminated"), "doc_id", "leaks.item_id")
-    assert leaks == [(4, [1]), (None, [None])]
+    assert leaks == [(-8, [3]), (4, [1]), (None, [None])]
 
     kept = drop_contaminated(docs, items_of(spark, items))
     assert kept.columns == docs.columns
-    assert rows_of(kept, "leaks") == [("mine",)] * (len(ODD_ROWS) - 2)
+    assert rows_of(kept, "leaks") == [("mine",)] * (len(ODD_ROWS) - 3)
     assert final_plan(kept).count("ArrowEvalPython") == 1
 
 
