@@ -76,6 +76,7 @@ def decontamination(
         "coalesce(array_max(leaks.score), 0) AS score",
         "coalesce(array_max(leaks.question_overlap), 0) AS question_overlap",
         "coalesce(array_max(leaks.answer_overlap), 0) AS answer_overlap",
+        "concat_ws(',', CAST(questions.item_id AS array<string>)) AS unanswered_items",
     )
 
 
@@ -156,6 +157,7 @@ def personal_data(spark: SparkSession, input_dir: str) -> DataFrame:
         *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in BASE_PII_KINDS),
         F.sha2(listed(of_kinds(*BASE_PII_KINDS)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
+        F.size("spans").cast("bigint").alias("n_spans"),
     )
 
 

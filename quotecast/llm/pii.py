@@ -75,6 +75,12 @@ def _is_address(match: Column) -> Column:
     return F.forall(parts, lambda part: F.coalesce(part.try_cast("int"), F.lit(256)) <= 255)
 
 
+def _looks_random(match: Column) -> Column:
+    """Tell a key from a word, a number or a placeholder: it mixes many letters and digits."""
+    variety = F.size(F.array_distinct(F.split(match, "")))
+    return match.rlike("[0-9]") & match.rlike("[A-Za-z]") & (variety >= 8)
+
+
 @dataclass(frozen=True)
 class Recognizer:
     """One kind of personal data.
@@ -96,6 +102,35 @@ _DIGIT_RUN = r"[0-9](?:[\x20-]?[0-9])++"
 _CARD_WORDS = "card", "credit", "debit", "visa", "mastercard", "amex", "cvv", "expires"
 _PHONE_WORDS = "phone", "telephone", "tel", "mobile", "call", "fax"
 _PRODUCT_WORDS = "order", "serial", "tracking", "isbn", "sku"
+# Each may also end a name, as in `api_key`.
+_SECRET_WORDS = "token", "secret", "key", "apikey", "password", "passwd", "credentials", "bearer"
+
+# The countries whose IBANs have each length (ISO 13616).
+_IBAN_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+# What follows the country and the check digits. A fixed length keeps the next word out.
+_IBAN_ACCOUNT = "|".join(
+    rf"(?<=(?:{countries.replace(' ', '|')})..)(?: ?[A-Z0-9]){{{length - 4}}}"
+    for length, countries in _IBAN_LENGTHS.items()
+)
 
 # The first four kinds reach the default threshold even among doubting words. Those that start at
 # 0.3 look like many other numbers, and reach it only with support.
@@ -126,8 +161,7 @@ RECOGNIZERS = (
     ),
     Recognizer(
         "iban",
-        r"[A-Z](?<![A-Za-z0-9]{2})[A-Z][0-9]{2}"
-        r"(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)(?![A-Za-z0-9])",
+        rf"[A-Z](?<![A-Za-z0-9].)[A-Z][0-9][0-9](?:{_IBAN_ACCOUNT})(?![A-Za-z0-9])",
         0.8,
         passes_mod_97,
         support=("iban", "account", "bank", "transfer"),
@@ -155,6 +189,14 @@ RECOGNIZERS = (
         passes_routing_check,
         support=("routing", "aba"),
     ),
+    Recognizer(
+        "secret",
+        r"""\w(?<=[=: "'].)(?<=[=:] ?["']?.|[Bb]earer .)[\w+/-]{15,}+(?:\.[\w+/-]++)*+=*+""",
+        0.3,
+        _looks_random,
+        support=tuple(rf"(?:\w+_)?{word}" for word in _SECRET_WORDS),
+        doubt=("checksum", "commit", "digest", "hash", "example"),
+    ),
 )
 
 
@@ -169,7 +211,8 @@ def find_pii(
 
     Spans are ordered by recognizer, then start. Positions count code points from 0, and `end` is
     exclusive. Different kinds may overlap. Null and empty texts have no spans. Rows are searched
-    one by one, so ids play no part and repeated rows agree.
+    one by one, so ids play no part and repeated rows agree. A long text is searched to its end. An
+    input column `spans` is replaced, and an empty table stays empty.
     """
     found = F.concat(*(_spans(text_of(text_col), recognizer) for recognizer in recognizers))
     return unboxed(boxed(docs, spans=F.filter(found, lambda it: it.score >= threshold)), "spans")

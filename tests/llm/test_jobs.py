@@ -1,6 +1,7 @@
 """The jobs and the pipeline on the sample corpus."""
 
 import hashlib
+import re
 import zlib
 from pathlib import Path
 
@@ -100,7 +101,11 @@ def test_the_mixture_gives_every_source_its_target(spark, corpus_dir, texts):
 def test_personal_data_is_listed_and_digested(spark, corpus_dir, texts):
     found = by_id(jobs.personal_data(spark, corpus_dir))
     listed = [",".join("{}:{}:{}".format(*span) for span in plain_spans(text)) for text in texts]
-    assert list(found.spans) == listed
+    keys = [[*re.finditer('(?<=token = ")[0-9a-f]{40}(?=")', text)] for text in texts]
+    assert any(keys)
+    for spans, base, own in zip(found.spans, listed, keys, strict=True):
+        secrets = ["secret:{}:{}".format(*key.span()) for key in own]
+        assert spans == ",".join(filter(None, [base, *secrets]))
     assert list(found.base_sha256) == [hashlib.sha256(each.encode()).hexdigest() for each in listed]
     assert list(found.n_card) == [each.count("card") for each in listed]
 

@@ -66,6 +66,20 @@ def test_checksums_confirm_what_patterns_propose(spark):
     ]
 
 
+def test_an_iban_ends_at_its_countrys_length(spark):
+    assert finds(
+        spark, "IBAN BE68 5390 0754 7034 BIC GKCCBEBB", "ES91 2100 0418 4502 0005 1332 EUR 50"
+    ) == [[("iban", "BE68 5390 0754 7034", 1.0)], [("iban", "ES91 2100 0418 4502 0005 1332", 0.8)]]
+
+
+def test_secrets_are_random_values_assigned_near_a_telling_word(spark):
+    # Made up for the test: this key opens nothing.
+    key = "3fa9c1d07be24a5f8861e0cc7d4b92aa"
+    secrets = f'token = "{key}".', f"API_KEY={key}", f"'password': '{key}'", f"Bearer {key} ok"
+    harmless = f"id = {key}", f"key {key}", f"key checksum: {key}", "token = your_token_goes_here"
+    assert finds(spark, *secrets, *harmless) == [[("secret", key, 0.65)]] * 4 + [[]] * 4
+
+
 def test_context_words_adjust_the_score(spark):
     assert finds(
         spark,
