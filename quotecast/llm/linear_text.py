@@ -152,7 +152,8 @@ class LinearTextModel:
 
         Rows are scored one by one, so ids play no part and equal texts agree. A null or empty text
         has no features and gets the score of the bias. Nothing is shuffled; the broadcast weights
-        are bounded by the number of hash buckets.
+        are bounded by the number of hash buckets. A long text is read to its end. An input column
+        `score` is replaced, and an empty table stays empty.
         """
         ship_library(docs.sparkSession)
         shared = docs.sparkSession.sparkContext.broadcast(self)

@@ -5,8 +5,9 @@ labelled sentence that names a group is paired with copies that name other group
 the squared difference of their logits is added to the loss (counterfactual logit pairing; Garg et
 al., 2019).
 
-Features are present or absent, and weights are never negative. Harmless text around a plain insult
-therefore cannot outweigh it, however long the document.
+A text is scored in overlapping passages of a fixed length, and is as toxic as its worst passage.
+Features are present or absent, and weights are never negative, so harmless words never outweigh an
+insult. Only texts of book length, in which some place looks bad by chance, are forgiven a few.
 """
 
 import re
@@ -16,9 +17,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotecast.llm import batches
 from quotecast.llm.linear_text import (
     FEATURES,
     LinearTextModel,
@@ -47,9 +49,13 @@ IDENTITY_TERMS = (
 # A text has about one feature for every two bytes, so this sample takes about 90 MB.
 TOXICITY_SAMPLE = Sample(max_bytes=24_000_000)
 
+PASSAGE_WORDS = 256
+
 _STEM_BYTES = 4, 5, 6, 7
-# The grades of a term's frequency in a text, as (least count, least share of the words).
-_GRADES = (1, 0.003), (2, 0.005)
+# A term has another feature for each of these counts that it reaches in a passage.
+_GRADES = 2, 3
+# Harmless prose can raise a false alarm once in this many passages, some 65,000 words.
+_PASSAGES_PER_ALARM = 512
 _SENTENCE = r"[^.!?\n]+"
 
 
@@ -57,24 +63,59 @@ def toxicity_features(texts: pa.Array) -> SparseRows:
     """Return the lower-cased words of each text and their stems, which cover unseen endings.
 
     A term gets another feature for each grade of frequency that it reaches, as some words are
-    harmless in passing and abusive when a text is full of them. Those have the odd numbers.
+    harmless in passing and abusive when a passage is full of them. Those have the odd numbers.
     """
     words = Words.of(pc.utf8_lower(texts), LETTERS_ONLY)
-    owners, lengths = words.owners, words.ends - words.starts
+    return _features(words, words.bounds[:-1], words.counts)
+
+
+def passage_features(texts: pa.Array, step: int) -> tuple[SparseRows, np.ndarray]:
+    """Return the same for passages that start every `step` words, and how many each text has."""
+    words = Words.of(pc.utf8_lower(texts), LETTERS_ONLY)
+    counts = 1 + np.maximum(-((PASSAGE_WORDS - words.counts) // step), 0)
+    rows = batches.owners_of(counts)
+    starts = words.bounds[rows] + step * batches.ranges(0, counts)
+    lengths = np.minimum(words.bounds[rows + 1] - starts, PASSAGE_WORDS)
+    return _features(words, starts, lengths), counts
+
+
+def _features(words: Words, starts: np.ndarray, lengths: np.ndarray) -> SparseRows:
+    owners, chosen = batches.owners_of(lengths), batches.ranges(starts, lengths)
+    sizes = (words.ends - words.starts)[chosen]
     stems = (
-        (owners[lengths >= size], mixed(words.leading_bytes(size)[lengths >= size]))
+        (owners[sizes >= size], mixed(words.leading_bytes(size)[chosen[sizes >= size]]))
         for size in _STEM_BYTES
     )
-    terms = SparseRows.counted(len(texts), (owners, words.hashes()), *stems)
+    terms = SparseRows.counted(len(starts), (owners, words.hashes()[chosen]), *stems)
     rows, names = terms.owners, terms.features.astype(np.uint64)
     features = [(rows, names << 1)]
-    for grade, (count, share) in enumerate(_GRADES, 1):
-        reached = terms.values >= np.maximum(count, share * words.counts)[rows]
-        features.append((rows[reached], mixed(names[reached] + grade * FEATURES) | 1))
-    graded = SparseRows.counted(len(texts), *features)
+    for count in _GRADES:
+        reached = terms.values >= count
+        features.append((rows[reached], mixed(names[reached] + count * FEATURES) | 1))
+    graded = SparseRows.counted(len(starts), *features)
     return graded._replace(values=np.ones_like(graded.values))
 
 
+class PassageModel(LinearTextModel):
+    """Scores every passage of a text, half a passage apart, and the text by the worst of them."""
+
+    def probabilities(self, texts: pa.Array) -> np.ndarray:
+        """Return the probability that each text is toxic."""
+        dense, logits = np.zeros(FEATURES, np.float32), np.full(len(texts), self.bias)
+        dense[self.features] = self.weights
+        for rows in batches.text_runs(texts, batches.SLICE_BYTES // 2):
+            passages, counts = passage_features(texts[rows], PASSAGE_WORDS // 2)
+            sums = passages.row_sums(dense[passages.features])
+            bounds = batches.bounds_of(counts)
+            worst = np.maximum.reduceat(sums, bounds[:-1])
+            # Every place in a text lies in two passages.
+            forgiven = 2 * (counts // _PASSAGES_PER_ALARM)
+            for text in np.flatnonzero(forgiven):
+                worst[text] = np.sort(sums[bounds[text] : bounds[text + 1]])[-1 - forgiven[text]]
+            logits[rows] += worst
+        return sigmoid(logits)
+
+
 @dataclass(frozen=True)
 class PairedLogistic:
     """Logistic loss, plus `fairness` times the squared logit gaps of the counterfactual pairs.
@@ -87,26 +128,38 @@ class PairedLogistic:
 
     fairness: float = 5.0
     min_evidence: float = 6.0
-    l1: float = 0.6
+    l1: float = 2.0
     steps: int = 400
     rate: float = 0.3
 
     def fit(
-        self, rows: SparseRows, labels: np.ndarray, gaps: SparseRows, gap_weights: np.ndarray
-    ) -> LinearTextModel:
-        """Fit to labelled `rows`; each row of `gaps` is a sentence minus one counterfactual."""
-        evidence = _evidence(rows, labels)
+        self,
+        rows: SparseRows,
+        counts: np.ndarray,
+        labels: np.ndarray,
+        gaps: SparseRows,
+        gap_weights: np.ndarray,
+    ) -> PassageModel:
+        """Fit to labelled texts of `counts` passages each, whose worst one has to fit the label.
+
+        `rows` are the passages, and each row of `gaps` is a sentence minus one counterfactual.
+        """
+        owners, firsts = batches.owners_of(counts), batches.bounds_of(counts)[:-1]
+        evidence = _evidence(rows, labels[owners])
         used = np.flatnonzero(evidence >= self.min_evidence).astype(np.int32)
         price = np.append(self.l1 * (1 + used % 2) * self.min_evidence / evidence[used], 0)
-        documents, pairs = _Columns(rows, used), _Columns(gaps, used)
+        passages, pairs = _Columns(rows, used), _Columns(gaps, used)
 
         # The last parameter is the bias. One imagined harmless row keeps it finite and low.
         parameters, momentum, scale = np.zeros((3, len(used) + 1))
         for step in range(1, self.steps + 1):
             weights, bias = parameters[:-1], parameters[-1]
-            errors = sigmoid(documents.times(weights) + bias) - labels
+            sums = passages.times(weights)
+            worst = np.maximum.reduceat(sums, firsts)
+            errors, is_worst = sigmoid(worst + bias) - labels, sums == worst[owners]
+            blame = is_worst * (errors / np.bincount(owners, is_worst, len(labels)))[owners]
             unfairness = pairs.transposed_times(gap_weights * pairs.times(weights))
-            slope = documents.transposed_times(errors) + 2 * self.fairness * unfairness
+            slope = passages.transposed_times(blame) + 2 * self.fairness * unfairness
             gradient = np.append(slope, errors.sum() + sigmoid(bias) - 0.01) + price
             momentum += 0.1 * (gradient - momentum)
             scale += 0.05 * (gradient**2 - scale)
@@ -114,7 +167,7 @@ class PairedLogistic:
             parameters -= self.rate * (1 - step / self.steps) * direction
             np.maximum(weights, 0, out=weights)
         active = np.flatnonzero(parameters[:-1])
-        return LinearTextModel(toxicity_features, used[active], parameters[active], parameters[-1])
+        return PassageModel(toxicity_features, used[active], parameters[active], parameters[-1])
 
 
 def fit_toxicity(
@@ -127,7 +180,7 @@ def fit_toxicity(
     label_col: str = "toxic",
     id_col: str = "doc_id",
     text_col: str = "text",
-) -> LinearTextModel:
+) -> PassageModel:
     """Learn from a bounded `sample` of the documents that `labels` marks as toxic (1) or not (0).
 
     `identity_terms` lists lower-case words that may stand in for one another. `Sample.draw` says
@@ -135,11 +188,15 @@ def fit_toxicity(
     """
     ship_library(docs.sparkSession)
     drawn = sample.draw(docs, labels, label_col, id_col, text_col)
-    vectors = drawn.withColumn("vector", featurized(F.col("text"), toxicity_features))
-    table = vectors.select("draw", "label", "vector.*").toArrow().sort_by("draw")
+    cut = drawn.select("draw", "label", _passages(F.col("text")).alias("passages"))
+    table = cut.toArrow().sort_by("draw")
+    passages = pc.list_flatten(table["passages"])
+    bounds = batches.bounds_of(pc.list_value_length(passages).to_numpy())
+    features = pc.list_flatten(passages).to_numpy()
     gaps = _feature_gaps(counterfactuals(drawn, identity_terms)).toArrow().sort_by("order")
     model = learner.fit(
-        SparseRows.of(table),
+        SparseRows(bounds, features, np.broadcast_to(np.float32(1), len(features))),
+        pc.list_value_length(table["passages"]).to_numpy(),
         table["label"].to_numpy(),
         SparseRows.of(gaps),
         gaps["weight"].to_numpy(),
@@ -177,6 +234,21 @@ def counterfactuals(
     )
 
 
+def _passages(text: Column) -> Column:
+    """Return the features of the passages that cover a text without overlap."""
+
+    def nested(texts: pa.Array) -> pa.Array:
+        rows, counts = passage_features(texts, PASSAGE_WORDS)
+        passages = batches.as_lists(rows.bounds, rows.features)
+        return batches.as_lists(batches.bounds_of(counts), passages)
+
+    @F.arrow_udf("array<array<int>>")
+    def cut(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays(nested(texts[rows]) for rows in batches.text_runs(texts))
+
+    return cut(text)
+
+
 def _feature_gaps(pairs: DataFrame) -> DataFrame:
     """Return the distinct differences between the vectors of a pair, with their summed weights."""
     before, after = (

@@ -1,16 +1,19 @@
 """The quality and toxicity classifiers learn what the labels mark, and nothing else."""
 
 import random
+import re
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from quotecast.llm.linear_text import LinearTextModel, Sample, SparseRows
+from quotecast.llm.linear_text import Sample, SparseRows
 from quotecast.llm.quality import Ftrl, drop_low_quality, fit_quality, quality_features
-from quotecast.llm.toxicity import PairedLogistic, counterfactuals, fit_toxicity
+from quotecast.llm.toxicity import PairedLogistic, counterfactuals, fit_toxicity, toxicity_features
 from tests.helpers import final_plan
-from tests.llm.corpora import ODD_ROWS, documents, odd_documents, rows_of, sentence
+from tests.llm.corpora import ODD_ROWS, documents, odd_documents, prose, rows_of, sentence
 
 
 def labelled(spark, examples):
@@ -81,6 +84,102 @@ def test_an_insult_is_not_diluted_by_a_long_text(toxicity_model):
     assert without < 0.1 and with_insult > 0.3
 
 
+def dense_rows(matrix):
+    rows, columns = np.nonzero(matrix)
+    bounds = np.searchsorted(rows, np.arange(len(matrix) + 1))
+    return SparseRows(bounds, 2 * columns, matrix[rows, columns].astype(float))
+
+
+def test_toxicity_features_are_graded_words_and_stems():
+    def plain(text):
+        words = re.findall(r"[a-z0-9]+", text.lower())
+        stems = [f"{word[:size]}-" for word in words for size in range(4, 8) if len(word) >= size]
+        counts = Counter(words + stems)
+        return {(term, grade) for term in counts for grade in range(min(counts[term], 3))}
+
+    texts = ["Clown, CLOWNS and clowning clowns!", "a clown and a cloud", "and AND and and", ""]
+    vectors = toxicity_features(pa.array(texts))
+    hashed = [set(vectors.features[low:high]) for low, high in pairwise(vectors.bounds)]
+    shared = [len(one & other) for one in hashed for other in hashed]
+    assert shared == [len(plain(one) & plain(other)) for one in texts for other in texts]
+
+
+def test_a_text_scores_as_its_worst_passage(toxicity_model):
+    weights = dict(zip(toxicity_model.features, toxicity_model.weights, strict=True))
+    for length in (1, 256, 257, 700, 7_000):
+        words = prose(length, length)
+        for at, insult in enumerate(("scum", "moron", "trash", "loser")):
+            words[(at * 101 - 1) % length] = insult
+        passages = [" ".join(words[at : at + 256]) for at in range(0, length, 128)]
+        features = (toxicity_features(pa.array([passage])).features for passage in passages)
+        worst = max(sum(weights.get(it, 0) for it in own) for own in features)
+        expected = 1 / (1 + np.exp(-worst - toxicity_model.bias))
+        assert scores(toxicity_model, " ".join(words)) == pytest.approx([expected])
+
+
+def test_harmless_words_change_a_score_only_in_texts_of_book_length(toxicity_model):
+    chapter = sentence(0, 7_000)
+    short, padded = scores(toxicity_model, "you moron", f"{chapter} you moron {chapter}")
+    once, often = scores(toxicity_model, f"{chapter * 30} moron", f"{chapter} moron " * 30)
+    assert short == padded > 0.3 and once < 0.3 < often
+
+
+def test_the_fit_minimises_the_plain_paired_loss():
+    draw = np.random.default_rng(0)
+    holds = draw.random((900, 3)) < 0.15
+    labels = draw.random(900) < 1 / (1 + np.exp(4 - holds @ [6, 5, 4]))
+    rows, gap = dense_rows(np.c_[holds, np.ones((900, 20))]), np.array([[1, 0, -1]])
+    model = PairedLogistic(l1=0).fit(rows, np.ones(900, int), labels, dense_rows(gap), np.ones(1))
+
+    def loss(point):
+        logits, bias = holds @ point[:3] + point[3], point[3]
+        fit = (np.logaddexp(0, logits) - labels * logits).sum()
+        return fit + 5 * (point[0] - point[2]) ** 2 + np.logaddexp(0, bias) - 0.01 * bias
+
+    found = np.append(model.weights, model.bias)
+    assert all(loss(found) < loss(found + step) for step in 0.02 * np.r_[np.eye(4), -np.eye(4)])
+
+
+def test_ftrl_with_penalties_equals_the_published_update():
+    draw = np.random.default_rng(0)
+    dense, labels = draw.random((60, 6)) * (draw.random((60, 6)) < 0.5), draw.integers(0, 2, 60)
+    z, n = [0.0] * 7, [0.0] * 7
+
+    def weight(i):
+        return (abs(z[i]) > 0.8) * (np.sign(z[i]) * 0.8 - z[i]) / ((1 + n[i] ** 0.5) / 0.5 + 0.3)
+
+    for row in np.random.default_rng(0).permutation(60):
+        values, weights = [*dense[row], 1], [weight(i) for i in range(7)]
+        miss = 1 / (1 + np.exp(-np.dot(weights, values))) - labels[row]
+        for i, gradient in enumerate(miss * value for value in values):
+            z[i] += gradient - ((n[i] + gradient**2) ** 0.5 - n[i] ** 0.5) / 0.5 * weights[i]
+            n[i] += gradient**2
+    fitted = Ftrl(alpha=0.5, beta=1, l1=0.8, l2=0.3, epochs=1).fit(dense_rows(dense), labels)
+    expected = [weight(i) for i in range(7)]
+    np.testing.assert_allclose(fitted[[0, 2, 4, 6, 8, 10, -1]], expected, atol=1e-5)
+    assert 0 < np.count_nonzero(expected) < 7
+
+
+def test_quality_vectors_and_scores_equal_plain_counting(quality_model):
+    def plain(text):
+        found = re.findall(r"[A-Za-z0-9]+|[^A-Za-z0-9\s]+", text)
+        words = ["ditto" if word == last else word for last, word in pairwise([None, *found])]
+        counts = Counter([*words, *pairwise(words)])
+        return {gram: (count / counts.total()) ** 0.5 for gram, count in counts.items()}
+
+    def dot(one, other):
+        return sum(value * other.get(feature, 0) for feature, value in one.items())
+
+    texts = ["w1 w2, w1 w2!", "W1 w2 w2 w2$$$ w3", "w7 w7 w7", ""]
+    vectors = [quality_features(pa.array([text])) for text in texts]
+    hashed = [dict(zip(vector.features, vector.values, strict=True)) for vector in vectors]
+    expected = [dot(plain(one), plain(other)) for one in texts for other in texts]
+    assert [dot(one, other) for one in hashed for other in hashed] == pytest.approx(expected, 1e-5)
+    weights = dict(zip(quality_model.features, quality_model.weights, strict=True))
+    logits = np.array([dot(vector, weights) for vector in hashed]) + quality_model.bias
+    np.testing.assert_allclose(scores(quality_model, *texts), 1 / (1 + np.exp(-logits)), rtol=1e-4)
+
+
 def test_only_whole_terms_are_swapped(spark):
     docs = documents(spark, ["A Man sang. Many sang.\nA man, a man!"])
     assert rows_of(counterfactuals(docs, [("man", "woman", "child")]), "swapped", "weight") == [
@@ -109,7 +208,7 @@ def test_the_sample_is_bounded_and_skips_unusable_labels(spark):
 def test_odd_rows_and_a_reloaded_model(spark, request, tmp_path, name):
     model = request.getfixturevalue(name)
     model.save(spark, str(tmp_path / "model"))
-    reloaded = LinearTextModel.load(spark, str(tmp_path / "model"), model.featurizer)
+    reloaded = type(model).load(spark, str(tmp_path / "model"), model.featurizer)
     rows = reloaded.score(odd_documents(spark)).collect()
     assert len(rows) == len(ODD_ROWS) and all(0 <= row.score <= 1 for row in rows)
     expected = scores(model, *(row.text or "" for row in rows))
