@@ -51,7 +51,8 @@ def remove_repeats(
     Returns one row per input row: `doc_id`, `n_words`, `n_removed`, `repeats` (the maximal cut
     spans as word positions, end exclusive) and `text` (the kept words joined by single spaces).
     Every row is a document, whatever its id: a repeated row is a copy like any other, and a null
-    id is carried along. Null and empty texts have no words. Other columns are ignored.
+    id is carried along. Null and empty texts have no words, and a long text is searched whole.
+    Other columns are ignored, and an empty table gives no rows.
     """
     if min(window, anchor_words) < 1:
         raise ValueError("a window and an anchor need at least one word")
@@ -70,7 +71,8 @@ def remove_repeats(
 
     def beside_texts(rows: DataFrame, *fields: str) -> DataFrame:
         # The same outer join each time, so that Spark shuffles the texts once for all three.
-        listed = rows.groupBy(*_ROW).agg(F.collect_list(F.struct(*fields)).alias("marks"))
+        # Repeated rows have the same marks, and a set keeps each of those once.
+        listed = rows.groupBy(*_ROW).agg(F.collect_set(F.struct(*fields)).alias("marks"))
         return texts.join(listed.hint("merge"), _ROW, "left")
 
     contexts = beside_texts(few, "anchor", "first", "windows", "lead").mapInArrow(

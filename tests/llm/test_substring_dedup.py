@@ -71,3 +71,10 @@ def test_the_texts_are_shuffled_once(spark, tmp_path):
     documents(spark, ["same words " * 99, "other words"]).write.parquet(str(tmp_path / "docs"))
     plan = final_plan(remove_repeats(spark.read.parquet(str(tmp_path / "docs"))))
     assert len(re.findall(r"FileScan parquet \[doc_id\S*,text", plan)) == 1
+
+
+def test_thousands_of_identical_rows_take_linear_work(spark):
+    # With a mark for every pair of these rows, this would be billions of them.
+    rows = [(7, " ".join(prose("same", 80)))] * 20_000
+    cut = remove_repeats(documents(spark, rows), window=35)
+    assert cut.groupBy("doc_id", "n_removed").count().collect() == [(7, 80, 20_000)]
