@@ -159,7 +159,8 @@ def exact_duplicates(docs: DataFrame, *, keep_text: bool = True, **columns: str)
 
     Texts are equal if they differ only in the length and kind of their white space runs; null is
     empty. The smallest id stays, and a null id only if no copy has one. A repeated row counts as a
-    copy and gets the same verdict each time. Other columns are ignored.
+    copy and gets the same verdict each time. A long text is compared whole. Other columns are
+    ignored, and an empty table gives no rows.
     """
     index = DigestIndex.empty(docs.sparkSession, keep_text=keep_text).insert(docs, **columns)
     return index.verdicts(docs, **columns)

@@ -36,7 +36,8 @@ def token_pieces(
 
     Returns `doc_id`, `piece` (from 0), `start` (the document's ids before it), `length` and `ids`
     (little-endian unsigned 32-bit numbers). A null or empty text is the end id alone. Every row is
-    encoded, also a repeated one or one without id. Other columns are ignored.
+    encoded, also a repeated one or one without id, and a long text gives many pieces. Other
+    columns are ignored, and an empty table gives no rows.
     """
     definition, run = broadcast_vocabulary(docs.sparkSession, vocabulary), uuid.uuid4().hex
 
@@ -76,7 +77,7 @@ def pack(
 
     Pieces of one length take their places in an order drawn from `seed` and `keys`; rows that
     agree in both still get a place each. A length that is null or outside 1 to `capacity` raises
-    ValueError. An empty table gives an empty one.
+    ValueError. Input columns named like the added ones are replaced; an empty table stays empty.
     """
     draw = F.xxhash64(F.lit(seed), *keys)
     rows = stored(boxed(pieces, length=F.col(length_col).cast("bigint"), draw=draw))

@@ -30,7 +30,8 @@ def assign_shards(
     The order follows from `seed`, `strata` and `keys` alone, so equal texts fall anywhere. Null is
     a stratum and a key like any other. Rows that agree in all of those still get a slot each, in
     either order. With fewer rows than shards, some shards stay empty. All columns travel through
-    two shuffles, so pass only what is needed.
+    two shuffles, so pass only what is needed; a text's length plays no part. Input columns named
+    like the added ones are replaced, and an empty table stays empty.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

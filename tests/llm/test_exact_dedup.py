@@ -2,6 +2,8 @@
 
 import hashlib
 import random
+import re
+from collections import defaultdict
 
 import pytest
 
@@ -63,6 +65,19 @@ def test_only_white_space_runs_are_normalised(spark, keep_text):
     assert result.where("doc_id = 1").first().text_sha256 == hashlib.sha256(b"a b").hexdigest()
 
 
+def test_random_texts_equal_plain_grouping(spark):
+    draw = random.Random(0)
+    texts = ["".join(draw.choices("ab \t\n\x1c", k=draw.randrange(12))) for _ in range(20_000)]
+    groups = defaultdict(list)
+    for doc_id, text in enumerate(texts):
+        groups[re.sub(r"[\x20\x09-\x0D]+", " ", text)].append(doc_id)
+    assert rows_of(exact_duplicates(documents(spark, texts)), "*") == in_order(
+        (doc_id, ids[0], len(ids), doc_id == ids[0], hashlib.sha256(text.encode()).hexdigest())
+        for text, ids in groups.items()
+        for doc_id in ids
+    )
+
+
 def test_a_saved_index_takes_insertions_and_deletions(spark, tmp_path, monkeypatch):
     first = documents(spark, [(10 + number, f"text {number}") for number in range(300)])
     DigestIndex.empty(spark).insert(first).save(str(tmp_path / "index"))

@@ -2,12 +2,14 @@
 
 import random
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from quotecast.llm import tokenization
@@ -104,3 +106,32 @@ def test_impossible_lengths_are_refused(spark, length):
 def test_an_empty_table(spark):
     pieces = token_pieces(documents(spark, []), WORD_BPE, capacity=8, end_id=0)
     assert pack(pieces, capacity=8).collect() == []
+
+
+def plain_best_two_fit(lengths, capacity):
+    """Fill one bin after another, piece by piece, trying every pair for the exchange."""
+    left, bins = sorted(lengths, reverse=True), []
+    while left:
+        held = []
+        for length in list(left):
+            if sum(held) + length <= capacity:
+                held.append(length)
+                left.remove(length)
+        room = capacity - sum(held[:-1])
+        pairs = [pair for pair in combinations(left, 2) if held[-1] < sum(pair) <= room]
+        if pairs and len(held) > 1:
+            left = sorted([*left, held.pop()], reverse=True)
+            for length in max(pairs, key=lambda pair: (sum(pair), min(pair))):
+                held.append(length)
+                left.remove(length)
+        bins.append(sorted(held))
+    return bins
+
+
+@pytest.mark.parametrize("longest", [30, 60, 100])
+def test_placement_equals_best_two_fit_piece_by_piece(spark, longest):
+    lengths = random.Random(longest).choices(range(5, longest + 1), k=250)
+    pieces = spark.createDataFrame(list(enumerate(lengths)), "doc_id bigint, length bigint")
+    bins = pack(pieces, capacity=100, keys=["doc_id"]).groupBy("sequence_id")
+    found = sorted(bins.agg(F.sort_array(F.collect_list("length"))).collect())
+    assert found == list(enumerate(plain_best_two_fit(lengths, 100)))

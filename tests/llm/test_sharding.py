@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from quotecast.llm.sharding import assign_shards, write_shards
 from tests.helpers import as_pandas
@@ -65,3 +66,18 @@ def test_odd_rows(spark, shards):
 
 def test_an_empty_table(mixture):
     assert assign_shards(mixture.limit(0), 3).collect() == []
+
+
+def test_shards_equal_a_plain_rank_sort_and_cut(spark):
+    rows = spark.range(1003).selectExpr("id AS doc_id", "nullif(least(id % 23, 4), 2) AS source")
+    seed = F.lit(0)
+    hashes = F.xxhash64(seed, "source", F.isnull("source")), F.xxhash64(seed, "doc_id")
+    shuffled, fractions = sorted(rows.select(*hashes, "doc_id").collect()), []
+    for stratum in {row[0] for row in shuffled}:
+        ids, phase = [row[2] for row in shuffled if row[0] == stratum], stratum % 2**30 / 2**30
+        fractions += [((rank + phase) / len(ids), doc_id) for rank, doc_id in enumerate(ids)]
+    shards = [[] for _ in range(7)]
+    for place, (_, doc_id) in enumerate(sorted(fractions)):
+        shards[place * 7 // 1003].append(doc_id)
+    found = sorted(assign_shards(rows, 7).select("shard", "slot", "doc_id").collect())
+    assert found == [(at, *placed) for at, ids in enumerate(shards) for placed in enumerate(ids)]
