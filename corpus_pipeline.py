@@ -3,7 +3,8 @@
 Each stage takes (spark, docs, sf_dir), where `sf_dir` is the input folder that also holds the
 labels and the benchmark. All but the last return the rows of `docs` that they keep, with all their
 columns. Every result is written to the shared folder as Parquet and read again by the next stage.
-A null text counts as an empty one throughout, and an empty table stays empty.
+In every stage, a null text counts as an empty one, a long text is read whole, and an empty table
+stays empty. Extra columns may have any name: the filters pass them on, and packing ignores them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
