@@ -1,7 +1,7 @@
-"""A cuckoo filter (Fan, Andersen, Kaminsky and Mitzenmacher, 2014) over 64-bit keys."""
+"""A cuckoo filter (Fan, Andersen, Kaminsky and Mitzenmacher, 2014) over arrays of 64-bit keys."""
 
-from array import array
-from collections.abc import Collection
+import numpy as np
+from numpy.typing import ArrayLike
 
 _WAYS = 4
 _MOST_KICKS = 250
@@ -17,52 +17,67 @@ class CuckooFilter:
     """
 
     def __init__(self, slots: bytes = bytes(2 * _WAYS * _LEAST_NESTS)):
-        self._slots = array("H", slots)
-        self.nests = len(self._slots) // _WAYS
+        self._slots = np.frombuffer(slots, "<u2").reshape(-1, _WAYS).copy()
+        self.nests = len(self._slots)
 
     @classmethod
-    def of(cls, keys: Collection[int], nests: int = _LEAST_NESTS) -> "CuckooFilter":
+    def of(cls, keys: ArrayLike, nests: int = _LEAST_NESTS) -> "CuckooFilter":
         """Return a filter of `keys`, doubling `nests`, a power of two, until they all fit."""
-        while True:
-            built = cls(bytes(2 * _WAYS * nests))
-            if len(keys) <= _WAYS * nests and all(map(built.add, keys)):
-                return built
+        while not (built := cls(bytes(2 * _WAYS * nests))).add(keys):
             nests *= 2
+        return built
 
     def __bytes__(self) -> bytes:
         return self._slots.tobytes()
 
     def __contains__(self, key: int) -> bool:
-        mark, nest = self._place(key)
-        return self._find(mark, nest, self._other(nest, mark)) is not None
+        return bool(self.holds(key)[0])
 
-    def add(self, key: int) -> bool:
-        """Add a key. False means overflow: some key was lost, and the filter must be rebuilt."""
-        mark, nest = self._place(key)
+    def holds(self, keys: ArrayLike) -> np.ndarray:
+        """Tell for each key whether it may have been added."""
+        return self._find(*self._place(keys)) >= 0
+
+    def add(self, keys: ArrayLike) -> bool:
+        """Add keys. False means overflow: some key was lost, and the filter must be rebuilt.
+
+        In each turn every nest takes one fingerprint, and a full one sends another to its second.
+        """
+        marks, nests = self._place(keys)
+        if len(marks) > np.count_nonzero(self._slots == 0):
+            return False
         for kick in range(_MOST_KICKS):
-            free = self._find(0, nest, self._other(nest, mark))
-            if free is not None:
-                self._slots[free] = mark
-                return True
-            victim = nest * _WAYS + hash((mark, kick)) % _WAYS
-            mark, self._slots[victim] = self._slots[victim], mark
-            nest = self._other(nest, mark)
-        return False
-
-    def remove(self, key: int) -> None:
-        """Forget a key, which must have been added."""
-        mark, nest = self._place(key)
-        self._slots[self._find(mark, nest, self._other(nest, mark))] = 0
-
-    def _place(self, key: int) -> tuple[int, int]:
-        return (key >> 40) % 0xFFFF + 1, key % self.nests
-
-    def _other(self, nest: int, mark: int) -> int:
-        return (nest ^ (mark * 0x5BD1E995 >> 8)) % self.nests
-
-    def _find(self, mark: int, *nests: int) -> int | None:
-        for nest in nests:
-            ways = self._slots[nest * _WAYS : (nest + 1) * _WAYS]
-            if mark in ways:
-                return nest * _WAYS + ways.index(mark)
-        return None
+            if not len(marks):
+                break
+            others = self._other(nests, marks)
+            is_better = self._slots[nests].all(axis=1) & ~self._slots[others].all(axis=1)
+            nests = np.where(is_better, others, nests)
+            taking, turn = np.unique(nests, return_index=True)
+            held = self._slots[taking]
+            ways = np.where(held.all(axis=1), (marks[turn] + kick) % _WAYS, held.argmin(axis=1))
+            marks[turn], self._slots[taking, ways] = self._slots[taking, ways], marks[turn]
+            nests[turn] = self._other(taking, marks[turn])
+            marks, nests = marks[marks > 0], nests[marks > 0]
+        return not len(marks)
+
+    def remove(self, keys: ArrayLike) -> None:
+        """Forget keys, which must have been added."""
+        marks, nests = self._place(keys)
+        while len(marks):
+            slots, turn = np.unique(self._find(marks, nests), return_index=True)
+            if slots[0] < 0:
+                raise KeyError("a key that was never added cannot be removed")
+            self._slots.flat[slots] = 0
+            marks, nests = np.delete(marks, turn), np.delete(nests, turn)
+
+    def _place(self, keys: ArrayLike) -> tuple[np.ndarray, np.ndarray]:
+        keys = np.array(keys, np.uint64, ndmin=1)
+        return (keys >> 40).view(np.int64) % 0xFFFF + 1, (keys % self.nests).view(np.int64)
+
+    def _other(self, nests: np.ndarray, marks: np.ndarray) -> np.ndarray:
+        return (nests ^ (marks * 0x5BD1E995 >> 8)) % self.nests
+
+    def _find(self, marks: np.ndarray, nests: np.ndarray) -> np.ndarray:
+        """Return a slot that holds each fingerprint in either of its nests, or -1."""
+        both = np.stack([nests, self._other(nests, marks)], axis=1)
+        slots = both[:, :, None] * _WAYS + np.arange(_WAYS)
+        return np.where(self._slots[both] == marks[:, None, None], slots, -1).max(axis=(1, 2))

@@ -1,47 +1,36 @@
 """Exact deduplication through an index of live digests.
 
-The index is one table, divided by digest into buckets of bounded size. Each bucket has a cuckoo
-filter and one entry per distinct text. A text that misses the filter is new without any search; a
-hit is verified against the bucket's content; and a filter that overflows is rebuilt at twice the
-size from the bucket's stored keys.
+The index is divided by digest into buckets of bounded size. Each bucket has a cuckoo filter and one
+entry per distinct text. A text that misses the filter is new without any search; a hit is verified
+against the bucket's content; and a filter that overflows is rebuilt at twice the size from the
+bucket's stored keys. A small update writes only the buckets it touches, as a layer over the others.
+
+To deduplicate a single table, its texts are hashed once and the digests indexed. Only the texts of
+digests that hit are then fetched and verified, so a text without copies is never put in a bucket.
 """
 
-from collections.abc import Iterator
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from itertools import chain, groupby
 from math import ceil
-from operator import itemgetter
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotecast import sizing
-from quotecast.llm import batches
+from quotecast.llm import digest_buckets
 from quotecast.llm.corpus import boxed, id_and_text, stored, text_of, unboxed
-from quotecast.llm.cuckoo import CuckooFilter
+from quotecast.llm.digest_buckets import DELETE, ENTRY, ENTRY_BYTES, FILTER, INSERT, ROW_DDL
 from quotecast.llm.shipping import ship_library
 from quotecast.operators.joins import lookup
+from quotecast.sources.commits import CommitLog
 from quotecast.workspace import small_table
 
-Batches = Iterator[pa.RecordBatch]
-
-# What a row is, in the order in which a bucket reads them. A filter's slots lie in `content`.
-_FILTER, _ENTRY, _INSERT, _DELETE = range(4)
-_DDL = "bucket bigint, kind int, digest binary, content binary, keep_id bigint, copies bigint"
-_SCHEMA = pa.schema(
-    {
-        "bucket": pa.int64(),
-        "kind": pa.int32(),
-        "digest": pa.binary(),
-        "content": pa.binary(),
-        "keep_id": pa.int64(),
-        "copies": pa.int64(),
-    }
-)
 _BUCKET_BYTES = 1 << 20
-_ENTRY_BYTES = 256
+_TASK_BYTES = 64 << 20
 _BUCKETS_PER_TASK = 8
+_MOST_LAYERS = 8
+# Eight megabytes of ids or bucket numbers cost less to broadcast than all texts to shuffle.
+_BROADCAST_KEYS = 1_000_000
 
 # Runs of ASCII white space, but for a single space, which needs no replacing.
 _UNEVEN_SPACE = r"[\x09-\x0D][\x20\x09-\x0D]*+|\x20[\x20\x09-\x0D]++"
@@ -56,53 +45,78 @@ def _digest(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
+def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Return each row's `doc_id`, its normalised text as `content`, and that text's `digest`."""
+    content = normalised(F.col("text")).cast("binary").alias("content")
+    plain = id_and_text(docs, id_col, text_col).select("doc_id", content)
+    return plain.withColumn("digest", _digest(F.col("content")))
+
+
 @dataclass(frozen=True)
 class DigestIndex:
     """The distinct normalised texts inserted so far, each with its least id and its copies.
 
-    `insert` and `delete` write a new index to the shared folder and leave this one as it is, so a
-    failed update can simply be run again. With `keep_text`, hits are verified byte for byte.
-    Without it they are verified by SHA-256, and no text is shuffled or stored.
+    `insert` and `delete` write to the shared folder and leave this index as it is, so a failed
+    update can simply be run again. With `keep_text`, hits are verified byte for byte. Without it
+    they are verified by SHA-256, and no text is shuffled or stored.
+
+    Each of `layers` replaces some buckets of those before it. The first ones lie at `saved`.
     """
 
-    rows: DataFrame
+    spark: SparkSession
+    layers: Sequence[DataFrame] = ()
+    saved: Sequence[str] = ()
     buckets: int = 1
     keep_text: bool = True
 
     @classmethod
     def empty(cls, spark: SparkSession, *, keep_text: bool = True) -> "DigestIndex":
         """Return an index that holds nothing."""
-        return cls(small_table(spark, [], _DDL), keep_text=keep_text)
+        return cls(spark, keep_text=keep_text)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "DigestIndex":
-        """Open an index that `save` wrote."""
-        settings = spark.read.parquet(f"{folder}/settings").first()
-        return cls(spark.read.schema(_DDL).parquet(f"{folder}/rows"), **settings.asDict())
+        """Open the index that was last saved in a folder."""
+        record = CommitLog(spark, folder).latest()
+        if record is None:
+            raise FileNotFoundError(f"no index is saved at {folder}")
+        paths = [f"{folder}/{version}" for version in record.pop("layers")]
+        return cls(spark, [spark.read.schema(ROW_DDL).parquet(it) for it in paths], paths, **record)
 
     def save(self, folder: str) -> None:
-        """Write the index into a folder that holds no index yet."""
-        self.rows.write.parquet(f"{folder}/rows")
-        settings = [(self.buckets, self.keep_text)]
-        table = small_table(self.rows.sparkSession, settings, "buckets bigint, keep_text boolean")
-        table.write.parquet(f"{folder}/settings")
+        """Make this the folder's current index. Layers that were loaded from it are not copied."""
+        log, prefix = CommitLog(self.spark, folder), f"{folder}/"
+        versions = [path.removeprefix(prefix) for path in self.saved if path.startswith(prefix)]
+        for layer in self.layers[len(versions) :]:
+            versions.append(log.new_version())
+            layer.write.parquet(prefix + versions[-1])
+        log.publish({"layers": versions, "buckets": self.buckets, "keep_text": self.keep_text})
+
+    @property
+    def rows(self) -> DataFrame:
+        """The filter and the entries of every bucket, from the last layer that has it."""
+        rows, *later = self.layers or [small_table(self.spark, [], ROW_DDL)]
+        for layer in later:
+            replaced = F.broadcast(layer.where(F.col("kind") == FILTER).select("bucket"))
+            rows = rows.join(replaced, "bucket", "left_anti").unionByName(layer)
+        return rows
 
     @property
     def entries(self) -> DataFrame:
         """One row per live text: its SHA-256 `digest`, `keep_id` and `copies`."""
-        return self.rows.where(F.col("kind") == _ENTRY).select("digest", "keep_id", "copies")
+        return self.rows.where(F.col("kind") == ENTRY).select("digest", "keep_id", "copies")
 
     def insert(
         self, docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text"
     ) -> "DigestIndex":
         """Count every row of `docs` as one more copy of its text."""
-        return self._updated(id_and_text(docs, id_col, text_col), _INSERT)
+        return self._updated(_keyed(docs, id_col, text_col), INSERT)
 
     def delete(
         self, docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text"
     ) -> "DigestIndex":
         """Forget the texts of `docs` with all their copies; unknown texts change nothing."""
-        return self._updated(id_and_text(docs, id_col, text_col), _DELETE)
+        return self._updated(_keyed(docs, id_col, text_col), DELETE)
 
     def verdicts(
         self, docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text"
@@ -111,50 +125,43 @@ class DigestIndex:
 
         A text that is not in the index has a group of 0 and keeps itself.
         """
-        texts = id_and_text(docs, id_col, text_col)
-        digests = stored(texts.select("doc_id", _digest(normalised(F.col("text"))).alias("digest")))
-        counts = self.entries.select("digest", "copies")
-        found = lookup(digests, self.entries, on="digest", row_id="doc_id", key_counts=counts)
-        keep_id = F.nvl2("copies", "keep_id", "doc_id")
-        return found.select(
-            "doc_id",
-            keep_id.alias("keep_id"),
-            F.coalesce("copies", F.lit(0)).alias("group_size"),
-            F.equal_null("doc_id", keep_id).alias("kept"),
-            F.lower(F.hex("digest")).alias("text_sha256"),
-        )
+        return _verdicts(stored(_keyed(docs, id_col, text_col).drop("content")), self.entries, 0)
 
-    def _updated(self, texts: DataFrame, kind: int) -> "DigestIndex":
-        ship_library(texts.sparkSession)
-        content = F.col("text").cast("binary") if self.keep_text else F.lit(b"")
-        sizes = texts.select(content.alias("content")).union(self.rows.select("content"))
-        index = self._with_room(sizes.select(F.sum(F.length("content") + _ENTRY_BYTES)).first()[0])
-
-        plain = texts.withColumn("text", normalised(F.col("text")))
-        keyed = plain.select(_digest(F.col("text")), content, "doc_id")
-        combined = keyed.toDF("digest", "content", "doc_id").mapInArrow(
-            _combine, "digest binary, content binary, keep_id bigint, copies bigint"
+    def _updated(self, keyed: DataFrame, kind: int) -> "DigestIndex":
+        ship_library(self.spark)
+        content = F.col("content") if self.keep_text else F.lit(b"").alias("content")
+        combined = keyed.select("digest", content, "doc_id").mapInArrow(
+            digest_buckets.combine, "digest binary, content binary, keep_id bigint, copies bigint"
         )
-        changes = combined.withColumns({"bucket": index._bucket(), "kind": F.lit(kind)})
-        queued = index.rows.unionByName(changes).repartition("bucket")
+        changes, old = stored(combined), self.rows
+        sizes = changes.select(F.length("content") + ENTRY_BYTES).toDF("copies")
+        sizes = sizes.union(old.where(F.col("kind") == FILTER).select("copies"))
+        total_bytes = sizes.agg(F.sum("copies")).first()[0] or 0
+
+        tasks = sizing.shuffle_partitions(self.spark)
+        needed = max(ceil(total_bytes / _BUCKET_BYTES), _BUCKETS_PER_TASK * tasks)
+        # Entries are dealt over more buckets only once theirs would be twice the intended size.
+        buckets = needed if needed >= 2 * self.buckets else self.buckets
+        bucket = F.pmod(F.xxhash64("digest"), F.lit(buckets))
+        changes = changes.withColumns({"bucket": bucket, "kind": F.lit(kind)})
+        touched = changes.select("bucket").distinct()
+
+        index, few = replace(self, layers=(), saved=(), buckets=buckets), buckets // 2
+        if buckets != self.buckets:
+            old = old.where(F.col("kind") == ENTRY)
+            old = old.withColumns({"bucket": bucket, "kind": F.lit(INSERT)})
+        elif len(self.layers) < _MOST_LAYERS and touched.count() <= min(few, _BROADCAST_KEYS):
+            index, old = self, old.join(F.broadcast(touched), "bucket", "left_semi")
+        tasks = max(tasks, ceil(total_bytes / _TASK_BYTES))
+        queued = old.unionByName(changes).repartition(tasks, "bucket")
         ordered = queued.sortWithinPartitions("bucket", "kind")
-        return replace(index, rows=stored(ordered.mapInArrow(_update_buckets, _DDL)))
-
-    def _with_room(self, total_bytes: int | None) -> "DigestIndex":
-        """Deal the entries over more buckets, once those would be twice their intended size."""
-        least = _BUCKETS_PER_TASK * sizing.shuffle_partitions(self.rows.sparkSession)
-        needed = max(ceil((total_bytes or 0) / _BUCKET_BYTES), least)
-        if needed < 2 * self.buckets:
-            return self
-        larger = replace(self, buckets=needed)
-        moved = {"bucket": larger._bucket(), "kind": F.lit(_INSERT)}
-        return replace(larger, rows=self.rows.where(F.col("kind") == _ENTRY).withColumns(moved))
+        layer = stored(ordered.mapInArrow(digest_buckets.update_buckets, ROW_DDL))
+        return replace(index, layers=[*index.layers, layer])
 
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64("digest"), F.lit(self.buckets))
 
-
-def exact_duplicates(docs: DataFrame, *, keep_text: bool = True, **columns: str) -> DataFrame:
+def exact_duplicates(
+    docs: DataFrame, *, keep_text: bool = True, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
     """Tell for every row which copy of its text stays, as `DigestIndex.verdicts` does.
 
     Texts are equal if they differ only in the length and kind of their white space runs; null is
@@ -162,85 +169,62 @@ def exact_duplicates(docs: DataFrame, *, keep_text: bool = True, **columns: str)
     copy and gets the same verdict each time. A long text is compared whole. Other columns are
     ignored, and an empty table gives no rows.
     """
-    index = DigestIndex.empty(docs.sparkSession, keep_text=keep_text).insert(docs, **columns)
-    return index.verdicts(docs, **columns)
+    digests = stored(_keyed(docs, id_col, text_col).drop("content"))
+    copied, ids = _hits(digests)
+    if keep_text:
+        texts = id_and_text(docs, id_col, text_col).withColumn("id_hash", F.xxhash64("doc_id"))
+        suspects = texts.join(F.broadcast(ids) if _are_few(ids) else ids, "id_hash", "left_semi")
+        copied = DigestIndex.empty(docs.sparkSession).insert(suspects).entries
+    return _verdicts(digests, copied, 1)
 
 
 def drop_exact_duplicates(
     docs: DataFrame, *, keep_text: bool = True, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """Return exactly one row, with all its columns, of each text that `exact_duplicates` keeps."""
-    index = DigestIndex.empty(docs.sparkSession, keep_text=keep_text)
-    entries = index.insert(docs, id_col=id_col, text_col=text_col).entries
-
-    def key(doc_id: Column, digest: Column) -> Column:
-        return F.concat(digest, F.concat_ws("", doc_id.cast("bigint")).cast("binary"))
-
-    keepers = entries.select(key(F.col("keep_id"), F.col("digest")).alias("key"))
-    rows = boxed(docs, key=key(F.col(id_col), _digest(normalised(text_of(text_col)))))
-    return unboxed(rows.join(keepers, "key", "left_semi").dropDuplicates(["key"]))
-
-
-def _combine(rows: Batches) -> Batches:
-    """Merge the copies within a batch, so that a very common text is shuffled once per batch."""
-    for batch in batches.sliced(rows, "content", 16 * batches.SLICE_BYTES):
-        groups = pa.table(batch).group_by(["digest", "content"], use_threads=False)
-        merged = groups.aggregate([("doc_id", "min"), ([], "count_all")])
-        yield from merged.rename_columns(["digest", "content", "keep_id", "copies"]).to_batches()
-
-
-def _update_buckets(queued: Batches) -> Batches:
-    rows = chain.from_iterable(batch.to_pylist() for batch in batches.sliced(queued, "content"))
-    for number, own_rows in groupby(rows, itemgetter("bucket")):
-        bucket = _Bucket()
-        actions = bucket.restore_filter, bucket.store, bucket.insert, bucket.delete
-        for row in own_rows:
-            actions[row["kind"]](row)
-        header = {"bucket": number, "kind": _FILTER, "content": bytes(bucket.filter)}
-        yield pa.RecordBatch.from_pylist([header, *bucket.entries], _SCHEMA)
-
-
-class _Bucket:
-    """The entries of one bucket, searched only when the filter knows their key."""
-
-    def __init__(self):
-        self.filter = CuckooFilter()
-        self.keys: list[int] = []
-        self.entries: list[dict] = []
-
-    def restore_filter(self, row: dict) -> None:
-        self.filter = CuckooFilter(row["content"])
-
-    def store(self, row: dict) -> None:
-        self.keys.append(_key(row))
-        self.entries.append(row | {"kind": _ENTRY})
-
-    def insert(self, row: dict) -> None:
-        place = self._verified(row)
-        if place is None:
-            self.store(row)
-            if not self.filter.add(_key(row)):
-                self.filter = CuckooFilter.of(self.keys, 2 * self.filter.nests)
-        else:
-            entry = self.entries[place]
-            entry["keep_id"] = min({entry["keep_id"], row["keep_id"]} - {None}, default=None)
-            entry["copies"] += row["copies"]
-
-    def delete(self, row: dict) -> None:
-        place = self._verified(row)
-        if place is not None:
-            self.filter.remove(self.keys.pop(place))
-            del self.entries[place]
-
-    def _verified(self, row: dict) -> int | None:
-        """Return the place of the entry with the same content as `row`, if there is one."""
-        key, place = _key(row), -1
-        for _ in range(self.keys.count(key) if key in self.filter else 0):
-            place = self.keys.index(key, place + 1)
-            if all(self.entries[place][name] == row[name] for name in ("digest", "content")):
-                return place
-        return None
-
-
-def _key(row: dict) -> int:
-    return int.from_bytes(row["digest"][:8])
+    """Return exactly one row, with all its columns, of each text that `exact_duplicates` keeps.
+
+    Rows without a copy are not shuffled, or once if very many others have one.
+    """
+    copied, ids = _hits(stored(_keyed(docs, id_col, text_col).drop("content")))
+    doc_id, suspect = F.col(id_col).cast("bigint"), ids.withColumn("suspect", F.lit(True))
+    rows = boxed(docs, id_hash=F.xxhash64(doc_id))
+    if _are_few(ids):
+        rows = rows.join(F.broadcast(suspect), "id_hash", "left")
+    else:
+        rows = stored(rows.join(suspect, "id_hash", "left"))
+    suspects, others = unboxed(rows.where("suspect")), unboxed(rows.where("suspect IS NULL"))
+    if keep_text:
+        index = DigestIndex.empty(docs.sparkSession)
+        copied = index.insert(suspects, id_col=id_col, text_col=text_col).entries
+
+    def key(number: Column, digest: Column) -> Column:
+        return F.concat(digest, F.concat_ws("", number).cast("binary")).alias("key")
+
+    keepers = copied.select(key(F.col("keep_id"), F.col("digest")))
+    keyed = boxed(suspects, key=key(doc_id, _digest(normalised(text_of(text_col)))))
+    return others.union(unboxed(keyed.join(keepers, "key", "left_semi").dropDuplicates(["key"])))
+
+
+def _hits(digests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Index stored digests. Return the entries, and the `id_hash` of all rows that have a copy."""
+    entries = DigestIndex(digests.sparkSession, keep_text=False)._updated(digests, INSERT).entries
+    counts = entries.where("copies > 1").select("digest", "copies")
+    rows = lookup(digests, counts, on="digest", how="left_semi", row_id="doc_id", key_counts=counts)
+    return entries, stored(rows.select(F.xxhash64("doc_id").alias("id_hash")).distinct())
+
+
+def _are_few(ids: DataFrame) -> bool:
+    return ids.count() <= _BROADCAST_KEYS
+
+
+def _verdicts(digests: DataFrame, entries: DataFrame, unlisted_size: int) -> DataFrame:
+    counts = entries.select("digest", "copies")
+    found = lookup(digests, entries, on="digest", row_id="doc_id", key_counts=counts)
+    keep_id = F.nvl2("copies", "keep_id", "doc_id")
+    return found.select(
+        "doc_id",
+        keep_id.alias("keep_id"),
+        F.coalesce("copies", F.lit(unlisted_size)).alias("group_size"),
+        F.equal_null("doc_id", keep_id).alias("kept"),
+        F.lower(F.hex("digest")).alias("text_sha256"),
+    )

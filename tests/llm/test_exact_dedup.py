@@ -5,10 +5,12 @@ import random
 import re
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 
 from quotecast.llm import exact_dedup
 from quotecast.llm.cuckoo import CuckooFilter
+from quotecast.llm.digest_buckets import Bucket
 from quotecast.llm.exact_dedup import DigestIndex, drop_exact_duplicates, exact_duplicates
 from tests.llm.corpora import ODD_ROWS, documents, in_order, odd_documents, rows_of
 
@@ -39,18 +41,18 @@ def test_a_full_filter_reports_overflow():
 
 
 def test_a_bucket_grows_from_its_keys_and_tells_colliding_digests_apart():
-    bucket = exact_dedup._Bucket()
+    bucket = Bucket()
     rows = [
         {"digest": key.to_bytes(8), "content": content, "keep_id": 1, "copies": 1}
         for key in random_keys(0, 500)
         for content in (b"one", b"other")
     ]
-    for row in rows + rows:
-        bucket.insert(row)
-    for row in rows[::2]:
-        bucket.delete(row)
+    for part in (rows[:10], rows[10:] + rows[::-1]):
+        bucket.insert(pa.RecordBatch.from_pylist(part))
+    bucket.delete(pa.RecordBatch.from_pylist(rows[::2] + rows[:1]))
     assert bucket.filter.nests >= 256
-    assert [(each["content"], each["copies"]) for each in bucket.entries] == [(b"other", 2)] * 500
+    left = [(each["content"], each["copies"]) for each in bucket.entries.to_pylist()]
+    assert left == [(b"other", 2)] * 500
     assert all(key in bucket.filter for key in bucket.keys)
 
 
@@ -97,15 +99,44 @@ def test_a_saved_index_takes_insertions_and_deletions(spark, tmp_path, monkeypat
     assert larger.entries.count() == 300
 
 
+def test_a_small_update_writes_only_its_buckets(spark, tmp_path):
+    folder, texts = str(tmp_path), [f"text {number}" for number in range(2000)]
+    DigestIndex.empty(spark).insert(documents(spark, texts)).save(folder)
+    [base] = tmp_path.glob("version-*")
+    later = documents(spark, [(-1, "text 5"), (9000, "new")])
+    DigestIndex.load(spark, folder).insert(later).delete(documents(spark, texts[:1])).save(folder)
+
+    added = [str(path) for path in tmp_path.glob("version-*") if path != base]
+    assert len(added) == 2 and spark.read.parquet(*added).select("bucket").distinct().count() <= 3
+    entries = DigestIndex.load(spark, folder).entries
+    expected = [(-1, 2), *((at, 1) for at in range(1, 2000) if at != 5), (9000, 1)]
+    assert sorted(entries.drop("digest").collect()) == expected
+
+
+def test_only_texts_that_hit_are_put_into_buckets(spark, monkeypatch):
+    fetched, insert = [], DigestIndex.insert
+
+    def counted(index, docs, **columns):
+        fetched.append(sorted(row.doc_id for row in docs.collect()))
+        return insert(index, docs, **columns)
+
+    monkeypatch.setattr(DigestIndex, "insert", counted)
+    docs = documents(spark, [*(f"text {number}" for number in range(500)), "text  7"])
+    assert exact_duplicates(docs).where("kept").count() == 500
+    assert drop_exact_duplicates(docs).count() == 500 and fetched == [[7, 500]] * 2
+
+
 def test_odd_rows(spark):
     expected = [(1, 1, 3, True), (2, 1, 3, False), (None, 1, 3, False), *[(6, 6, 2, True)] * 2]
     expected += [(doc_id, doc_id, 1, True) for doc_id in (3, 4, 5, 7, 7, None, -8)]
     assert rows_of(exact_duplicates(odd_documents(spark)), *VERDICT) == in_order(expected)
 
 
-def test_dropping_leaves_one_row_per_text_with_all_columns(spark):
+@pytest.mark.parametrize(("keep_text", "few"), [(True, 10**6), (True, 0), (False, 10**6)])
+def test_dropping_leaves_one_row_per_text_with_all_columns(spark, monkeypatch, keep_text, few):
+    monkeypatch.setattr(exact_dedup, "_BROADCAST_KEYS", few)
     docs = odd_documents(spark)
-    kept = drop_exact_duplicates(docs)
+    kept = drop_exact_duplicates(docs, keep_text=keep_text)
     assert kept.columns == docs.columns
     assert rows_of(kept, "doc_id", "text") == in_order(set(ODD_ROWS) - {(2, ""), (None, None)})
 
