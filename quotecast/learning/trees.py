@@ -7,15 +7,15 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
-from typing import Self
+from typing import ClassVar, Self
 
 import numpy as np
 import pyarrow as pa
+from py4j.java_gateway import JavaObject
 from pyspark.ml import Estimator
 from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import (
-    DecisionTreeRegressionModel,
     GBTRegressionModel,
     GBTRegressor,
     RandomForestRegressionModel,
@@ -188,20 +188,20 @@ class TreeModel:
         return table
 
 
-def weighted_sum(
-    spark: SparkSession, trees: Sequence[DecisionTreeRegressionModel], weight: float
-) -> GBTRegressionModel:
-    """Return one model that predicts `weight` times the sum of trees that were grown apart.
+def weighted_sum(spark: SparkSession, trees: Sequence[JavaObject], weight: float) -> JavaObject:
+    """Return a `GBTRegressionModel` that predicts `weight` times the sum of trees grown apart.
 
-    Spark ML's constructor for this is public, but has no counterpart in Python.
+    Spark ML's constructor for this is public, but has no counterpart in Python. Trees and result
+    are therefore the JVM's objects.
     """
     gateway, regression = spark.sparkContext._gateway, spark._jvm.org.apache.spark.ml.regression
     parts = gateway.new_array(regression.DecisionTreeRegressionModel, len(trees))
     weights = gateway.new_array(gateway.jvm.double, len(trees))
+    gateway.jvm.java.util.Arrays.fill(weights, float(weight))
     for place, tree in enumerate(trees):
-        parts[place], weights[place] = tree._java_obj, float(weight)
+        parts[place] = tree
     summed = regression.GBTRegressionModel(f"trees_{uuid.uuid4().hex}", parts, weights)
-    return GBTRegressionModel(summed).setFeaturesCol(TREE_INPUT).setPredictionCol(TREE_OUTPUT)
+    return summed.setFeaturesCol(TREE_INPUT).setPredictionCol(TREE_OUTPUT)
 
 
 def _tally(rows: DataFrame, subsets: Sequence[Column]) -> tuple[int, np.ndarray]:
@@ -230,6 +230,8 @@ class TreeLearner(Learner):
     bins: int = 255
     seed: int = 0
 
+    least_tasks: ClassVar[int] = 1
+
     def __post_init__(self) -> None:
         if not 1 <= self.depth <= MAX_DEPTH:
             raise ValueError(f"depth must lie between 1 and {MAX_DEPTH}, not {self.depth}")
@@ -260,7 +262,8 @@ class TreeLearner(Learner):
 
         membership = F.array(*subsets).alias("subsets")
         inputs = offered.added_to(rows).select(ID, LABEL, TREE_INPUT, membership)
-        with arranged_for_training(inputs, count, width=len(positions)) as training:
+        arranged = arranged_for_training(inputs, count, cls.least_tasks, width=len(positions))
+        with arranged as training:
 
             def fit(learner: TreeLearner, index: int) -> TreeModel:
                 report("fit", learner=learner, features=offered.width)
