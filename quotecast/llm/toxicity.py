@@ -6,13 +6,15 @@ the squared difference of their logits is added to the loss (counterfactual logi
 al., 2019).
 
 A text is scored in overlapping passages of a fixed length, and is as toxic as its worst passage.
-Features are present or absent, and weights are never negative, so harmless words never outweigh an
-insult. Only texts of book length, in which some place looks bad by chance, are forgiven a few.
+Features are present or absent, and weights are never negative, so harmless words beyond an insult's
+own passage change nothing. Only texts of book length, in which some place is bound to look bad by
+chance, are forgiven a few such places.
 """
 
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -52,8 +54,9 @@ TOXICITY_SAMPLE = Sample(max_bytes=24_000_000)
 PASSAGE_WORDS = 256
 
 _STEM_BYTES = 4, 5, 6, 7
-# A term has another feature for each of these counts that it reaches in a passage.
-_GRADES = 2, 3
+# The grades of a term's frequency in a passage, as (least count, least share of the words). In a
+# whole passage the first one takes two uses, so a single use counts for more only in a short text.
+_GRADES = (1, 0.004), (2, 0.0)
 # Harmless prose can raise a false alarm once in this many passages, some 65,000 words.
 _PASSAGES_PER_ALARM = 512
 _SENTENCE = r"[^.!?\n]+"
@@ -74,8 +77,10 @@ def passage_features(texts: pa.Array, step: int) -> tuple[SparseRows, np.ndarray
     words = Words.of(pc.utf8_lower(texts), LETTERS_ONLY)
     counts = 1 + np.maximum(-((PASSAGE_WORDS - words.counts) // step), 0)
     rows = batches.owners_of(counts)
+    lengths = np.minimum(words.counts, PASSAGE_WORDS)[rows]
+    # The last passage reaches back, so that it is as long as the others.
     starts = words.bounds[rows] + step * batches.ranges(0, counts)
-    lengths = np.minimum(words.bounds[rows + 1] - starts, PASSAGE_WORDS)
+    starts = np.minimum(starts, words.bounds[rows + 1] - lengths)
     return _features(words, starts, lengths), counts
 
 
@@ -89,9 +94,9 @@ def _features(words: Words, starts: np.ndarray, lengths: np.ndarray) -> SparseRo
     terms = SparseRows.counted(len(starts), (owners, words.hashes()[chosen]), *stems)
     rows, names = terms.owners, terms.features.astype(np.uint64)
     features = [(rows, names << 1)]
-    for count in _GRADES:
-        reached = terms.values >= count
-        features.append((rows[reached], mixed(names[reached] + count * FEATURES) | 1))
+    for grade, (count, share) in enumerate(_GRADES, 1):
+        reached = terms.values >= np.maximum(count, share * lengths)[rows]
+        features.append((rows[reached], mixed(names[reached] + grade * FEATURES) | 1))
     graded = SparseRows.counted(len(starts), *features)
     return graded._replace(values=np.ones_like(graded.values))
 
@@ -128,7 +133,7 @@ class PairedLogistic:
 
     fairness: float = 5.0
     min_evidence: float = 6.0
-    l1: float = 2.0
+    l1: float = 0.6
     steps: int = 400
     rate: float = 0.3
 
@@ -145,7 +150,7 @@ class PairedLogistic:
         `rows` are the passages, and each row of `gaps` is a sentence minus one counterfactual.
         """
         owners, firsts = batches.owners_of(counts), batches.bounds_of(counts)[:-1]
-        evidence = _evidence(rows, labels[owners])
+        evidence = _evidence(_whole_texts(rows, counts), labels)
         used = np.flatnonzero(evidence >= self.min_evidence).astype(np.int32)
         price = np.append(self.l1 * (1 + used % 2) * self.min_evidence / evidence[used], 0)
         passages, pairs = _Columns(rows, used), _Columns(gaps, used)
@@ -235,7 +240,7 @@ def counterfactuals(
 
 
 def _passages(text: Column) -> Column:
-    """Return the features of the passages that cover a text without overlap."""
+    """Return the features of the passages that cover a text, one after another."""
 
     def nested(texts: pa.Array) -> pa.Array:
         rows, counts = passage_features(texts, PASSAGE_WORDS)
@@ -266,6 +271,15 @@ def _feature_gaps(pairs: DataFrame) -> DataFrame:
     )
 
 
+def _whole_texts(passages: SparseRows, counts: np.ndarray) -> SparseRows:
+    """Merge each text's passages, so that a word which one text keeps using counts only once."""
+    edges = passages.bounds[batches.bounds_of(counts)]
+    sets = [batches.distinct(passages.features[low:high]) for low, high in pairwise(edges)]
+    features = np.concatenate([passages.features[:0], *sets])
+    bounds = batches.bounds_of(np.array([len(each) for each in sets], int))
+    return SparseRows(bounds, features, passages.values[: len(features)])
+
+
 def _evidence(rows: SparseRows, labels: np.ndarray) -> np.ndarray:
     """Return each feature's log-likelihood ratio for being commoner in toxic rows.
 

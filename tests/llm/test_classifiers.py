@@ -95,7 +95,7 @@ def test_toxicity_features_are_graded_words_and_stems():
         words = re.findall(r"[a-z0-9]+", text.lower())
         stems = [f"{word[:size]}-" for word in words for size in range(4, 8) if len(word) >= size]
         counts = Counter(words + stems)
-        return {(term, grade) for term in counts for grade in range(min(counts[term], 3))}
+        return {(term, grade) for term in counts for grade in range(1 + min(counts[term], 2))}
 
     texts = ["Clown, CLOWNS and clowning clowns!", "a clown and a cloud", "and AND and and", ""]
     vectors = toxicity_features(pa.array(texts))
@@ -110,7 +110,8 @@ def test_a_text_scores_as_its_worst_passage(toxicity_model):
         words = prose(length, length)
         for at, insult in enumerate(("scum", "moron", "trash", "loser")):
             words[(at * 101 - 1) % length] = insult
-        passages = [" ".join(words[at : at + 256]) for at in range(0, length, 128)]
+        starts = *range(0, length - 256, 128), max(length - 256, 0)
+        passages = [" ".join(words[at : at + 256]) for at in starts]
         features = (toxicity_features(pa.array([passage])).features for passage in passages)
         worst = max(sum(weights.get(it, 0) for it in own) for own in features)
         expected = 1 / (1 + np.exp(-worst - toxicity_model.bias))
@@ -119,9 +120,10 @@ def test_a_text_scores_as_its_worst_passage(toxicity_model):
 
 def test_harmless_words_change_a_score_only_in_texts_of_book_length(toxicity_model):
     chapter = sentence(0, 7_000)
-    short, padded = scores(toxicity_model, "you moron", f"{chapter} you moron {chapter}")
+    texts = "you moron", f"you moron {sentence(0, 300)}", f"{chapter} you moron {chapter}"
+    alone, short, padded = scores(toxicity_model, *texts)
     once, often = scores(toxicity_model, f"{chapter * 30} moron", f"{chapter} moron " * 30)
-    assert short == padded > 0.3 and once < 0.3 < often
+    assert alone >= short == padded > 0.3 and once < 0.3 < often
 
 
 def test_the_fit_minimises_the_plain_paired_loss():
