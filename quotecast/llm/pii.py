@@ -195,7 +195,7 @@ RECOGNIZERS = (
         0.3,
         _looks_random,
         support=tuple(rf"(?:\w+_)?{word}" for word in _SECRET_WORDS),
-        doubt=("checksum", "commit", "digest", "hash", "example"),
+        doubt=("checksum", "commit", "digest", "hash"),
     ),
 )
 
