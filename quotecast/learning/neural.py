@@ -41,7 +41,7 @@ _MIN_INPUT_SCALE = 0.5
 _MIN_CENTRE = 0.02
 _PREDICTION_ROWS = 256
 # Averaging cancels the noise of larger steps, but not their overshoot, so steps grow only so far.
-_MAX_GAIN = 6.0
+_MAX_GAIN = 2.0
 
 
 class _Network(NamedTuple):
@@ -202,7 +202,7 @@ class NeuralNetwork(Learner):
 
     At least `copies` partitions train side by side, and are averaged `legs` times an epoch with
     `momentum`. As averaging cancels noise, each takes smaller batches and larger steps than
-    `batch_size` and `rate`, by the root of the number of partitions that really train.
+    `batch_size` and `rate`, by the root of the number of partitions that really train, up to 2.
     """
 
     hidden: tuple[int, ...]

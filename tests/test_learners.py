@@ -121,14 +121,11 @@ def test_a_network_on_many_partitions_comes_close_to_one_on_four(curved, monkeyp
     monkeypatch.setattr(base, "_MIN_TASK_ROWS", 563)
     monkeypatch.setattr(base, "_MAX_TASK_ROWS", 563)
     larger = curved.withColumn("id", F.explode(F.expr("sequence(id, id + 7 * 3000, 3000)")))
-    steps, average = [], neural.sum_over_partitions
-    monkeypatch.setattr(
-        neural, "sum_over_partitions", lambda *it: steps.append(it[1].keywords) or average(*it)
-    )
-    [few], [many] = (run_trials(it, [NETWORK], [F.expr("id % 4 = 0")]) for it in (curved, larger))
+    holdout = [F.expr("id % 4 = 0")]
+    few, unasked = run_trials(curved, [NETWORK, replace(NETWORK, copies=1)], holdout)
+    [many] = run_trials(larger, [NETWORK], holdout)
     assert [base.training_tasks(trial.scores[0].n_fit) for trial in (few, many)] == [4, 32]
-    assert {step.get("batch_size") for step in steps} == {None, 16 / 4**0.5, round(16 / 32**0.5)}
-    assert many.mean < 1.25 * few.mean
+    assert unasked.mean == pytest.approx(few.mean) and many.mean < 1.25 * few.mean
 
 
 @pytest.mark.parametrize("count", [1, 140_000, 10**7, 10**11])
