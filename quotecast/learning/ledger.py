@@ -148,6 +148,6 @@ def _make(contenders: Sequence[Contender], holdouts: Sequence[Column], fits: Seq
                 typed = f"bigint({ID}) AS {ID}", f"double({LABEL}) AS {LABEL}", PREDICTION
                 save_table(unseen.selectExpr(*typed, f"'{fit.key}' AS key"), fit.path)
 
-            in_parallel(spark, make, queues[family])
+            in_parallel(spark, make, queues[family], jobs_each=len(queues))
 
-    in_parallel(spark, make_family, queues, jobs_each=2)
+    in_parallel(spark, make_family, queues)
