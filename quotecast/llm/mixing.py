@@ -12,7 +12,7 @@ documents, or every document be a source of its own. No text is shuffled to make
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -26,9 +26,12 @@ from quotecast.operators.numbering import number_rows
 from quotecast.workspace import small_table
 
 Weights = Mapping[str | None, float] | Sequence[float]
+_Conversion = Callable[[Column], Column]
 
 # The golden step is sought among this many whole numbers on either side of its real value.
 _STEP_REACH = 64
+# A word with the white space before it. A text's last word also has the white space after it.
+_SPACED_WORD = r"[\x20\x09-\x0D]*+[^\x20\x09-\x0D]++(?:[\x20\x09-\x0D]++\z)?"
 
 
 @dataclass(frozen=True)
@@ -56,28 +59,62 @@ class Mixture:
     ) -> DataFrame:
         """Return the `slot`, `source` and `text` of every block of a mix that counts words.
 
-        Words are joined by a space, and the pieces of different documents by a line break.
+        White space is kept as written, so a document's pieces of one pass add up to its exact text.
+        A line break parts the pieces of a block. A planned document that `docs` lacks is an error.
         """
+
+        def split(text: Column) -> Column:
+            return F.regexp_extract_all(text, F.lit(_SPACED_WORD), 0)
+
         text = text_of(text_col)
-        keyed = docs.select(_content(id_col, text).alias("content"), text.alias("text"))
-        known = keyed.dropDuplicates(["content"])
-        wanted = self.spans.groupBy("row", "content", "source").agg(
-            F.collect_list(F.struct("slot", "offset", "start", "length")).alias("pieces")
+        given = docs.select(_content(id_col, text), text)
+        blocks = self._filled(given, split, lambda words: F.array_join(words, ""))
+        return blocks.select("slot", "source", F.array_join("pieces.value", "\n").alias("text"))
+
+    def token_blocks(
+        self, docs: DataFrame, tokens_col: str, *, id_col: str = "doc_id", text_col: str = "text"
+    ) -> DataFrame:
+        """Return every block of a mix whose `size_col` counted the arrays in `tokens_col`.
+
+        A block has its `slot`, `source` and `tokens`. The pieces of `doc_ids` begin at `offsets`,
+        which is what an attention mask needs. A planned document that `docs` lacks, or that has
+        fewer tokens than the plan takes, is an error.
+        """
+        given = docs.select(_content(id_col, text_of(text_col)), tokens_col)
+        return self._filled(given, lambda tokens: tokens, lambda tokens: tokens).select(
+            "slot",
+            "source",
+            F.flatten("pieces.value").alias("tokens"),
+            F.col("pieces.doc_id").alias("doc_ids"),
+            F.col("pieces.offset").alias("offsets"),
+        )
+
+    def _filled(self, given: DataFrame, split: _Conversion, merge: _Conversion) -> DataFrame:
+        """Return each block's `pieces` in order, cut from a table of (content hash, document).
+
+        `split` turns a document into its array of tokens, and `merge` a slice of that into the
+        piece's `value`. A document is fetched once, however many passes and blocks it takes.
+        """
+        known = given.toDF("content", "document").dropDuplicates(["content"])
+        wanted = self.spans.groupBy("row", "doc_id", "content", "source").agg(
+            F.collect_list(F.struct("slot", "offset", "start", "length")).alias("spans")
         )
         found = lookup(stored(wanted), known, on="content", row_id="row")
+        stale = F.format_string("document %s is not as it was when the mix was planned", "doc_id")
 
-        def spelt(piece: Column, words: Column) -> Column:
-            text = F.array_join(F.slice(words, piece.start + 1, piece.length), " ")
-            return F.struct(piece.slot.alias("slot"), piece.offset.alias("at"), text.alias("text"))
+        def piece(span: Column, tokens: Column) -> Column:
+            is_whole = F.size(tokens) >= span.start + span.length
+            value = F.when(is_whole, merge(F.slice(tokens, span.start + 1, span.length)))
+            return span.withField("value", value.otherwise(F.raise_error(stale)))
 
-        # Inside a lambda the text is split once, and not again for each of its pieces.
+        # Inside a lambda the document is split once, and not again for each of its pieces.
         pieces = F.transform(
-            F.array(words_of(F.col("text"))),
-            lambda words: F.transform("pieces", lambda piece: spelt(piece, words)),
+            F.array(split(F.col("document"))),
+            lambda tokens: F.transform("spans", lambda span: piece(span, tokens)),
         )
-        blocks = found.select("source", F.inline(pieces[0])).groupBy("slot", "source")
-        in_order = F.sort_array(F.collect_list(F.struct("at", "text")))
-        return blocks.agg(F.array_join(in_order["text"], "\n").alias("text"))
+        blocks = found.select("source", "doc_id", F.inline(pieces[0])).groupBy("slot", "source")
+        in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "value")))
+        return blocks.agg(in_order.alias("pieces"))
 
 
 def mix_sources(

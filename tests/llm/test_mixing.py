@@ -91,6 +91,34 @@ def test_the_blocks_equal_a_plain_schedule_over_shuffled_streams(docs, mixture):
     assert [(slot, source, text.split()) for slot, source, text in found] == expected
 
 
+def test_blocks_keep_indentation_and_line_breaks(spark):
+    code = "  def f(x):\r\n\tif x:\n\t\treturn  1\n\n\treturn\u00a02 \n"
+    docs = small_table(spark, [(1, "code", code)], COLUMNS)
+    mixed = mix_sources(docs, [1], block_tokens=3)
+    blocks = [block.text for block in sorted(mixed.texts(docs).collect())]
+    assert [len(block.encode().split()) for block in blocks] == [3, 3, 1]
+    assert "".join(blocks) == code
+
+
+def test_token_blocks_hold_the_planned_tokens_and_mark_their_documents(docs, mixture):
+    tokenized = docs.withColumn("document", F.split("text", " "))
+    texts = {block.slot: block.text for block in mixture.texts(docs).collect()}
+    blocks = mixture.token_blocks(tokenized, "document").collect()
+    assert sorted(block.slot for block in blocks) == sorted(texts)
+    for block in blocks:
+        pieces = [line.split() for line in texts[block.slot].split("\n")]
+        assert block.tokens == [token for piece in pieces for token in piece]
+        assert block.offsets == list(accumulate(map(len, pieces[:-1]), initial=0))
+        assert block.doc_ids == [int(piece[0].partition(":")[0]) for piece in pieces]
+
+
+def test_a_corpus_that_changed_since_the_plan_is_refused(docs, mixture):
+    shortened = docs.withColumn("tokens", F.slice(F.split("text", " "), 1, 5))
+    for blocks in (mixture.texts(docs.limit(300)), mixture.token_blocks(shortened, "tokens")):
+        with pytest.raises(Exception, match="not as it was when the mix was planned"):
+            blocks.collect()
+
+
 def test_every_stretch_of_slots_is_within_a_few_blocks_of_the_mixture(mixture):
     order = as_pandas(mixture.spans.where("offset = 0").orderBy("slot")).source.fillna(UNNAMED)
     shares = pd.get_dummies(order)
