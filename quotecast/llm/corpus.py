@@ -1,6 +1,10 @@
 """Steps on tables of documents that several operators share."""
 
-from pyspark.sql import Column, DataFrame
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotecast import sizing
@@ -14,6 +18,10 @@ _WRITE_SETTINGS = {
 _FILE_BYTES = 8 * 1024 * 1024
 _PARTITIONS_PER_FILE = 16
 
+# For each session with writes under way: their number, and its settings before the first began.
+_writes: dict[SparkSession, tuple[int, dict[str, str]]] = {}
+_WRITES_LOCK = threading.Lock()
+
 
 def text_of(text_col: str) -> Column:
     """Return a text column with nulls as empty texts."""
@@ -53,11 +61,29 @@ def stored(frame: DataFrame) -> DataFrame:
     files = max(sizing.input_bytes(frame) // _FILE_BYTES, spark.sparkContext.defaultParallelism)
     if sizing.shuffle_partitions(spark) > _PARTITIONS_PER_FILE * files:
         frame = frame.repartition(files)
-    before = {name: spark.conf.get(name) for name in _WRITE_SETTINGS}
-    try:
-        for name, value in _WRITE_SETTINGS.items():
-            spark.conf.set(name, value)
+    with _write_settings(spark):
         return materialize(frame)
+
+
+@contextmanager
+def _write_settings(spark: SparkSession) -> Iterator[None]:
+    """Hold the settings for writing until the last of a session's overlapping writes has ended."""
+    with _WRITES_LOCK:
+        count, before = _writes.get(spark) or (0, _exchange_settings(spark, _WRITE_SETTINGS))
+        _writes[spark] = count + 1, before
+    try:
+        yield
     finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+        with _WRITES_LOCK:
+            count, before = _writes.pop(spark)
+            if count > 1:
+                _writes[spark] = count - 1, before
+            else:
+                _exchange_settings(spark, before)
+
+
+def _exchange_settings(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    return before

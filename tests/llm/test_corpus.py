@@ -1,7 +1,11 @@
 """Stored tables are computed in bounded batches, and leave the session as it was."""
 
+from threading import Event
+
 import pyarrow as pa
 
+from quotecast.concurrency import together
+from quotecast.llm import corpus
 from quotecast.llm.corpus import stored
 
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -18,3 +22,27 @@ def test_long_texts_reach_python_a_few_megabytes_at_a_time(spark):
     assert sum(batch.texts for batch in seen) == 200
     assert max(batch.bytes for batch in seen) < 5_000_000
     assert spark.conf.get(BATCH_BYTES) == before
+
+
+def test_a_write_that_outlasts_an_earlier_one_keeps_its_bound(spark, monkeypatch):
+    before, early, late = spark.conf.get(BATCH_BYTES), spark.range(1), spark.range(2)
+    early_began, late_began, early_ended = Event(), Event(), Event()
+
+    def bound_at_the_end(frame):
+        began, awaited = (early_began, late_began) if frame is early else (late_began, early_ended)
+        began.set()
+        assert awaited.wait(30)
+        return spark.conf.get(BATCH_BYTES)
+
+    def write_early():
+        bound = stored(early)
+        early_ended.set()
+        return bound
+
+    def write_late():
+        assert early_began.wait(30)
+        return stored(late)
+
+    monkeypatch.setattr(corpus, "materialize", bound_at_the_end)
+    assert together(spark, write_early, write_late) == ["4m", "4m"]
+    assert spark.conf.get(BATCH_BYTES) == before
