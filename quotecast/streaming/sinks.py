@@ -34,6 +34,10 @@ class AppendTable:
             rows = self._compacted(rows, number).select(*self.schema.names)
         save_table(rows, self._partition(number))
 
+    def has(self, number: int) -> bool:
+        """Tell whether a batch is saved whole, so that readers may have seen it."""
+        return is_saved(self.spark, self._partition(number))
+
     def read(self) -> DataFrame:
         """Return the rows of all complete batches."""
         numbers = self._complete_batches()
@@ -55,7 +59,7 @@ class AppendTable:
         """List the batch numbers in order. Only the last one can be half written."""
         names = filesystem.matching_names(self.spark, f"{self.path}/{_BATCH}=*")
         numbers = sorted(int(name.partition("=")[2]) for name in names)
-        if numbers and not is_saved(self.spark, self._partition(numbers[-1])):
+        if numbers and not self.has(numbers[-1]):
             numbers.pop()
         return numbers
 

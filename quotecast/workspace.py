@@ -7,7 +7,8 @@ by column, and has a measured size on which a broadcast decision can rest.
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import cache
 
 import pyarrow as pa
@@ -19,6 +20,8 @@ from quotecast.filesystem import hadoop_path
 
 _RUN_FOLDER = f"quotecast-{uuid.uuid4().hex}"
 _SETUP_LOCK = threading.Lock()
+# A thread's Spark property, so that the steps which it runs side by side inherit it.
+_SCOPE_PROPERTY = "quotecast.scratch.scope"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -45,7 +48,26 @@ def _local_folder() -> tempfile.TemporaryDirectory:
 
 def scratch_path(spark: SparkSession) -> str:
     """Return a new, unused path inside this process's part of the shared folder."""
-    return f"{shared_folder(spark)}/{_RUN_FOLDER}/{uuid.uuid4().hex}"
+    scope = spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY) or _RUN_FOLDER
+    return f"{shared_folder(spark)}/{scope}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Put the scratch tables of a block into a new folder, and remove that when the block ends.
+
+    A process that runs for weeks thus keeps no more than one step's tables. Frames that read them
+    become void; tables from before the block, and those of unrelated threads, stay.
+    """
+    context, scope = spark.sparkContext, f"{_RUN_FOLDER}/step-{uuid.uuid4().hex}"
+    file_system, folder = hadoop_path(spark, f"{shared_folder(spark)}/{scope}")
+    outer = context.getLocalProperty(_SCOPE_PROPERTY)
+    context.setLocalProperty(_SCOPE_PROPERTY, scope)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCOPE_PROPERTY, outer)
+        file_system.delete(folder, True)
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
