@@ -49,6 +49,8 @@ _SEED_SPACING = 100_000_007
 # Summaries as wide as the matrix are merged by this many tasks.
 _SUMMARY_TASKS = 16
 
+_ABOUT_COLUMNS = "is_boosted boolean, positions array<int>, width int, base double"
+
 TREE_INPUT = "_tree_input"
 TREE_OUTPUT = "_tree_output"
 
@@ -78,15 +80,18 @@ class OfferedFeatures:
 
 @dataclass(frozen=True)
 class TreeModel:
-    """A fitted tree ensemble and the features it was offered."""
+    """A fitted tree ensemble, the features it was offered, and the `base` that its trees add to."""
 
     spark: SparkSession
     ensemble: GBTRegressionModel | RandomForestRegressionModel
     offered: OfferedFeatures
+    base: float = 0.0
 
     def predict(self, rows: DataFrame, into: str = PREDICTION) -> DataFrame:
         """Add each row's prediction as the column `into`."""
         predicted = self.ensemble.transform(self.offered.added_to(rows))
+        if self.base:
+            predicted = predicted.withColumn(TREE_OUTPUT, F.col(TREE_OUTPUT) + self.base)
         return predicted.withColumnRenamed(TREE_OUTPUT, into).drop(TREE_INPUT)
 
     def with_leaves(self, rows: DataFrame, into: str) -> DataFrame:
@@ -98,6 +103,7 @@ class TreeModel:
     def with_stages(self, rows: DataFrame, into: str) -> DataFrame:
         """Add an array with the prediction after each round of boosting."""
         steps = self._leaf_values() * np.array(self.ensemble.treeWeights)[:, None]
+        steps[0] += self.base
         shared = self.spark.sparkContext.broadcast(steps)
 
         @F.arrow_udf("array<double>")
@@ -153,9 +159,8 @@ class TreeModel:
         self.ensemble.save(f"{path}/ensemble")
         self.offered.names.write.parquet(f"{path}/feature_names")
         is_boosted = isinstance(self.ensemble, GBTRegressionModel)
-        about = [(is_boosted, self.offered.positions, self.offered.width)]
-        columns = "is_boosted boolean, positions array<int>, width int"
-        save_table(small_table(self.spark, about, columns), f"{path}/about")
+        about = [(is_boosted, self.offered.positions, self.offered.width, self.base)]
+        save_table(small_table(self.spark, about, _ABOUT_COLUMNS), f"{path}/about")
 
     @staticmethod
     def is_saved(spark: SparkSession, path: str) -> bool:
@@ -165,10 +170,11 @@ class TreeModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """Read a model that `save` wrote."""
-        is_boosted, positions, width = spark.read.parquet(f"{path}/about").first()
+        about = spark.read.schema(_ABOUT_COLUMNS).parquet(f"{path}/about")
+        is_boosted, positions, width, base = about.first()
         kind = GBTRegressionModel if is_boosted else RandomForestRegressionModel
         offered = OfferedFeatures(positions, width, spark.read.parquet(f"{path}/feature_names"))
-        return cls(spark, kind.load(f"{path}/ensemble"), offered)
+        return cls(spark, kind.load(f"{path}/ensemble"), offered, base or 0.0)
 
     @cached_property
     def _nodes(self) -> DataFrame:
