@@ -2,10 +2,14 @@
 
 An epoch has several legs. In each, every partition runs RMSprop over a slice of its own rows,
 starting from the shared weights, and Spark averages the results by row count. Averaging damps each
-partition's progress, which momentum on the averaged step restores (Chen and Huo, 2016). The method
-is the same for any number of rows, and rows stay sparse until a mini-batch needs them.
+partition's progress, which momentum on the averaged step restores (Chen and Huo, 2016). Rows stay
+sparse until a mini-batch needs them.
+
+Averaging cannot make up for steps that were never taken one after another. So partitions that are
+too small to fill an epoch with steps take turns, and every row is still seen once an epoch.
 """
 
+import math
 import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -42,6 +46,17 @@ _MIN_CENTRE = 0.02
 _PREDICTION_ROWS = 256
 # Averaging cancels the noise of larger steps, but not their overshoot, so steps grow only so far.
 _MAX_GAIN = 2.0
+# Partitions take turns until an epoch has this many steps, one after another.
+_MIN_EPOCH_STEPS = 64
+
+
+class _Schedule(NamedTuple):
+    """The partitions train in `turns` groups, each on one of `slices` parts of its rows at a time."""
+
+    turns: int
+    slices: int
+    batch_size: int
+    rate: float
 
 
 class _Network(NamedTuple):
@@ -203,6 +218,7 @@ class NeuralNetwork(Learner):
     At least `copies` partitions train side by side, and are averaged `legs` times an epoch with
     `momentum`. As averaging cancels noise, each takes smaller batches and larger steps than
     `batch_size` and `rate`, by the root of the number of partitions that really train, up to 2.
+    Partitions that hold only a few batches train in turns, and are averaged after each turn.
     """
 
     hidden: tuple[int, ...]
@@ -224,32 +240,43 @@ class NeuralNetwork(Learner):
         """Train on a stored matrix, yielding after each epoch a model that lasts until the next."""
         context = rows.sparkSession.sparkContext
         count, mean_label = rows.agg(F.count("*"), F.avg(LABEL)).first()
-        leg_of_row = F.pmod(F.xxhash64(ID, F.lit(self.seed)), F.lit(self.legs)).alias("leg")
-        plain = rows.select(ID, LABEL, leg_of_row, F.unwrap_udt(FEATURES).alias(FEATURES))
-        copies = max(training_tasks(count), self.copies)
-        with arranged_for_training(plain, count, copies) as training:
+        partitions = max(training_tasks(count), self.copies)
+        turns, slices, batch_size, rate = self._schedule(count, partitions)
+        slice_of_row = F.pmod(F.xxhash64(ID, F.lit(self.seed)), F.lit(slices)).alias("slice")
+        legs, leg_of_row = turns * slices, F.col("slice") * turns + F.spark_partition_id() % turns
+        plain = rows.select(ID, LABEL, slice_of_row, F.unwrap_udt(FEATURES).alias(FEATURES))
+        with arranged_for_training(plain, count, partitions) as training:
             network = self._untrained(training, matrix_width(rows), count, mean_label)
             shared = context.broadcast(tuple(network))
-            velocity, gain = np.zeros_like(network.weights), min(copies**0.5, _MAX_GAIN)
-            for leg in range(self.epochs * self.legs):
+            velocity = np.zeros_like(network.weights)
+            for leg in range(self.epochs * legs):
                 train = partial(
                     _train_partition,
                     shared=shared,
-                    batch_size=max(round(self.batch_size / gain), 1),
-                    rate=self.rate * gain * (1 - leg / (self.epochs * self.legs)),
+                    batch_size=batch_size,
+                    rate=rate * (1 - leg / (self.epochs * legs)),
                     dropout=self.dropout,
                     seed=(self.seed, leg),
                 )
-                sums = sum_over_partitions(training.where(F.col("leg") == leg % self.legs), train)
+                sums = sum_over_partitions(training.where(leg_of_row == leg % legs), train)
                 if trained_rows := sums[-1]:
                     average = (sums[:-1] / trained_rows).astype(np.float32)
                     velocity = self.momentum * velocity + average - network.weights
                     network = network._replace(weights=average + self.momentum * velocity)
                     shared.destroy()
                     shared = context.broadcast(tuple(network))
-                if (leg + 1) % self.legs == 0:
+                if (leg + 1) % legs == 0:
                     yield NeuralModel(shared)
 
+    def _schedule(self, count: int, partitions: int) -> _Schedule:
+        """Let as many partitions train at once as leaves enough steps, and `copies` at least."""
+        for turns in range(1, partitions // self.copies + 1):
+            gain = min((partitions / turns) ** 0.5, _MAX_GAIN)
+            batch_size = max(round(self.batch_size / gain), 1)
+            if turns * count >= _MIN_EPOCH_STEPS * batch_size * partitions:
+                break
+        return _Schedule(turns, math.ceil(self.legs / turns), batch_size, self.rate * gain)
+
     def _untrained(
         self, training: DataFrame, width: int, count: int, mean_label: float
     ) -> _Network:

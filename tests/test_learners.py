@@ -128,6 +128,30 @@ def test_a_network_on_many_partitions_comes_close_to_one_on_four(curved, monkeyp
     assert unasked.mean == pytest.approx(few.mean) and many.mean < 1.25 * few.mean
 
 
+def test_the_same_rows_on_32_partitions_come_close_to_four(curved, monkeypatch):
+    holdout, legs = [F.expr("id % 4 = 0")], []
+    [few] = run_trials(curved, [NETWORK], holdout)
+
+    def watched(rows, summarize):
+        sums = sum_over_partitions(rows, summarize)
+        legs.append((rows.rdd.getNumPartitions(), sums[-1]))
+        return sums
+
+    monkeypatch.setattr(neural, "sum_over_partitions", watched)
+    monkeypatch.setattr(base, "_MIN_TASK_ROWS", 71)
+    monkeypatch.setattr(base, "_MAX_TASK_ROWS", 71)
+    [many] = run_trials(curved, [NETWORK], holdout)
+    partitions, trained_rows = zip(*legs[1:])
+    assert set(partitions) == {32} and sum(trained_rows) == NETWORK.epochs * 2250
+    assert many.mean < 1.25 * few.mean
+
+
+@pytest.mark.parametrize("count", [1, 2250, 140_000, 10**7, 10**11])
+def test_partitions_of_the_usual_size_all_train_at_once(count):
+    partitions = max(base.training_tasks(count), presets.QUICK_NETWORK.copies)
+    assert presets.QUICK_NETWORK._schedule(count, partitions) == (1, 3, 64, 0.01)
+
+
 @pytest.mark.parametrize("count", [1, 140_000, 10**7, 10**11])
 @pytest.mark.parametrize("width", [1, 40, 1200, 200_000])
 def test_a_training_task_holds_a_bounded_number_of_cells(count, width):
