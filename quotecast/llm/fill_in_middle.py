@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotecast.llm.corpus import boxed, text_of, unboxed
-from quotecast.llm.rank_index import boundary_index, exact_offset, token_count
+from quotecast.llm.rank_index import boundary_index, exact_offset, token_count, verified
 from quotecast.llm.shipping import ship_library
 
 PLAIN = "plain"
@@ -54,7 +54,8 @@ def fill_in_middle(
     About `percent` of the documents are rewritten: `spm_percent` of those with the suffix first
     (`spm`), the others with the prefix first (`psm`). Any of the n + 1 boundaries may be a cut, and
     two equal cuts leave an empty middle. The four draws are the first 32-bit words of the SHA-256
-    of `<seed>:<id>`. `index_col` names a saved `boundary_index` of the text, to fit none anew.
+    of `<seed>:<id>`. `index_col` names a saved `boundary_index` of the text, to fit none anew;
+    one that is null, or was fitted before the text was edited, is an error.
 
     Null and empty texts, and texts that hold a sentinel, stay `plain`, with null lengths. A long
     text is indexed whole. Repeated rows get the same result, and a null id draws like an id without
@@ -63,10 +64,11 @@ def fill_in_middle(
     ship_library(docs.sparkSession)
     text, index, form = F.col("text"), F.col("index"), F.col("form")
     digits = F.coalesce(F.col(id_col).cast("string"), F.lit(""))
+    given = text_of(text_col)
     rows = boxed(
         docs,
-        text=text_of(text_col),
-        index=F.col(index_col) if index_col else boundary_index(text_of(text_col)),
+        text=given,
+        index=verified(F.col(index_col), given) if index_col else boundary_index(given),
         digest=F.sha2(F.concat(F.lit(f"{seed}:"), digits), 256),
     )
     one, other, rewrite, order = (

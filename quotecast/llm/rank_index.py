@@ -37,7 +37,8 @@ def boundary_index(text: Column, max_error: int = MAX_ERROR) -> Column:
     """Index all token boundaries of a text, with predictions at most `max_error` code points off.
 
     A token is a word with the ASCII white space before it; white space at the end is one more. A
-    text of n tokens has the boundaries 0 to n, and a null text is an empty one.
+    text of n tokens has the boundaries 0 to n, and a null text is an empty one. The index carries
+    a hash of its text, by which `verified` knows it again.
     """
     if not 0 <= max_error <= MAX_ERROR:
         raise ValueError(f"max_error must lie between 0 and {MAX_ERROR}")
@@ -46,7 +47,13 @@ def boundary_index(text: Column, max_error: int = MAX_ERROR) -> Column:
     def indexed(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays(_index(texts[rows], max_error) for rows in batches.text_runs(texts))
 
-    return indexed(text)
+    return indexed(text).withField("text_hash", _text_hash(text))
+
+
+def verified(index: Column, text: Column) -> Column:
+    """Return a saved index, or fail the job if it is missing or was fitted to another text."""
+    stale = F.raise_error("a boundary index is missing, or its text has changed; fit it anew")
+    return F.when(index["text_hash"] == _text_hash(text), index).otherwise(stale)
 
 
 def token_count(index: Column) -> Column:
@@ -86,6 +93,10 @@ def fit_segments(offsets: np.ndarray, bounds: np.ndarray, max_error: int) -> Seg
     return Segments(firsts, slopes[firsts], residuals)
 
 
+def _text_hash(text: Column) -> Column:
+    return F.xxhash64(F.coalesce(text, F.lit("")))
+
+
 def _boundaries(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Return the boundaries of all texts in code points, and the bounds of each text among them."""
     data, edges = string_bytes(texts)

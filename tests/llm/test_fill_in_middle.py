@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from quotecast.llm import rank_index
@@ -95,7 +96,7 @@ def test_rewriting_equals_plain_slicing_and_can_be_undone(spark):
 
 
 def test_a_saved_index_cuts_another_epoch_without_python(spark):
-    texts = ragged_texts(100)
+    texts = [*ragged_texts(100), None]
     docs = documents(spark, texts).withColumn("saved", rank_index.boundary_index(F.col("text")))
     result = fill_in_middle(stored(docs), index_col="saved", percent=100, seed=7)
     expected = (plain_rewrite(*row, percent=100, seed=7) for row in enumerate(texts))
@@ -103,6 +104,16 @@ def test_a_saved_index_cuts_another_epoch_without_python(spark):
     assert "Python" not in final_plan(result)
 
 
+@pytest.mark.parametrize(
+    ("column", "change"), [("text", "'on etwo'"), ("saved", "if(doc_id = 0, NULL, saved)")]
+)
+def test_an_index_of_another_text_or_none_is_refused(spark, column, change):
+    index = rank_index.boundary_index(F.col("text"))
+    docs = stored(documents(spark, ["one two"]).withColumn("saved", index))
+    with pytest.raises(SparkRuntimeException, match="fit it anew"):
+        fill_in_middle(docs.withColumn(column, F.expr(change)), index_col="saved").collect()
+
+
 def test_other_sentinels(spark):
     marks = Sentinels("<|pre|>", "<|suf|>", "<|mid|>")
     docs = documents(spark, ["a <P> b <|", "a <|mid|> b"])
