@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from itertools import permutations
 from types import MappingProxyType
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotecast import sizing
@@ -148,6 +148,27 @@ def audit_filters(
     )
 
 
+def rank_orders(audit: DataFrame, costs: Mapping[str, float], *, separator: str = "") -> DataFrame:
+    """Return the `cost` of every `filter_order` of an audit's `part`, and its `rank` there from 1.
+
+    All orders keep the same rows, but a filter is paid for each row that reaches it, at its price
+    in `costs`. Orders that cost the same are ranked by name. Costs add up over parts, so their sum
+    by order gives the best single order for a corpus. An audited filter without a price, or a price
+    without a filter, is an error. A part has at most 720 orders, which one task ranks.
+    """
+    if not 1 <= len(costs) <= MAX_FILTERS:
+        raise ValueError(f"all orders can be listed for 1 to {MAX_FILTERS} filters")
+    listed = {separator.join(order): [costs[it] for it in order] for order in permutations(costs)}
+    prices = F.try_element_at(_constant(listed, "map<string, array<double>>"), "filter_order")
+    unknown = F.raise_error(F.format_string("the costs do not fit the order %s", "filter_order"))
+    paid = F.element_at(F.coalesce(prices, unknown), F.col("step")) * F.expr("kept + removed")
+    steps = audit.groupBy("part", "filter_order").agg(F.collect_list(paid).alias("paid"))
+    # Added in sorted order, so that rounding cannot break a tie differently from run to run.
+    cost = F.aggregate(F.sort_array("paid"), F.lit(0.0), lambda total, step: total + step)
+    rank = F.row_number().over(Window.partitionBy("part").orderBy("cost", "filter_order"))
+    return steps.select("part", "filter_order", cost.alias("cost")).withColumn("rank", rank)
+
+
 def _steps_of(cell: Column, orders: Column, losses: Sequence[str]) -> Column:
     """Fold one cell over every order of filter bits, and return its counts at all their steps."""
 
@@ -191,5 +212,5 @@ def _times(count: Column, factor: int) -> Column:
     return count.cast("bigint") * factor
 
 
-def _constant(value: list, kind: str) -> Column:
+def _constant(value: list | dict, kind: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), kind)

@@ -6,9 +6,10 @@ from collections import Counter
 from itertools import permutations
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from quotecast.llm.filter_audit import audit_filters, audit_heuristics
+from quotecast.llm.filter_audit import audit_filters, audit_heuristics, rank_orders
 from quotecast.workspace import small_table
 from tests.helpers import final_plan
 from tests.llm.corpora import ODD_ROWS, in_order, odd_documents, rows_of, sentence
@@ -106,6 +107,30 @@ def test_any_filters_and_losses(spark):
         audit_filters(rows, dict.fromkeys("ABCDEFG", F.lit(True)), part=F.lit(""))
 
 
+def test_orders_are_ranked_by_what_running_them_costs(spark):
+    divisors = {"two": 2, "three": 3, "four": 4, "six": 6}
+    costs = {"two": 5, "three": 2.5, "four": 1, "six": 1}
+
+    def plain_cost(numbers, order):
+        total = 0
+        for name in order:
+            total += costs[name] * len(numbers)
+            numbers = [number for number in numbers if number % divisors[name]]
+        return total
+
+    expected = []
+    for part, numbers in (("true", range(7)), ("false", range(7, 200))):
+        priced = sorted((plain_cost(numbers, it), ">".join(it)) for it in permutations(costs))
+        expected += [(part, order, cost, at) for at, (cost, order) in enumerate(priced, 1)]
+
+    failures = {name: F.col("id") % divisor == 0 for name, divisor in divisors.items()}
+    audit = audit_filters(spark.range(200), failures, part=F.col("id") < 7, separator=">")
+    assert rows_of(rank_orders(audit, costs, separator=">"), "*") == in_order(expected)
+    assert rank_orders(audit.where("false"), costs).collect() == []
+    with pytest.raises(SparkRuntimeException, match="do not fit"):
+        rank_orders(audit, {"two": 1}, separator=">").collect()
+
+
 def test_odd_rows_and_odd_labels(spark):
     labels = [(6, 0, 1), (6, 1, 0), (None, 1, 1), (2, None, None), (99, 1, 1)]
     result = audit_heuristics(odd_documents(spark), small_table(spark, labels, LABELS))
