@@ -3,16 +3,19 @@
 Each batch is the partition `batch=<number>`. A batch that comes again after a stop replaces its
 own partition, so nothing is lost or written twice. Every `snapshot_every`-th batch also takes in
 the batches since the last such one. Readers skip those from then on, and they may be deleted.
+These snapshots are recorded, so a reader finds the table's end without listing all its batches.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotecast import filesystem
+from quotecast.sources.commits import CommitLog
 from quotecast.sources.stores import is_saved, save_table
 
 _BATCH = "batch"
@@ -30,9 +33,12 @@ class AppendTable:
     def write(self, rows: DataFrame, number: int) -> None:
         """Save a micro-batch, compacting the small ones before it when their turn has come."""
         rows = rows.select(*self.schema.names)
-        if number > 0 and number % self.snapshot_every == 0:
+        is_snapshot = number > 0 and number % self.snapshot_every == 0
+        if is_snapshot:
             rows = self._compacted(rows, number).select(*self.schema.names)
         save_table(rows, self._partition(number))
+        if is_snapshot:
+            CommitLog(self.spark, self.path).publish({"snapshot": number})
 
     def has(self, number: int) -> bool:
         """Tell whether a batch is saved whole, so that readers may have seen it."""
@@ -42,7 +48,7 @@ class AppendTable:
         """Return the rows of all complete batches."""
         numbers = self._complete_batches()
         snapshot = self._last_snapshot(numbers)
-        needed = [it for it in numbers if it > snapshot or it % self.snapshot_every == 0]
+        needed = [*numbers[: snapshot : self.snapshot_every], *numbers[snapshot:]]
         return self._scan(needed).drop(_BATCH)
 
     def _compacted(self, rows: DataFrame, number: int) -> DataFrame:
@@ -50,18 +56,22 @@ class AppendTable:
         return before.drop(_BATCH).unionByName(rows).hint("rebalance")
 
     def _last_snapshot(self, numbers: Sequence[int]) -> int:
-        return max(numbers, default=0) // self.snapshot_every * self.snapshot_every
+        return max(numbers[-1:], default=0) // self.snapshot_every * self.snapshot_every
 
     def _partition(self, number: int) -> str:
         return f"{self.path}/{_BATCH}={number}"
 
-    def _complete_batches(self) -> list[int]:
-        """List the batch numbers in order. Only the last one can be half written."""
-        names = filesystem.matching_names(self.spark, f"{self.path}/{_BATCH}=*")
-        numbers = sorted(int(name.partition("=")[2]) for name in names)
-        if numbers and not self.has(numbers[-1]):
-            numbers.pop()
-        return numbers
+    def _complete_batches(self) -> range:
+        """Return the numbers of all batches that were saved whole. Only the last can be cut short.
+
+        The end is sought from the last recorded snapshot. Only a table without one is listed.
+        """
+        if record := CommitLog(self.spark, self.path).latest():
+            start = record["snapshot"]
+        else:
+            names = filesystem.matching_names(self.spark, f"{self.path}/{_BATCH}=*")
+            start = max((int(name.partition("=")[2]) for name in names), default=0)
+        return range(next(number for number in count(start) if not self.has(number)))
 
     def _scan(self, numbers: Sequence[int]) -> DataFrame:
         numbered = StructType(list(self.schema)).add(_BATCH, "long")
@@ -84,8 +94,7 @@ class UpsertTable(AppendTable):
     def read(self) -> DataFrame:
         """Return the table as of the last complete batch."""
         numbers = self._complete_batches()
-        snapshot = self._last_snapshot(numbers)
-        needed = [number for number in numbers if number >= snapshot]
+        needed = numbers[self._last_snapshot(numbers) :]
         versions = self._scan(needed)
         return self._newest(versions) if len(needed) > 1 else versions.drop(_BATCH)
 

@@ -98,6 +98,16 @@ def test_small_appended_batches_are_compacted(spark, tmp_path):
     assert folders == {"batch=0", "batch=3", "batch=6", "batch=7"}
 
 
+def test_a_table_is_read_without_listing_it_even_if_a_record_was_lost(spark, tmp_path, monkeypatch):
+    table = sinks.AppendTable(spark, str(tmp_path), spark.range(0).schema, snapshot_every=2)
+    for number in range(6):
+        if number == 3:
+            monkeypatch.setattr(sinks.CommitLog, "publish", lambda *_: None)
+        table.write(spark.range(number, number + 1, numPartitions=1), number)
+    monkeypatch.delattr(sinks.filesystem, "matching_names")
+    assert sorted(row.id for row in table.read().collect()) == list(range(6))
+
+
 def test_arriving_csv_files(tmp_path, run):
     (tmp_path / "in").mkdir()
     lines = [",".join(TABLES["train_set"]), "1,TA-1,NA,2015-01-31,0,0,Yes,1,2", "2,TA-1,,,,,,,4"]
