@@ -51,7 +51,7 @@ _MIN_EPOCH_STEPS = 64
 
 
 class _Schedule(NamedTuple):
-    """The partitions train in `turns` groups, each on one of `slices` parts of its rows at a time."""
+    """Partitions train in `turns` groups, each on one of `slices` parts of its rows at a time."""
 
     turns: int
     slices: int
