@@ -13,6 +13,7 @@ from quotecast.learning.validation import measure
 from quotecast.operators.matrix import pack_dense, store_matrix
 from quotecast.statements import statements
 from tests.helpers import as_pandas, duck
+from tests.test_histogram_trees import treat_as_large
 from tests.test_learners import predictions
 from tests.test_model_jobs import (
     assert_assembly_holdout,
@@ -122,3 +123,12 @@ def test_missing_features_are_counted_and_change_some_prices(run, quotes, tmp_pa
     assert reports("missing values") == [missing.sum().to_dict()]
     assert list(rows.n_missing) == list(missing.sum(axis=1))
     assert np.isfinite(rows.cost_if_zero).all() and (rows.cost != rows.cost_if_zero).any()
+
+
+def test_a_large_matrix_is_split_at_the_same_drawn_thresholds(curved, monkeypatch):
+    learner = RandomCutTrees(trees=2, depth=4, min_leaf=2)
+    rows = store_matrix(pack_dense(curved.drop("features"), ["a", "b", "noise"]))
+    expected = predictions(learner.fit(rows), rows)
+    treat_as_large(monkeypatch)
+    monkeypatch.setattr(RandomCutTrees, "_grow", lambda *_: pytest.fail("the rows were expanded"))
+    np.testing.assert_allclose(predictions(learner.fit(rows), rows), expected, atol=1e-8)
