@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotecast import sizing
 from quotecast.operators.reshaping import stack
 from quotecast.sources.schemas import BOOSTED_MEMBERS, FOREST_MEMBERS
 from quotecast.sources.stores import IncompleteTableError, MemberStore
@@ -28,7 +29,8 @@ def merge_members(deliveries: Sequence[DataFrame]) -> DataFrame:
     rows = stack(deliveries)
     members = [column for column in rows.columns if column not in ("row_id", "set_name")]
     quote = F.expr("if(set_name = 'train', -row_id, row_id) AS id")
-    return rows.groupBy(quote).agg(*(F.max(member).alias(member) for member in members))
+    quotes = sizing.in_bounded_tasks(rows.select(quote, *members), "id").groupBy("id")
+    return quotes.agg(*(F.max(member).alias(member) for member in members))
 
 
 @dataclass(frozen=True)
