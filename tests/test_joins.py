@@ -5,7 +5,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from quotecast.operators.joins import Role, lookup, lookup_roles
+from quotecast import sizing
+from quotecast.operators.joins import Role, extend, lookup, lookup_roles
 from quotecast.workspace import materialize, small_table
 from tests.helpers import final_plan, session_settings
 
@@ -85,3 +86,11 @@ def test_one_dimension_in_two_roles(spark):
 def test_roles_share_one_broadcast(facts, dimension):
     roles = [Role(f"role_{n}", f"string(id % {n})", dimension) for n in (5, 7, 9)]
     assert final_plan(lookup_roles(facts, roles)).count("ReusedExchange") == 2
+
+
+def test_a_few_columns_of_a_large_table_are_not_broadcast(spark):
+    wide = materialize(spark.range(5000).selectExpr("id", *(f"id + {n} c{n}" for n in range(15))))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": str(sizing.input_bytes(wide) // 2)}
+    with session_settings(spark, settings):
+        plan = final_plan(extend(spark.range(5000), wide.select("id", "c1"), on="id"))
+    assert "BroadcastHashJoin" not in plan
