@@ -90,19 +90,29 @@ def _cells(vectors: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return rows, columns, np.sign(numbers) * np.log1p(np.abs(numbers))
 
 
-def _inputs(network: _Network, vectors: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
-    """Return a mini-batch's scaled inputs, and the rows of the first layer that they feed.
+def _inputs(
+    network: _Network, vectors: pa.StructArray, size: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Yield the scaled inputs of every `size` vectors, and the first layer's rows that they feed.
 
     Only the features that are nonzero somewhere in the batch take part, so the cost of a step
-    does not grow with the width of the matrix.
+    does not grow with the width of the matrix. All cells are decoded and scaled in one go.
     """
     rows, columns, values = _cells(vectors)
-    used = network.centre != 0
-    used[columns] = True
-    active = np.flatnonzero(used)
-    dense = np.tile(-network.centre[active], (len(vectors), 1))
-    dense[rows, (used.cumsum() - 1)[columns]] += values
-    return dense / network.scale[active], np.append(active, -1)
+    centre, scale = network.centre, network.scale
+    scaled = (values - centre.take(columns)).astype(centre.dtype) / scale.take(columns)
+    scaled_zeros, always_fed = -centre / scale, np.append(centre != 0, True)
+    places, starts = np.empty(len(centre), np.intp), range(0, len(vectors), size)
+    for start, (low, high) in zip(starts, pairwise(rows.searchsorted([*starts, len(vectors)]))):
+        used = always_fed.copy()
+        used[columns[low:high]] = True
+        fed = np.flatnonzero(used)
+        active = fed[:-1]
+        places[active] = np.arange(len(active))
+        dense = scaled_zeros.take(active)[None].repeat(min(size, len(vectors) - start), axis=0)
+        cells = (rows[low:high] - start) * len(active) + places.take(columns[low:high])
+        dense.ravel()[cells] = scaled[low:high]
+        yield dense, fed
 
 
 def _forward(
@@ -147,18 +157,20 @@ def _input_sums(batches: Iterator[pa.RecordBatch], width: int) -> np.ndarray:
 
 
 def _mini_batches(
-    batches: Iterator[pa.RecordBatch], size: int, random: np.random.Generator
-) -> Iterator[pa.RecordBatch]:
+    network: _Network, batches: Iterator[pa.RecordBatch], size: int, random: np.random.Generator
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Yield the `_inputs` and the labels of shuffled mini-batches."""
     for batch in batches:
         shuffled = batch.take(random.permutation(len(batch)))
-        yield from (shuffled.slice(start, size) for start in range(0, len(batch), size))
+        labels = shuffled[LABEL].to_numpy().astype(network.weights.dtype)
+        for number, (inputs, fed) in enumerate(_inputs(network, shuffled[FEATURES], size)):
+            yield inputs, fed, labels[number * size : (number + 1) * size]
 
 
 def _predictions(network: _Network, vectors: pa.StructArray) -> np.ndarray:
     first, *others = _layers(network.widths, network.weights.astype(np.float64))
     outputs = []
-    for start in range(0, len(vectors), _PREDICTION_ROWS):
-        inputs, fed = _inputs(network, vectors.slice(start, _PREDICTION_ROWS))
+    for inputs, fed in _inputs(network, vectors, _PREDICTION_ROWS):
         outputs.append(_forward([first[fed], *others], inputs)[-1].ravel())
     # Rounding hides last-digit differences between the rows of a matrix product.
     return np.concatenate(outputs).round(7)
@@ -178,19 +190,18 @@ def _train_partition(
     weights = network.weights.copy()
     layers = _layers(network.widths, weights)
     mean_squares = _layers(network.widths, np.zeros_like(weights))
-    rows = 0
-    for step, part in enumerate(_mini_batches(batches, batch_size, random), 1):
-        rows += len(part)
-        inputs, fed = _inputs(network, part[FEATURES])
-        active = [layers[0][fed], *layers[1:]]
-        labels = part[LABEL].to_numpy().astype(weights.dtype)
+    rows, parts = 0, _mini_batches(network, batches, batch_size, random)
+    for step, (inputs, fed, labels) in enumerate(parts, 1):
+        rows += len(labels)
+        active = [layers[0].take(fed, axis=0), *layers[1:]]
+        squares = [mean_squares[0].take(fed, axis=0), *mean_squares[1:]]
         gradients = _gradients(active, _forward(active, inputs, dropout, random), labels, dropout)
         pull = max(1 - _RMSPROP_DECAY, 1 / step)
-        for index, gradient in enumerate(gradients):
-            at = slice(None) if index else fed
-            mean_square = mean_squares[index][at] * (1 - pull) + gradient**2 * pull
-            mean_squares[index][at] = mean_square
-            layers[index][at] -= rate * gradient / (np.sqrt(mean_square) + _RMSPROP_FLOOR)
+        for layer, mean_square, gradient in zip(active, squares, gradients):
+            mean_square *= 1 - pull
+            mean_square += gradient**2 * pull
+            layer -= rate * gradient / (np.sqrt(mean_square) + _RMSPROP_FLOOR)
+        layers[0][fed], mean_squares[0][fed] = active[0], squares[0]
     return np.append(weights, 1) * np.float64(rows)
 
 
