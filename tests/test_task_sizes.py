@@ -9,6 +9,7 @@ from quotecast.plans.star import Star
 from quotecast.plans.stored_members import merge_members
 from quotecast.sources.schemas import ASSEMBLY
 from quotecast.workspace import materialize
+from tests.helpers import session_settings
 
 pytestmark = pytest.mark.usefixtures("large_dimensions")
 
@@ -36,3 +37,13 @@ def test_the_assemblies_of_many_quotes(spark, monkeypatch):
 def test_merging_many_predictions(spark, monkeypatch):
     columns = "id AS row_id", "'test' AS set_name", "id / 7 AS member"
     assert_bounded_tasks(spark, monkeypatch, lambda it: merge_members([it.selectExpr(*columns)]))
+
+
+def test_a_few_columns_of_a_large_dimension_are_not_sent_to_every_task(spark):
+    others = (f"id * {at} AS other_{at}" for at in range(12))
+    table = materialize(spark.range(5000).selectExpr("id", f"id AS {ASSEMBLY}", *others))
+    limit = {"spark.sql.autoBroadcastJoinThreshold": str(sizing.input_bytes(table) - 1)}
+    with session_settings(spark, limit):
+        rows = lookup(table.select("id", ASSEMBLY), table.select(ASSEMBLY, "other_2"), on=ASSEMBLY)
+        assert "SortMergeJoin" in rows._jdf.queryExecution().executedPlan().toString()
+        assert sorted(rows.collect()) == [(at, at, 2 * at) for at in range(5000)]
