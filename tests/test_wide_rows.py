@@ -2,7 +2,12 @@
 
 import re
 
+import pytest
+
+from quotecast.operators import encoding
 from quotecast.operators.matrix import fit_layout, gather, pack_dense, store_matrix
+from quotecast.operators.reshaping import cells
+from quotecast.operators.target_encoding import encode_out_of_fold, fit_spreads
 from quotecast.workspace import materialize
 
 NUMBERS = [f"n{at}" for at in range(12)]
@@ -40,3 +45,28 @@ def test_an_array_of_other_columns_is_passed_over(spark):
     for names in (NUMBERS[::-1], NUMBERS[1:], NUMBERS[:-1]):
         both = (pack_dense(it, names) for it in (dimension, gather(dimension, NUMBERS)))
         assert next(both).orderBy("key").collect() == next(both).orderBy("key").collect()
+
+
+@pytest.mark.parametrize("kind", ["codes", "pooled", "indicators", "spreads", "empty", "folds"])
+def test_many_columns_are_encoded_without_a_join_each(spark, monkeypatch, large_dimensions, kind):
+    names = [f"c{at}" for at in range(5)]
+    texts = "array(NULL, '', ' ', 'a', 'A', 'a=b', 'é')"
+    columns = (f"{texts}[int((id + {at}) % 7)] AS {name}" for at, name in enumerate(names))
+    rows = materialize(spark.range(21).selectExpr("id", "id / 2 cost", "int(id % 2) f", *columns))
+    seen = rows.where("id % 7 < 4 AND id < 9")
+    encode = {
+        "codes": lambda: encoding.fit_codes(cells(seen, names)).apply(rows, names, name="{column}"),
+        "pooled": lambda: encoding.fit_counts(cells(seen, names[:2], pool="all")).apply(
+            rows, names, pool="all"
+        ),
+        "indicators": lambda: encoding.fit_indicators(cells(seen, names), names).apply(rows, names),
+        "spreads": lambda: fit_spreads(seen, names, "cost").apply(rows, names),
+        "empty": lambda: fit_spreads(rows.where("id < 0"), names, "cost").apply(rows, names),
+        "folds": lambda: encode_out_of_fold(rows, names, "cost", fold="f", folds=2, smoothing=2),
+    }[kind]
+    joined = encode()
+    monkeypatch.setattr(encoding, "_JOINED_BYTES", 0)
+    at_once = encode()
+    assert "Join" in plan_of(joined) and "Join" not in plan_of(at_once)
+    assert at_once.dtypes == joined.dtypes
+    assert sorted(at_once.collect()) == sorted(joined.collect())
