@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from quotecast import sizing
 from quotecast.operators import encoding
 from quotecast.operators.matrix import fit_layout, gather, pack_dense, store_matrix
 from quotecast.operators.reshaping import cells
@@ -70,3 +71,12 @@ def test_many_columns_are_encoded_without_a_join_each(spark, monkeypatch, large_
     assert "Join" in plan_of(joined) and "Join" not in plan_of(at_once)
     assert at_once.dtypes == joined.dtypes
     assert sorted(at_once.collect()) == sorted(joined.collect())
+
+
+def test_numbers_that_neighbouring_rows_share_take_little_room(spark):
+    names = [f"x{at}" for at in range(41)]
+    numbers = (f"sin(id div 8 * 41 + {at}) AS {name}" for at, name in enumerate(names))
+    matrix = pack_dense(spark.range(0, 8000, 1, 1).selectExpr("id", *numbers), names)
+    stored = store_matrix(matrix)
+    assert stored.orderBy("id").collect() == matrix.collect()
+    assert sizing.input_bytes(stored) < 1.25 * 8 * 1000 * len(names)
