@@ -28,11 +28,20 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Distances to the edge of the tube are raised to this, which bounds the row weights.
 _MIN_DISTANCE = 1e-2
+# The kernel values of this many rows stay in the processor's cache from one step to the next.
+_PIECE_ROWS = 256
 
 
 def _kernel(points: np.ndarray, landmarks: np.ndarray, gamma: float) -> np.ndarray:
-    lengths = np.add.outer((points**2).sum(axis=1), (landmarks**2).sum(axis=1))
-    return np.exp(-gamma * np.maximum(lengths - 2 * points @ landmarks.T, 0))
+    own, theirs = (points**2).sum(axis=1), (landmarks**2).sum(axis=1)
+    values = 2 * points @ landmarks.T
+    for start in range(0, len(points), _PIECE_ROWS):
+        rows = slice(start, start + _PIECE_ROWS)
+        piece = np.subtract(np.add.outer(own[rows], theirs), values[rows], out=values[rows])
+        np.maximum(piece, 0, out=piece)
+        piece *= -gamma
+        np.exp(piece, out=piece)
+    return values
 
 
 def _design(points: pa.ListArray, landmarks: np.ndarray, gamma: float) -> np.ndarray:
