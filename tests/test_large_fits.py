@@ -2,10 +2,13 @@
 
 import numpy as np
 
-from quotecast.learning import binning, random_cuts
+from quotecast.learning import binning, random_cuts, staged
+from quotecast.learning.trees import BoostedTrees
 from tests.test_histogram_trees import treat_as_large
 from tests.test_learners import predictions
 
+TREES = BoostedTrees(rounds=3, rate=0.5, depth=2, row_share=0.7)
+
 
 def calls_of(monkeypatch, owner, name):
     """Return a list that grows by one with every call of the named function."""
@@ -28,3 +31,14 @@ def test_trees_with_their_own_thresholds_share_one_binning(curved, monkeypatch):
     monkeypatch.setattr(random_cuts, "_TREES_TOGETHER", 1)
     np.testing.assert_array_equal(predictions(learner.fit(curved), curved), shared)
     assert len(binnings) == 1 + 3
+
+
+def test_early_stages_need_no_join_to_the_saved_residuals(curved, monkeypatch, tmp_path):
+    treat_as_large(monkeypatch)
+    joins = calls_of(monkeypatch, staged, "load_table")
+    replayed = staged.boost_in_stages(curved, TREES, str(tmp_path / "replayed"), save_every=1)
+    assert not joins
+    monkeypatch.setattr(staged, "_REPLAYED_SAVES", 0)
+    joined = staged.boost_in_stages(curved, TREES, str(tmp_path / "joined"), save_every=1)
+    assert len(joins) == 2
+    np.testing.assert_array_equal(predictions(replayed, curved), predictions(joined, curved))
