@@ -1,7 +1,7 @@
 """Boosting for just as long as it helps on rows that the trees never see.
 
-The watched rows carry their residual from stage to stage, so each stage's trees meet them twice
-however long the run gets: once for the error after every round, and once for the next residuals.
+Beyond the first few stages, the watched rows' residuals are stored, so a stage's trees meet them
+twice however long the run gets: for the error after every round, and for the next residuals.
 The rule reads those errors round by round. Where it stops therefore depends neither on how often
 the model was saved nor on how often the run was interrupted.
 """
@@ -13,8 +13,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotecast.learning.base import ID, LABEL, PREDICTION
-from quotecast.learning.staged import StagedModel, saves_of
+from quotecast.learning.base import ID, LABEL
+from quotecast.learning.staged import StagedModel, after_stage, saves_of
 from quotecast.learning.trees import BoostedTrees
 from quotecast.learning.validation import learning_curve
 from quotecast.operators.matrix import FEATURES
@@ -90,6 +90,7 @@ def boost_while_improving(
         converged = best + patience.rounds <= model.rounds
         if converged or model.rounds == trees.rounds:
             break
-        residuals = stage.predict(left).select(ID, (F.col(LABEL) - F.col(PREDICTION)).alias(LABEL))
-        left = features.join(materialize(residuals), ID)
+        left = after_stage(left, stage)
+        if not model.is_short:
+            left = features.join(materialize(left.drop(FEATURES)), ID)
     return Stopped(model.until(best), errors[: best + patience.rounds], converged)

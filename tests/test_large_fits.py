@@ -2,7 +2,8 @@
 
 import numpy as np
 
-from quotecast.learning import binning, random_cuts, staged
+from quotecast.learning import binning, early_stopping, random_cuts, staged
+from quotecast.learning.early_stopping import Patience, boost_while_improving
 from quotecast.learning.trees import BoostedTrees
 from tests.test_histogram_trees import treat_as_large
 from tests.test_learners import predictions
@@ -42,3 +43,14 @@ def test_early_stages_need_no_join_to_the_saved_residuals(curved, monkeypatch, t
     joined = staged.boost_in_stages(curved, TREES, str(tmp_path / "joined"), save_every=1)
     assert len(joins) == 2
     np.testing.assert_array_equal(predictions(replayed, curved), predictions(joined, curved))
+
+
+def test_watched_rows_are_not_joined_to_their_early_residuals(curved, monkeypatch, tmp_path):
+    sides, patience = (curved.where("id % 3 > 0"), curved.where("id % 3 = 0")), Patience(5)
+    stored = calls_of(monkeypatch, early_stopping, "materialize")
+    replayed = boost_while_improving(*sides, TREES, str(tmp_path), patience, save_every=1)
+    assert not stored
+    monkeypatch.setattr(staged, "_REPLAYED_SAVES", 0)
+    joined = boost_while_improving(*sides, TREES, str(tmp_path), patience, save_every=1)
+    assert len(stored) == 2
+    np.testing.assert_allclose(replayed.errors, joined.errors, rtol=1e-12)
