@@ -4,6 +4,7 @@ import numpy as np
 
 from quotecast.learning import binning, early_stopping, random_cuts, staged
 from quotecast.learning.early_stopping import Patience, boost_while_improving
+from quotecast.learning.ensembles import bagged_predictions
 from quotecast.learning.trees import BoostedTrees
 from tests.test_histogram_trees import treat_as_large
 from tests.test_learners import predictions
@@ -54,3 +55,10 @@ def test_watched_rows_are_not_joined_to_their_early_residuals(curved, monkeypatc
     joined = boost_while_improving(*sides, TREES, str(tmp_path), patience, save_every=1)
     assert len(stored) == 2
     np.testing.assert_allclose(replayed.errors, joined.errors, rtol=1e-12)
+
+
+def test_a_bag_predicts_once_however_often_it_is_read(curved):
+    bag = bagged_predictions(curved, [TREES])
+    assert not set(bag.inputFiles()) & set(curved.inputFiles())
+    members = [row.members[0] for row in bag.orderBy("id").collect()]
+    np.testing.assert_allclose(members, predictions(TREES.fit(curved), curved), atol=1e-9)
