@@ -1,8 +1,9 @@
 """Fits on large matrices do not repeat, or shuffle for, work that they can share."""
 
 import numpy as np
+from pyspark.ml.regression import LinearRegression
 
-from quotecast.learning import binning, early_stopping, random_cuts, staged
+from quotecast.learning import binning, early_stopping, random_cuts, staged, stock
 from quotecast.learning.early_stopping import Patience, boost_while_improving
 from quotecast.learning.ensembles import bagged_predictions
 from quotecast.learning.trees import BoostedTrees
@@ -62,3 +63,12 @@ def test_a_bag_predicts_once_however_often_it_is_read(curved):
     assert not set(bag.inputFiles()) & set(curved.inputFiles())
     members = [row.members[0] for row in bag.orderBy("id").collect()]
     np.testing.assert_allclose(members, predictions(TREES.fit(curved), curved), atol=1e-9)
+
+
+def test_a_linear_regression_reads_a_large_matrix_in_place(curved, monkeypatch):
+    learner = stock.StockRegressor(LinearRegression(regParam=0.001))
+    expected = predictions(learner.fit(curved), curved)
+    treat_as_large(monkeypatch)
+    shuffles = calls_of(monkeypatch, stock, "arranged_for_training")
+    np.testing.assert_allclose(predictions(learner.fit(curved), curved), expected, atol=1e-9)
+    assert not shuffles
