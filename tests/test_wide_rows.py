@@ -1,6 +1,7 @@
 """Wide rows are encoded, joined and stored without handling each cell once per fact."""
 
 import re
+from functools import partial
 
 import pytest
 
@@ -9,6 +10,7 @@ from quotecast.operators import encoding
 from quotecast.operators.matrix import fit_layout, gather, pack_dense, store_matrix
 from quotecast.operators.reshaping import cells
 from quotecast.operators.target_encoding import encode_out_of_fold, fit_spreads
+from quotecast.plans.modelling import saved_model
 from quotecast.workspace import materialize
 
 NUMBERS = [f"n{at}" for at in range(12)]
@@ -80,3 +82,20 @@ def test_numbers_that_neighbouring_rows_share_take_little_room(spark):
     stored = store_matrix(matrix)
     assert stored.orderBy("id").collect() == matrix.collect()
     assert sizing.input_bytes(stored) < 1.25 * 8 * 1000 * len(names)
+
+
+def assert_assemblies_come_packed(monkeypatch, module, run):
+    """Run a job up to the storing of its matrix, and look at what is done for every quote."""
+
+    def stop(matrix):
+        raise InterruptedError(plan_of(matrix).split("Join")[0])
+
+    monkeypatch.setattr(module, "store_matrix", stop)
+    with pytest.raises(InterruptedError, match="annual_usage#") as stopped:
+        run()
+    assert "diameter#" not in str(stopped.value)
+
+
+def test_the_saved_model_packs_an_assembly_once(spark, awkward_dir, monkeypatch):
+    run = partial(saved_model.saved_model_submission, spark, awkward_dir)
+    assert_assemblies_come_packed(monkeypatch, saved_model, run)
