@@ -74,7 +74,7 @@ def split_count_importance(
     """
     tables = InputTables(spark, input_dir)
     quotes = with_label(labelled_quotes(tables))
-    view = views.cost_statistics_view(quotes, tables, fit_means, name="{column}")
+    view = views.cost_statistics_view(quotes, tables, fit_means, name="{column}", to_pack=True)
     counts = replace(trees, seed=seed).fit(store_matrix(views.dense_matrix(view))).split_counts()
     share = F.col("splits") / counts.select(F.sum("splits")).scalar()
     path = f"{output_folder(spark, output_dir)}/importance"

@@ -10,7 +10,7 @@ from quotecast.operators import encoding
 from quotecast.operators.matrix import fit_layout, gather, pack_dense, store_matrix
 from quotecast.operators.reshaping import cells
 from quotecast.operators.target_encoding import encode_out_of_fold, fit_spreads
-from quotecast.plans.modelling import saved_model
+from quotecast.plans.modelling import inspection, saved_model
 from quotecast.workspace import materialize
 
 NUMBERS = [f"n{at}" for at in range(12)]
@@ -99,3 +99,8 @@ def assert_assemblies_come_packed(monkeypatch, module, run):
 def test_the_saved_model_packs_an_assembly_once(spark, awkward_dir, monkeypatch):
     run = partial(saved_model.saved_model_submission, spark, awkward_dir)
     assert_assemblies_come_packed(monkeypatch, saved_model, run)
+
+
+def test_split_counts_pack_an_assembly_once(spark, awkward_dir, monkeypatch):
+    run = partial(inspection.split_count_importance, spark, awkward_dir)
+    assert_assemblies_come_packed(monkeypatch, inspection, run)
