@@ -12,6 +12,7 @@ from quotecast.operators.reshaping import cells
 from quotecast.operators.target_encoding import encode_out_of_fold, fit_spreads
 from quotecast.plans.modelling import inspection, saved_model
 from quotecast.workspace import materialize
+from tests.helpers import final_plan
 
 NUMBERS = [f"n{at}" for at in range(12)]
 
@@ -104,3 +105,10 @@ def test_the_saved_model_packs_an_assembly_once(spark, awkward_dir, monkeypatch)
 def test_split_counts_pack_an_assembly_once(spark, awkward_dir, monkeypatch):
     run = partial(inspection.split_count_importance, spark, awkward_dir)
     assert_assemblies_come_packed(monkeypatch, inspection, run)
+
+
+def test_stored_vectors_are_read_in_batches(spark):
+    _, dimension = facts_and_dimension(spark)
+    layout = fit_layout([dimension], numeric=NUMBERS, one_hot=["kind"])
+    for matrix in (pack_dense(dimension, NUMBERS), layout.pack(layout.index(dimension))):
+        assert "Batched: true" in final_plan(store_matrix(matrix))
