@@ -22,6 +22,7 @@ from quotecast.learning.base import ID, LABEL, PREDICTION, Learner, require_rows
 from quotecast.learning.partition_sums import sum_over_partitions
 from quotecast.operators.matrix import FEATURES
 from quotecast.operators.splits import random_order
+from quotecast.python_steps import held_back
 
 # Tasks get this module's functions with their closure, so executors need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -89,9 +90,10 @@ class KernelModel:
         landmarks, gamma, coefficients = self.landmarks, self.gamma, self.coefficients
 
         @F.arrow_udf("double")
-        def evaluate(points: pa.Array) -> pa.Array:
+        def evaluate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            values = (_design(points, landmarks, gamma) @ coefficients for points in batches)
             # Rounding hides last-digit differences between the rows of a matrix product.
-            return pa.array((_design(points, landmarks, gamma) @ coefficients).round(7))
+            return held_back(pa.array(each.round(7)) for each in values)
 
         return rows.withColumn(into, evaluate(vector_to_array(F.col(FEATURES))))
 

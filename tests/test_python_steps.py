@@ -1,10 +1,15 @@
 """Python workers read a whole partition before they answer, so one direction is always free."""
 
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from quotecast import python_steps
 from quotecast.learning import binning
+from quotecast.learning.kernel import KernelModel
 from tests.test_histogram_trees import treat_as_large
 
 
@@ -29,3 +34,29 @@ def test_binning_reads_all_rows_before_it_answers(curved, monkeypatch):
     monkeypatch.setattr(type(curved), "mapInArrow", run_here)
     with pytest.raises(InterruptedError, match="^0 batches unread"):
         binning.LargeMatrix(curved, [F.lit(True)]).by_quantiles(8)
+
+
+def assert_reads_first(step, batches):
+    unread = iter(batches)
+    next(step(unread))
+    assert len(batches) > 1 and not list(unread)
+
+
+def arrow_steps(monkeypatch):
+    """Return a list that gains every function which is made an Arrow UDF."""
+    steps, arrow_udf = [], F.arrow_udf
+
+    def noted(kind, step):
+        steps.append(step)
+        return arrow_udf(step, kind)
+
+    monkeypatch.setattr(F, "arrow_udf", lambda kind: partial(noted, kind))
+    return steps
+
+
+def test_the_kernel_reads_all_points_before_it_answers(curved, monkeypatch):
+    steps = arrow_steps(monkeypatch)
+    KernelModel(np.zeros((1, 4)), 1.0, np.array([1.0, 2.0])).predict(curved)
+    batches = [pa.array([[0.0] * 4]), pa.array([[9.0] * 4])]
+    assert_reads_first(steps[0], batches)
+    assert [each.to_pylist() for each in steps[0](iter(batches))] == [[3.0], [1.0]]
