@@ -10,7 +10,11 @@ from pyspark.sql import functions as F
 from quotecast import python_steps
 from quotecast.learning import binning
 from quotecast.learning.kernel import KernelModel
+from quotecast.operators import encoding
+from quotecast.operators.reshaping import cells
+from tests.helpers import session_settings
 from tests.test_histogram_trees import treat_as_large
+from tests.test_large_fits import calls_of
 
 
 @pytest.mark.parametrize("held_bytes", [1, 10**6])
@@ -60,3 +64,18 @@ def test_the_kernel_reads_all_points_before_it_answers(curved, monkeypatch):
     batches = [pa.array([[0.0] * 4]), pa.array([[9.0] * 4])]
     assert_reads_first(steps[0], batches)
     assert [each.to_pylist() for each in steps[0](iter(batches))] == [[3.0], [1.0]]
+
+
+def test_encoding_reads_all_rows_before_it_answers(spark, curved, monkeypatch):
+    names = [f"c{at}" for at in range(5)]
+    rows = curved.selectExpr("*", *(f"string(id % {at + 2}) AS c{at}" for at in range(5)))
+    codes = encoding.fit_codes(cells(rows, names))
+    joined = codes.apply(rows, names, name="{column}")
+    monkeypatch.setattr(encoding, "_JOINED_BYTES", 0)
+    steps = calls_of(monkeypatch, type(rows), "mapInArrow")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        at_once = codes.apply(rows, names, name="{column}")
+    assert at_once.schema["features"] == rows.schema["features"]
+    assert at_once.orderBy("id").collect() == joined.orderBy("id").collect()
+    [(given, step, _)] = steps
+    assert_reads_first(step, given.toArrow().to_batches(100))
