@@ -6,13 +6,18 @@ the features that do meet. Spark finds its edges among the rows' distinct patter
 coloured greedily, a batch of features at a time, so the graph is never collected whole.
 """
 
+import sys
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quotecast import sizing
 from quotecast.concurrency import together
@@ -22,12 +27,16 @@ from quotecast.operators.matrix import (
     feature_table,
     matrix_width,
     nonzero_cells,
-    nonzero_entries,
     sparse_vector,
     store_matrix,
+    vector_arrays,
 )
+from quotecast.python_steps import with_computed
 from quotecast.workspace import materialize, small_table
 
+# Tasks get this module's functions with their closure, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 BUNDLED = "bundled"
 
 # The features coloured at once. Their conflicts with one another are all that is collected.
@@ -36,6 +45,8 @@ _BATCH_FEATURES = 2048
 _INLINE_FEATURES = 50_000
 
 _PLACED_DDL = "position int, n_rows bigint, bundle int, code int"
+_BUNDLED_DDL = f"{BUNDLED} array<struct<bundle int, code int, value double>>"
+_VECTOR_DDL = "_positions array<int>, _values array<double>"
 _PLACE = "shiftleft(bigint(bundle), 32) + code"
 
 
@@ -69,10 +80,8 @@ class Bundles:
         positions, places = (column.to_numpy() for column in known.toArrow().columns)
         by_position = np.zeros(self.width, np.int64)
         by_position[positions] = places
-        place, nonzero = _constant(by_position), nonzero_entries(matrix)
-        entries = F.transform(nonzero, lambda it: _entry(place[it.position], it.value))
-        placed = F.filter(entries, lambda it: it.code > 0)
-        return matrix.withColumn(BUNDLED, F.sort_array(placed)).drop(FEATURES)
+        pack, added = partial(_packed, by_position), StructType.fromDDL(_BUNDLED_DDL)
+        return with_computed(matrix, vector_arrays(matrix), pack, added, [FEATURES, BUNDLED])
 
     def as_matrix(self, packed: DataFrame) -> DataFrame:
         """Return packed rows as a stored matrix on which trees split codes as unordered categories.
@@ -84,26 +93,47 @@ class Bundles:
         count = len(self.sizes)
         second = np.zeros(count, int)
         second[list(self.graded)] = count + np.arange(len(self.graded))
-        size, value_position = _constant(self.sizes), _constant(second)
-
-        def opens_bundle(entry: Column, at: Column) -> Column:
-            return ~entry.bundle.eqNullSafe(F.get(BUNDLED, at - 1).bundle)
-
-        def first_value(entry: Column) -> Column:
-            return F.when(size[entry.bundle] > 1, entry.code).otherwise(entry.value)
-
-        firsts = F.col("_firsts")
-        valued = F.filter(firsts, lambda it: value_position[it.bundle] > 0)
+        code, added = partial(_coded, np.array(self.sizes), second), StructType.fromDDL(_VECTOR_DDL)
+        rows = with_computed(packed, [F.col(BUNDLED)], code, added, [BUNDLED])
         vector = sparse_vector(
-            F.concat(firsts.bundle, F.transform(valued, lambda it: value_position[it.bundle])),
-            F.concat(F.transform(firsts, first_value), valued.value),
+            *map(F.col, added.names),
             [*(f"bundle_{at}" for at in range(count)), *(f"value_{at}" for at in self.graded)],
             {bundle: size + 1 for bundle, size in enumerate(self.sizes) if size > 1},
         )
-        rows = packed.withColumn("_firsts", F.filter(BUNDLED, opens_bundle))
         return store_matrix(rows.select(*packed.drop(BUNDLED).columns, vector))
 
 
+def _packed(by_position: np.ndarray, positions: pa.Array, values: pa.Array) -> list[pa.Array]:
+    """Return the sorted entries of a batch of vectors, given every position's place or 0."""
+    rows, cells = values.value_parent_indices().to_numpy(), values.flatten().to_numpy()
+    places = by_position[positions.flatten().to_numpy()]
+    kept = np.flatnonzero((cells != 0) & (places != 0))
+    # Complex numbers sort by their real part first.
+    kept = kept[np.argsort(rows[kept] + 1j * places[kept], kind="stable")]
+    bundles, codes = (part.astype(np.int32) for part in np.divmod(places[kept], 2**32))
+    entries = pa.StructArray.from_arrays([bundles, codes, cells[kept]], ["bundle", "code", "value"])
+    return [_by_row(entries, rows[kept], values)]
+
+
+def _coded(sizes: np.ndarray, second: np.ndarray, entries: pa.Array) -> list[pa.Array]:
+    """Return the positions and values of a batch of entries; `second` places the graded values."""
+    rows = entries.value_parent_indices().to_numpy()
+    bundles, codes, cells = (part.to_numpy() for part in entries.flatten().flatten())
+    firsts = np.flatnonzero(np.diff(rows, prepend=-1) | np.diff(bundles, prepend=-1))
+    valued = firsts[second[bundles[firsts]] > 0]
+    rows = np.concatenate([rows[firsts], rows[valued]])
+    positions = np.concatenate([bundles[firsts], second[bundles[valued]]]).astype(np.int32)
+    values = np.concatenate([np.where(sizes[bundles] > 1, codes, cells)[firsts], cells[valued]])
+    order = rows.argsort(kind="stable")
+    return [_by_row(pa.array(part[order]), rows[order], entries) for part in (positions, values)]
+
+
+def _by_row(items: pa.Array, rows: np.ndarray, like: pa.Array) -> pa.ListArray:
+    """Gather items, given their rising `rows`, into one list for each row of `like`."""
+    starts = rows.searchsorted(np.arange(len(like) + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(starts, items, mask=like.is_null())
+
+
 def unpack(packed: DataFrame, table: DataFrame, key: str = "id") -> DataFrame:
     """Return (`key`, `feature`, `value`) for each nonzero cell, given the bundles' `table`."""
     names = Role("feature", _PLACE, table.selectExpr(_PLACE, "feature"))
@@ -147,7 +177,9 @@ def _conflicts(matrix: DataFrame) -> DataFrame:
 
     Pairs are made inside a row, whose nonzero features are few, and merged before the shuffle.
     """
-    patterns = matrix.select(nonzero_entries(matrix).position.alias("pattern")).distinct()
+    positions, values = vector_arrays(matrix)
+    pattern = F.filter(positions, lambda _, at: F.get(values, at) != 0)
+    patterns = matrix.select(pattern.alias("pattern")).distinct()
     members = sizing.spread(patterns, "pattern").selectExpr("pattern", "posexplode(pattern)")
     pairs = members.selectExpr("col AS position", "explode(slice(pattern, 1, pos)) AS rival")
     return pairs.distinct()
@@ -188,8 +220,3 @@ class _Colouring:
 def _entry(place: Column, value: Column) -> Column:
     bundle, code = F.shiftright(place, 32).cast("int"), (place % 2**32).cast("int")
     return F.struct(bundle.alias("bundle"), code.alias("code"), value.alias("value"))
-
-
-def _constant(numbers: Sequence[int]) -> Column:
-    """Return an array of whole numbers that reaches the plan as one text, not one by one."""
-    return F.split(F.lit(",".join(map(str, numbers))), ",").try_cast("array<bigint>")

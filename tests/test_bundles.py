@@ -13,6 +13,7 @@ from quotecast.operators.matrix import fit_layout, matrix_cells, pack_dense, sto
 from quotecast.plans.modelling import bundled, evaluation
 from quotecast.statements import statements
 from tests.helpers import as_pandas, assert_same_rows, duck, enriched_quotes, final_plan
+from tests.test_large_fits import calls_of
 from tests.test_model_jobs import assert_assembly_holdout
 
 
@@ -101,3 +102,22 @@ def test_a_bundled_forest_matches_the_plain_one_at_a_part_of_its_width(spark, sa
     assert figures["plain_rmsle"] == pytest.approx(plain.rmsle.iloc[0], rel=1e-3)
     assert figures["rmsle"] < 1.05 * figures["plain_rmsle"]
     assert figures["width"] < figures["plain_width"] / 8
+
+
+def test_rows_are_packed_and_coded_in_batches(scattered, monkeypatch):
+    # Fitted to few rows, so that other rows have unplaced features and two of one bundle.
+    fitted = fit_bundles(scattered.where("id < 60"), max_size=7)
+    stored = calls_of(monkeypatch, bundles, "store_matrix")
+    coded = dict(fitted.as_matrix(fitted.pack(scattered)).collect())
+    assert "lambdafunction" not in final_plan(*stored[0])
+
+    places = {row.position: (row.bundle, row.code) for row in fitted.table.collect()}
+    count = len(fitted.sizes)
+    for key, vector in scattered.collect():
+        expected = np.zeros(count + len(fitted.graded))
+        entries = [(*place, vector[at]) for at, place in places.items() if vector[at]]
+        for bundle, code, value in sorted(entries, reverse=True):
+            expected[bundle] = code if fitted.sizes[bundle] > 1 else value
+            if bundle in fitted.graded:
+                expected[count + fitted.graded.index(bundle)] = value
+        np.testing.assert_array_equal(coded[key].toArray(), expected)
