@@ -14,7 +14,7 @@ from quotecast.operators import encoding
 from quotecast.operators.reshaping import cells
 from tests.helpers import session_settings
 from tests.test_histogram_trees import treat_as_large
-from tests.test_large_fits import calls_of
+from tests.test_large_fits import TREES, calls_of
 
 
 @pytest.mark.parametrize("held_bytes", [1, 10**6])
@@ -79,3 +79,9 @@ def test_encoding_reads_all_rows_before_it_answers(spark, curved, monkeypatch):
     assert at_once.orderBy("id").collect() == joined.orderBy("id").collect()
     [(given, step, _)] = steps
     assert_reads_first(step, given.toArrow().to_batches(100))
+
+
+def test_a_learning_curve_reads_all_leaves_before_it_answers(curved, monkeypatch):
+    steps = arrow_steps(monkeypatch)
+    TREES.fit(curved).with_stages(curved, "stages")
+    assert_reads_first(steps[0], [pa.array([[0] * TREES.rounds])] * 3)
