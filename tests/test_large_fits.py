@@ -3,7 +3,8 @@
 import numpy as np
 from pyspark.ml.regression import LinearRegression
 
-from quotecast.learning import binning, early_stopping, random_cuts, staged, stock
+from quotecast.learning import binning, early_stopping, random_cuts, staged, stock, trees
+from quotecast.learning.base import fit_each, reseeded
 from quotecast.learning.early_stopping import Patience, boost_while_improving
 from quotecast.learning.ensembles import bagged_predictions
 from quotecast.learning.trees import BoostedTrees
@@ -72,3 +73,14 @@ def test_a_linear_regression_reads_a_large_matrix_in_place(curved, monkeypatch):
     shuffles = calls_of(monkeypatch, stock, "arranged_for_training")
     np.testing.assert_allclose(predictions(learner.fit(curved), curved), expected, atol=1e-9)
     assert not shuffles
+
+
+def test_fits_side_by_side_share_the_cores_and_grow_the_same_trees(spark, curved, monkeypatch):
+    treat_as_large(monkeypatch)
+    monkeypatch.setattr(binning, "_MIN_TASK_ROWS", 1)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
+    boosts = calls_of(monkeypatch, trees, "boost_trees")
+    alone, (beside, _) = TREES.fit(curved), fit_each(curved, reseeded(TREES, 2, TREES.seed))
+    assert [rows.blocks.getNumPartitions() for rows, *_ in boosts] == [4, 2, 2]
+    np.testing.assert_array_equal(predictions(beside, curved), predictions(alone, curved))
+    assert binning._pass_tasks(100_000_000, 12, 4) == 36
