@@ -7,8 +7,11 @@ from quotecast.learning import binning
 from quotecast.learning.base import reseeded
 from quotecast.learning.ensembles import bagged_predictions
 from quotecast.learning.validation import run_trials
-from quotecast.operators import splits
+from quotecast.operators import encoding, matrix, splits
+from quotecast.operators.slots import Slots, slot_count
 from quotecast.plans.modelling import bagging, steps
+from quotecast.workspace import materialize
+from tests.helpers import session_settings
 from tests.test_histogram_trees import treat_as_large
 from tests.test_large_fits import TREES, calls_of
 
@@ -25,3 +28,17 @@ def test_a_bag_and_its_validation_share_one_binning(curved, monkeypatch):
     holdouts = splits.row_holdouts(curved, "id", steps.SPLIT_SHARE, draws=2, seed=3)
     [trial] = run_trials(curved, learners, holdouts)
     assert rows[0].cv_rmsle == pytest.approx(trial.mean, rel=1e-12)
+
+
+def test_categories_and_slots_are_indexed_in_one_step(spark, monkeypatch):
+    names = [f"c{at}" for at in range(10)]
+    texts = (f"string(nullif(id % {at + 2}, 1)) AS {name}" for at, name in enumerate(names))
+    rows = materialize(spark.range(60).selectExpr("id", *texts))
+    block = matrix.MultiHot("part_", Slots("part", names[5:]), slot_count, skip=["3"])
+    layout = matrix.fit_layout([rows], numeric=[], one_hot=names[:5], multi_hot=[block])
+    joined = layout.index(rows).orderBy("id").collect()
+    monkeypatch.setattr(encoding, "_JOINED_BYTES", 0)
+    python_steps = calls_of(monkeypatch, type(rows), "mapInArrow")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert layout.index(rows).orderBy("id").collect() == joined
+    assert len(python_steps) == 1
