@@ -9,13 +9,21 @@ from quotecast.learning.ensembles import bagged_predictions
 from quotecast.learning.validation import run_trials
 from quotecast.operators import encoding, matrix, splits
 from quotecast.operators.slots import Slots, slot_count
+from quotecast.plans.features import views
 from quotecast.plans.modelling import bagging, steps
+from quotecast.plans.quotes import all_quotes, with_label
+from quotecast.sources.tables import InputTables
 from quotecast.workspace import materialize
 from tests.helpers import session_settings
 from tests.test_histogram_trees import treat_as_large
 from tests.test_large_fits import TREES, calls_of
 
 
+@pytest.fixture
+def tables(spark, sample_dir):
+    return InputTables(spark, sample_dir)
+
+
 def test_a_bag_and_its_validation_share_one_binning(curved, monkeypatch):
     treat_as_large(monkeypatch)
     binnings = calls_of(monkeypatch, binning.LargeMatrix, "cut_at")
@@ -42,3 +50,13 @@ def test_categories_and_slots_are_indexed_in_one_step(spark, monkeypatch):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert layout.index(rows).orderBy("id").collect() == joined
     assert len(python_steps) == 1
+
+
+def test_both_main_views_find_their_levels_in_one_pass(tables, monkeypatch):
+    star = views.main_star(with_label(all_quotes(tables)), tables)
+    expected = sorted(matrix.feature_table(views.one_hot_view(star)).collect())
+    fitted = calls_of(monkeypatch, matrix, "fit_codes")
+    layout = views.MainViews.fit(star).layout
+    [(levels, _)] = fitted
+    assert not set(levels.inputFiles()) & {it for side in star.sides for it in side.inputFiles()}
+    assert sorted(layout.table.select("position", "feature").collect()) == expected
