@@ -54,17 +54,21 @@ _TUNED_FORESTS = {"forest": RandomForest(trees=650, depth=25), "extra": presets.
 
 @dataclass(frozen=True)
 class _FirstLevel:
-    """Out-of-fold predictions of `seeds` members per learner, named `<learner>_1` and so on."""
+    """Out-of-fold predictions of `seeds` members per learner, named `<learner>_1` and so on.
+
+    With `keeps_features`, the feature matrix is saved beside the fits, for the runs that follow.
+    """
 
     tables: InputTables
     ledger: Ledger
     holdouts: Sequence[Column]
     seeds: int
     seed: int
+    keeps_features: bool = False
 
     def save_boosted(self, store: MemberStore, one_hot: Learner, label: Learner) -> Fits:
         """Publish the members of one learner on the one-hot view and one on the label view."""
-        rows = views.main_matrix(with_label(all_quotes(self.tables)), self.tables)
+        rows = self._main_matrix()
         wide = labelled_or_asked(rows.drop(views.LABEL_VIEW))
         narrow = labelled_or_asked(views.as_label_view(rows))
         return self._save(store, {"onehot": (wide, one_hot), "label": (narrow, label)})
@@ -75,6 +79,10 @@ class _FirstLevel:
         rows = labelled_or_asked(views.one_hot_matrix(quotes, self.tables))
         return self._save(store, {"forest": (rows, forest), "extra": (rows, extra)})
 
+    def _main_matrix(self) -> DataFrame:
+        kept_in = f"{self.ledger.folder}/features" if self.keeps_features else None
+        return views.main_matrix(with_label(all_quotes(self.tables)), self.tables, kept_in)
+
     def _save(self, store: MemberStore, families: Mapping[str, tuple[DataFrame, Learner]]) -> Fits:
         members = {}
         for name, (rows, learner) in families.items():
@@ -165,8 +173,8 @@ def resumed_stack_submission(
 ) -> DataFrame:
     """Do `boosted_stack_submission` in two runs, of which the first stops after half the fits.
 
-    The second run shares nothing with the first but the saved files. `reused` counts, for each of
-    `member_names`, the fits behind a quote's prediction that the second run found finished.
+    The second run shares nothing with the first but the saved fits and features. `reused` counts,
+    for each of `member_names`, the fits behind a quote's prediction that it found finished.
     """
     folder = output_folder(spark, output_dir)
     store, holdouts = MemberStore(spark, f"{folder}/members"), assembly_folds(folds, seed)
@@ -174,7 +182,7 @@ def resumed_stack_submission(
     def first_level(max_fits: int | None) -> Fits:
         ledger = job_ledger(spark, folder, state_dir, max_fits)
         level = _FirstLevel(InputTables(spark, input_dir), ledger, holdouts, seeds, seed)
-        return level.save_boosted(store, one_hot, label)
+        return replace(level, keeps_features=True).save_boosted(store, one_hot, label)
 
     with suppress(UnfinishedError):
         first_level(max_fits=seeds * folds)
