@@ -75,8 +75,11 @@ class _FirstLevel:
 
     def save_forests(self, store: MemberStore, forest: Learner, extra: Learner) -> Fits:
         """Publish the members of random forests and extra trees on the one-hot view."""
-        quotes = with_label(all_quotes(self.tables))
-        rows = labelled_or_asked(views.one_hot_matrix(quotes, self.tables))
+        if self.keeps_features:
+            matrix = self._main_matrix().drop(views.LABEL_VIEW)
+        else:
+            matrix = views.one_hot_matrix(with_label(all_quotes(self.tables)), self.tables)
+        rows = labelled_or_asked(matrix)
         return self._save(store, {"forest": (rows, forest), "extra": (rows, extra)})
 
     def _main_matrix(self) -> DataFrame:
@@ -327,6 +330,7 @@ def chained_stack_submission(
     """Save boosted and forest predictions in two stores, then stack both by boosted trees.
 
     The stores are `boosted/members` and `forest/members`, made on the same folds of assemblies.
+    The forests' run reads back the one-hot view that the boosted run has saved beside its fits.
     With `resume` only the last step runs, on those stores; with `stores`, on any others. It keeps
     the saved members and folds, and reports the stacker's error on each of those folds.
     """
@@ -335,7 +339,8 @@ def chained_stack_submission(
     forests = MemberStore(spark, f"{folder}/forest/members")
     if not (resume or stores):
         ledger = job_ledger(spark, folder, state_dir, max_fits)
-        level = _FirstLevel(tables, ledger, assembly_folds(folds, seed), boosted_seeds, seed)
+        holdouts = assembly_folds(folds, seed)
+        level = _FirstLevel(tables, ledger, holdouts, boosted_seeds, seed, keeps_features=True)
         level.save_boosted(boosted, one_hot, label)
         replace(level, seeds=forest_seeds).save_forests(forests, forest, extra)
 

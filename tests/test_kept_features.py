@@ -40,3 +40,14 @@ def test_every_table_behind_the_main_views_is_compared(spark, sample_dir):
     tables = InputTables(spark, sample_dir)
     views.main_star(all_quotes(InputTables(spark, sample_dir)), tables)
     assert set(tables._opened) == set(views._MAIN_TABLES)
+
+
+def test_a_chained_stack_packs_once_and_its_forests_see_the_one_hot_view(
+    run, monkeypatch, tmp_path, reports
+):
+    packings = calls_of(monkeypatch, matrix.Layout, "pack")
+    run("chained_stack_submission", one_hot=TREES, label=TREES, state_dir=str(tmp_path))
+    assert len(packings) == 1
+    # A fit is reused only if every cell of its matrix is the same.
+    run("forest_stack_submission", state_dir=str(tmp_path))
+    assert reports("fits")[-1] == {"reused": 4, "made": 0, "missing": 0}
