@@ -12,6 +12,7 @@ from quotecast.operators.slots import Slots, slot_count
 from quotecast.plans.features import views
 from quotecast.plans.modelling import bagging, steps
 from quotecast.plans.quotes import all_quotes, with_label
+from quotecast.plans.star import Star
 from quotecast.sources.tables import InputTables
 from quotecast.workspace import materialize
 from tests.helpers import session_settings
@@ -60,3 +61,11 @@ def test_both_main_views_find_their_levels_in_one_pass(tables, monkeypatch):
     [(levels, _)] = fitted
     assert not set(levels.inputFiles()) & {it for side in star.sides for it in side.inputFiles()}
     assert sorted(layout.table.select("position", "feature").collect()) == expected
+
+
+def test_pruning_joins_the_dimensions_once(tables, monkeypatch):
+    counted, stored = (calls_of(monkeypatch, Star, it) for it in ("null_counts", "stored"))
+    _, dropped = views.pruned_view(all_quotes(tables), tables, 0.75)
+    [(star,)] = counted
+    assert not set(star.assemblies.inputFiles()) & set(tables["specs"].inputFiles())
+    assert len(stored) == 1 and "spec10" in dropped
