@@ -69,3 +69,13 @@ def test_pruning_joins_the_dimensions_once(tables, monkeypatch):
     [(star,)] = counted
     assert not set(star.assemblies.inputFiles()) & set(tables["specs"].inputFiles())
     assert len(stored) == 1 and "spec10" in dropped
+
+
+def test_the_frequency_view_joins_one_array_per_dimension(tables, large_dimensions):
+    quotes = with_label(all_quotes(tables))
+    view = views.frequency_view(quotes, tables, to_pack=True)
+    # Were these columns still packed one by one after the join, the change would show.
+    spoiled = view.withColumns({it: view[it] + 1 for it in ("wall", "component_sum", "spec_sum")})
+    packed, plain = map(views.dense_matrix, (spoiled, views.frequency_view(quotes, tables)))
+    assert packed.schema["features"].metadata == plain.schema["features"].metadata
+    assert packed.orderBy("id").collect() == plain.orderBy("id").collect()
