@@ -2,11 +2,12 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from quotecast.learning import binning
-from quotecast.learning.base import reseeded
+from quotecast.learning.base import fit_all, reseeded
 from quotecast.learning.ensembles import bagged_predictions
-from quotecast.learning.validation import run_trials
+from quotecast.learning.validation import measure, run_trials
 from quotecast.operators import encoding, matrix, splits
 from quotecast.operators.slots import Slots, slot_count
 from quotecast.plans.features import views
@@ -79,3 +80,18 @@ def test_the_frequency_view_joins_one_array_per_dimension(tables, large_dimensio
     packed, plain = map(views.dense_matrix, (spoiled, views.frequency_view(quotes, tables)))
     assert packed.schema["features"].metadata == plain.schema["features"].metadata
     assert packed.orderBy("id").collect() == plain.orderBy("id").collect()
+
+
+def test_trees_fitted_side_by_side_are_scored_in_one_pass(spark, curved, monkeypatch):
+    learners, holdouts = reseeded(TREES, 2, 0), [F.expr("id % 3 = 0"), F.expr("id % 4 = 0")]
+    passes = calls_of(monkeypatch, type(curved), "agg")
+    with session_settings(spark, {"spark.quotecast.parallelJobs": "3"}):
+        trials = run_trials(curved, learners, holdouts)
+    assert len(passes) == 2
+
+    def alone(model, index):
+        errors = measure(curved, model, truth=F.col("label"), held_out=holdouts[index])
+        return errors.fit_rows, errors.holdout_rows, errors.holdout_rmsle
+
+    expected = fit_all(curved, learners, [~held_out for held_out in holdouts], alone)
+    np.testing.assert_allclose([trial.scores for trial in trials], expected, rtol=1e-12)
