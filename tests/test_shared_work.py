@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quotecast.learning import binning
+from quotecast.learning import binning, histogram_trees
 from quotecast.learning.base import fit_all, reseeded
 from quotecast.learning.ensembles import bagged_predictions
 from quotecast.learning.validation import measure, run_trials
@@ -95,3 +95,15 @@ def test_trees_fitted_side_by_side_are_scored_in_one_pass(spark, curved, monkeyp
 
     expected = fit_all(curved, learners, [~held_out for held_out in holdouts], alone)
     np.testing.assert_allclose([trial.scores for trial in trials], expected, rtol=1e-12)
+
+
+def test_nodes_with_the_same_rows_share_a_histogram(curved, monkeypatch):
+    plans = [histogram_trees.TreePlan((0, number), 3, 2, 0.5) for number in range(5)]
+    plans += [histogram_trees.TreePlan((0, it), 2, 2, 0.5, bootstrap=True) for it in range(2)]
+    with binning.LargeMatrix(curved, [F.lit(True)]) as large:
+        rows = large.by_quantiles(16)
+        alone = [histogram_trees.grow_trees(rows, 0, [plan])[0] for plan in plans]
+        passes = calls_of(monkeypatch, histogram_trees.BinnedRows, "histograms")
+        assert histogram_trees.grow_trees(rows, 0, plans) == alone
+    _, _, roots = passes[0]
+    assert len(roots) == 1 + 2
